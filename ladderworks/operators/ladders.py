@@ -104,7 +104,7 @@ def places(ladders: DataFrame, size: int = LEADERBOARD_SIZE, keep_empty: bool =
     )
     repeated = F.expr("if(array_position(storable_ids, puuid) < leaderboard_rank, 'repeated_player', NULL)")
     reason = F.coalesce(player_fault(F.col("puuid"), F.col("division")), repeated)
-    return rows.withColumn("reject_reason", reason).drop("storable_ids")
+    return rows.withColumn("reject_reason", F.when(F.isnotnull("leaderboard_rank"), reason)).drop("storable_ids")
 
 
 def newest_usable(ladders: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:

@@ -67,14 +67,19 @@ def fetched_under(records: DataFrame, refs: DataFrame) -> DataFrame:
     return spread(join_by_key(records, refs, ["match_ref"], "left_semi"), source=records)
 
 
-def game_documents(matches: DataFrame) -> DataFrame:
+def game_documents(records: DataFrame) -> DataFrame:
     """The parsed responses that name a game and its participants."""
-    return matches.where("match_id IS NOT NULL AND size(participants) > 0")
+    return parse_matches(spread(records)).where("match_id IS NOT NULL AND size(participants) > 0")
 
 
-def first_documents(records: DataFrame) -> DataFrame:
-    """One row per game, parsed from the first response that describes it."""
-    return oldest(game_documents(parse_matches(spread(records))), "match_id")
+def first_games(records: DataFrame) -> DataFrame:
+    """One row per game, from the first response that describes it.
+
+    ``puuids`` and ``picks`` (champion and outcome) are cut from the participants before the shuffle, so a query
+    that reads only those moves only those.
+    """
+    extracts = {"puuids": player_ids(), "picks": F.expr("arrays_zip(participants.champion_name, participants.win)")}
+    return oldest(game_documents(records).withColumns(extracts), "match_id")
 
 
 def participant_rows(matches: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ Bots share one player id, a stuck match is fetched again and again, and one ladd
 the rest. Aggregates absorb that on the map side, but a join or a window sends all of a key's rows to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.sources.scratch import cached
+
 # Session setting: keys with up to this many rows are never worth splitting.
 MIN_HOT_ROWS = "spark.ladderworks.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 10_000
@@ -67,5 +70,25 @@ def join_by_key(
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = hot.contain(key)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return rows.where(~is_hot).join(lookup, key, how).unionByName(in_place)
+    return _join_apart(rows.where(~is_hot), rows.where(is_hot), lookup, key, how, is_hot)
+
+
+@contextmanager
+def prepared_join(rows: DataFrame, key: list[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`join_by_key` for loops: ``rows`` are shuffled once, and each call moves only its lookup."""
+    hot = find_hot_keys(rows, key)
+    is_hot = hot.contain(key) if hot else F.lit(False)
+    with ExitStack() as caches:
+        cold_rows = caches.enter_context(cached(rows.where(~is_hot).repartition(*key).sortWithinPartitions(*key)))
+        if hot:
+            hot_rows = caches.enter_context(cached(rows.where(is_hot)))
+            yield lambda lookup: _join_apart(cold_rows, hot_rows, lookup, key, "inner", is_hot)
+        else:
+            yield lambda lookup: cold_rows.join(lookup, key)
+
+
+def _join_apart(
+    cold_rows: DataFrame, hot_rows: DataFrame, lookup: DataFrame, key: list[str], how: str, is_hot: Column
+) -> DataFrame:
+    in_place = hot_rows.join(F.broadcast(lookup.where(is_hot)), key, how)
+    return cold_rows.join(lookup, key, how).unionByName(in_place)

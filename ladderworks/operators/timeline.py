@@ -60,6 +60,10 @@ class Timeline:
         values = {name: f"coalesce({value}, 0)" for name, value in values.items()}
         return self._accumulate("sum", values, "ROWS UNBOUNDED PRECEDING", "{own} + coalesce({carried}, 0)")
 
+    def running_max(self, **values: str) -> "Timeline":
+        """Add the greatest non-null value among each row, the rows tied with it and all earlier rows of its key."""
+        return self._accumulate("max", values, "RANGE UNBOUNDED PRECEDING", "greatest({own}, {carried})")
+
     def max_before(self, **values: str) -> "Timeline":
         """Add the greatest non-null value among the earlier rows of the key."""
         return self._accumulate("max", values, _EARLIER, "greatest({own}, {carried})")

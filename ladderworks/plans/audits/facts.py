@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.matches import game_documents, parse_matches
-from ladderworks.operators.records import newest, spread
+from ladderworks.operators.matches import game_documents
+from ladderworks.operators.records import newest
 from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import COUNTERS, FACT_KEY, KEPT_COLUMNS, TEAM_SIZE
 from ladderworks.sources.inputs import read_table
@@ -46,7 +46,7 @@ def stored_landed_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     name, champion and outcome.
     """
     facts = read_table(spark, data_dir, "participant_stats")
-    documents = game_documents(parse_matches(spread(read_table(spark, data_dir, "match_fetches"))))
+    documents = game_documents(read_table(spark, data_dir, "match_fetches"))
     games = newest(documents, "match_id").select("match_id", "participants")
     games = pin(games.join(facts.select("match_id").distinct(), "match_id", "left_semi"))
 

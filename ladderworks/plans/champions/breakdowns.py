@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from ladderworks.functions.rates import kda, play_tallies, wilson_interval, win_rate
 from ladderworks.functions.times import utc_date
 from ladderworks.operators.ladders import best_ranks, standing
-from ladderworks.operators.matches import game_documents, parse_matches
-from ladderworks.operators.records import oldest, spread
+from ladderworks.operators.matches import first_games
 from ladderworks.operators.timeline import Timeline
 from ladderworks.plans.champions.report import champion_tallies
 from ladderworks.schemas import COUNTERS
@@ -103,9 +102,7 @@ def champion_tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per participant with a champion in each game's first document. Only the picks are shuffled."""
-    documents = game_documents(parse_matches(spread(read_table(spark, data_dir, "match_fetches"))))
-    picks = F.expr("arrays_zip(participants.champion_name, participants.win)")
-    games = oldest(documents.withColumn("picks", picks), "match_id")
+    """One row per participant with a champion in each game's first document."""
+    games = first_games(read_table(spark, data_dir, "match_fetches"))
     plays = games.selectExpr("started_at", "game_version", "queue_id", "inline(picks) AS (champion_name, win)")
     return plays.where("champion_name IS NOT NULL")

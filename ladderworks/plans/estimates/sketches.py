@@ -76,11 +76,12 @@ def approx_busiest_players(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(puuid, {_TRACKED_PLAYERS}) AS sketch"), F.expr("count(*) AS row_count"))
     )
-    merged = groups.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_PLAYERS}) AS sketch", "sum(row_count) AS total_rows"
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to combine.
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PLAYERS}) AS sketch"), F.expr("sum(row_count) AS total_rows")
     )
     frequent = f"inline(approx_top_k_estimate(sketch, {_TRACKED_PLAYERS})) AS (puuid, play_estimate)"
-    return merged.where("total_rows > 0").selectExpr(frequent, "total_rows").where("play_estimate >= 0.00075 * total_rows")
+    return merged.selectExpr(frequent, "total_rows").where("play_estimate >= 0.00075 * total_rows")
 
 
 def player_sketches(facts: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.times import utc_date
 from ladderworks.operators.ladders import holders, newest_usable, parse_ladders, places, ranked_entries
-from ladderworks.operators.matches import game_documents, parse_matches, player_ids
-from ladderworks.operators.records import newest, oldest, spread, without_copies
+from ladderworks.operators.matches import first_games
+from ladderworks.operators.records import newest, spread, without_copies
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.schemas import LEADERBOARD_SIZE, PLAYER_KEY
@@ -114,8 +114,7 @@ def standing_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
     This is an as-of join. Sightings and matches go onto one timeline per player, and each match takes the latest
     sighting before it, so the work grows with their sum and not with their product.
     """
-    documents = game_documents(parse_matches(spread(read_table(spark, data_dir, "match_fetches"))))
-    games = oldest(documents.withColumn("puuids", player_ids()), "match_id").where("started_at IS NOT NULL")
+    games = first_games(read_table(spark, data_dir, "match_fetches")).where("started_at IS NOT NULL")
     plays = games.selectExpr("explode(puuids) AS puuid", "started_at AS at", "match_id")
 
     ranked = _standings(_ladders(spark, data_dir).withColumn("entries", ranked_entries()))

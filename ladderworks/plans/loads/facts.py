@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.upsert import merge
 from ladderworks.schemas import FACT_KEY
-from ladderworks.sources.tables import BatchId, clustered
+from ladderworks.sources.tables import clustered
 from ladderworks.sources.warehouse import Warehouse
 
 
-def apply_changes(changes: DataFrame, warehouse: Warehouse, batch: BatchId | None = None) -> None:
+def apply_changes(changes: DataFrame, warehouse: Warehouse) -> None:
     """Upsert net writes, all or nothing, rewriting only the files that hold their matches.
 
     Without any change an existing table is left untouched. ``changes`` are read several times, so they should be
@@ -19,7 +19,7 @@ def apply_changes(changes: DataFrame, warehouse: Warehouse, batch: BatchId | Non
     if changes.isEmpty():
         warehouse.facts.create()
     else:
-        warehouse.facts.rewrite(changes.select("match_id").distinct(), lambda stored: merge(stored, changes), batch)
+        warehouse.facts.rewrite(changes.select("match_id").distinct(), lambda stored: merge(stored, changes))
 
 
 def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

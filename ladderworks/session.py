@@ -1,5 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +29,10 @@ def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM, and so see its memory and its disk."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
+    """Run ``action`` on each item as concurrent Spark jobs, and return the results in order."""
+    with ThreadPoolExecutor(len(items)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in started]
