@@ -1,86 +1,91 @@
-"""Communities in the graph of players and the matches they sit in.
+"""Communities in the graph of players and the matches that they sit in.
 
-Working on seats, not on pairs of players, keeps every step linear in the number of fact rows. Each choice goes by
-modularity: seats in common, less those expected from the two sides' sizes alone. Without that second part, an id
-that turns up everywhere would pull everyone into its community.
+Working on seats, not on pairs of players, keeps every step linear in the number of fact rows.
 """
 
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import find_hot_keys, join_by_key, prepared_join
+from ladderworks.operators.skew import HotKeys, Join, find_hot_keys, join_by_key, prepared_join
 from ladderworks.sources.scratch import pin
 
-Join = Callable[[DataFrame], DataFrame]
+log = logging.getLogger(__name__)
 
 
-def find_communities(seats: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
-    """Give each ``node`` of ``seats`` (``node``, ``match_id``) a ``label``. ``name`` is a stable hash of the node.
+def find_communities(seats: DataFrame, sweeps: int = 3, min_gain: float = 0.02, tolerance: float = 0.01) -> DataFrame:
+    """Give each ``node`` of ``seats`` (``node``, ``match_id``) the ``label`` of its community.
 
-    Label propagation first forms small, tight groups. These are then merged for as long as one gains at least
-    ``min_gain`` of its seats by joining another, and a last sweep settles the players at the borders.
+    Some ``sweeps`` of label propagation form small, tight groups. A group then joins a neighbour if the share of
+    its ties that lead there exceeds what chance explains by ``min_gain``. That is repeated until a pass would add
+    less than ``tolerance`` to the modularity, and a last sweep settles the players at the borders.
     """
-    total = max(seats.count(), 1)
     with prepared_join(seats, ["node"]) as by_node, prepared_join(seats, ["match_id"]) as by_match:
-        start = seats.groupBy("node").agg(F.expr("min(xxhash64(match_id)) AS label"), F.expr("count(*) AS seats"))
-        labels = pin(start)
+        labels = seats.groupBy("node").agg(F.expr("min(xxhash64(match_id)) AS label"), F.expr("count(*) AS seats"))
         for _ in range(sweeps):
-            labels = _sweep(labels, by_node, by_match, total)
+            labels = _sweep(labels, by_node, by_match)
 
-        hosts = _match_labels(labels, by_node, total).selectExpr("match_id", "label AS other")
-        guests = by_node(labels.select("node", "label"))
-        ties = join_by_key(guests, hosts, ["match_id"]).groupBy("label", "other").count()
-        merged = _merge_groups(ties, labels.select("label").distinct(), total, min_gain)
-        labels = pin(join_by_key(labels, merged, ["label"]).selectExpr("node", "merged AS label", "seats"))
-        return _sweep(labels, by_node, by_match, total).select("node", "label")
+        hosts = _match_labels(labels, by_node).selectExpr("match_id", "label AS other")
+        visits = join_by_key(by_node(labels), hosts, ["match_id"], hot=find_hot_keys(seats, ["match_id"]))
+        ties = visits.selectExpr("stack(2, label, other, other, label) AS (label, other)", "1L AS weight")
+        merged = _merge_groups(ties, 2 * seats.count(), min_gain, tolerance)
+        labels = join_by_key(labels, merged, ["label"]).selectExpr("node", "merged AS label", "seats")
+        return _sweep(labels, by_node, by_match).select("node", "label")
 
 
-def _sweep(labels: DataFrame, by_node: Join, by_match: Join, total: int) -> DataFrame:
+def _sweep(labels: DataFrame, by_node: Join, by_match: Join) -> DataFrame:
     """Each match takes the label that its players favour, then each player the label that their matches favour."""
-    hosts = _match_labels(labels, by_node, total).selectExpr("match_id", "label", "volume", "support / seats AS vote")
-    return pin(_favourite(by_match(hosts), "node", total).select("node", "label", "seats"))
+    hosts = _match_labels(labels, by_node).selectExpr("match_id", "label", "support DIV seats AS vote")
+    return pin(_favourite(by_match(hosts), "node").drop("support"))
 
 
-def _match_labels(labels: DataFrame, by_node: Join, total: int) -> DataFrame:
-    volumes = labels.groupBy("label").agg(F.expr("sum(seats) AS volume"))
-    votes = join_by_key(labels, volumes, ["label"]).selectExpr("node", "label", "volume", "1 AS vote")
-    return _favourite(by_node(votes), "match_id", total)
+def _match_labels(labels: DataFrame, by_node: Join) -> DataFrame:
+    # Busy players' votes weigh less, or an id that turns up everywhere would pull everyone into its community.
+    votes = labels.selectExpr("node", "label", "bigint(1000 / ln(seats + 20)) AS vote")
+    return _favourite(by_node(votes), "match_id")
 
 
-def _favourite(votes: DataFrame, voter: str, total: int) -> DataFrame:
-    """Per voter, its number of ``seats`` and the label whose ``support`` most exceeds what its volume explains."""
-    tallies = votes.groupBy(voter, "label", "volume").agg(
-        F.expr("round(sum(vote), 6) AS support"), F.expr("count(*) AS seats")
-    )
-    score = f"support * ln({total} / volume)"
-    best = F.expr(f"max(struct({score} AS score, label, volume, support)) AS best")
-    return tallies.groupBy(voter).agg(best, F.expr("sum(seats) AS seats")).select(voter, "seats", "best.*")
+def _favourite(votes: DataFrame, voter: str) -> DataFrame:
+    """Per voter, its number of ``seats`` and the ``label`` with the most ``support``."""
+    tallies = votes.groupBy(voter, "label").agg(F.expr("sum(vote) AS support"), F.expr("count(*) AS seats"))
+    best = tallies.groupBy(voter).agg(F.expr("max(struct(support, label)) AS best"), F.expr("sum(seats) AS seats"))
+    return best.select(voter, "seats", "best.*")
 
 
-def _merge_groups(ties: DataFrame, groups: DataFrame, total: int, min_gain: float) -> DataFrame:
-    """Map each ``label`` to its ``merged`` label. Groups join larger ones only, so no two swap places."""
-    ties = pin(ties.selectExpr("stack(2, label, other, other, label) AS (label, other)", "count AS weight"))
-    mapping = groups.selectExpr("label", "label AS merged")
+def _merge_groups(ties: DataFrame, total: int, min_gain: float, tolerance: float) -> DataFrame:
+    """Map each ``label`` of the symmetric ``ties``, whose weights add up to ``total``, to its ``merged`` label."""
+    ties = _summed(ties)
+    mapping = ties.selectExpr("label", "label AS merged").distinct()
     while True:
         hot = find_hot_keys(ties, ["label"])
-        volumes = ties.groupBy("label").agg(F.expr("sum(weight) AS volume"))
-        sized = join_by_key(ties, volumes, ["label"], hot=hot)
-        sized = join_by_key(sized, volumes.toDF("other", "other_volume"), ["other"], hot=hot)
-        gains = sized.where("(other_volume, other) > (volume, label)").selectExpr(
-            "label", "other", f"weight / volume - other_volume / {2 * total} AS gain"
-        )
-        best = F.expr("max(struct(gain, other)).other AS target")
-        moves = pin(gains.where(f"gain >= {min_gain}").groupBy("label").agg(best))
-        if moves.isEmpty():
+        moves = pin(_best_moves(ties, total, min_gain, hot))
+        improvement = moves.selectExpr(f"coalesce(try_divide(sum(gain * volume), {total / 2}), 0)").first()[0]
+        log.info("merging communities would add %.4f to the modularity", improvement)
+        if improvement < tolerance:
             return mapping
-        for end in ("label", "other"):
-            ties = _follow(ties, end, moves, hot)
-        ties = pin(ties.groupBy("label", "other").agg(F.expr("sum(weight) AS weight")))
+        ties = _summed(_follow(_follow(ties, "label", moves, hot), "other", moves, hot))
         mapping = pin(_follow(mapping, "merged", moves))
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, hot=None) -> DataFrame:
-    joined = join_by_key(rows, moves.toDF(column, "target"), [column], "left", hot)
+def _best_moves(ties: DataFrame, total: int, min_gain: float, hot: HotKeys) -> DataFrame:
+    """Each group's best ``target``. Groups join larger ones only, so no two of them swap places."""
+    volumes = ties.groupBy("label").agg(F.expr("sum(weight) AS volume"))
+    sized = join_by_key(ties, volumes, ["label"], hot=hot)
+    sized = join_by_key(sized, volumes.toDF("other", "other_volume"), ["other"], hot=hot)
+    offers = (
+        sized.where("(other_volume, other) > (volume, label)")
+        .withColumn("gain", F.expr(f"weight / volume - other_volume / {total}"))
+        .where(f"gain >= {min_gain}")
+    )
+    best = offers.groupBy("label", "volume").agg(F.expr("max(struct(gain, other AS target)) AS best"))
+    return best.select("label", "volume", "best.*")
+
+
+def _follow(rows: DataFrame, column: str, moves: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    joined = join_by_key(rows, moves.selectExpr(f"label AS {column}", "target"), [column], "left", hot)
     return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+
+
+def _summed(ties: DataFrame) -> DataFrame:
+    return pin(ties.groupBy("label", "other").agg(F.expr("sum(weight) AS weight")))

@@ -14,8 +14,13 @@ def stage_counts(**stages: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def report_counts(job: str, **stages: DataFrame) -> dict[str, int]:
-    """Count all stages in one action, and log and return the counts."""
-    counts = dict(stage_counts(**stages).collect())
+def as_stages(counts: DataFrame) -> DataFrame:
+    """Turn one row of counts into the shape of :func:`stage_counts`."""
+    return counts.unpivot([], counts.columns, "stage", "item_count")
+
+
+def report_counts(job: str, *stages: DataFrame) -> dict[str, int]:
+    """Compute stage counts in one action, and log and return them."""
+    counts = dict(reduce(DataFrame.unionByName, stages).collect())
     log.info("%s: %s", job, counts)
     return counts

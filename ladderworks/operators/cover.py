@@ -5,28 +5,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import join_by_key
+from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.sources.scratch import pin
 
 
 def small_cover(sets: DataFrame) -> DataFrame:
-    """Choose among ``sets`` (``id`` and a short array of distinct ``items``) a cover in which none is superfluous.
+    """Choose among ``sets``, rows with a short array of distinct ``items``, a cover in which none is superfluous.
 
     Returns the chosen rows with ``sole_items``, the number of items that no other chosen set holds.
 
     This is the greedy algorithm with many picks per pass. Every uncovered item votes for its holder with the most
     uncovered items, and a set is taken if two thirds of its uncovered items vote for it or one of them has no
-    other holder. Ties go by a hash of the id, which keeps the number of passes logarithmic.
+    other holder. Ties go by a hash of the row, which keeps the number of passes logarithmic.
     """
-    sets = pin(sets.where("size(items) > 0"))
+    short_id = F.struct(F.xxhash64(*sets.columns).alias("lot"), F.monotonically_increasing_id().alias("number"))
+    sets = pin(sets.where("size(items) > 0").withColumn("id", short_id))
+    hot = find_hot_keys(sets.selectExpr("explode(items) AS item"), ["item"])
     uncovered, picks = sets, [sets.select("id").limit(0)]
     while not uncovered.isEmpty():
         winners = pin(_votes(uncovered, "size(items)").where("3 * votes >= 2 * merit OR sole_items > 0").select("id"))
         covered = uncovered.join(winners, "id", "left_semi").selectExpr("explode(items) AS item").distinct()
-        left = join_by_key(uncovered.selectExpr("id", "explode(items) AS item"), covered, ["item"], "left_anti")
+        left = join_by_key(uncovered.selectExpr("id", "explode(items) AS item"), covered, ["item"], "left_anti", hot)
         uncovered = pin(left.groupBy("id").agg(F.collect_list("item").alias("items")))
         picks.append(winners)
-    return _without_superfluous(sets.join(reduce(DataFrame.union, picks), "id", "left_semi"))
+    return _without_superfluous(sets.join(reduce(DataFrame.union, picks), "id", "left_semi")).drop("id")
 
 
 def _without_superfluous(chosen: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def _without_superfluous(chosen: DataFrame) -> DataFrame:
 
 def _votes(sets: DataFrame, merit: str) -> DataFrame:
     """The sets that are some item's holder of greatest ``merit``, with their ``votes`` and ``sole_items``."""
-    offers = sets.selectExpr("explode(items) AS item", f"struct({merit} AS merit, xxhash64(id) AS lot, id) AS offer")
+    offers = sets.selectExpr("explode(items) AS item", f"struct({merit} AS merit, id) AS offer")
     best = offers.groupBy("item").agg(F.expr("max(offer) AS offer"), F.expr("count(*) AS holders"))
     return best.groupBy("offer.id", "offer.merit").agg(
         F.expr("count(*) AS votes"), F.expr("count_if(holders = 1) AS sole_items")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.operators.records import newest
 from ladderworks.schemas import MATCHES_PER_SEED
+from ladderworks.sources.scratch import stage
 
 
 def answered(histories: DataFrame, count: int) -> DataFrame:
@@ -26,3 +27,8 @@ def listed_refs(histories: DataFrame) -> DataFrame:
 def refs_of(histories: DataFrame, players: DataFrame, count: int = MATCHES_PER_SEED) -> DataFrame:
     """The recent match refs of the given players, one row per player and position."""
     return listed_refs(current_histories(histories, count).join(players, "puuid", "left_semi"))
+
+
+def wanted_refs(histories: DataFrame, players: DataFrame, count: int = MATCHES_PER_SEED) -> DataFrame:
+    """Each ``match_ref`` of :func:`refs_of` once, staged for the join with the match responses."""
+    return stage(refs_of(histories, players, count).select("match_ref").distinct())

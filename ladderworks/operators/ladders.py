@@ -62,10 +62,11 @@ def with_defaults(ladders: DataFrame) -> DataFrame:
 
 def ranked_entries(size: int | None = None) -> Column:
     """``entries`` from most to fewest points, ties in list order; only the best ``size`` if that is given."""
-    order = "sort_array(transform(entries, (e, i) -> struct(-bigint(coalesce(e.league_points, 0)) AS points, i AS i)))"
+    # Points and position are packed into one bigint, which sorts several times faster than a struct.
+    order = "sort_array(transform(entries, (e, i) -> shiftleft(bigint(~coalesce(e.league_points, 0)), 32) + i))"
     if size is not None:
         order = f"slice({order}, 1, {size})"
-    return F.expr(f"transform({order}, place -> entries[place.i])")
+    return F.expr(f"transform({order}, place -> entries[int(place & {2**32 - 1})])")
 
 
 def _storable_ids(entries: Column | str) -> Column:
@@ -82,9 +83,9 @@ def holders(size: int = LEADERBOARD_SIZE) -> Column:
     return F.transform(F.array(_storable_ids(ranked_entries(size))), first_listings)[0]
 
 
-def with_leaderboard(ladders: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Keep the responses whose best ``size`` entries include at least one that can be stored."""
-    return ladders.where(F.exists(_storable_ids(ranked_entries(size)), F.isnotnull))
+def has_leaderboard(size: int = LEADERBOARD_SIZE) -> Column:
+    """Whether a response's best ``size`` entries include at least one that can be stored."""
+    return F.exists(_storable_ids(ranked_entries(size)), F.isnotnull)
 
 
 def places(ladders: DataFrame, size: int = LEADERBOARD_SIZE, keep_empty: bool = False) -> DataFrame:
@@ -107,11 +108,6 @@ def places(ladders: DataFrame, size: int = LEADERBOARD_SIZE, keep_empty: bool =
     return rows.withColumn("reject_reason", F.when(F.isnotnull("leaderboard_rank"), reason)).drop("storable_ids")
 
 
-def newest_usable(ladders: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Each ladder's newest response that gives a leaderboard. Ladders without one do not appear."""
-    return newest(with_leaderboard(ladders, size), "ladder_id")
-
-
 def leaderboard_rows(ladders: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ``players`` rows of each response, with its ``fetch_seq``. The fetch time stands for the load time."""
     accepted = places(with_defaults(ladders), size).where("reject_reason IS NULL")

@@ -5,12 +5,11 @@ the ratings stay a table, and each step is one join and two aggregates.
 """
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import prepared_join
+from ladderworks.operators.skew import Join, prepared_join
 from ladderworks.sources.scratch import pin
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def fit_ratings(
     raise RuntimeError(f"The ratings did not converge in {max_steps} steps")
 
 
-def _surprises(ratings: DataFrame, seated: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _surprises(ratings: DataFrame, seated: Join) -> DataFrame:
     """Each node's wins less the wins that the ratings predict."""
     matches = (
         seated(ratings.select("node", "rating"))

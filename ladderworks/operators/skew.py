@@ -20,6 +20,8 @@ _DEFAULT_MIN_HOT_ROWS = 10_000
 # Sampled rows per piece of a hot key; this puts the estimated size of a piece within about a fifth.
 SAMPLES_PER_PIECE = 32
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -74,7 +76,7 @@ def join_by_key(
 
 
 @contextmanager
-def prepared_join(rows: DataFrame, key: list[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def prepared_join(rows: DataFrame, key: list[str]) -> Iterator[Join]:
     """An inner :func:`join_by_key` for loops: ``rows`` are shuffled once, and each call moves only its lookup."""
     hot = find_hot_keys(rows, key)
     is_hot = hot.contain(key) if hot else F.lit(False)

@@ -9,30 +9,30 @@ from pyspark.sql import functions as F
 from ladderworks.schemas import TEAM_SIZE
 
 
-def full_matches(facts: DataFrame, member: str, *aggregates: str) -> DataFrame:
+def full_matches(facts: DataFrame, member: str, **aggregates: str) -> DataFrame:
     """One row per match of exactly five winners and five losers.
 
-    The arrays ``winners`` and ``losers`` hold the non-null values of the column ``member``, sorted;
+    The arrays ``winners`` and ``losers`` hold the non-null values of the column ``member`` in ascending order. Any
     ``aggregates`` (SQL) are computed over the match's rows as well.
 
     An eleventh row proves that a match is not full, so no more than eleven need to be looked at. Spark applies
     that limit before the shuffle, and a corrupt match id with millions of rows never gathers in one task.
     """
     seats = 2 * TEAM_SIZE
-    seat_no = F.expr("row_number() OVER (PARTITION BY match_id ORDER BY win)")
-    is_full = f"count(*) = {seats} AND count_if(win) = {TEAM_SIZE} AND count_if(NOT win) = {TEAM_SIZE}"
+    in_order = f"PARTITION BY match_id ORDER BY {member}"
+    aggregates = {
+        "winners": f"collect_list(if(win, {member}, NULL))",
+        "losers": f"collect_list(if(win, NULL, {member}))",
+        **aggregates,
+    }
+    sizes = {"seat_count": "count(*)", "winner_count": "count_if(win)", "loser_count": "count_if(NOT win)"}
+    whole_match = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
-        facts.withColumn("seat_no", seat_no)
+        facts.withColumn("seat_no", F.expr(f"row_number() OVER ({in_order})"))
         .where(f"seat_no <= {seats + 1}")
-        .groupBy("match_id")
-        .agg(
-            F.expr(f"{is_full} AS is_full"),
-            F.expr(f"sort_array(collect_list(if(win, {member}, NULL))) AS winners"),
-            F.expr(f"sort_array(collect_list(if(win, NULL, {member}))) AS losers"),
-            *map(F.expr, aggregates),
-        )
-        .where("is_full")
-        .drop("is_full")
+        .withColumns({name: F.expr(f"{aggregate} {whole_match}") for name, aggregate in (aggregates | sizes).items()})
+        .where(f"seat_no = 1 AND seat_count = {seats} AND winner_count = {TEAM_SIZE} AND loser_count = {TEAM_SIZE}")
+        .select("match_id", *aggregates)
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.operators.skew import SAMPLES_PER_PIECE, HotKeys, find_hot_keys
+from ladderworks.sources.scratch import pin
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -115,7 +116,7 @@ class Timeline:
 
     def _stitch(self, own: DataFrame, carried: DataFrame, corrected: dict[str, str]) -> "Timeline":
         """Correct what each slice found by itself with its row of ``carried``. The join reuses the window's shuffle."""
-        joined = own.join(carried, [*self.key, "_slice"], "left")
+        joined = own.join(pin(carried), [*self.key, "_slice"], "left")
         return replace(self, frame=_with(joined, corrected).select(own.columns))
 
     def _hot_rows(self) -> DataFrame:

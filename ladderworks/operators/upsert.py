@@ -4,6 +4,8 @@ The first write fixes the name, the champion and the outcome. The last one sets
 counts as a value in both cases, so a correction can erase a counter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,8 @@ from ladderworks.functions.constraints import participant_fault
 from ladderworks.schemas import COUNTERS, FACT_KEY, KEPT_COLUMNS
 
 # Write order of rows from match responses and of rows from batches.
-RESPONSE_ORDER = "struct(fetch_seq, participant_pos)"
-BATCH_ORDER = "row_seq"
-
-
-def checked(rows: DataFrame) -> DataFrame:
-    """Add ``reject_reason``, which is null for the rows that can be stored."""
-    return rows.withColumn("reject_reason", participant_fault())
+RESPONSE_ORDER = ["fetch_seq", "participant_pos"]
+BATCH_ORDER = ["row_seq"]
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -27,19 +24,19 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows that cannot be stored, with their ``reject_reason``."""
-    return checked(rows).where("reject_reason IS NOT NULL")
+    return rows.withColumn("reject_reason", participant_fault()).where("reject_reason IS NOT NULL")
 
 
-def collapse(writes: DataFrame, order: str, *aggregates: str) -> DataFrame:
-    """Fold the writes of each key, taken in ``order``, into one row; ``aggregates`` (SQL) are added to it."""
-    first = [f"min_by({name}, {order}) AS {name}" for name in KEPT_COLUMNS]
-    last = [f"max_by({name}, {order}) AS {name}" for name in COUNTERS]
-    return writes.groupBy(*FACT_KEY).agg(*map(F.expr, [*first, *last, *aggregates]))
+def collapse(writes: DataFrame, order: list[str], *aggregates: str, apart: Sequence[str] = ()) -> DataFrame:
+    """Fold the writes of each key, taken in ``order``, into one row; ``aggregates`` (SQL) are added to it.
 
-
-def response_changes(rows: DataFrame) -> DataFrame:
-    """The net write per key of participant rows from match responses."""
-    return collapse(accepted(rows), RESPONSE_ORDER, "max(fetch_seq) AS fetch_seq")
+    Rows that differ in the columns ``apart`` are not folded together.
+    """
+    first = f"min(struct({', '.join(order + KEPT_COLUMNS)})) AS first"
+    last = f"max(struct({', '.join(order + COUNTERS)})) AS last"
+    folded = writes.groupBy(*FACT_KEY, *apart).agg(*map(F.expr, [first, last, *aggregates]))
+    values = [f"first.{name}" for name in KEPT_COLUMNS] + [f"last.{name}" for name in COUNTERS]
+    return folded.select(*FACT_KEY, *values, *folded.drop(*FACT_KEY, "first", "last").columns)
 
 
 def batch_changes(batches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ladderworks.operators.ladders import best_ranks, standing
 from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import COUNTERS
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import stage
 
 # Counters are compared on a square-root scale, on which their spread hardly depends on their level.
 _MEASURES = {"win": "double(win)", **{name: f"sqrt(greatest({name}, 0))" for name in COUNTERS}}
@@ -44,9 +44,9 @@ def account_scores(facts: DataFrame, players: DataFrame) -> DataFrame:
             *[F.expr(f"sum(pow({value}, 2)) AS {name}_squares") for name, value in _MEASURES.items()],
         )
     )
-    pools = pin(pools.join(best_ranks(players), "puuid", "left").withColumn("standing", standing()))
+    pools = stage(pools.join(best_ranks(players), "puuid", "left").withColumn("standing", standing()))
     accounts = (
-        join_by_key(pools, _norms(pools), ["standing", "champion_name"])
+        join_by_key(pools, stage(_norms(pools)), ["standing", "champion_name"])
         .groupBy("puuid", "standing")
         .agg(
             F.expr("sum(plays) AS play_count"),

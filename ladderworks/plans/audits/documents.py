@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.ladders import parse_ladders, raw_entries
-from ladderworks.operators.matches import parse_matches, raw_participants
+from ladderworks.operators.ladders import has_leaderboard, parse_ladders, raw_entries
+from ladderworks.operators.matches import game_documents, parse_matches, raw_participants
 from ladderworks.operators.records import spread, without_copies
+from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
@@ -15,10 +16,9 @@ def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A key with a recent ``first_seen_at``, or one that is suddenly absent, shows that the source has changed.
     """
-    ladders = parse_ladders(without_copies(spread(read_table(spark, data_dir, "ladder_fetches"))))
-    matches = parse_matches(without_copies(spread(read_table(spark, data_dir, "match_fetches"))))
-    shapes = _shapes(ladders, "entry", raw_entries()).union(_shapes(matches, "participant", raw_participants()))
-    shapes = pin(shapes)
+    ladders = parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches")))
+    matches = parse_matches(spread(read_table(spark, data_dir, "match_fetches")))
+    shapes = pin(_shapes(ladders, "entry", raw_entries()).union(_shapes(matches, "participant", raw_participants())))
     totals = shapes.groupBy("object_kind").agg(F.expr("sum(objects) AS total"))
     keys = (
         shapes.selectExpr("*", "inline(arrays_zip(keys, nulls)) AS (json_key, is_null)")
@@ -40,12 +40,65 @@ def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def leaderboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each ladder's leaderboard is after a refresh, measured at the ladder's latest fetch.
+
+    A refresh keeps the old rows when nothing usable came, so a broken ladder looks healthy on the page. ``state`` is
+    ``current``, ``stale`` (its newest response was unusable), ``missing`` (it has no rows at all) or ``unfetched``.
+    """
+    ladders = parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches")))
+    fetches = without_copies(ladders.withColumn("usable", has_leaderboard())).groupBy("ladder_id")
+    fetched = fetches.agg(
+        F.expr("count(*) AS fetch_count"),
+        F.expr("count_if(usable) AS usable_count"),
+        F.expr("max(fetched_at) AS last_fetched_at"),
+        F.expr("max_by(fetched_at, if(usable, fetch_seq, NULL)) AS refreshed_at"),
+        F.expr("max_by(usable, fetch_seq) AS is_current"),
+    )
+    stored = read_table(spark, data_dir, "players").groupBy("ladder_id").agg(F.expr("max(last_updated) AS stored_at"))
+    state = """CASE
+        WHEN fetch_count IS NULL THEN 'unfetched'
+        WHEN last_updated IS NULL THEN 'missing'
+        WHEN is_current THEN 'current'
+        ELSE 'stale'
+    END AS state"""
+    both = fetched.join(stored, "ladder_id", "full").withColumn("last_updated", F.coalesce("refreshed_at", "stored_at"))
+    return both.selectExpr(
+        "ladder_id",
+        state,
+        "coalesce(fetch_count, 0) AS fetch_count",
+        "coalesce(usable_count, 0) AS usable_count",
+        "last_updated",
+        "(unix_micros(last_fetched_at) - unix_micros(last_updated)) / 3600000000 AS hours_behind",
+    )
+
+
+def match_ref_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that landed under several match refs, and the refs under which several games landed.
+
+    The fact table is keyed by game id alone. If two regions reuse an id, their matches merge into one without any
+    error, and this is where that shows. One row per game and ref involved.
+    """
+    links = game_documents(read_table(spark, data_dir, "match_fetches")).groupBy("match_id", "match_ref")
+    links = pin(links.agg(F.expr("min(fetch_seq) AS first_seq")))
+    counted = links
+    for key, name in (("match_id", "refs_of_game"), ("match_ref", "games_of_ref")):
+        repeated = links.groupBy(key).agg(F.expr(f"count(*) AS {name}")).where(f"{name} > 1")
+        counted = join_by_key(counted, repeated, [key], "left", find_hot_keys(links, [key])).fillna({name: 1})
+    return counted.where("refs_of_game > 1 OR games_of_ref > 1").select(*links.columns, "refs_of_game", "games_of_ref")
+
+
 def _shapes(responses: DataFrame, kind: str, objects: Column) -> DataFrame:
     """Count objects by their keys and nulls. Few such shapes occur, so the keys are unnested only afterwards."""
-    return (
+    shape = "struct(map_keys(o) AS keys, transform(map_values(o), v -> v IS NULL) AS nulls)"
+    per_response = (
         responses.where("sound")
-        .select("fetched_at", F.explode(objects).alias("object"))
-        .selectExpr("fetched_at", "map_keys(object) AS keys", "transform(map_values(object), v -> v IS NULL) AS nulls")
+        .withColumn("objects", objects)
+        .selectExpr("fetch_seq", "fetched_at", f"transform(objects, o -> {shape}) AS shapes")
+    )
+    return (
+        without_copies(per_response)
+        .selectExpr("fetched_at", "inline(shapes)")
         .groupBy(F.lit(kind).alias("object_kind"), "keys", "nulls")
         .agg(F.expr("count(*) AS objects"), F.expr("min(fetched_at) AS first_seen_at"))
     )

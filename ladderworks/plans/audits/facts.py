@@ -8,7 +8,7 @@ from ladderworks.operators.records import newest
 from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import COUNTERS, FACT_KEY, KEPT_COLUMNS, TEAM_SIZE
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import stage
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stored_landed_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     facts = read_table(spark, data_dir, "participant_stats")
     documents = game_documents(read_table(spark, data_dir, "match_fetches"))
     games = newest(documents, "match_id").select("match_id", "participants")
-    games = pin(games.join(facts.select("match_id").distinct(), "match_id", "left_semi"))
+    games = stage(games.join(facts.select("match_id").distinct(), "match_id", "left_semi"))
 
     compared = [*KEPT_COLUMNS, *COUNTERS]
     values = f"struct({', '.join(compared)})"

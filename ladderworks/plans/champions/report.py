@@ -1,21 +1,16 @@
 """The champion report: plays, wins and win rate per champion."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.constraints import participant_fault
 from ladderworks.functions.rates import percent_label, win_rate
-from ladderworks.operators.matches import outcome, parse_matches
+from ladderworks.operators.counts import as_stages, report_counts
+from ladderworks.operators.intake import COUNTS, sift
 from ladderworks.operators.records import spread
-from ladderworks.operators.upsert import RESPONSE_ORDER
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 from ladderworks.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # The report's columns and the keys under which the web client expects them.
 CLIENT_KEYS = {
     "champion_name": "championName",
@@ -69,26 +64,13 @@ def champion_stats_collated(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_champion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion report straight from the landed match responses, as if all of them had been loaded.
 
-    Skipped responses and rejected rows travel through the same two aggregations as the plays, under their
-    ``skip_reason``, so they are counted and logged without a second pass over the bodies.
+    The skipped responses and rejected rows are counted in the same pass, and logged.
     """
-    matches = parse_matches(spread(read_table(spark, data_dir, "match_fetches"))).withColumn("outcome", outcome())
-    rows = (
-        matches.selectExpr("fetch_seq", "match_id", "outcome", "posexplode_outer(participants) AS (participant_pos, p)")
-        .select("*", "p.*")
-        .withColumn("skip_reason", F.coalesce(F.expr("nullif(outcome, 'ok')"), participant_fault()))
-    )
-    first_writes = rows.groupBy("skip_reason", "match_id", "puuid").agg(
-        F.expr(f"min_by(if(skip_reason IS NULL, champion_name, NULL), {RESPONSE_ORDER}) AS champion_name"),
-        F.expr(f"min_by(win, {RESPONSE_ORDER}) AS win"),
-        F.expr("count(*) AS landed"),
-    )
-    groups = first_writes.groupBy("skip_reason", "champion_name")
-    tallies = pin(groups.agg(*map(F.expr, _TALLIES), F.expr("sum(landed) AS landed")))
-    skipped = tallies.where("skip_reason IS NOT NULL").select("skip_reason", "landed")
-    log.info("landed champion report skipped: %s", dict(skipped.collect()))
-    report = tallies.where("skip_reason IS NULL").select("champion_name", "play_count", "win_count", win_rate())
-    return most_played_first(report)
+    rows = sift(spread(read_table(spark, data_dir, "match_fetches")))
+    counts = [f"{aggregate} AS {name}" for name, aggregate in COUNTS.items()]
+    groups = pin(rows.groupBy(F.isnull("note").alias("is_play"), "champion_name").agg(*map(F.expr, _TALLIES + counts)))
+    report_counts("landed champion report", as_stages(groups.selectExpr([f"sum({name}) AS {name}" for name in COUNTS])))
+    return most_played_first(groups.where("is_play").select("champion_name", "play_count", "win_count", win_rate()))
 
 
 def champion_tallies(facts: DataFrame) -> DataFrame:

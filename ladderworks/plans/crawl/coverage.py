@@ -1,5 +1,7 @@
 """How far a crawl gets, and how few requests it needs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from ladderworks.schemas import MATCHES_PER_SEED, SEEDS_PER_LADDER
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import cached, pin
 
+# The hops so far are merged into one checkpoint beyond this many, so the plan stays small however deep the crawl.
+_MAX_LAYERS = 10
+
 
 def crawl_reach(
     spark: SparkSession,
@@ -38,8 +43,8 @@ def crawl_seed_cover(spark: SparkSession, data_dir: str, *, matches_per_seed: in
     ``sole_refs`` counts the matches that would be lost without the player; it is never 0.
     """
     histories = current_histories(read_table(spark, data_dir, "history_fetches"), matches_per_seed)
-    chosen = small_cover(histories.selectExpr("puuid AS id", "array_except(body, array(NULL)) AS items"))
-    return chosen.selectExpr("id AS puuid", "size(items) AS ref_count", "int(sole_items) AS sole_refs")
+    chosen = small_cover(histories.selectExpr("puuid", "array_except(body, array(NULL)) AS items"))
+    return chosen.selectExpr("puuid", "size(items) AS ref_count", "int(sole_items) AS sole_refs")
 
 
 def snowball(start: DataFrame, histories: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -48,11 +53,16 @@ def snowball(start: DataFrame, histories: DataFrame, rosters: DataFrame) -> Data
     Joining histories with rosters into player-to-player links would multiply a match's listers by its players.
     Going through the distinct refs of each hop does not. Both tables are partitioned once and stay in place.
     """
-    reached = frontier = pin(start.withColumn("hops", F.lit(0)))
+    frontier = pin(start.withColumn("hops", F.lit(0)))
+    layers = [frontier]
     with cached(histories) as lists, prepared_join(rosters, ["match_ref"]) as rosters_of:
         while not frontier.isEmpty():
+            if len(layers) > _MAX_LAYERS:
+                layers = [pin(reduce(DataFrame.union, layers).repartition("puuid"))]
             refs = lists.join(frontier, "puuid").selectExpr("explode(body) AS match_ref", "hops").distinct()
-            met = rosters_of(refs).selectExpr("explode(puuids) AS puuid", "hops + 1 AS hops").distinct()
-            frontier = pin(met.join(reached.select("puuid"), "puuid", "left_anti"))
-            reached = reached.unionByName(frontier)
-    return reached
+            met = rosters_of(refs).selectExpr("explode(puuids) AS puuid", "hops + 1 AS hops", "true AS is_new")
+            known = reduce(DataFrame.union, layers).withColumn("is_new", F.lit(False))
+            players = met.union(known).groupBy("puuid").agg(F.min("hops").alias("hops"), F.min("is_new").alias("is_new"))
+            frontier = pin(players.where("is_new").drop("is_new"))
+            layers.append(frontier)
+    return reduce(DataFrame.union, layers)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.histories import answered, listed_refs, refs_of
+from ladderworks.operators.histories import answered, listed_refs, refs_of, wanted_refs
 from ladderworks.operators.ladders import best_ranks, seed_rows, seeds
 from ladderworks.operators.matches import fetched_under, parse_matches
 from ladderworks.operators.records import spread, without_copies
@@ -11,7 +11,7 @@ from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.schemas import MATCHES_PER_SEED, SEEDS_PER_LADDER
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import stage
 from ladderworks.sources.warehouse import Warehouse
 
 
@@ -21,6 +21,35 @@ def seed_players(spark: SparkSession, data_dir: str, *, seeds_per_ladder: int =
     return chosen.select("ladder_id", "seed_no", "puuid", "leaderboard_rank")
 
 
+def seed_match_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seeds_per_ladder: int = SEEDS_PER_LADDER,
+    matches_per_seed: int = MATCHES_PER_SEED,
+) -> DataFrame:
+    """The recent matches of each seed player, which shows through whom a match gets into the load."""
+    chosen = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
+    listings = refs_of(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
+    return listings.select("puuid", "history_pos", "match_ref", "fetch_seq")
+
+
+def selected_match_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seeds_per_ladder: int = SEEDS_PER_LADDER,
+    matches_per_seed: int = MATCHES_PER_SEED,
+) -> DataFrame:
+    """The sound documents that the match load reads, with the game's details that the fact table does not keep."""
+    chosen = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
+    refs = wanted_refs(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
+    documents = parse_matches(fetched_under(read_table(spark, data_dir, "match_fetches"), refs)).where("sound")
+    details = ["match_id", "started_at", "duration_seconds", "game_version", "queue_id"]
+    participant_count = "coalesce(array_size(participants), 0) AS participant_count"
+    return without_copies(documents.selectExpr("fetch_seq", "match_ref", *details, participant_count))
+
+
 def distinct_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match ref that any history has named, with how many players and how many fetches listed it."""
     histories = without_copies(read_table(spark, data_dir, "history_fetches"))
@@ -40,7 +69,7 @@ def seed_match_worklist(
     """The matches that the next match load wants, and the ``state`` of each one's best response so far."""
     chosen = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
     listings = refs_of(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
-    wanted = pin(listings.groupBy("match_ref").agg(F.expr("count(DISTINCT puuid) AS seed_count")))
+    wanted = stage(listings.groupBy("match_ref").agg(F.expr("count(DISTINCT puuid) AS seed_count")))
     responses = parse_matches(fetched_under(read_table(spark, data_dir, "match_fetches"), wanted))
     state = "CASE WHEN bool_or(sound) THEN 'ready' WHEN bool_or(has_body) THEN 'unsound' ELSE 'failed' END AS state"
     states = responses.withColumn("has_body", F.isnotnull("body")).groupBy("match_ref").agg(F.expr(state))

@@ -44,3 +44,8 @@ def distinct_documents(records: DataFrame) -> DataFrame:
     numbered = timeline.numbered("version_no").with_columns(version_no="int(version_no)").rows
     bodies = without_copies(answered.selectExpr("fetch_seq AS first_seq", "body"), "first_seq")
     return numbered.join(bodies, "first_seq")
+
+
+def restored_responses(archive: DataFrame) -> DataFrame:
+    """Each archived document at its first and its last fetch. Loading these equals loading all the originals."""
+    return archive.selectExpr("explode(array_distinct(array(first_seq, last_seq))) AS fetch_seq", "match_ref", "body")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import lenient_value
-from ladderworks.operators.counts import report_counts
+from ladderworks.operators.counts import as_stages, report_counts
 from ladderworks.operators.histories import current_histories, listed_refs
 from ladderworks.operators.ladders import entry_values, parse_ladders, with_defaults
 from ladderworks.operators.matches import outcome, parse_matches, participant_rows
@@ -28,7 +28,8 @@ def ladder_entries_scan(spark: SparkSession, data_dir: str) -> DataFrame:
             "entry_count", F.size("entries")
         )
     )
-    report_counts("ladder scan", failed=ladders.where("fault = 'failed'"), unsound=ladders.where("fault <> 'failed'"))
+    skipped = ladders.selectExpr("count_if(fault = 'failed') AS failed", "count_if(fault <> 'failed') AS unsound")
+    report_counts("ladder scan", as_stages(skipped))
     filled = ladders.where("entry_count > 0")
     latest = filled.groupBy("ladder_id").agg(F.max("fetch_seq").alias("fetch_seq"))
     return (

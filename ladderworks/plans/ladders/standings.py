@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.times import utc_date
-from ladderworks.operators.ladders import holders, newest_usable, parse_ladders, places, ranked_entries
+from ladderworks.operators.ladders import has_leaderboard, holders, parse_ladders, places, ranked_entries
 from ladderworks.operators.matches import first_games
 from ladderworks.operators.records import newest, spread, without_copies
 from ladderworks.operators.skew import join_by_key
@@ -15,6 +15,16 @@ from ladderworks.sources.scratch import pin
 from ladderworks.sources.warehouse import Warehouse
 
 
+def leaderboard_top_k(spark: SparkSession, data_dir: str, *, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The best ``size`` entries of each ladder's newest response with entries, as the source sent them.
+
+    Unlike the stored leaderboard it has no gaps: an entry that cannot be stored appears with its ``reject_reason``.
+    """
+    return places(newest(_ladders(spark, data_dir), "ladder_id"), size).selectExpr(
+        "ladder_id", "leaderboard_rank", "puuid", "coalesce(league_points, 0) AS league_points", "reject_reason"
+    )
+
+
 def overall_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all players of all current ladders in one list, each by their best entry.
 
@@ -36,7 +46,8 @@ def overall_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_changes(spark: SparkSession, data_dir: str, *, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Dry run of the leaderboard refresh: who would enter, leave, climb or fall, and by how many points."""
-    board = places(newest_usable(_ladders(spark, data_dir), size), size).where("reject_reason IS NULL")
+    usable = _ladders(spark, data_dir).where(has_leaderboard(size))
+    board = places(newest(usable, "ladder_id"), size).where("reject_reason IS NULL")
     new = pin(board.selectExpr(*PLAYER_KEY, "leaderboard_rank AS new_rank", "coalesce(league_points, 0) AS new_points"))
     refreshed = new.select("ladder_id").distinct()
     old = join_by_key(read_table(spark, data_dir, "players"), refreshed, ["ladder_id"], "left_semi")

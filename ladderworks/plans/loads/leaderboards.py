@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import json_text
-from ladderworks.operators.counts import report_counts
-from ladderworks.operators.ladders import ENTRY_COLUMNS, leaderboard_rows, newest_usable, parse_ladders, places
+from ladderworks.operators.counts import as_stages, report_counts
+from ladderworks.operators.ladders import ENTRY_COLUMNS, leaderboard_rows, parse_ladders, places
 from ladderworks.operators.records import spread, without_copies
 from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import LEADERBOARD_SIZE
+from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import cached, pin
+from ladderworks.sources.scratch import pin, stage
 from ladderworks.sources.tables import clustered
 from ladderworks.sources.warehouse import Warehouse
 
@@ -35,45 +36,60 @@ def leaderboard_rejects(
 
     The entries go to the same quarantine as in a refresh, and are returned from there.
     """
-    ladders = parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches")))
-    quarantine = Warehouse.for_run(spark, data_dir, output_dir).quarantine("ladder_fetches", refused(ladders, size))
+    verdicts = assess(read_table(spark, data_dir, "ladder_fetches"), size)
+    quarantine = Warehouse.for_run(spark, data_dir, output_dir).quarantine("ladder_fetches", _rejects(verdicts))
     entries = quarantine.read().where("leaderboard_rank IS NOT NULL")
     return entries.select("fetch_seq", "leaderboard_rank", "ladder_id", "puuid", "reject_reason")
 
 
 def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOARD_SIZE) -> dict[str, int]:
-    """Load ladder responses into the warehouse and return the counts. Loading any of them again changes nothing."""
-    with cached(parse_ladders(spread(records))) as ladders:
-        warehouse.quarantine("ladder_fetches", refused(ladders, size))
-        boards = pin(leaderboard_rows(newest_usable(ladders, size), size))
-        counts = report_counts(
-            "leaderboard load",
-            failed_ladder_fetches=ladders.where("fault = 'failed'"),
-            unsound_ladder_bodies=ladders.where("fault <> 'failed'"),
-            ranked_players=boards,
-        )
-    if counts["ranked_players"]:
-        warehouse.players.rewrite(boards.select("ladder_id").distinct(), lambda stored: replace_boards(stored, boards))
-    else:
-        warehouse.players.create()
+    """Load ladder responses into the warehouse and return the counts. Loading any of them again changes nothing.
+
+    Every response is checked, but only each ladder's newest usable one is turned into rows.
+    """
+    verdicts = pin(assess(records, size))
+    newest = verdicts.where("verdict = 'usable'").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS fetch_seq"))
+    chosen = spread(records.join(stage(newest), "fetch_seq", "left_semi"), source=records)
+    boards = leaderboard_rows(parse_ladders(without_copies(chosen)), size)
+    tallies = verdicts.selectExpr(
+        "count_if(verdict = 'failed') AS failed_fetches",
+        "count_if(verdict IN ('unreadable', 'mistyped')) AS unsound_bodies",
+        "count_if(verdict = 'usable') AS leaderboards",
+        "count(leaderboard_rank) AS rejected_entries",
+    )
+    counts, _, _ = side_by_side(
+        warehouse.spark,
+        lambda: report_counts("leaderboard load", as_stages(tallies)),
+        lambda: warehouse.quarantine("ladder_fetches", _rejects(verdicts)),
+        lambda: publish_boards(pin(boards), warehouse),
+    )
     return counts
 
 
-def refused(ladders: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Unsound bodies and rejected entries, each with its reason and, as ``payload``, its text."""
-    entries = places(ladders.withColumn("payload", F.expr("if(sound, NULL, body)")), size, keep_empty=True)
-    return (
-        entries.where("reject_reason IS NOT NULL OR payload IS NOT NULL")
-        .select(
-            "fetch_seq",
-            "leaderboard_rank",
-            "ladder_id",
-            "puuid",
-            F.coalesce("fault", "reject_reason").alias("reject_reason"),
-            F.coalesce("payload", json_text(*ENTRY_COLUMNS)).alias("payload"),
-        )
-        .transform(without_copies, "fetch_seq", "leaderboard_rank")
+def assess(records: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """A ``verdict`` on each ladder response, and one on each rejected entry, which also has its rank.
+
+    A response is ``usable``, ``empty`` or has a fault. ``payload`` is the text of an unsound body or rejected entry.
+    """
+    ladders = parse_ladders(spread(records)).withColumn("unsound_body", F.expr("if(sound, NULL, body)"))
+    is_rejected = F.isnotnull("reject_reason")
+    verdicts = places(ladders, size, keep_empty=True).select(
+        "fetch_seq",
+        F.when(is_rejected, F.col("leaderboard_rank")).alias("leaderboard_rank"),
+        "ladder_id",
+        F.when(is_rejected, F.col("puuid")).alias("puuid"),
+        F.expr("coalesce(fault, reject_reason, if(leaderboard_rank IS NULL, 'empty', 'usable')) AS verdict"),
+        F.when(is_rejected, json_text(*ENTRY_COLUMNS)).otherwise(F.col("unsound_body")).alias("payload"),
     )
+    return verdicts.distinct()
+
+
+def publish_boards(boards: DataFrame, warehouse: Warehouse) -> None:
+    """Store new leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
+    if boards.isEmpty():
+        warehouse.players.create()
+    else:
+        warehouse.players.rewrite(boards.select("ladder_id").distinct(), lambda stored: replace_boards(stored, boards))
 
 
 def replace_boards(stored: DataFrame, boards: DataFrame) -> DataFrame:
@@ -82,3 +98,7 @@ def replace_boards(stored: DataFrame, boards: DataFrame) -> DataFrame:
     winners = both.groupBy("ladder_id").agg(F.expr("max(struct(fetch_seq, is_new)).is_new AS is_new"))
     current = join_by_key(both, winners, ["ladder_id", "is_new"], "left_semi")
     return clustered(current.select(stored.columns), ["ladder_id", "leaderboard_rank"])
+
+
+def _rejects(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("payload IS NOT NULL").withColumnRenamed("verdict", "reject_reason")

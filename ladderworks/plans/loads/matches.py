@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.documents import json_text
-from ladderworks.operators.counts import report_counts, stage_counts
-from ladderworks.operators.histories import refs_of
+from ladderworks.operators.counts import as_stages, report_counts, stage_counts
+from ladderworks.operators.histories import wanted_refs
+from ladderworks.operators.intake import Intake, sift
 from ladderworks.operators.ladders import seeds
-from ladderworks.operators.matches import PARTICIPANT_COLUMNS, fetched_under, parse_matches, participant_rows
-from ladderworks.operators.records import spread, without_copies
-from ladderworks.operators.upsert import accepted, rejected, response_changes
+from ladderworks.operators.matches import fetched_under
+from ladderworks.operators.records import spread
 from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.plans.loads.leaderboards import load_ladders
 from ladderworks.schemas import FACT_KEY, LEADERBOARD_SIZE, MATCHES_PER_SEED, SEEDS_PER_LADDER
+from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import cached, pin
+from ladderworks.sources.scratch import pin
 from ladderworks.sources.tables import clustered
 from ladderworks.sources.warehouse import Warehouse
 
@@ -63,11 +63,10 @@ def match_etl(
 def participant_table_rebuild(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build the fact table afresh from every landed match response, and publish it only once it is complete."""
     warehouse = Warehouse.for_run(spark, data_dir, output_dir)
-    with cached(_parse_for_load(spread(read_table(spark, data_dir, "match_fetches")))) as matches:
-        warehouse.quarantine("match_fetches", refused(matches))
-        rows = response_changes(participant_rows(matches))
-        placeholders = rows.withColumns({name: F.expr("CAST(NULL AS INT)") for name in ("lp", "ladder_rank")})
-        warehouse.facts.replace(clustered(placeholders, FACT_KEY))
+    intake = Intake(pin(sift(spread(read_table(spark, data_dir, "match_fetches")))))
+    warehouse.quarantine("match_fetches", intake.rejects)
+    rows = intake.changes.withColumns({name: F.expr("CAST(NULL AS INT)") for name in ("lp", "ladder_rank")})
+    warehouse.facts.replace(clustered(rows, FACT_KEY))
     return warehouse.read_facts()
 
 
@@ -80,22 +79,15 @@ def etl_run_counts(
 ) -> DataFrame:
     """Count what would pass each stage of the match load, from stored players to new keys, without loading."""
     players = read_table(spark, data_dir, "players")
-    facts = read_table(spark, data_dir, "participant_stats")
     chosen = seeds(players, seeds_per_ladder)
-    refs = _distinct_refs(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
-    matches = parse_matches(fetched_under(read_table(spark, data_dir, "match_fetches"), refs))
-    documents = pin(without_copies(matches.where("sound").select("fetch_seq", "match_ref", "match_id", "participants")))
-    rows = participant_rows(documents)
-    keys = accepted(rows).select(FACT_KEY).distinct()
-    return stage_counts(
-        players=players,
-        seeds=chosen,
-        match_refs=refs,
-        documents=documents,
-        participant_rows=rows,
-        rejected_rows=rejected(rows),
-        new_keys=keys.join(facts, FACT_KEY, "left_anti"),
-        known_keys=keys.join(facts, FACT_KEY, "left_semi"),
+    refs = wanted_refs(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
+    intake = Intake(pin(sift(fetched_under(read_table(spark, data_dir, "match_fetches"), refs))))
+    stored = read_table(spark, data_dir, "participant_stats").selectExpr(*FACT_KEY, "true AS is_stored")
+    keys = intake.changes.join(stored, FACT_KEY, "left")
+    return (
+        stage_counts(players=players, seeds=chosen, match_refs=refs)
+        .union(as_stages(intake.counts.select("documents", "participant_rows", "rejected_rows")))
+        .union(as_stages(keys.selectExpr("count_if(is_stored IS NULL) AS new_keys", "count(is_stored) AS known_keys")))
     )
 
 
@@ -108,42 +100,17 @@ def load_seeded_matches(
 ) -> dict[str, int]:
     """Load those match responses that the histories of the warehouse's best players name; returns the counts."""
     chosen = seeds(warehouse.read_players(), seeds_per_ladder)
-    refs = _distinct_refs(histories, chosen, matches_per_seed)
-    return load_matches(fetched_under(records, refs), warehouse, seeds=chosen, match_refs=refs)
+    refs = wanted_refs(histories, chosen, matches_per_seed)
+    return load_matches(fetched_under(records, refs), warehouse, stage_counts(seeds=chosen, match_refs=refs))
 
 
-def load_matches(records: DataFrame, warehouse: Warehouse, **earlier_stages: DataFrame) -> dict[str, int]:
+def load_matches(records: DataFrame, warehouse: Warehouse, *earlier_stages: DataFrame) -> dict[str, int]:
     """Quarantine what cannot be stored, upsert the rest, and return the counts, led by ``earlier_stages``."""
-    with cached(_parse_for_load(records)) as matches:
-        rejects = pin(refused(matches))
-        changes = pin(response_changes(participant_rows(matches)))
-        counts = report_counts(
-            "match load",
-            **earlier_stages,
-            failed_match_fetches=matches.where("fault = 'failed'"),
-            documents=matches.where("fault IS NULL").select("fetch_seq").distinct(),
-            quarantined=rejects,
-            loaded_rows=changes,
-        )
-    warehouse.quarantine("match_fetches", rejects)
-    apply_changes(changes, warehouse)
-    return counts
-
-
-def refused(matches: DataFrame) -> DataFrame:
-    """Unsound bodies and rejected participants, each with its reason and, as ``payload``, its text."""
-    bodies = matches.where("fault <> 'failed'").selectExpr(
-        "fetch_seq", "int(NULL) AS participant_pos", "match_ref", "fault AS reject_reason", "body AS payload"
-    )
-    rows = rejected(participant_rows(matches)).withColumn("payload", json_text("match_id", *PARTICIPANT_COLUMNS))
-    return without_copies(bodies.unionByName(rows.select(bodies.columns)), "fetch_seq", "participant_pos")
-
-
-def _distinct_refs(histories: DataFrame, players: DataFrame, count: int) -> DataFrame:
-    return pin(refs_of(histories, players, count).select("match_ref").distinct())
-
-
-def _parse_for_load(records: DataFrame) -> DataFrame:
-    return parse_matches(records).selectExpr(
-        "fetch_seq", "match_ref", "match_id", "participants", "fault", "if(sound, NULL, body) AS body"
+    intake = Intake(pin(sift(records)))
+    counts, _, _ = side_by_side(
+        warehouse.spark,
+        lambda: report_counts("match load", *earlier_stages, as_stages(intake.counts)),
+        lambda: warehouse.quarantine("match_fetches", intake.rejects),
+        lambda: apply_changes(intake.changes, warehouse),
     )
+    return counts

@@ -1,8 +1,10 @@
 """Models of who wins: by players, by champions and by counters."""
 
+import json
+from collections import defaultdict
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from ladderworks.schemas import COUNTERS, FACT_KEY
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
+# Two features per champion. MLlib broadcasts the weights, and this bounds them to 2 MB.
+_MAX_FEATURES = 2**18
+
 
 def player_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every player in matches of five against five by their results, allowing for teammates and opponents.
@@ -36,14 +41,12 @@ def draft_win_model(spark: SparkSession, data_dir: str, *, penalty: float = 4.0)
     those are logged.
     """
     facts = read_table(spark, data_dir, "participant_stats")
-    matches = full_matches(facts, "champion_name", "min_by(win, puuid) AS a_won").select("*", held_out())
+    matches = full_matches(facts, "champion_name", a_won="min_by(win, puuid)").select("*", held_out())
     sides = ["if(a_won, winners, losers) AS team_a", "if(a_won, losers, winners) AS team_b"]
     drafts = pin(matches.selectExpr("match_id", "held_out", "a_won", *sides))
-    predictions = pin(
-        _with_draft_odds(drafts, penalty).select(
-            "match_id", "held_out", "a_won", chance(F.col("log_odds")).alias("a_win_chance")
-        )
-    )
+    strengths = _champion_strengths(drafts.where("NOT held_out"), penalty)
+    lead = _team_strength("team_a", strengths) - _team_strength("team_b", strengths)
+    predictions = drafts.select("match_id", "held_out", "a_won", chance(lead).alias("a_win_chance"))
     report_quality("draft model", predictions, "a_won", "a_win_chance")
     return predictions
 
@@ -72,24 +75,27 @@ def _counter_odds(cases: DataFrame) -> Column:
     return sum((F.col(name) * float(weight) for name, weight in zip(COUNTERS, model.coefficients)), model.intercept)
 
 
-def _with_draft_odds(drafts: DataFrame, penalty: float) -> DataFrame:
-    """Add team A's ``log_odds``. Each match is learned and scored from both sides, so neither side is favoured."""
-    as_a, as_b = _picks("team_a", "team_b"), _picks("team_b", "team_a")
-    training = drafts.where("NOT held_out AND size(team_a) + size(team_b) > 0")
-    match_count = training.count()
+def _champion_strengths(drafts: DataFrame, penalty: float) -> dict[str, float]:
+    """What each champion adds to its team's log odds. Every match is learned from both sides, so neither is favoured."""
+    drafts = drafts.where("size(team_a) + size(team_b) > 0")
+    match_count = drafts.count()
     if not match_count:
-        return drafts.withColumn("log_odds", F.lit(0.0))
-
-    examples = training.selectExpr(f"stack(2, {as_a}, double(a_won), {as_b}, double(NOT a_won)) AS (picks, label)")
-    vocabulary = CountVectorizer(inputCol="picks", outputCol="features").fit(examples)
-    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty / match_count, tol=1e-5)
-    model = learner.fit(vocabulary.transform(examples))
-
-    for side, picks in (("odds_a", as_a), ("odds_b", as_b)):
-        scored = model.transform(vocabulary.transform(drafts.withColumn("picks", F.expr(picks))))
-        drafts = scored.select(*drafts.columns, vector_to_array("rawPrediction")[1].alias(side))
-    return drafts.withColumn("log_odds", F.expr("(odds_a - odds_b) / 2"))
+        return {}
+    as_a, as_b = _picks("team_a", "team_b"), _picks("team_b", "team_a")
+    examples = drafts.selectExpr(f"stack(2, {as_a}, double(a_won), {as_b}, double(NOT a_won)) AS (picks, label)")
+    counter = CountVectorizer(inputCol="picks", outputCol="features", vocabSize=_MAX_FEATURES).fit(examples)
+    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty / match_count, tol=1e-3)
+    strengths = defaultdict(float)
+    for pick, weight in zip(counter.vocabulary, learner.fit(counter.transform(examples)).coefficients.toArray()):
+        side, champion = pick.split(":", 1)
+        strengths[champion] += weight / 2 if side == "own" else -weight / 2
+    return strengths
 
 
 def _picks(own: str, other: str) -> str:
     return f"concat(transform({own}, name -> 'own:' || name), transform({other}, name -> 'other:' || name))"
+
+
+def _team_strength(team: str, strengths: dict[str, float]) -> Column:
+    by_name = F.from_json(F.lit(json.dumps(strengths)), "MAP<STRING, DOUBLE>")
+    return F.aggregate(team, F.lit(0.0), lambda total, name: total + F.zeroifnull(F.try_element_at(by_name, name)))

@@ -12,7 +12,7 @@ from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.plans.models.evaluation import held_out
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import pin, stage
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def champion_recommendations(
     picks = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL").select("*", held_out())
     plays = pin(picks.where("NOT held_out").groupBy("champion_name").count())
     champions = Timeline.of(plays, [], ["-count", "champion_name"]).numbered("place").rows
-    champions = pin(champions.selectExpr("champion_name", "int(place - 1) AS champion"))
+    champions = stage(champions.selectExpr("champion_name", "int(place - 1) AS champion"))
     champion_count = champions.count()
     size = min(champion_count, modelled)
 

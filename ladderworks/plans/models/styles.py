@@ -1,5 +1,7 @@
 """Play styles."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -34,5 +36,5 @@ def player_style_clusters(
 
     points = players.withColumn("features", array_to_vector(F.array(*coordinates)))
     learners = [KMeans(k=styles, seed=seed, maxIter=30, tol=0.02, predictionCol="style_id") for seed in range(starts)]
-    models = side_by_side(spark, lambda learner: learner.fit(points), learners)
+    models = side_by_side(spark, *[partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

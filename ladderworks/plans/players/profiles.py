@@ -7,7 +7,7 @@ from ladderworks.functions.names import latest_name
 from ladderworks.functions.rates import kda, play_tallies, win_rate
 from ladderworks.operators.ladders import best_ranks
 from ladderworks.operators.timeline import Timeline
-from ladderworks.schemas import COUNTERS
+from ladderworks.schemas import COUNTERS, HISTORY_LENGTH
 from ladderworks.sources.inputs import read_table
 
 
@@ -25,6 +25,16 @@ def player_lookup(spark: SparkSession, data_dir: str, *, puuid: str | None = Non
     return numbered.select("match_id", "puuid", current_name, "recency", "champion_name", "win", *COUNTERS)
 
 
+def recent_matches_per_player(spark: SparkSession, data_dir: str, *, count: int = HISTORY_LENGTH) -> DataFrame:
+    """Every player's ``count`` latest stored matches: their match history, without a request to the source.
+
+    Spark applies the limit before the shuffle too, so a very busy player sends only ``count`` rows per task.
+    """
+    recency = F.expr("row_number() OVER (PARTITION BY puuid ORDER BY match_id DESC) AS recency")
+    facts = read_table(spark, data_dir, "participant_stats")
+    return facts.select("puuid", recency, "match_id", "champion_name", "win", *COUNTERS).where(f"recency <= {count}")
+
+
 def player_detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored player's name, best rank, record, counter totals, kill ratio and number of champions."""
     totals = [f"total_{name}" for name in COUNTERS]

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs checkpoint at every step; let Spark drop the steps that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches repeat their plans; one load alone would overflow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,8 +33,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """Run ``action`` on each item as concurrent Spark jobs, and return the results in order."""
-    with ThreadPoolExecutor(len(items)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in started]
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, and return their results once all have ended.
+
+    An error in one of them is raised after the others have ended, too.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

@@ -17,6 +17,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.schemas import PRIMARY_KEYS, SCHEMAS
+from ladderworks.sources import files
+from ladderworks.sources.landing import Landing
 from ladderworks.sources.tables import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder ``<data_dir>/<name>.parquet`` with its declared schema.
+    """Read a feed or a stored table with its declared schema, from the first of these that exists:
 
-    Once a load has published ``players`` or ``participant_stats`` into the same folder, that table is read
-    instead, so reports follow the loads.
+    * ``<data_dir>/<name>``, if a load has published it there, so that reports follow the loads;
+    * ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them;
+    * ``<data_dir>/<name>.json``, a JSON Lines file or a folder of them.
+
+    Raises ``FileNotFoundError`` if none does.
     """
-    schema = SCHEMAS[name]
-    if name in PRIMARY_KEYS:
-        published = Table(spark, f"{data_dir}/{name}")
-        if published.exists():
-            return published.read().select(schema.names)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    published = Table(spark, f"{data_dir}/{name}")
+    if name in PRIMARY_KEYS and published.exists():
+        return published.read().select(SCHEMAS[name].names)
+    for file_format in files.FORMAT_OPTIONS:
+        landing = Landing(spark, data_dir, file_format)
+        if files.exists(spark, landing.path(name)):
+            return landing.read(name)
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.json")

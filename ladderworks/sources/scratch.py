@@ -33,7 +33,11 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`pin`, but as Parquet, for wide rows of which some readers need only a few columns."""
+    """Like :func:`pin`, but as Parquet, which costs a little more to write and has two advantages.
+
+    Readers load only the columns that they need, and Spark learns the true size. If that is under its broadcast
+    threshold, a large table that is joined with the result is not shuffled at all.
+    """
     path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

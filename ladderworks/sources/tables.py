@@ -50,7 +50,7 @@ class Version:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,11 +107,15 @@ class Table:
         self._publish(version, version.parts, rows, batch)
 
     def missing(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key`` is not stored yet."""
+        """Those of ``rows`` whose ``key`` is not stored yet.
+
+        The first column of a compound key picks the files to compare with, so ``rows`` are then read twice.
+        """
         version = self.version()
         if not version.number and self.initial is None:
             return rows
-        return rows.join(self._rows(version), key, "left_anti").select(rows.columns)
+        stored = self._holding(version, rows.select(key[0]).distinct())[0] if key[1:] else self._rows(version)
+        return rows.join(stored, key, "left_anti").select(rows.columns)
 
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows whose ``key`` is not stored yet, so that doing it twice adds nothing."""
@@ -128,16 +132,9 @@ class Table:
         The other files are carried over unwritten, so the cost follows the change and not the table.
         """
         version = self.version()
-        if version.holds(batch):
-            return
-        stored, untouched = self._rows(version), set()
-        all_files = _relative(stored.inputFiles()) if version.number else set()
-        if len(all_files) > FEW_FILES:
-            located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-            hits = join_by_key(located, keys, keys.columns, "left_semi").select("file").distinct()
-            touched = _relative(row.file for row in hits.collect())
-            stored, untouched = self._load(version, sorted(touched)), all_files - touched
-        self._publish(version, sorted(untouched), change(stored), batch)
+        if not version.holds(batch):
+            stored, other_files = self._holding(version, keys)
+            self._publish(version, other_files, change(stored), batch)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Store ``rows``, one per ``key``, in place of the stored rows with the same key."""
@@ -147,6 +144,17 @@ class Table:
         keys = rows.select(key)
         self.rewrite(keys, lambda stored: clustered(rows.unionByName(stored.join(keys, key, "left_anti")), key))
 
+    def _holding(self, version: Version, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of the files that hold any of ``keys``, and the other files. Only the key columns are searched."""
+        stored = self._rows(version)
+        all_files = _relative(stored.inputFiles()) if version.number else set()
+        if len(all_files) <= FEW_FILES:
+            return stored, []
+        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
+        hits = join_by_key(located, keys, keys.columns, "left_semi").select("file").distinct()
+        touched = _relative(row.file for row in hits.collect())
+        return self._load(version, sorted(touched)), sorted(all_files - touched)
+
     def _rows(self, version: Version) -> DataFrame:
         if version.number:
             return self._load(version, version.parts)

@@ -1,5 +1,6 @@
 """The folder into which the loads publish their tables."""
 
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,8 @@ class Warehouse:
         return table
 
     def _stored(self, name: str) -> Table:
+        rows = empty_frame(self.spark, SCHEMAS[name])
         if self.import_dir:
-            rows = read_table(self.spark, self.import_dir, name)
-        else:
-            rows = empty_frame(self.spark, SCHEMAS[name])
+            with suppress(FileNotFoundError):
+                rows = read_table(self.spark, self.import_dir, name)
         return self.table(name, rows.withColumn("fetch_seq", F.expr("CAST(NULL AS BIGINT)")))

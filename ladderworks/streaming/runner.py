@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,9 @@ def replay(
     """Land all records of stored feeds again in their order of arrival, calling ``follow`` after each delivery."""
     warehouse = Warehouse.for_run(spark, data_dir, output_dir)
     landing = Landing(spark, f"{warehouse.root}/_replays/{follow.__name__}")
-    parts = side_by_side(spark, lambda feed: in_arrival_order(read_table(spark, data_dir, feed), deliveries), feeds)
-    for delivery in zip(*parts):
-        side_by_side(spark, lambda part: landing.deliver(*part), list(zip(feeds, delivery)))
+    cuts = [partial(in_arrival_order, read_table(spark, data_dir, feed), deliveries) for feed in feeds]
+    for delivery in zip(*side_by_side(spark, *cuts)):
+        side_by_side(spark, *[partial(landing.deliver, feed, records) for feed, records in zip(feeds, delivery)])
         follow(landing, warehouse)
     return warehouse
 

@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from ladderworks.operators.ladders import seeds
 from ladderworks.operators.upsert import batch_changes, merge
 from ladderworks.plans.champions.report import champion_stats
-from ladderworks.plans.feeds.archive import landing_compaction
+from ladderworks.plans.feeds.archive import landing_compaction, restored_responses
 from ladderworks.plans.loads.batches import load_batches, participant_change_log, participant_upsert
 from ladderworks.plans.loads.bootstrap import table_bootstrap
 from ladderworks.plans.loads.leaderboards import load_ladders
 from ladderworks.plans.loads.matches import full_refresh, load_matches, load_seeded_matches
+from ladderworks.sources.landing import Landing
 from ladderworks.sources.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -62,7 +63,7 @@ def test_rejected_entries_and_bodies_are_quarantined_once(warehouse):
     entries = [{"puuid": "q", "rank": "r" * 11}, {"puuid": "q"}, {"puuid": "q"}, {"puuid": "x" * 101}, None]
     for _ in range(2):
         counts = load_ladder(warehouse, ladder_fetch(1, entries), fetch(2, "{", ladder_id=1), fetch(3, None, ladder_id=1))
-    assert counts == {"failed_ladder_fetches": 1, "unsound_ladder_bodies": 1, "ranked_players": 1}
+    assert counts == {"failed_fetches": 1, "unsound_bodies": 1, "leaderboards": 1, "rejected_entries": 4}
     assert tuples(warehouse.read_players(), "puuid", "leaderboard_rank") == [("q", 2)]
     quarantine = warehouse.table("quarantine/ladder_fetches").read()
     assert tuples(quarantine, "fetch_seq", "leaderboard_rank", "reject_reason") == [
@@ -97,9 +98,11 @@ def test_the_seeded_load_follows_the_newest_histories(spark, data, tmp_path):
     assert counts == {
         "seeds": 3,
         "match_refs": 3,
-        "failed_match_fetches": 1,
+        "failed_fetches": 1,
+        "unsound_bodies": 0,
         "documents": 2,
-        "quarantined": 2,
+        "participant_rows": 4,
+        "rejected_rows": 2,
         "loaded_rows": 2,
     }
     [payload, _] = tuples(warehouse.table("quarantine/match_fetches").read(), "payload")
@@ -182,6 +185,25 @@ def test_the_archive_keeps_bodies_in_a_folder_per_day(spark, data, tmp_path):
     assert days == ["fetch_date=2025-03-01", "fetch_date=2025-03-02"]
 
 
+def test_the_archive_loads_to_the_same_facts_as_the_feed(spark, awkward_dir, warehouse):
+    landing_compaction(spark, awkward_dir, output_dir=warehouse.root)
+    load_matches(restored_responses(warehouse.table("match_archive").read()), warehouse)
+    assert_matches_sql(warehouse.read_facts(), "participant_table_rebuild", awkward_dir)
+
+
+def test_a_first_refresh_needs_nothing_but_landed_json(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path), "json")
+    feeds = {
+        "ladder_fetches": [ladder_fetch(1, [{"puuid": "a"}])],
+        "history_fetches": [fetch(1, ["M7"], puuid="a")],
+        "match_fetches": [match_fetch(1, 7, [{"puuid": "a", "championName": "Bo", "win": True}])],
+    }
+    for feed, records in feeds.items():
+        landing.deliver(feed, frame(spark, feed, records))
+    full_refresh(spark, landing.root, output_dir=landing.root)
+    assert tuples(champion_stats(spark, landing.root)) == [("Bo", 1, 1, 100)]
+
+
 @pytest.mark.parametrize("rows", [[fact(1, "a"), fact(1, "a", kills=1)], [fact(None, "a")]])
 def test_the_bootstrap_refuses_a_broken_primary_key(spark, data, rows):
     with pytest.raises(ValueError, match="primary key"):
