@@ -7,7 +7,9 @@ import typing
 from collections.abc import Callable, Sequence
 
 from ladderworks.jobs import all_jobs
+from ladderworks.plans.loads.bootstrap import import_database
 from ladderworks.session import build_session
+from ladderworks.sources.database import Database
 from ladderworks.sources.files import FORMAT_OPTIONS
 from ladderworks.sources.landing import Landing
 from ladderworks.sources.warehouse import Warehouse
@@ -42,30 +44,48 @@ def _run_job(job: Callable, data_dir: str, save: str | None, file_format: str, s
         result.show(show, truncate=40)
 
 
-def _follow(
-    stream: str, landing_dir: str, output_dir: str, import_dir: str | None, file_format: str, files_per_batch: int | None
-) -> None:
+def _follow(stream: str, landing_dir: str, output_dir: str, import_dir: str | None, **landing_options) -> None:
     spark = build_session()
-    STREAMS[stream](Landing(spark, landing_dir, file_format, files_per_batch), Warehouse(spark, output_dir, import_dir))
+    STREAMS[stream](Landing(spark, landing_dir, **landing_options), Warehouse(spark, output_dir, import_dir))
+
+
+def _import_database(data_dir: str, ladder_id: int | None) -> None:
+    import_database(Database.from_environment(build_session()), data_dir, ladder_id)
+
+
+def _compact(output_dir: str, table: str, columns: list[str]) -> None:
+    Warehouse(build_session(), output_dir).table(table).compact(columns)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ladderworks", description="Loads and reports for ranked team games.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, description: str, **defaults) -> argparse.ArgumentParser:
+        summary = description.splitlines()[0].replace("%", "%%")
+        added = commands.add_parser(name, help=summary, description=description)
+        added.set_defaults(**defaults)
+        return added
+
+    command = add("follow", "Run a stream over the files that have landed since its last run.", command=_follow)
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("landing_dir", help="folder with one subfolder of files per feed")
+    command.add_argument("output_dir", help="warehouse folder, which also keeps the stream's progress")
+    command.add_argument("--import-dir", help="data folder from whose stored tables a new warehouse starts")
+    command.add_argument("--format", dest="file_format", choices=FORMAT_OPTIONS, default="parquet")
+    command.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+
+    command = add("import_database", "Copy both tables from LADDERWORKS_DB_URL to a folder.", command=_import_database)
+    command.add_argument("data_dir")
+    command.add_argument("--ladder-id", type=int, help="the ladder of a players table that has no such column")
 
-    follow = commands.add_parser("follow", help="Run a stream over the files that have landed since its last run.")
-    follow.set_defaults(command=_follow)
-    follow.add_argument("stream", choices=STREAMS)
-    follow.add_argument("landing_dir", help="folder with one subfolder of files per feed")
-    follow.add_argument("output_dir", help="warehouse folder, which also keeps the stream's progress")
-    follow.add_argument("--import-dir", help="data folder from whose stored tables a new warehouse starts")
-    follow.add_argument("--format", dest="file_format", choices=FORMAT_OPTIONS, default="parquet")
-    follow.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+    command = add("compact", "Merge the small files of a published table.", command=_compact)
+    command.add_argument("output_dir")
+    command.add_argument("table")
+    command.add_argument("columns", nargs="+", help="columns to sort by, usually the key")
 
     for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        command.set_defaults(command=_run_job, job=job)
+        command = add(name, inspect.getdoc(job), command=_run_job, job=job)
         command.add_argument("data_dir", help="folder with the feeds and the stored tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
         command.add_argument("--format", dest="file_format", choices=FORMAT_OPTIONS, default="parquet")

@@ -9,6 +9,11 @@ def play_tallies() -> list[Column]:
     return [F.expr("count(*) AS play_count"), F.expr("count_if(win) AS win_count")]
 
 
+def summed_tallies() -> list[Column]:
+    """Aggregates that add up the ``play_count`` and ``win_count`` of finer groups."""
+    return [F.expr("sum(play_count) AS play_count"), F.expr("sum(win_count) AS win_count")]
+
+
 def win_rate(wins: str = "win_count", plays: str = "play_count") -> Column:
     """Percentage of plays won, half up to four decimals; null without plays.
 

@@ -12,10 +12,16 @@ from ladderworks import plans, streaming
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function under ``plans`` and ``streaming`` that is called as ``job(spark, data_dir)``."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return jobs
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }

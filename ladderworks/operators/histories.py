@@ -29,6 +29,6 @@ def refs_of(histories: DataFrame, players: DataFrame, count: int = MATCHES_PER_S
     return listed_refs(current_histories(histories, count).join(players, "puuid", "left_semi"))
 
 
-def wanted_refs(histories: DataFrame, players: DataFrame, count: int = MATCHES_PER_SEED) -> DataFrame:
-    """Each ``match_ref`` of :func:`refs_of` once, staged for the join with the match responses."""
-    return stage(refs_of(histories, players, count).select("match_ref").distinct())
+def distinct_refs(listings: DataFrame) -> DataFrame:
+    """Each listed ``match_ref`` once, staged for the join with the match responses."""
+    return stage(listings.select("match_ref").distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderworks.functions.constraints import player_fault
-from ladderworks.operators.records import newest, parse_bodies
+from ladderworks.operators.records import parse_bodies, spread
 from ladderworks.schemas import LEADERBOARD_SIZE, PLAYERS, SEEDS_PER_LADDER
 
 # The checked keys of an entry: column, JSON key, type, and the value (SQL) that stands in if the key is absent.
@@ -34,6 +34,11 @@ def parse_ladders(records: DataFrame) -> DataFrame:
     return parsed.withColumn("entries", entries).drop("document")
 
 
+def with_entries(records: DataFrame) -> DataFrame:
+    """The parsed ladder responses that are sound and not empty."""
+    return parse_ladders(spread(records)).where("size(entries) > 0")
+
+
 def entry_values(records: DataFrame, json_key: str) -> DataFrame:
     """One row per entry of each sound response, with the ``value`` (VARIANT) of a key that is not checked."""
     parsed = parse_bodies(records, f"entries: ARRAY<STRUCT<{_AS_SENT}, {json_key}: VARIANT>>")
@@ -69,6 +74,13 @@ def ranked_entries(size: int | None = None) -> Column:
     return F.expr(f"transform({order}, place -> entries[int(place & {2**32 - 1})])")
 
 
+def player_points(entries: Column | str = "entries") -> Column:
+    """Entries cut down to ``puuid`` and ``league_points``, with missing points as 0."""
+    return F.transform(
+        entries, lambda e: F.struct(e["puuid"].alias("puuid"), F.zeroifnull(e["league_points"]).alias("league_points"))
+    )
+
+
 def _storable_ids(entries: Column | str) -> Column:
     """Per entry, its player id if the entry can be stored, else null."""
     return F.transform(entries, lambda e: F.when(F.isnull(player_fault(e["puuid"], e["division"])), e["puuid"]))

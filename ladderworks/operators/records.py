@@ -14,7 +14,7 @@ def spread(records: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """
     cores = records.sparkSession.sparkContext.defaultParallelism
     tasks = (records if source is None else source).rdd.getNumPartitions()
-    return records.repartition(cores, "fetch_seq") if tasks < cores else records
+    return records.repartition(cores) if tasks < cores else records
 
 
 def without_copies(records: DataFrame, *identity: str) -> DataFrame:

@@ -3,7 +3,8 @@ SELECT fetch_seq, match_ref, fetched_at, doc,
        TRY_CAST(doc ->> '$.info.gameId' AS BIGINT) AS match_id,
        json_extract(doc, '$.info.participants[*]') AS items,
        CASE WHEN json_type(doc, '$.info.gameCreation') = 'UBIGINT'
-            THEN make_timestamptz(1000 * nullif(TRY_CAST(doc ->> '$.info.gameCreation' AS BIGINT), 0)) END AS started_at,
+            THEN make_timestamptz(1000 * nullif(TRY_CAST(doc ->> '$.info.gameCreation' AS BIGINT), 0))
+       END AS started_at,
        CASE WHEN json_type(doc, '$.info.gameDuration') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(doc ->> '$.info.gameDuration' AS INTEGER) END AS duration_seconds,
        CASE WHEN json_type(doc, '$.info.gameVersion') = 'VARCHAR' THEN doc ->> '$.info.gameVersion' END AS game_version,

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from ladderworks.operators.skew import SAMPLES_PER_PIECE, HotKeys, find_hot_keys
 from ladderworks.sources.scratch import pin
 
+_MAX_SLICES = 20_000
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending ``order`` within each non-null ``key``. Values are given as SQL expressions."""
+    """Rows in ascending ``order`` within each non-null ``key``.
+
+    Orders and values are SQL expressions. ``~x`` orders a whole number backwards, and unlike ``-x`` cannot overflow.
+    """
 
     frame: DataFrame
     key: Sequence[str]
@@ -88,8 +92,9 @@ class Timeline:
         return self._stitch(own, carried, {name: f"if({back} < 0, try_element_at(_tail, {back}), {name})"})
 
     def numbered_runs(self, name: str, value: str) -> "Timeline":
-        """Number from 1 the runs of consecutive rows that have the same non-null ``value``."""
-        runs = self.lag("_previous", value).running_sum(**{name: f"int({value} IS DISTINCT FROM _previous)"})
+        """Number from 1 the runs of consecutive rows that have the same ``value``, which may be null."""
+        boxed = f"array({value})"
+        runs = self.lag("_previous", boxed).running_sum(**{name: f"int({boxed} IS DISTINCT FROM _previous)"})
         return replace(self, frame=runs.frame.drop("_previous"))
 
     def marked_last(self, name: str) -> "Timeline":
@@ -138,12 +143,13 @@ def _with(rows: DataFrame, values: dict[str, str]) -> DataFrame:
 def _slice_number(hot_rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Column:
     """How many cut points lie at or before a row.
 
-    The cuts come from a sample of about 128 rows per shuffle partition at most, and enter the plan as a
-    constant, so a task that runs again puts every row into the same slice as before.
+    The cuts come from a sample of a fixed size per slice, and enter the plan as a constant, so a task that runs
+    again puts every row into the same slice as before.
     """
     position = F.expr(f"struct({', '.join(f'{column} AS o{i}' for i, column in enumerate(order))})")
-    fraction = min(1.0, SAMPLES_PER_PIECE / hot.rows_per_piece)
-    stride = max(1, int(hot.rows_per_piece * fraction))
+    slice_rows = max(hot.rows_per_piece, hot.estimated_rows / _MAX_SLICES)
+    fraction = min(1.0, SAMPLES_PER_PIECE / slice_rows)
+    stride = max(1, int(slice_rows * fraction))
     sample = hot_rows.sample(fraction, seed=2).select(position.alias("position"))
     chosen = sample.selectExpr(f"filter(sort_array(collect_list(position)), (p, i) -> (i + 1) % {stride} = 0) AS cuts")
     text, count = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()

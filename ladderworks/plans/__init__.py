@@ -2,5 +2,8 @@
 
 Each can be run as ``job(spark, data_dir)`` on a folder of feeds and tables, and returns its result as a DataFrame.
 Those that write take an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+A module lists its jobs first. Below them are the functions that do the work, which take and return DataFrames and so
+apply to data from any source.
+
 The ``.sql`` file named after a job states the same result in DuckDB's dialect, and the tests compare the two.
 """

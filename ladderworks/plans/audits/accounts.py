@@ -18,12 +18,12 @@ _PRIOR_PLAYS = 50
 _NATURAL_SPREAD = 0.15
 
 
-def unusual_accounts(spark: SparkSession, data_dir: str, *, min_plays: int = 5, threshold: float = 4.0) -> DataFrame:
+def unusual_accounts(spark: SparkSession, data_dir: str, *, min_plays: int = 5, threshold: float = 4.5) -> DataFrame:
     """Flag the accounts whose wins, kills, deaths or assists are far from the norm for their champions and standing.
 
-    Each ``*_z`` is the account's distance from that norm in standard deviations, and ``score`` is the largest.
-    ``finding`` is ``overperforming``, typical of a strong player's second account, or ``underperforming``, typical
-    of bots and deliberate losing. Rows come highest score first.
+    Each ``*_z`` is the account's distance from that norm in standard deviations, and ``score`` is the distance over
+    all four together. ``finding`` is ``overperforming``, typical of a strong player's second account, or
+    ``underperforming``, typical of bots and deliberate losing. Rows come highest score first.
     """
     scores = account_scores(read_table(spark, data_dir, "participant_stats"), read_table(spark, data_dir, "players"))
     return scores.where(f"play_count >= {min_plays} AND score >= {threshold}").orderBy(F.desc("score"), "puuid")
@@ -63,7 +63,7 @@ def account_scores(facts: DataFrame, players: DataFrame) -> DataFrame:
         win_rate(),
         "expected_win_rate",
         *z_scores,
-        F.greatest(*map(F.abs, z_scores)).alias("score"),
+        F.sqrt(sum(F.pow(z, 2) for z in z_scores)).alias("score"),
         F.expr("if(win_z + kills_z + assists_z > deaths_z, 'overperforming', 'underperforming') AS finding"),
     )
 

@@ -7,7 +7,7 @@ from ladderworks.operators.ladders import has_leaderboard, parse_ladders, raw_en
 from ladderworks.operators.matches import game_documents, parse_matches, raw_participants
 from ladderworks.operators.records import spread, without_copies
 from ladderworks.operators.skew import find_hot_keys, join_by_key
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
 
 
@@ -16,8 +16,29 @@ def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A key with a recent ``first_seen_at``, or one that is suddenly absent, shows that the source has changed.
     """
-    ladders = parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches")))
-    matches = parse_matches(spread(read_table(spark, data_dir, "match_fetches")))
+    return key_census(*read_tables(spark, data_dir, "ladder_fetches", "match_fetches"))
+
+
+def leaderboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each ladder's leaderboard is after a refresh, measured at the ladder's latest fetch.
+
+    A refresh keeps the old rows when nothing usable came, so a broken ladder looks healthy on the page.
+    """
+    return freshness(*read_tables(spark, data_dir, "ladder_fetches", "players"))
+
+
+def match_ref_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that landed under several match refs, and the refs under which several games landed.
+
+    The fact table is keyed by game id alone. If two regions reuse an id, their matches merge into one without any
+    error, and this is where that shows.
+    """
+    return ref_conflicts(read_table(spark, data_dir, "match_fetches"))
+
+
+def key_census(ladder_records: DataFrame, match_records: DataFrame) -> DataFrame:
+    """One row per kind of object and key, over the sound responses. A null element is an object without keys."""
+    ladders, matches = parse_ladders(spread(ladder_records)), parse_matches(spread(match_records))
     shapes = pin(_shapes(ladders, "entry", raw_entries()).union(_shapes(matches, "participant", raw_participants())))
     totals = shapes.groupBy("object_kind").agg(F.expr("sum(objects) AS total"))
     keys = (
@@ -40,13 +61,12 @@ def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def leaderboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each ladder's leaderboard is after a refresh, measured at the ladder's latest fetch.
+def freshness(records: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per fetched or stored ladder.
 
-    A refresh keeps the old rows when nothing usable came, so a broken ladder looks healthy on the page. ``state`` is
-    ``current``, ``stale`` (its newest response was unusable), ``missing`` (it has no rows at all) or ``unfetched``.
+    ``state`` is ``current``, ``stale`` (its newest response was unusable), ``missing`` (no rows) or ``unfetched``.
     """
-    ladders = parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches")))
+    ladders = parse_ladders(spread(records))
     fetches = without_copies(ladders.withColumn("usable", has_leaderboard())).groupBy("ladder_id")
     fetched = fetches.agg(
         F.expr("count(*) AS fetch_count"),
@@ -55,7 +75,7 @@ def leaderboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max_by(fetched_at, if(usable, fetch_seq, NULL)) AS refreshed_at"),
         F.expr("max_by(usable, fetch_seq) AS is_current"),
     )
-    stored = read_table(spark, data_dir, "players").groupBy("ladder_id").agg(F.expr("max(last_updated) AS stored_at"))
+    stored = players.groupBy("ladder_id").agg(F.expr("max(last_updated) AS stored_at"))
     state = """CASE
         WHEN fetch_count IS NULL THEN 'unfetched'
         WHEN last_updated IS NULL THEN 'missing'
@@ -73,14 +93,9 @@ def leaderboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_ref_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games that landed under several match refs, and the refs under which several games landed.
-
-    The fact table is keyed by game id alone. If two regions reuse an id, their matches merge into one without any
-    error, and this is where that shows. One row per game and ref involved.
-    """
-    links = game_documents(read_table(spark, data_dir, "match_fetches")).groupBy("match_id", "match_ref")
-    links = pin(links.agg(F.expr("min(fetch_seq) AS first_seq")))
+def ref_conflicts(records: DataFrame) -> DataFrame:
+    """One row per game and ref that do not pair one to one."""
+    links = pin(game_documents(records).groupBy("match_id", "match_ref").agg(F.expr("min(fetch_seq) AS first_seq")))
     counted = links
     for key, name in (("match_id", "refs_of_game"), ("match_ref", "games_of_ref")):
         repeated = links.groupBy(key).agg(F.expr(f"count(*) AS {name}")).where(f"{name} > 1")

@@ -7,17 +7,29 @@ from ladderworks.operators.matches import game_documents
 from ladderworks.operators.records import newest
 from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import COUNTERS, FACT_KEY, KEPT_COLUMNS, TEAM_SIZE
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import stage
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the stored rows back together as matches, and give each a ``verdict``: ``ok`` or its first defect."""
+    """Put the stored rows back together as matches, and flag those that are incomplete or inconsistent."""
+    return match_verdicts(read_table(spark, data_dir, "participant_stats"))
+
+
+def stored_landed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each stored match with its newest landed document, player by player.
+
+    ``counters_differ`` heals with the next load. ``kept_differs`` never does, because an upsert keeps the stored
+    name, champion and outcome.
+    """
+    return reconcile(*read_tables(spark, data_dir, "participant_stats", "match_fetches"))
+
+
+def match_verdicts(facts: DataFrame) -> DataFrame:
+    """One row per match with its counts and its ``verdict``: ``ok``, or the first defect that applies."""
     is_incomplete = " OR ".join(f"{name} IS NULL" for name in ["champion_name", *COUNTERS])
-    picks = (
-        read_table(spark, data_dir, "participant_stats")
-        .groupBy("match_id", "win", "champion_name")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(kills) AS kills"), F.expr(f"count_if({is_incomplete}) AS incomplete"))
+    picks = facts.groupBy("match_id", "win", "champion_name").agg(
+        F.expr("count(*) AS n"), F.expr("sum(kills) AS kills"), F.expr(f"count_if({is_incomplete}) AS incomplete")
     )
     matches = picks.groupBy("match_id").agg(
         F.expr("sum(n) AS row_count"),
@@ -39,15 +51,9 @@ def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.withColumn("verdict", F.expr(verdict)).drop("has_repeat")
 
 
-def stored_landed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each stored match with its newest landed document, player by player.
-
-    ``counters_differ`` heals with the next load. ``kept_differs`` never does, because an upsert keeps the stored
-    name, champion and outcome.
-    """
-    facts = read_table(spark, data_dir, "participant_stats")
-    documents = game_documents(read_table(spark, data_dir, "match_fetches"))
-    games = newest(documents, "match_id").select("match_id", "participants")
+def reconcile(facts: DataFrame, records: DataFrame) -> DataFrame:
+    """A ``finding`` and the ``differing_columns`` per player, for the games that are both stored and landed."""
+    games = newest(game_documents(records), "match_id").select("match_id", "participants")
     games = stage(games.join(facts.select("match_id").distinct(), "match_id", "left_semi"))
 
     compared = [*KEPT_COLUMNS, *COUNTERS]

@@ -6,29 +6,55 @@ Every window here runs over rows that are already aggregated, so a window holds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.rates import kda, play_tallies, wilson_interval, win_rate
+from ladderworks.functions.rates import kda, play_tallies, summed_tallies, wilson_interval, win_rate
 from ladderworks.functions.times import utc_date
 from ladderworks.operators.ladders import best_ranks, standing
 from ladderworks.operators.matches import first_games
 from ladderworks.operators.timeline import Timeline
 from ladderworks.plans.champions.report import champion_tallies
 from ladderworks.schemas import COUNTERS
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
 
 TIERS = 5
 
 
 def champion_combat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average kills, deaths and assists per champion, its kill ratio and its share of its teams' kills.
+    """Average kills, deaths and assists per champion, its kill ratio and its share of its teams' kills."""
+    return combat_report(read_table(spark, data_dir, "participant_stats"))
 
-    Only rows with an outcome and all three counters are used.
+
+def champion_stats_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion report per game patch and queue, with subtotals, which shows what a balance change did.
+
+    The fact table keeps neither patch nor queue, so it is made from each game's first landed document.
     """
-    facts = read_table(spark, data_dir, "participant_stats").dropna(subset=["win", *COUNTERS])
+    return patch_report(landed_plays(read_table(spark, data_dir, "match_fetches")))
+
+
+def champion_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's plays and pick share per UTC day of play, with plays and win rate over seven days."""
+    return daily_report(landed_plays(read_table(spark, data_dir, "match_fetches")))
+
+
+def champion_stats_by_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the top 20 of a ladder, other listed players and unlisted players pick and win with."""
+    return standing_report(*read_tables(spark, data_dir, "participant_stats", "players"))
+
+
+def champion_tier_list(spark: SparkSession, data_dir: str, *, tiers: int = TIERS) -> DataFrame:
+    """Rank champions by a win rate that allows for their number of plays, and cut the list into equal tiers."""
+    return tier_list(read_table(spark, data_dir, "participant_stats"), tiers)
+
+
+def combat_report(facts: DataFrame) -> DataFrame:
+    """Combat measures per champion, over the rows that have an outcome and all three counters."""
     sums = [F.sum(name).alias(name) for name in COUNTERS]
-    picks = facts.groupBy("match_id", "win", "champion_name").agg(F.expr("count(*) AS plays"), *sums)
     totals = (
-        picks.withColumn("team_kills", F.expr("sum(kills) OVER (PARTITION BY match_id, win)"))
+        facts.dropna(subset=["win", *COUNTERS])
+        .groupBy("match_id", "win", "champion_name")
+        .agg(F.expr("count(*) AS plays"), *sums)
+        .withColumn("team_kills", F.expr("sum(kills) OVER (PARTITION BY match_id, win)"))
         .where("champion_name IS NOT NULL")
         .groupBy("champion_name")
         .agg(F.expr("sum(plays) AS play_count"), *sums, F.expr("sum(double(plays) * team_kills) AS team_kills"))
@@ -42,25 +68,30 @@ def champion_combat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def champion_stats_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The champion report per game patch and queue, with subtotals, from each game's first landed document.
+def landed_plays(records: DataFrame) -> DataFrame:
+    """One row per participant with a champion in each game's first document, with the game's details."""
+    details = ["started_at", "game_version", "queue_id"]
+    plays = first_games(records).selectExpr(*details, "inline(picks) AS (champion_name, win)")
+    return plays.where("champion_name IS NOT NULL")
+
 
-    ``grain`` tells a subtotal from a group whose patch or queue is unknown.
+def patch_report(plays: DataFrame) -> DataFrame:
+    """Tallies at four levels. ``grain`` tells a subtotal from a group whose patch or queue is unknown.
+
+    The subtotals are added up from the finest level, so the plays themselves are not multiplied by four.
     """
-    plays = _landed_plays(spark, data_dir).withColumn("patch", F.substring_index("game_version", ".", 2))
-    finest = plays.groupBy("patch", "queue_id", "champion_name").agg(*play_tallies())
+    patch = F.substring_index("game_version", ".", 2).alias("patch")
+    finest = plays.groupBy(patch, "queue_id", "champion_name").agg(*play_tallies())
     sets = [["champion_name", *columns] for columns in (["patch", "queue_id"], ["patch"], ["queue_id"], [])]
-    grain = "array('patch_queue', 'patch', 'queue', 'all')[2 * grouping(patch) + grouping(queue_id)] AS grain"
-    totals = finest.groupingSets(sets, "patch", "queue_id", "champion_name").agg(
-        F.expr(grain), F.expr("sum(play_count) AS play_count"), F.expr("sum(win_count) AS win_count")
-    )
+    grain = F.expr("array('patch_queue', 'patch', 'queue', 'all')[2 * grouping(patch) + grouping(queue_id)] AS grain")
+    totals = finest.groupingSets(sets, "patch", "queue_id", "champion_name").agg(grain, *summed_tallies())
     return totals.select("grain", "patch", "queue_id", "champion_name", "play_count", "win_count", win_rate())
 
 
-def champion_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each champion's plays and pick share per UTC day of play, with plays and win rate over seven days."""
-    plays = _landed_plays(spark, data_dir).where("started_at IS NOT NULL")
-    days = plays.groupBy("champion_name", utc_date("started_at").alias("play_date")).agg(*play_tallies())
+def daily_report(plays: DataFrame) -> DataFrame:
+    """Tallies per champion and day, for the plays whose start is known. The week goes by the calendar."""
+    dated = plays.where("started_at IS NOT NULL")
+    days = dated.groupBy("champion_name", utc_date("started_at").alias("play_date")).agg(*play_tallies())
     week = "OVER (PARTITION BY champion_name ORDER BY unix_date(play_date) RANGE 6 PRECEDING)"
     return days.selectExpr(
         "*",
@@ -70,39 +101,27 @@ def champion_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def champion_stats_by_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the top 20 of a ladder, other listed players and unlisted players pick and win with."""
-    facts = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL")
-    pools = facts.groupBy("puuid", "champion_name").agg(*play_tallies())
+def standing_report(facts: DataFrame, players: DataFrame) -> DataFrame:
+    """Tallies per standing and champion. Facts are counted per player first, so a busy one joins with few rows."""
+    pools = facts.where("champion_name IS NOT NULL").groupBy("puuid", "champion_name").agg(*play_tallies())
     totals = (
-        pools.join(best_ranks(read_table(spark, data_dir, "players")), "puuid", "left")
+        pools.join(best_ranks(players), "puuid", "left")
         .groupBy(standing().alias("standing"), "champion_name")
-        .agg(
-            F.expr("sum(play_count) AS play_count"),
-            F.expr("sum(win_count) AS win_count"),
-            F.expr("count(*) AS player_count"),
-        )
+        .agg(*summed_tallies(), F.expr("count(*) AS player_count"))
     )
     pick_share = F.expr("play_count / sum(play_count) OVER (PARTITION BY standing) AS pick_share")
     return totals.select("standing", "champion_name", "play_count", "win_count", win_rate(), "player_count", pick_share)
 
 
-def champion_tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank champions by the lower end of their win rate's 95% interval, and cut the list into five tiers.
+def tier_list(facts: DataFrame, tiers: int = TIERS) -> DataFrame:
+    """Champions in order of ``rate_low``, the lower end of their win rate's 95% interval; tier 1 is the best.
 
-    A champion that won its only game has a low bound of 21%, so it does not top the list.
+    A champion that won its only game has a lower end of 21%, so it does not top the list.
     """
-    named = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL")
     low, high = wilson_interval("win_count", "play_count")
-    bounds = pin(champion_tallies(named).withColumns({"rate_low": low, "rate_high": high}))
+    tallies = champion_tallies(facts.where("champion_name IS NOT NULL"))
+    bounds = pin(tallies.withColumns({"rate_low": low, "rate_high": high}))
     length = max(bounds.count(), 1)
-    ranked = Timeline.of(bounds, [], ["-rate_low", "champion_name"]).numbered("position")
-    tiers = ranked.with_columns(list_position="int(position)", tier=f"int(ceil({TIERS} * position / {length}))")
-    return tiers.rows.drop("position")
-
-
-def _landed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per participant with a champion in each game's first document."""
-    games = first_games(read_table(spark, data_dir, "match_fetches"))
-    plays = games.selectExpr("started_at", "game_version", "queue_id", "inline(picks) AS (champion_name, win)")
-    return plays.where("champion_name IS NOT NULL")
+    ranked = Timeline.of(bounds, [], ["-rate_low", "champion_name"]).numbered("position").rows
+    tier = f"int(ceil({tiers} * position / {length})) AS tier"
+    return ranked.selectExpr(*bounds.columns, "int(position) AS list_position", tier)

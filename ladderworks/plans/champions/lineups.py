@@ -7,42 +7,49 @@ counted on the map side.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.rates import play_tallies, win_rate
+from ladderworks.functions.rates import play_tallies, summed_tallies, win_rate
 from ladderworks.operators.teams import full_matches, subsets, teams
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
+MIN_TEAMS = 5
+MIN_ONE_TEAM_IN = 5000
+
 _MEMBERS = ["champion_1", "champion_2", "champion_3"]
 
 
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win rate of every champion against every champion that it has faced, itself included."""
-    matches = full_matches(read_table(spark, data_dir, "participant_stats"), "champion_name")
+    return matchups(read_table(spark, data_dir, "participant_stats"))
+
+
+def champion_team_combos(
+    spark: SparkSession, data_dir: str, *, min_teams: int = MIN_TEAMS, min_one_team_in: int = MIN_ONE_TEAM_IN
+) -> DataFrame:
+    """The pairs and trios of champions that often share a team, and how well they do."""
+    return frequent_combos(read_table(spark, data_dir, "participant_stats"), min_teams, min_one_team_in)
+
+
+def matchups(facts: DataFrame) -> DataFrame:
+    """Tallies per ordered pair of opponents. Meetings are counted from the winners' side, and then mirrored."""
     victories = (
-        matches.selectExpr("explode(winners) AS winner", "losers")
+        full_matches(facts, "champion_name")
+        .selectExpr("explode(winners) AS winner", "losers")
         .selectExpr("winner", "explode(losers) AS loser")
         .groupBy("winner", "loser")
-        .count()
-    )
-    both_sides = victories.selectExpr(
-        "stack(2, winner, loser, count, loser, winner, 0L) AS (champion_name, opponent_name, wins)", "count"
-    )
-    totals = both_sides.groupBy("champion_name", "opponent_name").agg(
-        F.expr("sum(count) AS play_count"), F.expr("sum(wins) AS win_count")
+        .agg(F.expr("count(*) AS play_count"))
     )
+    sides = "stack(2, winner, loser, play_count, loser, winner, 0L) AS (champion_name, opponent_name, win_count)"
+    totals = victories.selectExpr(sides, "play_count").groupBy("champion_name", "opponent_name").agg(*summed_tallies())
     return totals.select("*", win_rate())
 
 
-def champion_team_combos(
-    spark: SparkSession, data_dir: str, *, min_teams: int = 5, min_one_team_in: int = 5000
-) -> DataFrame:
-    """The pairs and trios of champions that often share a team, with their win rate and lift.
+def frequent_combos(facts: DataFrame, min_teams: int = MIN_TEAMS, min_one_team_in: int = MIN_ONE_TEAM_IN) -> DataFrame:
+    """The sets of two or three champions that are in at least ``min_teams`` and one of ``min_one_team_in`` teams.
 
-    A set must be in at least ``min_teams`` teams and in one of every ``min_one_team_in``. ``lift`` says how much
-    more often it occurs than if its members were picked independently.
+    ``lift`` says how much more often a set occurs than if its members were picked independently.
     """
-    matches = full_matches(read_table(spark, data_dir, "participant_stats"), "champion_name")
-    lineups = teams(matches).selectExpr("array_distinct(members) AS members", "win")
+    lineups = teams(full_matches(facts, "champion_name")).selectExpr("array_distinct(members) AS members", "win")
     # The empty set counts the teams and the single champions give the shares, so one pass is enough.
     sets = lineups.select(subsets("members", range(4), _MEMBERS), "win").where("fits")
     counts = pin(sets.groupBy(*_MEMBERS).agg(*play_tallies()).where(f"play_count >= {min_teams}"))

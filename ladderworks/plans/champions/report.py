@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.rates import percent_label, win_rate
+from ladderworks.functions.rates import percent_label, summed_tallies, win_rate
 from ladderworks.operators.counts import as_stages, report_counts
 from ladderworks.operators.intake import COUNTS, sift
 from ladderworks.operators.records import spread
@@ -46,31 +46,13 @@ def champion_report_export(spark: SparkSession, data_dir: str, *, output_dir: st
 
 
 def champion_stats_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The champion report with names that differ only in case or accents counted as one champion.
-
-    Exact spellings are counted first, so the costly collation runs once per spelling and not once per row.
-    """
-    spellings = champion_tallies(read_table(spark, data_dir, "participant_stats"))
-    groups = spellings.groupBy(F.collate("champion_name", "UNICODE_CI_AI").alias("collated")).agg(
-        F.expr("min(champion_name) AS first_spelling"),
-        F.expr("max_by(champion_name, struct(play_count, champion_name)) AS champion_name"),
-        F.expr("count(champion_name) AS spelling_count"),
-        F.expr("sum(play_count) AS play_count"),
-        F.expr("sum(win_count) AS win_count"),
-    )
-    return most_played_first(groups.drop("collated").select("*", win_rate()))
+    """The champion report with names that differ only in case or accents counted as one champion."""
+    return most_played_first(collated_report(read_table(spark, data_dir, "participant_stats")))
 
 
 def landed_champion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The champion report straight from the landed match responses, as if all of them had been loaded.
-
-    The skipped responses and rejected rows are counted in the same pass, and logged.
-    """
-    rows = sift(spread(read_table(spark, data_dir, "match_fetches")))
-    counts = [f"{aggregate} AS {name}" for name, aggregate in COUNTS.items()]
-    groups = pin(rows.groupBy(F.isnull("note").alias("is_play"), "champion_name").agg(*map(F.expr, _TALLIES + counts)))
-    report_counts("landed champion report", as_stages(groups.selectExpr([f"sum({name}) AS {name}" for name in COUNTS])))
-    return most_played_first(groups.where("is_play").select("champion_name", "play_count", "win_count", win_rate()))
+    """The champion report straight from the landed match responses, as if all of them had been loaded."""
+    return most_played_first(report_from_responses(read_table(spark, data_dir, "match_fetches")))
 
 
 def champion_tallies(facts: DataFrame) -> DataFrame:
@@ -83,5 +65,31 @@ def champion_report(facts: DataFrame) -> DataFrame:
     return champion_tallies(facts).select("*", win_rate())
 
 
+def collated_report(facts: DataFrame) -> DataFrame:
+    """The report per group of spellings, each named by its most played one and by its ``first_spelling``.
+
+    Exact spellings are counted first, so the costly collation runs once per spelling and not once per row.
+    """
+    groups = champion_tallies(facts).groupBy(F.collate("champion_name", "UNICODE_CI_AI").alias("collated"))
+    totals = groups.agg(
+        F.expr("min(champion_name) AS first_spelling"),
+        F.expr("max_by(champion_name, struct(play_count, champion_name)) AS champion_name"),
+        F.expr("count(champion_name) AS spelling_count"),
+        *summed_tallies(),
+    )
+    return totals.drop("collated").select("*", win_rate())
+
+
+def report_from_responses(records: DataFrame) -> DataFrame:
+    """The report over each key's first write. Skipped responses and rejected rows are counted too, and logged."""
+    counts = [f"{aggregate} AS {name}" for name, aggregate in COUNTS.items()]
+    groups = sift(spread(records)).groupBy(F.isnull("note").alias("is_play"), "champion_name")
+    tallies = pin(groups.agg(*map(F.expr, _TALLIES + counts)))
+    totals = tallies.selectExpr([f"coalesce(sum({name}), 0) AS {name}" for name in COUNTS])
+    report_counts("landed champion report", as_stages(totals))
+    return tallies.where("is_play").select("champion_name", "play_count", "win_count", win_rate())
+
+
 def most_played_first(report: DataFrame) -> DataFrame:
+    """The order in which the page lists champions; the name breaks ties so that it is repeatable."""
     return report.orderBy(F.desc("play_count"), "champion_name")

@@ -12,7 +12,7 @@ from ladderworks.operators.matches import parse_matches, player_ids
 from ladderworks.operators.records import spread
 from ladderworks.operators.skew import prepared_join
 from ladderworks.schemas import MATCHES_PER_SEED, SEEDS_PER_LADDER
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import cached, pin
 
 # The hops so far are merged into one checkpoint beyond this many, so the plan stays small however deep the crawl.
@@ -30,39 +30,47 @@ def crawl_reach(
 
     One hop leads from a player, through their recent matches, to everyone in those matches' documents.
     """
-    histories = current_histories(read_table(spark, data_dir, "history_fetches"), matches_per_seed)
-    matches = parse_matches(spread(read_table(spark, data_dir, "match_fetches"))).where("size(participants) > 0")
-    rosters = matches.select("match_ref", player_ids().alias("puuids")).distinct()
-    start = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
-    return snowball(start, histories.select("puuid", "body"), pin(rosters))
+    players, histories, records = read_tables(spark, data_dir, "players", "history_fetches", "match_fetches")
+    return snowball(seeds(players, seeds_per_ladder), histories, records, matches_per_seed)
 
 
 def crawl_seed_cover(spark: SparkSession, data_dir: str, *, matches_per_seed: int = MATCHES_PER_SEED) -> DataFrame:
-    """Choose few players whose recent histories together name every recent match, to save history requests.
-
-    ``sole_refs`` counts the matches that would be lost without the player; it is never 0.
-    """
-    histories = current_histories(read_table(spark, data_dir, "history_fetches"), matches_per_seed)
-    chosen = small_cover(histories.selectExpr("puuid", "array_except(body, array(NULL)) AS items"))
-    return chosen.selectExpr("puuid", "size(items) AS ref_count", "int(sole_items) AS sole_refs")
+    """Choose few players whose recent histories together name every recent match, to save history requests."""
+    return covering_players(read_table(spark, data_dir, "history_fetches"), matches_per_seed)
 
 
-def snowball(start: DataFrame, histories: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Breadth-first search that alternates between players and match refs.
+def snowball(start: DataFrame, histories: DataFrame, records: DataFrame, count: int = MATCHES_PER_SEED) -> DataFrame:
+    """Breadth-first search from the players in ``start``, alternating between players and match refs.
 
     Joining histories with rosters into player-to-player links would multiply a match's listers by its players.
     Going through the distinct refs of each hop does not. Both tables are partitioned once and stay in place.
     """
+    matches = parse_matches(spread(records)).where("size(participants) > 0")
+    rosters = pin(matches.select("match_ref", player_ids().alias("puuids")).distinct())
     frontier = pin(start.withColumn("hops", F.lit(0)))
     layers = [frontier]
-    with cached(histories) as lists, prepared_join(rosters, ["match_ref"]) as rosters_of:
+    with (
+        cached(current_histories(histories, count).select("puuid", "body")) as lists,
+        prepared_join(rosters, ["match_ref"]) as rosters_of,
+    ):
         while not frontier.isEmpty():
             if len(layers) > _MAX_LAYERS:
                 layers = [pin(reduce(DataFrame.union, layers).repartition("puuid"))]
             refs = lists.join(frontier, "puuid").selectExpr("explode(body) AS match_ref", "hops").distinct()
-            met = rosters_of(refs).selectExpr("explode(puuids) AS puuid", "hops + 1 AS hops", "true AS is_new")
-            known = reduce(DataFrame.union, layers).withColumn("is_new", F.lit(False))
-            players = met.union(known).groupBy("puuid").agg(F.min("hops").alias("hops"), F.min("is_new").alias("is_new"))
-            frontier = pin(players.where("is_new").drop("is_new"))
+            met = rosters_of(refs).selectExpr("explode(puuids) AS puuid", "hops + 1 AS hops")
+            frontier = pin(_newcomers(met, reduce(DataFrame.union, layers)))
             layers.append(frontier)
     return reduce(DataFrame.union, layers)
+
+
+def covering_players(histories: DataFrame, count: int = MATCHES_PER_SEED) -> DataFrame:
+    """The chosen players. ``sole_refs`` counts the matches that would be lost without one, and is never 0."""
+    lists = current_histories(histories, count).selectExpr("puuid", "array_except(body, array(NULL)) AS items")
+    return small_cover(lists).selectExpr("puuid", "size(items) AS ref_count", "int(sole_items) AS sole_refs")
+
+
+def _newcomers(met: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct players of ``met`` who are not ``known``, in one shuffle."""
+    both = met.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+    players = both.groupBy("puuid").agg(F.expr("min(hops) AS hops"), F.expr("bool_and(is_new) AS is_new"))
+    return players.where("is_new").drop("is_new")

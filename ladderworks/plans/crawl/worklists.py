@@ -1,96 +1,58 @@
-"""Which matches are known, wanted, missing or at risk of being missed."""
+"""Which matches are known, which are still missing, and which are at risk of being missed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.histories import answered, listed_refs, refs_of, wanted_refs
-from ladderworks.operators.ladders import best_ranks, seed_rows, seeds
-from ladderworks.operators.matches import fetched_under, parse_matches
+from ladderworks.operators.histories import answered, listed_refs
+from ladderworks.operators.ladders import best_ranks
+from ladderworks.operators.matches import parse_matches
 from ladderworks.operators.records import spread, without_copies
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
-from ladderworks.schemas import MATCHES_PER_SEED, SEEDS_PER_LADDER
-from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import stage
+from ladderworks.schemas import MATCHES_PER_SEED
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.warehouse import Warehouse
 
 
-def seed_players(spark: SparkSession, data_dir: str, *, seeds_per_ladder: int = SEEDS_PER_LADDER) -> DataFrame:
-    """The players whose histories the fetcher should poll: the first rows of each stored leaderboard."""
-    chosen = seed_rows(read_table(spark, data_dir, "players"), seeds_per_ladder)
-    return chosen.select("ladder_id", "seed_no", "puuid", "leaderboard_rank")
-
-
-def seed_match_history(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    seeds_per_ladder: int = SEEDS_PER_LADDER,
-    matches_per_seed: int = MATCHES_PER_SEED,
-) -> DataFrame:
-    """The recent matches of each seed player, which shows through whom a match gets into the load."""
-    chosen = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
-    listings = refs_of(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
-    return listings.select("puuid", "history_pos", "match_ref", "fetch_seq")
-
-
-def selected_match_documents(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    seeds_per_ladder: int = SEEDS_PER_LADDER,
-    matches_per_seed: int = MATCHES_PER_SEED,
-) -> DataFrame:
-    """The sound documents that the match load reads, with the game's details that the fact table does not keep."""
-    chosen = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
-    refs = wanted_refs(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
-    documents = parse_matches(fetched_under(read_table(spark, data_dir, "match_fetches"), refs)).where("sound")
-    details = ["match_id", "started_at", "duration_seconds", "game_version", "queue_id"]
-    participant_count = "coalesce(array_size(participants), 0) AS participant_count"
-    return without_copies(documents.selectExpr("fetch_seq", "match_ref", *details, participant_count))
-
-
 def distinct_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match ref that any history has named, with how many players and how many fetches listed it."""
-    histories = without_copies(read_table(spark, data_dir, "history_fetches"))
-    listings = listed_refs(histories.withColumn("body", F.array_distinct("body")))
+    return ref_overlap(read_table(spark, data_dir, "history_fetches"))
+
+
+def fetch_backlog(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Publish the listed matches for which no usable document has landed, so the fetcher can try them again.
+
+    The loads skip failed fetches, so nothing else would ask for them twice. Returns the backlog as read back.
+    """
+    backlog = unanswered_refs(*read_tables(spark, data_dir, "history_fetches", "match_fetches", "players"))
+    return Warehouse.for_run(spark, data_dir, output_dir).publish("fetch_backlog", backlog)
+
+
+def history_gap_audit(spark: SparkSession, data_dir: str, *, window: int = MATCHES_PER_SEED) -> DataFrame:
+    """Find the players who are polled too rarely for a list of ``window`` matches, so that the load misses some."""
+    return poll_gaps(read_table(spark, data_dir, "history_fetches"), window)
+
+
+def ref_overlap(histories: DataFrame) -> DataFrame:
+    """Distinct players and fetches per ref. Copies go before the lists are unnested, so one distinct count is left."""
+    listings = listed_refs(without_copies(histories).withColumn("body", F.array_distinct("body")))
     return listings.groupBy("match_ref").agg(
         F.expr("count(DISTINCT puuid) AS player_count"), F.expr("count(*) AS listing_count")
     )
 
 
-def seed_match_worklist(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    seeds_per_ladder: int = SEEDS_PER_LADDER,
-    matches_per_seed: int = MATCHES_PER_SEED,
-) -> DataFrame:
-    """The matches that the next match load wants, and the ``state`` of each one's best response so far."""
-    chosen = seeds(read_table(spark, data_dir, "players"), seeds_per_ladder)
-    listings = refs_of(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
-    wanted = stage(listings.groupBy("match_ref").agg(F.expr("count(DISTINCT puuid) AS seed_count")))
-    responses = parse_matches(fetched_under(read_table(spark, data_dir, "match_fetches"), wanted))
-    state = "CASE WHEN bool_or(sound) THEN 'ready' WHEN bool_or(has_body) THEN 'unsound' ELSE 'failed' END AS state"
-    states = responses.withColumn("has_body", F.isnotnull("body")).groupBy("match_ref").agg(F.expr(state))
-    return wanted.join(states, "match_ref", "left").fillna({"state": "missing"})
+def unanswered_refs(histories: DataFrame, records: DataFrame, players: DataFrame) -> DataFrame:
+    """The listed refs without a sound response that has participants, and what has been tried for each.
 
-
-def fetch_backlog(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Publish the listed matches for which no usable document has landed, so the fetcher can try them again.
-
-    The loads skip failed fetches, so nothing else would ask for them twice. ``best_rank`` is the best place of a
-    player who lists the match, and serves as a priority. Returns the backlog as read back.
+    ``best_rank`` is the best place of a player who lists the match, and serves as a priority.
     """
-    ranks = best_ranks(read_table(spark, data_dir, "players"))
-    histories = join_by_key(read_table(spark, data_dir, "history_fetches"), ranks, ["puuid"], "left")
     listed = (
-        listed_refs(histories)
+        listed_refs(join_by_key(histories, best_ranks(players), ["puuid"], "left"))
         .groupBy("match_ref")
         .agg(F.expr("min(fetched_at) AS first_listed_at"), F.expr("min(best_rank) AS best_rank"))
     )
     attempts = (
-        parse_matches(spread(read_table(spark, data_dir, "match_fetches")))
+        parse_matches(spread(records))
         .selectExpr("match_ref", "fetch_seq", "http_status", "size(participants) > 0 AS usable")
         .groupBy("match_ref")
         .agg(
@@ -99,21 +61,20 @@ def fetch_backlog(spark: SparkSession, data_dir: str, *, output_dir: str | None
             F.expr("max_by(http_status, fetch_seq) AS last_status"),
         )
     )
-    backlog = listed.join(attempts, "match_ref", "left").where("usable IS NOT TRUE").drop("usable")
-    return Warehouse.for_run(spark, data_dir, output_dir).publish("fetch_backlog", backlog.fillna({"attempt_count": 0}))
+    backlog = listed.join(attempts, "match_ref", "left").where("usable IS NOT TRUE")
+    return backlog.drop("usable").fillna({"attempt_count": 0})
 
 
-def history_gap_audit(spark: SparkSession, data_dir: str, *, window: int = MATCHES_PER_SEED) -> DataFrame:
-    """Compare each poll of a history with the poll before it, to find players who are polled too rarely.
+def poll_gaps(histories: DataFrame, window: int = MATCHES_PER_SEED) -> DataFrame:
+    """Compare each successful poll of a player with the one before it in time.
 
-    If a full list of ``window`` matches shares none with the previous one, matches may have passed in between.
+    If a full list shares no match with the previous one, matches may have passed in between: a ``possible_gap``.
     """
-    polls = answered(read_table(spark, data_dir, "history_fetches"), window)
-    timeline = Timeline.of(without_copies(polls), ["puuid"], ["fetched_at", "fetch_seq"], outline=polls)
-    steps = timeline.with_columns(refs="array_except(body, array(NULL))").lag(
-        "previous", "struct(fetch_seq, fetched_at, refs)"
-    )
-    return steps.rows.where("previous IS NOT NULL").selectExpr(
+    polls = answered(histories, window)
+    windows = without_copies(polls).withColumn("refs", F.expr("array_except(body, array(NULL))"))
+    timeline = Timeline.of(windows, ["puuid"], ["fetched_at", "fetch_seq"], outline=polls)
+    steps = timeline.lag("previous", "struct(fetch_seq, fetched_at, refs)").rows
+    return steps.where("previous IS NOT NULL").selectExpr(
         "fetch_seq",
         "puuid",
         "previous.fetch_seq AS previous_seq",

@@ -7,11 +7,12 @@ from ladderworks.sources.inputs import read_table
 
 
 def sampled_champion_stats(spark: SparkSession, data_dir: str, *, one_in: int = 10) -> DataFrame:
-    """Preview the champion report from one in ``one_in`` matches.
+    """A quick look at the champion report, from a repeatable sample of one in ``one_in`` matches."""
+    return sampled_report(read_table(spark, data_dir, "participant_stats"), one_in)
 
-    A hash of the match id decides, so matches stay whole and every run draws the same ones.
-    """
-    facts = read_table(spark, data_dir, "participant_stats")
+
+def sampled_report(facts: DataFrame, one_in: int) -> DataFrame:
+    """A hash of the match id decides, so matches stay whole and every run draws the same ones."""
     sample = facts.where(f"champion_name IS NOT NULL AND pmod(xxhash64(match_id), {one_in}) = 0")
     tallies = sample.groupBy("champion_name").agg(*play_tallies())
     return tallies.selectExpr(

@@ -31,11 +31,23 @@ def approx_players_per_champion(spark: SparkSession, data_dir: str, *, output_di
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct players in landed matches per UTC day of play, per trailing week and so far.
+    """Estimate the distinct players in landed matches per UTC day of play, per trailing week and so far."""
+    return active_players(read_table(spark, data_dir, "match_fetches"))
 
-    The windows run over one sketch per calendar day, however many matches there are.
-    """
-    matches = parse_matches(spread(read_table(spark, data_dir, "match_fetches"))).where("started_at IS NOT NULL")
+
+def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate typical and extreme kills, deaths and assists per champion, as yardsticks for one performance."""
+    return counter_quantiles(read_table(spark, data_dir, "participant_stats"))
+
+
+def approx_busiest_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that hold a thousandth or more of the fact rows, and so bias the reports."""
+    return busiest_players(read_table(spark, data_dir, "participant_stats"))
+
+
+def active_players(records: DataFrame) -> DataFrame:
+    """One row per day. The windows run over one sketch per calendar day, however many matches there are."""
+    matches = parse_matches(spread(records)).where("started_at IS NOT NULL")
     active = matches.select(utc_date("started_at").alias("play_date"), F.explode(player_ids()).alias("puuid"))
     days = active.groupBy("play_date").agg(_player_sketch())
     return days.selectExpr(
@@ -48,16 +60,16 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each champion's median, 90th and 99th percentile of kills, deaths and assists."""
-    facts = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL")
+def counter_quantiles(facts: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile per champion and counter, each a value that occurs."""
     summaries = [
         f"struct('{name}' AS counter, count({name}) AS value_count, "
         f"percentile_approx({name}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS p)"
         for name in COUNTERS
     ]
     return (
-        facts.groupBy("champion_name")
+        facts.where("champion_name IS NOT NULL")
+        .groupBy("champion_name")
         .agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
         .selectExpr("champion_name", "inline(summaries)")
         .where("value_count > 0")
@@ -65,12 +77,11 @@ def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that hold a thousandth or more of the fact rows, in one scan that shuffles only sketches.
+def busiest_players(facts: DataFrame) -> DataFrame:
+    """Frequent ids with their ``play_estimate``, from one scan that shuffles only sketches.
 
     The cut lies at 0.075%, so that despite the sketch's error everyone above 0.1% is listed and nobody below 0.05%.
     """
-    facts = read_table(spark, data_dir, "participant_stats")
     groups = (
         facts.selectExpr("puuid", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")

@@ -10,33 +10,18 @@ from ladderworks.operators.ladders import entry_values, parse_ladders, with_defa
 from ladderworks.operators.matches import outcome, parse_matches, participant_rows
 from ladderworks.operators.records import newest, spread, without_copies
 from ladderworks.schemas import HISTORY_LENGTH
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.landing import Landing
 from ladderworks.sources.scratch import pin, stage
 from ladderworks.sources.warehouse import Warehouse
 
 
 def ladder_entries_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of every sound ladder response, in list order, with defaults for absent keys.
+    """Every entry of every sound ladder response as a typed row, with nothing ranked, cut or dropped.
 
-    Nothing is ranked or dropped. ``is_latest`` marks each ladder's newest response that has entries. The numbers
-    of failed and unsound responses are logged.
+    The numbers of failed and unsound responses are logged.
     """
-    parsed = with_defaults(parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches"))))
-    ladders = stage(
-        without_copies(parsed.select("fetch_seq", "ladder_id", "fault", "entries")).withColumn(
-            "entry_count", F.size("entries")
-        )
-    )
-    skipped = ladders.selectExpr("count_if(fault = 'failed') AS failed", "count_if(fault <> 'failed') AS unsound")
-    report_counts("ladder scan", as_stages(skipped))
-    filled = ladders.where("entry_count > 0")
-    latest = filled.groupBy("ladder_id").agg(F.max("fetch_seq").alias("fetch_seq"))
-    return (
-        filled.join(latest.selectExpr("fetch_seq", "true AS is_latest"), "fetch_seq", "left")
-        .selectExpr("fetch_seq", "ladder_id", "is_latest", "posexplode(entries) AS (entry_pos, entry)")
-        .selectExpr("fetch_seq", "entry_pos", "ladder_id", "entry.*", "is_latest IS TRUE AS is_latest")
-    )
+    return entry_rows(read_table(spark, data_dir, "ladder_fetches"))
 
 
 def match_history_scan(spark: SparkSession, data_dir: str, *, count: int = HISTORY_LENGTH) -> DataFrame:
@@ -50,8 +35,42 @@ def match_documents_scan(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Unreadable and mistyped bodies are quarantined with their text unchanged.
     """
-    parsed = parse_matches(spread(_through_json_lines(spark, data_dir, "match_fetches")))
-    verdicts = parsed.withColumn("outcome", outcome()).selectExpr(
+    outcomes = pin(response_outcomes(_through_json_lines(spark, data_dir, "match_fetches")))
+    unsound = outcomes.dropna(subset="body").selectExpr("fetch_seq", "match_ref", "outcome AS reject_reason", "body")
+    Warehouse.for_run(spark, data_dir, output_dir).quarantine("match_documents", unsound)
+    return outcomes.drop("body")
+
+
+def flatten_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unchecked row per participant of every sound match response, in the shape that the loader is handed."""
+    return loader_rows(read_table(spark, data_dir, "match_fetches"))
+
+
+def summoner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve every summoner id ever seen on a ladder to its account and player id."""
+    return resolve_summoners(*read_tables(spark, data_dir, "ladder_fetches", "summoner_fetches"))
+
+
+def entry_rows(records: DataFrame) -> DataFrame:
+    """Entries with defaults for absent keys. ``is_latest`` marks each ladder's newest response that has entries."""
+    parsed = with_defaults(parse_ladders(spread(records))).select("fetch_seq", "ladder_id", "fault", "entries")
+    ladders = stage(without_copies(parsed).withColumn("entry_count", F.size("entries")))
+    skipped = ladders.selectExpr("count_if(fault = 'failed') AS failed", "count_if(fault <> 'failed') AS unsound")
+    report_counts("ladder scan", as_stages(skipped))
+
+    filled = ladders.where("entry_count > 0")
+    latest = filled.groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS fetch_seq"))
+    return (
+        filled.join(latest.selectExpr("fetch_seq", "true AS is_latest"), "fetch_seq", "left")
+        .selectExpr("fetch_seq", "ladder_id", "is_latest", "posexplode(entries) AS (entry_pos, entry)")
+        .selectExpr("fetch_seq", "entry_pos", "ladder_id", "entry.*", "is_latest IS TRUE AS is_latest")
+    )
+
+
+def response_outcomes(records: DataFrame) -> DataFrame:
+    """One row per match response with its ``outcome``. ``body`` is kept only where it is unsound."""
+    parsed = parse_matches(spread(records)).withColumn("outcome", outcome())
+    outcomes = parsed.selectExpr(
         "fetch_seq",
         "match_ref",
         "outcome",
@@ -59,23 +78,20 @@ def match_documents_scan(spark: SparkSession, data_dir: str, *, output_dir: str
         "CASE outcome WHEN 'ok' THEN size(participants) WHEN 'no_participants' THEN 0 END AS participant_count",
         "if(sound, NULL, body) AS body",
     )
-    verdicts = pin(without_copies(verdicts))
-    unsound = verdicts.where("body IS NOT NULL").selectExpr("fetch_seq", "match_ref", "outcome AS reject_reason", "body")
-    Warehouse.for_run(spark, data_dir, output_dir).quarantine("match_documents", unsound)
-    return verdicts.drop("body")
+    return without_copies(outcomes)
 
 
-def flatten_participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One unchecked row per participant of every sound match response, in the shape that the loader is handed."""
-    matches = without_copies(parse_matches(spread(read_table(spark, data_dir, "match_fetches"))))
+def loader_rows(records: DataFrame) -> DataFrame:
+    """Participant rows with ``lp`` and ``ladder_rank`` as 0. Copies go while a match is still a single row."""
+    matches = without_copies(parse_matches(spread(records)))
     return participant_rows(matches).selectExpr("*", "0 AS lp", "0 AS ladder_rank")
 
 
-def summoner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every summoner id ever seen on a ladder to its newest fetched account, if there is one."""
-    values = entry_values(spread(read_table(spark, data_dir, "ladder_fetches")), "summonerId")
+def resolve_summoners(ladder_records: DataFrame, summoner_records: DataFrame) -> DataFrame:
+    """Each distinct summoner id with its newest fetched account; ``found`` says whether there is one."""
+    values = entry_values(spread(ladder_records), "summonerId")
     ids = values.select(lenient_value("value", "STRING").alias("summoner_id")).dropna().distinct()
-    accounts = newest(read_table(spark, data_dir, "summoner_fetches").where("body IS NOT NULL"), "summoner_id")
+    accounts = newest(summoner_records.where("body IS NOT NULL"), "summoner_id")
     return ids.join(accounts, "summoner_id", "left").selectExpr("summoner_id", "body IS NOT NULL AS found", "body.*")
 
 

@@ -1,18 +1,15 @@
-"""What the landed ladder responses tell beyond the stored top 100."""
+"""What the newest ladder responses tell beyond the stored top 100."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.functions.times import utc_date
-from ladderworks.operators.ladders import has_leaderboard, holders, parse_ladders, places, ranked_entries
-from ladderworks.operators.matches import first_games
-from ladderworks.operators.records import newest, spread, without_copies
+from ladderworks.operators.ladders import has_leaderboard, places, player_points, with_entries
+from ladderworks.operators.records import newest
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.schemas import LEADERBOARD_SIZE, PLAYER_KEY
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
-from ladderworks.sources.warehouse import Warehouse
 
 
 def leaderboard_top_k(spark: SparkSession, data_dir: str, *, size: int = LEADERBOARD_SIZE) -> DataFrame:
@@ -20,37 +17,49 @@ def leaderboard_top_k(spark: SparkSession, data_dir: str, *, size: int = LEADERB
 
     Unlike the stored leaderboard it has no gaps: an entry that cannot be stored appears with its ``reject_reason``.
     """
-    return places(newest(_ladders(spark, data_dir), "ladder_id"), size).selectExpr(
+    return top_entries(read_table(spark, data_dir, "ladder_fetches"), size)
+
+
+def overall_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all players of all current ladders in one list, each by their best entry and without a cut."""
+    return overall_ranking(read_table(spark, data_dir, "ladder_fetches"))
+
+
+def leaderboard_changes(spark: SparkSession, data_dir: str, *, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """Dry run of the leaderboard refresh: who would enter, leave, climb or fall, and by how many points."""
+    return movements(*read_tables(spark, data_dir, "ladder_fetches", "players"), size)
+
+
+def top_entries(records: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The first ``size`` places of each ladder's newest list."""
+    return places(newest(with_entries(records), "ladder_id"), size).selectExpr(
         "ladder_id", "leaderboard_rank", "puuid", "coalesce(league_points, 0) AS league_points", "reject_reason"
     )
 
 
-def overall_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all players of all current ladders in one list, each by their best entry.
+def overall_ranking(records: DataFrame) -> DataFrame:
+    """Number players by points, then ladder, then list position, in parallel slices of that order.
 
     ``top_percent`` is the share of players with at least as many points.
     """
-    current = newest(_standings(_ladders(spark, data_dir)), "ladder_id")
-    entries = current.selectExpr("ladder_id", "posexplode(standings) AS (entry_pos, entry)").select("*", "entry.*")
+    current = newest(with_entries(records).withColumn("entries", player_points()), "ladder_id")
+    entries = current.selectExpr("ladder_id", "posexplode(entries) AS (entry_pos, entry)").select("*", "entry.*")
     best = F.expr("min(struct(-bigint(league_points) AS behind, ladder_id, entry_pos, league_points)) AS best")
     players = pin(entries.where("puuid IS NOT NULL").groupBy("puuid").agg(best).select("puuid", "best.*"))
     ranked = Timeline.of(players, [], ["behind", "ladder_id", "entry_pos"]).numbered("overall_rank").rows
 
-    levels = pin(players.groupBy("behind").count())
-    shares = Timeline.of(levels, [], ["behind"]).running_sum(at_least="count").rows
-    total = levels.selectExpr("sum(count)").scalar()
-    shares = shares.select("behind", (100 * F.col("at_least") / total).alias("top_percent"))
-    joined = join_by_key(ranked, shares, ["behind"])
-    return joined.select("puuid", "ladder_id", "league_points", "overall_rank", "top_percent")
+    levels = pin(ranked.groupBy("league_points").agg(F.expr("max(overall_rank) AS last_rank")))
+    top_percent = 100 * F.col("last_rank") / levels.selectExpr("max(last_rank)").scalar()
+    joined = join_by_key(ranked, levels, ["league_points"])
+    return joined.select("puuid", "ladder_id", "league_points", "overall_rank", top_percent.alias("top_percent"))
 
 
-def leaderboard_changes(spark: SparkSession, data_dir: str, *, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Dry run of the leaderboard refresh: who would enter, leave, climb or fall, and by how many points."""
-    usable = _ladders(spark, data_dir).where(has_leaderboard(size))
+def movements(records: DataFrame, players: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """Compare each ladder's newest leaderboard with its stored one. Ladders without a new one give no rows."""
+    usable = with_entries(records).where(has_leaderboard(size))
     board = places(newest(usable, "ladder_id"), size).where("reject_reason IS NULL")
     new = pin(board.selectExpr(*PLAYER_KEY, "leaderboard_rank AS new_rank", "coalesce(league_points, 0) AS new_points"))
-    refreshed = new.select("ladder_id").distinct()
-    old = join_by_key(read_table(spark, data_dir, "players"), refreshed, ["ladder_id"], "left_semi")
+    old = join_by_key(players, new.select("ladder_id").distinct(), ["ladder_id"], "left_semi")
     movement = """CASE
         WHEN leaderboard_rank IS NULL THEN 'entered'
         WHEN new_rank IS NULL THEN 'left'
@@ -65,99 +74,3 @@ def leaderboard_changes(spark: SparkSession, data_dir: str, *, size: int = LEADE
         movement,
         "bigint(new_points) - league_points AS points_change",
     )
-
-
-def leaderboard_rank_history(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, size: int = LEADERBOARD_SIZE
-) -> DataFrame:
-    """Publish the history that each refresh throws away: from when to when a player held a leaderboard place.
-
-    A place is followed through its ladder's leaderboards from the newest back, so the row before the start of a
-    run is the leaderboard that ended it. Returns the history table as read back.
-    """
-    ladders = _ladders(spark, data_dir)
-    boards = ladders.select("ladder_id", "fetch_seq", "fetched_at", holders(size).alias("holders"))
-    boards = pin(without_copies(boards).where("exists(holders, id -> id IS NOT NULL)"))
-    seats = boards.selectExpr("*", f"explode(sequence(1, {size})) AS leaderboard_rank").selectExpr(
-        "ladder_id",
-        "leaderboard_rank",
-        "get(holders, leaderboard_rank - 1) AS puuid",
-        "~fetch_seq AS age",
-        "struct(fetch_seq, fetched_at) AS board",
-    )
-    timeline = Timeline.of(seats, ["ladder_id", "leaderboard_rank"], ["age"])
-    runs = (
-        timeline.lag("next_board", "board")
-        .numbered_runs("run_no", "array(puuid)")
-        .rows.where("puuid IS NOT NULL")
-        .groupBy("ladder_id", "leaderboard_rank", "run_no", "puuid")
-        .agg(
-            F.expr("min(board.fetch_seq) AS from_seq"),
-            F.expr("max_by(board.fetched_at, age) AS valid_from"),
-            F.expr("min_by(next_board.fetch_seq, age) AS to_seq"),
-            F.expr("min_by(next_board.fetched_at, age) AS valid_to"),
-            F.expr("count(*) AS snapshot_count"),
-        )
-        .select(*PLAYER_KEY, "from_seq", "leaderboard_rank", "valid_from", "to_seq", "valid_to", "snapshot_count")
-    )
-    return Warehouse.for_run(spark, data_dir, output_dir).publish("leaderboard_history", runs)
-
-
-def ladder_cutoff_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that it took to lead a ladder, or to be in its top 20 or 100, at the end of each UTC day."""
-    points = "sort_array(transform(entries, e -> coalesce(e.league_points, 0)), false) AS points"
-    ladders = _ladders(spark, data_dir).selectExpr("*", points)
-    cutoffs = """struct(
-        size(points) AS entry_count,
-        points[0] AS top_points,
-        get(points, 19) AS points_at_20,
-        get(points, 99) AS points_at_100,
-        (double(points[(size(points) - 1) DIV 2]) + points[size(points) DIV 2]) / 2 AS median_points
-    )"""
-    days = ladders.withColumn("cutoffs", F.expr(cutoffs)).groupBy("ladder_id", utc_date("fetched_at").alias("fetch_date"))
-    last = days.agg(F.expr("max_by(cutoffs, struct(fetched_at, fetch_seq)) AS cutoffs"))
-    return last.select("ladder_id", "fetch_date", "cutoffs.*")
-
-
-def standing_at_match_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each landed participant the ladder points and place last seen at or before the start of the match.
-
-    This is an as-of join. Sightings and matches go onto one timeline per player, and each match takes the latest
-    sighting before it, so the work grows with their sum and not with their product.
-    """
-    games = first_games(read_table(spark, data_dir, "match_fetches")).where("started_at IS NOT NULL")
-    plays = games.selectExpr("explode(puuids) AS puuid", "started_at AS at", "match_id")
-
-    ranked = _standings(_ladders(spark, data_dir).withColumn("entries", ranked_entries()))
-    sightings = (
-        without_copies(ranked)
-        .selectExpr("*", "posexplode(standings) AS (place, entry)")
-        .where("entry.puuid IS NOT NULL")
-        .selectExpr(
-            "entry.puuid",
-            "fetched_at AS at",
-            "struct(fetched_at, fetch_seq, -place AS height, ladder_id, entry.league_points) AS sighting",
-        )
-    )
-    # Sightings have no match_id, so they sort before the matches of the same instant.
-    events = pin(plays.unionByName(sightings, allowMissingColumns=True))
-    matched = Timeline.of(events, ["puuid"], ["at", "match_id"]).max_before(seen="sighting").rows
-    return matched.where("match_id IS NOT NULL").selectExpr(
-        "match_id",
-        "puuid",
-        "at AS started_at",
-        "seen.ladder_id",
-        "seen.league_points AS lp",
-        "1 - seen.height AS ladder_rank",
-        "seen.fetched_at AS seen_at",
-    )
-
-
-def _ladders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_ladders(spread(read_table(spark, data_dir, "ladder_fetches"))).where("size(entries) > 0")
-
-
-def _standings(ladders: DataFrame) -> DataFrame:
-    """The responses with only the player and the points of each entry, as ``standings``."""
-    standings = "transform(entries, e -> struct(e.puuid, coalesce(e.league_points, 0) AS league_points)) AS standings"
-    return ladders.selectExpr("fetch_seq", "ladder_id", "fetched_at", standings)

@@ -8,7 +8,7 @@ from ladderworks.operators.timeline import Timeline
 from ladderworks.operators.upsert import BATCH_ORDER, accepted, batch_changes, collapse, rejected
 from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.schemas import COUNTERS, FACT_KEY
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
 from ladderworks.sources.tables import Table
 from ladderworks.sources.warehouse import Warehouse
@@ -42,17 +42,7 @@ def collapse_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the batch load: what would happen to each stored or incoming key, with its counters."""
-    stored = read_table(spark, data_dir, "participant_stats").selectExpr(*FACT_KEY, f"{_COUNTER_STRUCT} AS old")
-    changes = batch_changes(read_table(spark, data_dir, "participant_batches"))
-    action = """CASE
-        WHEN old IS NULL THEN 'insert'
-        WHEN new IS NULL THEN 'untouched'
-        WHEN old <=> new THEN 'unchanged'
-        ELSE 'update'
-    END AS action"""
-    after_load = [f"coalesce(new, old).{name} AS {name}" for name in COUNTERS]
-    paired = stored.join(changes.selectExpr(*FACT_KEY, f"{_COUNTER_STRUCT} AS new"), FACT_KEY, "full")
-    return paired.selectExpr(*FACT_KEY, action, *_OLD_COUNTERS, *after_load)
+    return planned_actions(*read_tables(spark, data_dir, "participant_batches", "participant_stats"))
 
 
 def participant_change_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -77,6 +67,20 @@ def quarantine_rows(batches: DataFrame, warehouse: Warehouse) -> Table:
     return warehouse.quarantine("participant_batches", without_copies(rejected(batches), "row_seq"), "row_seq")
 
 
+def planned_actions(batches: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every key with its ``action`` and its counters before and after the load."""
+    stored = facts.selectExpr(*FACT_KEY, f"{_COUNTER_STRUCT} AS old")
+    incoming = batch_changes(batches).selectExpr(*FACT_KEY, f"{_COUNTER_STRUCT} AS new")
+    action = """CASE
+        WHEN old IS NULL THEN 'insert'
+        WHEN new IS NULL THEN 'untouched'
+        WHEN old <=> new THEN 'unchanged'
+        ELSE 'update'
+    END AS action"""
+    after_load = [f"coalesce(new, old).{name} AS {name}" for name in COUNTERS]
+    return stored.join(incoming, FACT_KEY, "full").selectExpr(*FACT_KEY, action, *_OLD_COUNTERS, *after_load)
+
+
 def changes_made(batches: DataFrame, facts: DataFrame) -> DataFrame:
     """The accepted writes that insert a key or change its counters, with the counters before and after."""
     writes = accepted(batches).selectExpr(*FACT_KEY, "row_seq", "batch_id", f"{_COUNTER_STRUCT} AS new")

@@ -1,31 +1,40 @@
-"""First-time setup of the stored tables in Spark's catalog."""
+"""First-time setup of the stored tables."""
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.schemas import PRIMARY_KEYS
+from ladderworks.session import side_by_side
 from ladderworks.sources.catalog import check_primary_key, create_tables, load_table, profile_table
+from ladderworks.sources.database import Database
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import scratch_path
 
 
 def table_bootstrap(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Create a catalog database with both typed tables, move the existing rows in, and profile them.
 
-    The setup runs twice before the tables are read back by name, so the counts also show that repeating it
+    With more than one of ``runs``, the counts that are read back by name also prove that repeating the setup
     neither loses nor doubles rows. Without ``database``, a new name is chosen.
     """
     database = database or f"ladderworks_{uuid.uuid4().hex}"
     location = f"{output_dir}/{database}.db" if output_dir else scratch_path(spark, "database")
     tables = {name: read_table(spark, data_dir, name) for name in PRIMARY_KEYS}
-    for name, rows in tables.items():
-        check_primary_key(rows, PRIMARY_KEYS[name])
-    for _ in range(2):
+    side_by_side(spark, *[partial(check_primary_key, rows, PRIMARY_KEYS[name]) for name, rows in tables.items()])
+    for _ in range(runs):
         create_tables(spark, database, location)
-        for name, rows in tables.items():
-            load_table(database, name, rows)
+        side_by_side(spark, *[partial(load_table, database, name, rows) for name, rows in tables.items()])
     return reduce(DataFrame.unionByName, [profile_table(spark, database, name) for name in tables])
+
+
+def import_database(database: Database, data_dir: str, ladder_id: int | None = None) -> None:
+    """Copy both tables of an existing relational database into a data folder, for the loads to start from.
+
+    Fails rather than overwrite tables that the folder has already.
+    """
+    for name in PRIMARY_KEYS:
+        database.read(name, ladder_id).write.parquet(f"{data_dir}/{name}.parquet")

@@ -49,8 +49,8 @@ def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOA
     """
     verdicts = pin(assess(records, size))
     newest = verdicts.where("verdict = 'usable'").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS fetch_seq"))
-    chosen = spread(records.join(stage(newest), "fetch_seq", "left_semi"), source=records)
-    boards = leaderboard_rows(parse_ladders(without_copies(chosen)), size)
+    chosen = without_copies(join_by_key(records, stage(newest), ["fetch_seq"], "left_semi"))
+    boards = leaderboard_rows(parse_ladders(chosen), size)
     tallies = verdicts.selectExpr(
         "count_if(verdict = 'failed') AS failed_fetches",
         "count_if(verdict IN ('unreadable', 'mistyped')) AS unsound_bodies",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.operators.counts import as_stages, report_counts, stage_counts
-from ladderworks.operators.histories import wanted_refs
+from ladderworks.operators.histories import distinct_refs, refs_of
 from ladderworks.operators.intake import Intake, sift
 from ladderworks.operators.ladders import seeds
 from ladderworks.operators.matches import fetched_under
@@ -13,7 +13,7 @@ from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.plans.loads.leaderboards import load_ladders
 from ladderworks.schemas import FACT_KEY, LEADERBOARD_SIZE, MATCHES_PER_SEED, SEEDS_PER_LADDER
 from ladderworks.session import side_by_side
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
 from ladderworks.sources.tables import clustered
 from ladderworks.sources.warehouse import Warehouse
@@ -78,12 +78,23 @@ def etl_run_counts(
     matches_per_seed: int = MATCHES_PER_SEED,
 ) -> DataFrame:
     """Count what would pass each stage of the match load, from stored players to new keys, without loading."""
-    players = read_table(spark, data_dir, "players")
+    tables = read_tables(spark, data_dir, "players", "history_fetches", "match_fetches", "participant_stats")
+    return load_funnel(*tables, seeds_per_ladder, matches_per_seed)
+
+
+def load_funnel(
+    players: DataFrame,
+    histories: DataFrame,
+    records: DataFrame,
+    facts: DataFrame,
+    seeds_per_ladder: int = SEEDS_PER_LADDER,
+    matches_per_seed: int = MATCHES_PER_SEED,
+) -> DataFrame:
+    """The ``item_count`` of each of the seeded load's eight stages."""
     chosen = seeds(players, seeds_per_ladder)
-    refs = wanted_refs(read_table(spark, data_dir, "history_fetches"), chosen, matches_per_seed)
-    intake = Intake(pin(sift(fetched_under(read_table(spark, data_dir, "match_fetches"), refs))))
-    stored = read_table(spark, data_dir, "participant_stats").selectExpr(*FACT_KEY, "true AS is_stored")
-    keys = intake.changes.join(stored, FACT_KEY, "left")
+    refs = distinct_refs(refs_of(histories, chosen, matches_per_seed))
+    intake = Intake(pin(sift(fetched_under(records, refs))))
+    keys = intake.changes.join(facts.selectExpr(*FACT_KEY, "true AS is_stored"), FACT_KEY, "left")
     return (
         stage_counts(players=players, seeds=chosen, match_refs=refs)
         .union(as_stages(intake.counts.select("documents", "participant_rows", "rejected_rows")))
@@ -100,7 +111,7 @@ def load_seeded_matches(
 ) -> dict[str, int]:
     """Load those match responses that the histories of the warehouse's best players name; returns the counts."""
     chosen = seeds(warehouse.read_players(), seeds_per_ladder)
-    refs = wanted_refs(histories, chosen, matches_per_seed)
+    refs = distinct_refs(refs_of(histories, chosen, matches_per_seed))
     return load_matches(fetched_under(records, refs), warehouse, stage_counts(seeds=chosen, match_refs=refs))
 
 

@@ -18,14 +18,19 @@ _MAX_JITTER = 2.0
 def similar_players(
     spark: SparkSession, data_dir: str, *, count: int = 5, min_plays: int = 10, orderings: int = 3, block: int = 512
 ) -> DataFrame:
-    """For every player with ``min_plays`` or more, find the ``count`` others with the most similar champion pool.
+    """For every regular player, find the ``count`` others with the most similar champion pool."""
+    return nearest_players(read_table(spark, data_dir, "participant_stats"), count, min_plays, orderings, block)
 
-    ``similarity`` is the exact cosine of the two players' plays per champion; the search is approximate. Players
-    are sorted by their favourite champions, which dominate the cosine, and the order is cut into even blocks that
-    are searched exhaustively. Several ``orderings`` make up for neighbours that a cut separates. The blocks have
-    the same size however many players share a favourite, so the work is linear in the number of players.
+
+def nearest_players(facts: DataFrame, count: int, min_plays: int, orderings: int, block: int) -> DataFrame:
+    """Neighbours among the players with ``min_plays`` or more, by the cosine of their plays per champion.
+
+    ``similarity`` is exact; the search is approximate. Players are sorted by their favourite champions, which
+    dominate the cosine, and the order is cut into even blocks that are searched exhaustively. Several ``orderings``
+    make up for neighbours that a cut separates. The blocks have the same size however many players share a
+    favourite, so the work is linear in the number of players.
     """
-    picks = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL")
+    picks = facts.where("champion_name IS NOT NULL")
     profiles = pin(
         picks.groupBy("puuid", F.xxhash64("champion_name").alias("champion"))
         .agg(F.expr("count(*) AS plays"))
@@ -83,7 +88,7 @@ def _block_search(count: int):
         by_id = block["puuid"].to_numpy().argsort()
         nearest = by_id[np.argpartition(-cosines[:, by_id], max(kept - 1, 0), axis=1)[:, :kept]].ravel()
         own = np.repeat(np.arange(block.num_rows), kept)
-        ids = block["puuid"]
-        return pa.table({"puuid": ids.take(own), "neighbor_puuid": ids.take(nearest), "similarity": cosines[own, nearest]})
+        found = [block["puuid"].take(own), block["puuid"].take(nearest), cosines[own, nearest]]
+        return pa.table(found, ["puuid", "neighbor_puuid", "similarity"])
 
     return search

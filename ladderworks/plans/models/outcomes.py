@@ -4,7 +4,8 @@ import json
 from collections import defaultdict
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,30 +18,46 @@ from ladderworks.schemas import COUNTERS, FACT_KEY
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
+DRAFT_PENALTY = 4.0
+
 # Two features per champion. MLlib broadcasts the weights, and this bounds them to 2 MB.
 _MAX_FEATURES = 2**18
+# Counters enter the model no higher than this, so that one corrupt value cannot flatten a weight.
+_COUNTER_CEILING = 200
 
 
 def player_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every player in matches of five against five by their results, allowing for teammates and opponents.
+    """Rate every player, listed or not, by their results, allowing for teammates and opponents."""
+    return rate_players(read_table(spark, data_dir, "participant_stats"))
+
+
+def draft_win_model(spark: SparkSession, data_dir: str, *, penalty: float = DRAFT_PENALTY) -> DataFrame:
+    """Predict the winner of each match from the two teams' champions, and log the held-out loss and accuracy."""
+    return predict_drafts(read_table(spark, data_dir, "participant_stats"), penalty)
+
+
+def performance_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each performance by how much its counters look like a winner's, and log the held-out loss."""
+    return score_performances(read_table(spark, data_dir, "participant_stats"))
+
+
+def rate_players(facts: DataFrame) -> DataFrame:
+    """A ``rating`` for each player in matches of five against five.
 
     A team's log odds of winning are its summed ratings less those of the other team. Ratings are pulled toward 0,
     so a few lucky games do not make a high one.
     """
-    lineups = teams(full_matches(read_table(spark, data_dir, "participant_stats"), "puuid"))
-    seats = pin(lineups).selectExpr("match_id", "explode(members) AS puuid", "win")
+    seats = pin(teams(full_matches(facts, "puuid"))).selectExpr("match_id", "explode(members) AS puuid", "win")
     players, seats = with_node_ids(seats, "puuid", "count(*) AS play_count", "count_if(win) AS win_count")
     return players.join(fit_ratings(players, seats), "node").drop("node")
 
 
-def draft_win_model(spark: SparkSession, data_dir: str, *, penalty: float = 4.0) -> DataFrame:
-    """Predict the winner of every match of five against five from the two teams' champions.
+def predict_drafts(facts: DataFrame, penalty: float = DRAFT_PENALTY) -> DataFrame:
+    """Team A's chance in each match of five against five.
 
     Team A is the one with the smallest player id, which says nothing about the outcome. The model is a logistic
-    regression with one strength per champion, learned without the held-out matches. Its log loss and accuracy on
-    those are logged.
+    regression with one strength per champion and ``penalty`` on their squares, learned without the held-out matches.
     """
-    facts = read_table(spark, data_dir, "participant_stats")
     matches = full_matches(facts, "champion_name", a_won="min_by(win, puuid)").select("*", held_out())
     sides = ["if(a_won, winners, losers) AS team_a", "if(a_won, losers, winners) AS team_b"]
     drafts = pin(matches.selectExpr("match_id", "held_out", "a_won", *sides))
@@ -51,14 +68,13 @@ def draft_win_model(spark: SparkSession, data_dir: str, *, penalty: float = 4.0)
     return predictions
 
 
-def performance_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every performance by how much its kills, deaths and assists look like a winner's.
+def score_performances(facts: DataFrame) -> DataFrame:
+    """The chance of a win, as ``score``, for each row with all three counters.
 
-    The score is the chance of a win by a logistic regression, learned without the held-out matches. Its log loss
-    on those is logged. Equal counters are counted first, so the fit iterates over a few thousand weighted rows
-    instead of the fact table.
+    The model is a logistic regression, learned without the held-out matches. Equal counters are counted first, so
+    the fit iterates over a few thousand weighted rows instead of the fact table.
     """
-    rows = read_table(spark, data_dir, "participant_stats").dropna(subset=COUNTERS).select("*", held_out())
+    rows = facts.dropna(subset=COUNTERS).select("*", held_out())
     cases = pin(rows.where("win IS NOT NULL").groupBy("held_out", "win", *COUNTERS).count())
     score = chance(_counter_odds(cases.where("NOT held_out"))).alias("score")
     report_quality("performance model", cases.select("*", score), "win", "score", weight="count")
@@ -70,13 +86,14 @@ def _counter_odds(cases: DataFrame) -> Column:
     outcomes = [row.win for row in cases.select("win").distinct().collect()]
     if len(outcomes) < 2:
         return F.lit(sum(10.0 if win else -10.0 for win in outcomes)).cast("double")
-    examples = VectorAssembler(inputCols=COUNTERS, outputCol="features").transform(cases)
-    model = LogisticRegression(weightCol="count", tol=1e-5).fit(examples.withColumn("label", F.expr("double(win)")))
-    return sum((F.col(name) * float(weight) for name, weight in zip(COUNTERS, model.coefficients)), model.intercept)
+    inputs = [F.expr(f"double(least(greatest({name}, 0), {_COUNTER_CEILING}))") for name in COUNTERS]
+    examples = cases.withColumns({"features": array_to_vector(F.array(*inputs)), "label": F.expr("double(win)")})
+    model = LogisticRegression(weightCol="count", tol=1e-5).fit(examples)
+    return sum((value * float(weight) for value, weight in zip(inputs, model.coefficients)), model.intercept)
 
 
 def _champion_strengths(drafts: DataFrame, penalty: float) -> dict[str, float]:
-    """What each champion adds to its team's log odds. Every match is learned from both sides, so neither is favoured."""
+    """What each champion adds to its team's log odds. Every match is learned from both sides alike."""
     drafts = drafts.where("size(team_a) + size(team_b) > 0")
     match_count = drafts.count()
     if not match_count:

@@ -27,11 +27,18 @@ def champion_recommendations(
 ) -> DataFrame:
     """Recommend to every player the ``count`` champions that they are most likely to take up next.
 
+    The hits in the held-out matches are logged, beside those of recommending the most played champions.
+    """
+    return recommend(read_table(spark, data_dir, "participant_stats"), count, modelled)
+
+
+def recommend(facts: DataFrame, count: int, modelled: int = MODELLED_CHAMPIONS) -> DataFrame:
+    """Each player's best unplayed champions by ``pick_rank``, learned without the held-out matches.
+
     A champion's score is the share of players who play it among those who play one of the player's own champions,
-    summed over those. Champions too rare for the model rank behind the others, by plays. The held-out matches only
-    serve to log the hits, beside those of recommending the most played champions.
+    summed over those. Champions too rare for the model rank behind the others, by plays.
     """
-    picks = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL").select("*", held_out())
+    picks = facts.where("champion_name IS NOT NULL").select("*", held_out())
     plays = pin(picks.where("NOT held_out").groupBy("champion_name").count())
     champions = Timeline.of(plays, [], ["-count", "champion_name"]).numbered("place").rows
     champions = stage(champions.selectExpr("champion_name", "int(place - 1) AS champion"))
@@ -61,7 +68,8 @@ def champion_recommendations(
     log.info("recommendation hits in held-out matches: %s", lists.selectExpr(hits).first().asDict())
 
     ranked = lists.selectExpr("puuid", "posexplode(recommended) AS (position, champion)")
-    return join_by_key(ranked, champions, ["champion"]).selectExpr("puuid", "position + 1 AS pick_rank", "champion_name")
+    named = join_by_key(ranked, champions, ["champion"])
+    return named.selectExpr("puuid", "position + 1 AS pick_rank", "champion_name")
 
 
 def _affinities(pools: DataFrame, size: int) -> np.ndarray:

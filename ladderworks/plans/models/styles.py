@@ -13,18 +13,20 @@ from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
 
-def player_style_clusters(
-    spark: SparkSession, data_dir: str, *, styles: int = 5, min_plays: int = 10, starts: int = 4
-) -> DataFrame:
-    """Group the players with at least ``min_plays`` complete rows into styles by their average counters.
+def player_style_clusters(spark: SparkSession, data_dir: str, *, styles: int = 5, min_plays: int = 10) -> DataFrame:
+    """Group the regular players into play styles by their average kills, deaths and assists."""
+    return cluster_styles(read_table(spark, data_dir, "participant_stats"), styles, min_plays)
+
+
+def cluster_styles(facts: DataFrame, styles: int, min_plays: int, starts: int = 4) -> DataFrame:
+    """A ``style_id`` for each player with at least ``min_plays`` rows that have all three counters.
 
     The averages are standardised, so that each counts alike. K-means can settle in a poor optimum, so it runs from
     several ``starts`` and the tightest result is kept.
     """
     averages = [f"avg_{name}" for name in COUNTERS]
     players = pin(
-        read_table(spark, data_dir, "participant_stats")
-        .dropna(subset=COUNTERS)
+        facts.dropna(subset=COUNTERS)
         .groupBy("puuid")
         .agg(F.expr("count(*) AS play_count"), *[F.expr(f"avg({name}) AS avg_{name}") for name in COUNTERS])
         .where(f"play_count >= {min_plays}")
@@ -36,5 +38,5 @@ def player_style_clusters(
 
     points = players.withColumn("features", array_to_vector(F.array(*coordinates)))
     learners = [KMeans(k=styles, seed=seed, maxIter=30, tol=0.02, predictionCol="style_id") for seed in range(starts)]
-    models = side_by_side(spark, *[partial(learner.fit, points) for learner in learners])
+    models = side_by_side(facts.sparkSession, *[partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -8,47 +8,72 @@ from ladderworks.functions.rates import kda, play_tallies, win_rate
 from ladderworks.operators.ladders import best_ranks
 from ladderworks.operators.timeline import Timeline
 from ladderworks.schemas import COUNTERS, HISTORY_LENGTH
-from ladderworks.sources.inputs import read_table
+from ladderworks.sources.inputs import read_table, read_tables
+
+TOP_CHAMPIONS = 3
+FORM_WINDOW = 10
 
 
 def player_lookup(spark: SparkSession, data_dir: str, *, puuid: str | None = None) -> DataFrame:
-    """One player's current name and all their stored matches, numbered from the latest by ``recency``.
+    """One player's current name and all their stored matches.
 
     Without ``puuid``, the player is the one at the top of the first ladder.
     """
     if puuid is None:
-        top = read_table(spark, data_dir, "players").orderBy("ladder_id", "leaderboard_rank", "puuid")
-        puuid = next((row.puuid for row in top.select("puuid").take(1)), None)
-    matches = read_table(spark, data_dir, "participant_stats").where(F.col("puuid") == F.lit(puuid))
+        top = read_table(spark, data_dir, "players").orderBy("ladder_id", "leaderboard_rank", "puuid").first()
+        puuid = top.puuid if top else None
+    return matches_of(read_table(spark, data_dir, "participant_stats"), puuid)
+
+
+def recent_matches_per_player(spark: SparkSession, data_dir: str, *, count: int = HISTORY_LENGTH) -> DataFrame:
+    """Every player's ``count`` latest stored matches: their match history, without a request to the source."""
+    return latest_matches(read_table(spark, data_dir, "participant_stats"), count)
+
+
+def player_detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored player's name, best rank, record, counter totals, kill ratio and number of champions."""
+    return career_totals(*read_tables(spark, data_dir, "participant_stats", "players"))
+
+
+def player_top_champions(spark: SparkSession, data_dir: str, *, count: int = TOP_CHAMPIONS) -> DataFrame:
+    """Each player's ``count`` most played champions, with their win rates and shares of the player's games."""
+    return favourite_champions(read_table(spark, data_dir, "participant_stats"), count)
+
+
+def player_form(spark: SparkSession, data_dir: str, *, window: int = FORM_WINDOW) -> DataFrame:
+    """Every player's form after each match: their last ``window`` results and their running streak."""
+    return running_form(read_table(spark, data_dir, "participant_stats"), window)
+
+
+def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The display names that each player has carried, so that a renamed player can still be found."""
+    return name_runs(read_table(spark, data_dir, "participant_stats"))
+
+
+def matches_of(facts: DataFrame, puuid: str | None) -> DataFrame:
+    """A player's rows, numbered from the latest by ``recency``. The id is pushed down into the scan."""
+    matches = facts.where(F.col("puuid") == F.lit(puuid))
     current_name = matches.agg(latest_name()).scalar().alias("current_name")
     numbered = Timeline.of(matches, ["puuid"], ["~match_id"]).numbered("recency").rows
     return numbered.select("match_id", "puuid", current_name, "recency", "champion_name", "win", *COUNTERS)
 
 
-def recent_matches_per_player(spark: SparkSession, data_dir: str, *, count: int = HISTORY_LENGTH) -> DataFrame:
-    """Every player's ``count`` latest stored matches: their match history, without a request to the source.
-
-    Spark applies the limit before the shuffle too, so a very busy player sends only ``count`` rows per task.
-    """
+def latest_matches(facts: DataFrame, count: int = HISTORY_LENGTH) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a very busy player sends only ``count`` rows per task."""
     recency = F.expr("row_number() OVER (PARTITION BY puuid ORDER BY match_id DESC) AS recency")
-    facts = read_table(spark, data_dir, "participant_stats")
     return facts.select("puuid", recency, "match_id", "champion_name", "win", *COUNTERS).where(f"recency <= {count}")
 
 
-def player_detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored player's name, best rank, record, counter totals, kill ratio and number of champions."""
+def career_totals(facts: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per player in ``facts``. Null counters count as 0, and ``best_rank`` is null for the unlisted."""
     totals = [f"total_{name}" for name in COUNTERS]
-    records = (
-        read_table(spark, data_dir, "participant_stats")
-        .groupBy("puuid")
-        .agg(
-            latest_name().alias("summoner_name"),
-            *play_tallies(),
-            *[F.expr(f"coalesce(sum({name}), 0) AS total_{name}") for name in COUNTERS],
-            F.expr("count(DISTINCT champion_name) AS champion_count"),
-        )
+    careers = facts.groupBy("puuid").agg(
+        latest_name().alias("summoner_name"),
+        *play_tallies(),
+        *[F.expr(f"coalesce(sum({name}), 0) AS total_{name}") for name in COUNTERS],
+        F.expr("count(DISTINCT champion_name) AS champion_count"),
     )
-    return records.join(best_ranks(read_table(spark, data_dir, "players")), "puuid", "left").select(
+    return careers.join(best_ranks(players), "puuid", "left").select(
         "puuid",
         "summoner_name",
         "best_rank",
@@ -61,10 +86,9 @@ def player_detail_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def player_top_champions(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """Each player's ``count`` most played champions, with their win rates and shares of the player's games."""
-    facts = read_table(spark, data_dir, "participant_stats").where("champion_name IS NOT NULL")
-    pools = facts.groupBy("puuid", "champion_name").agg(*play_tallies())
+def favourite_champions(facts: DataFrame, count: int = TOP_CHAMPIONS) -> DataFrame:
+    """Champions by plays, then wins, then name. The window sees one row per champion, however busy the player."""
+    pools = facts.where("champion_name IS NOT NULL").groupBy("puuid", "champion_name").agg(*play_tallies())
     pick_rank = "row_number() OVER (PARTITION BY puuid ORDER BY play_count DESC, win_count DESC, champion_name)"
     return pools.select(
         "puuid",
@@ -77,14 +101,13 @@ def player_top_champions(spark: SparkSession, data_dir: str, *, count: int = 3)
     ).where(f"pick_rank <= {count}")
 
 
-def player_form(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
-    """Every player's form after each match: their last ``window`` results and their running streak.
+def running_form(facts: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """One row per fact. ``streak`` is positive for wins and negative for losses, and an unknown outcome ends it.
 
-    The streak is positive for wins and negative for losses, and an unknown outcome ends it. The recent sums are
-    differences of running sums, which carry over exactly between the slices of a very busy player.
+    The recent sums are differences of running sums, which carry over exactly between the slices of a busy player.
     """
     careers = (
-        Timeline.of(read_table(spark, data_dir, "participant_stats"), ["puuid"], ["match_id"])
+        Timeline.of(facts, ["puuid"], ["match_id"])
         .running_sum(
             plays="1",
             wins="int(win)",
@@ -110,14 +133,13 @@ def player_form(spark: SparkSession, data_dir: str, *, window: int = 10) -> Data
     )
 
 
-def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The display names that each player has carried, one row per unbroken run of matches under one name."""
-    named = read_table(spark, data_dir, "participant_stats").where("summoner_name <> ''")
-    timeline = Timeline.of(named, ["puuid"], ["match_id"]).numbered_runs("name_no", "summoner_name")
-    runs = timeline.marked_last("is_last").rows.groupBy("puuid", "name_no", "summoner_name")
-    return runs.agg(
+def name_runs(facts: DataFrame) -> DataFrame:
+    """One row per unbroken run of a player's matches under one name. Null and empty names interrupt nothing."""
+    timeline = Timeline.of(facts.where("summoner_name <> ''"), ["puuid"], ["match_id"])
+    steps = timeline.marked_last("is_last").numbered_runs("name_no", "summoner_name").rows
+    return steps.groupBy("puuid", F.expr("int(name_no) AS name_no"), "summoner_name").agg(
         F.expr("min(match_id) AS first_match_id"),
         F.expr("max(match_id) AS last_match_id"),
         F.expr("count(*) AS play_count"),
         F.expr("bool_or(is_last) AS is_current"),
-    ).withColumn("name_no", F.expr("int(name_no)"))
+    )

@@ -11,55 +11,68 @@ from ladderworks.operators.teams import full_matches, subsets, teams
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
-MIN_SHARED_MATCHES = 5
-MIN_SHARED_PART = 0.25
+MIN_MATCHES = 5
+MIN_PART = 0.25
 
 
 def premade_pairs(
-    spark: SparkSession, data_dir: str, *, min_matches: int = MIN_SHARED_MATCHES, min_part: float = MIN_SHARED_PART
+    spark: SparkSession, data_dir: str, *, min_matches: int = MIN_MATCHES, min_part: float = MIN_PART
 ) -> DataFrame:
-    """The pairs who are teammates so often that they probably queue together.
+    """The pairs of players who are teammates so often that they probably queue together."""
+    return habitual_teammates(read_table(spark, data_dir, "participant_stats"), min_matches, min_part)
 
-    They shared a team in at least ``min_matches`` matches of five against five, and in at least ``min_part`` of
-    each one's such matches. A team gives ten pairs, so the work grows with the matches alone.
+
+def premade_groups(
+    spark: SparkSession, data_dir: str, *, min_matches: int = MIN_MATCHES, min_part: float = MIN_PART
+) -> DataFrame:
+    """Join habitual teammates into friend groups, along chains of any length."""
+    return friend_groups(premade_pairs(spark, data_dir, min_matches=min_matches, min_part=min_part))
+
+
+def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split all stored players into communities whose members mostly meet each other: the matchmaking pools.
+
+    A crawl sees only the pools that its seeds play in, so each community should have a seed.
+    """
+    return matchmaking_pools(read_table(spark, data_dir, "participant_stats"))
+
+
+def habitual_teammates(facts: DataFrame, min_matches: int = MIN_MATCHES, min_part: float = MIN_PART) -> DataFrame:
+    """Pairs who shared a team in at least ``min_matches`` matches, and in at least ``min_part`` of each one's.
+
+    Only matches of five against five count. A team gives ten pairs, so the work grows with the matches alone.
     """
-    lineups = teams(full_matches(read_table(spark, data_dir, "participant_stats"), "puuid"))
-    sets = lineups.select(subsets("members", [1, 2], ["puuid_a", "puuid_b"]), "win")
+    sets = teams(full_matches(facts, "puuid")).select(subsets("members", [1, 2], ["puuid_a", "puuid_b"]), "win")
     counts = pin(sets.groupBy("puuid_a", "puuid_b").agg(*play_tallies()).where(f"play_count >= {min_matches}"))
 
     own_plays = counts.where("puuid_b IS NULL").select("puuid_a", "play_count")
     pairs = counts.where("puuid_b IS NOT NULL")
-    hot = find_hot_keys(pairs.selectExpr("explode(array(puuid_a, puuid_b)) AS puuid"), ["puuid"])
+    hot = find_hot_keys(_ends(pairs), ["puuid"])
     for side in "ab":
         pairs = join_by_key(pairs, own_plays.toDF(f"puuid_{side}", f"plays_{side}"), [f"puuid_{side}"], hot=hot)
         pairs = pairs.where(f"play_count >= {min_part} * plays_{side}")
     return pairs.select("puuid_a", "puuid_b", "play_count", "win_count", win_rate(), "plays_a", "plays_b")
 
 
-def premade_groups(
-    spark: SparkSession, data_dir: str, *, min_matches: int = MIN_SHARED_MATCHES, min_part: float = MIN_SHARED_PART
-) -> DataFrame:
-    """Join habitual teammates into friend groups, along chains of any length; a group's id is its smallest member."""
-    pairs = premade_pairs(spark, data_dir, min_matches=min_matches, min_part=min_part)
+def friend_groups(pairs: DataFrame) -> DataFrame:
+    """One row per player in ``pairs``. ``group_id`` is the group's smallest player id."""
     links = pin(pairs.select("puuid_a", "puuid_b"))
     members = connected_components(links).toDF("puuid", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
-    ends = links.selectExpr("explode(array(puuid_a, puuid_b)) AS puuid")
-    partners = ends.groupBy("puuid").agg(F.expr("int(count(*)) AS partner_count"))
+    partners = _ends(links).groupBy("puuid").agg(F.expr("int(count(*)) AS partner_count"))
     grouped = join_by_key(members, sizes, ["group_id"]).join(partners, "puuid")
     return grouped.select("puuid", "group_id", "group_size", "partner_count")
 
 
-def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all stored players into communities whose members mostly meet each other: the matchmaking pools.
-
-    A crawl sees only the pools that its seeds play in. ``community_id`` is the community's busiest player, and so
-    the natural seed for it; ``community_size`` is its number of players.
-    """
-    facts = read_table(spark, data_dir, "participant_stats").select("puuid", "match_id")
-    players, seats = with_node_ids(facts, "puuid", "count(*) AS play_count")
+def matchmaking_pools(facts: DataFrame) -> DataFrame:
+    """One row per player. ``community_id`` is the community's busiest player, and so its natural seed."""
+    players, seats = with_node_ids(facts.select("puuid", "match_id"), "puuid", "count(*) AS play_count")
     members = pin(players.join(find_communities(seats), "node"))
     communities = members.groupBy("label").agg(
         F.expr("min(struct(-play_count, puuid)).puuid AS community_id"), F.expr("count(*) AS community_size")
     )
     return join_by_key(members, communities, ["label"]).select("puuid", "community_id", "community_size", "play_count")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(puuid_a, puuid_b)) AS puuid")

@@ -25,3 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if files.exists(spark, landing.path(name)):
             return landing.read(name)
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.json")
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """:func:`read_table` for each name."""
+    return [read_table(spark, data_dir, name) for name in names]

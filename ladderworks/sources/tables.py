@@ -92,7 +92,7 @@ class Table:
             self._publish(version, [], self._rows(version))
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Publish ``rows`` in place of everything that the table holds."""
+        """Publish ``rows`` in place of everything that the table holds. A partitioned table can only be replaced."""
         version = self.version()
         if not version.holds(batch):
             self._publish(version, [], rows, batch, partition_by)
@@ -144,6 +144,11 @@ class Table:
         keys = rows.select(key)
         self.rewrite(keys, lambda stored: clustered(rows.unionByName(stored.join(keys, key, "left_anti")), key))
 
+    def compact(self, columns: Sequence[str]) -> None:
+        """Rewrite the same rows clustered by ``columns``, once many small appends have made reading slow."""
+        version = self.version()
+        self._publish(version, [], clustered(self._rows(version), columns))
+
     def _holding(self, version: Version, keys: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows of the files that hold any of ``keys``, and the other files. Only the key columns are searched."""
         stored = self._rows(version)

@@ -115,7 +115,8 @@ class _Draw(random.Random):
             "queueId": self.choice([1, 1, 2, None, "1", 1.0]),
             "participants": self.mistype(participants, ["kills", "win"]),
         }
-        return self.text({"info": self.choice([{}, {"other": None}, []]) if self.random() < 0.06 else self.sparse(info)})
+        info = self.choice([{}, {"other": None}, []]) if self.random() < 0.06 else self.sparse(info)
+        return self.text({"info": info})
 
     def players(self) -> list[dict]:
         return [

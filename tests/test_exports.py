@@ -9,8 +9,10 @@ import pytest
 
 from ladderworks.plans.champions.report import champion_report_export, champion_stats, landed_champion_report
 from ladderworks.plans.ladders.listing import players_database_publish, players_listing
+from ladderworks.plans.loads.bootstrap import import_database
 from ladderworks.plans.players.profiles import player_lookup
 from ladderworks.sources.database import Database
+from ladderworks.sources.inputs import read_table
 from ladderworks.sources.warehouse import Warehouse
 from tests.support import fact, frame, player, tuples
 
@@ -43,7 +45,8 @@ def test_the_champion_export_has_the_client_keys_and_replaces_the_old_one(spark,
 def test_the_players_export_is_in_list_order_and_spells_out_nulls(spark, awkward_dir, tmp_path):
     listing = players_listing(spark, awkward_dir, output_dir=str(tmp_path))
     objects = exported(spark, tmp_path, "players")
-    assert [(row["ladder_id"], row["list_position"]) for row in objects] == tuples(listing, "ladder_id", "list_position")
+    written_order = [(row["ladder_id"], row["list_position"]) for row in objects]
+    assert written_order == tuples(listing, "ladder_id", "list_position")
     assert all(list(row) == listing.columns and row["losses"] is None for row in objects)
 
 
@@ -69,7 +72,7 @@ def test_a_publication_replaces_the_database_table_unless_it_is_empty(spark, dat
     rows = [player(2, puuid, 1, last_updated=instant) for puuid, instant in zip("ab", instants)]
     players_database_publish(spark, data(players=rows))
     players_database_publish(spark, data(players=[player(3, "x" * 101, 1)]))
-    assert tuples(database.read_players(), "puuid", "last_updated") == list(zip("ab", instants))
+    assert tuples(database.read("players"), "puuid", "last_updated") == list(zip("ab", instants))
     assert "made-up" not in repr(database)
 
 
@@ -78,4 +81,23 @@ def test_a_refused_publication_raises_and_keeps_the_old_rows(spark, database):
     database.replace_players(frame(spark, "players", [player(1, "old", 1)]))
     with pytest.raises(Exception, match="duplicate key"):
         database.replace_players(frame(spark, "players", [player(1, "a", 1), player(1, "a", 2)]))
-    assert tuples(database.read_players(), "puuid") == [("old",)]
+    assert tuples(database.read("players"), "puuid") == [("old",)]
+
+
+def test_a_database_with_the_names_of_the_api_can_be_imported(spark, database, tmp_path):
+    tables = {
+        "players": frame(spark, "players", [player(7, "a", 1, league_points=900, division="I", hot_streak=True)]),
+        "participant_stats": frame(spark, "participant_stats", [fact(n, "a", champion_name="Bo") for n in range(20)]),
+    }
+    for name, rows in tables.items():
+        rows = rows.drop("ladder_id").withColumnRenamed("division", "rank")
+        unquoted = [column.replace("_", "").upper() for column in rows.columns]
+        rows.toDF(*unquoted).write.jdbc(database.url, name, properties=database.credentials)
+
+    with pytest.raises(ValueError, match="no column for ladder_id"):
+        import_database(database, str(tmp_path))
+    import_database(database, str(tmp_path), ladder_id=7)
+
+    for name, rows in tables.items():
+        columns = rows.drop("last_updated").columns
+        assert tuples(read_table(spark, str(tmp_path), name), *columns) == tuples(rows, *columns)

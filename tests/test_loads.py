@@ -61,8 +61,9 @@ def test_entries_are_ranked_before_they_are_dropped(warehouse):
 
 def test_rejected_entries_and_bodies_are_quarantined_once(warehouse):
     entries = [{"puuid": "q", "rank": "r" * 11}, {"puuid": "q"}, {"puuid": "q"}, {"puuid": "x" * 101}, None]
+    records = [ladder_fetch(1, entries), fetch(2, "{", ladder_id=1), fetch(3, None, ladder_id=1)]
     for _ in range(2):
-        counts = load_ladder(warehouse, ladder_fetch(1, entries), fetch(2, "{", ladder_id=1), fetch(3, None, ladder_id=1))
+        counts = load_ladder(warehouse, *records)
     assert counts == {"failed_fetches": 1, "unsound_bodies": 1, "leaderboards": 1, "rejected_entries": 4}
     assert tuples(warehouse.read_players(), "puuid", "leaderboard_rank") == [("q", 2)]
     quarantine = warehouse.table("quarantine/ladder_fetches").read()
@@ -90,7 +91,8 @@ def test_the_seeded_load_follows_the_newest_histories(spark, data, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), folder)
     lists = [("m", ["M9"]), ("m", ["M3", "M2", "M1"]), ("z", ["M4", "M3"]), ("z", None), ("a", None), ("q", ["M9"])]
     histories = frame(spark, "history_fetches", [fetch(seq, body, puuid=who) for seq, (who, body) in enumerate(lists)])
-    records = [match_fetch(game, game, [{"puuid": "x"}, {}]) for game in (1, 2, 3, 9)] + [fetch(4, None, match_ref="M4")]
+    records = [match_fetch(game, game, [{"puuid": "x"}, {}]) for game in (1, 2, 3, 9)]
+    records.append(fetch(4, None, match_ref="M4"))
 
     counts = load_seeded_matches(histories, frame(spark, "match_fetches", records), warehouse, 3, 2)
 

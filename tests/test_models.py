@@ -121,6 +121,14 @@ def test_a_performance_model_that_has_seen_only_wins_still_scores(spark, data):
     assert len(scores) == 2 and scores.between(0.99, 1, inclusive="neither").all()
 
 
+def test_one_absurd_counter_does_not_spoil_the_performance_model(spark, data):
+    kills = np.random.default_rng(4).poisson([9, 3] * 1000).tolist()
+    rows = [fact(n, "a", win=n % 2 == 0, kills=value, deaths=1, assists=1) for n, value in enumerate(kills)]
+    rows.append(fact(1, "b", win=True, kills=2**31 - 1, deaths=1, assists=1))
+    scored = result_of(performance_score_model, spark, data(participant_stats=rows))
+    assert log_loss(scored.score, scored.win) < 0.3
+
+
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((points[labels == label] - points[labels == label].mean(0)) ** 2).sum() for label in set(labels))
 

@@ -40,7 +40,9 @@ def test_a_report_parses_each_body_once(spark, sample_dir, plan_of, name):
     assert plan_of(JOBS[name](spark, sample_dir)).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("step, feed, key", [(sift, "match_fetches", "gameId"), (assess, "ladder_fetches", "hotStreak")])
+@pytest.mark.parametrize(
+    "step, feed, key", [(sift, "match_fetches", "gameId"), (assess, "ladder_fetches", "hotStreak")]
+)
 def test_a_load_scans_and_parses_each_sound_body_once(spark, sample_dir, plan_of, step, feed, key):
     plan = plan_of(step(read_table(spark, sample_dir, feed)))
     assert plan.count("FileScan") == plan.count(f"StructField({key},") == 1

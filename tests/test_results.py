@@ -1,29 +1,64 @@
 """Every job against the SQL statement of its result, and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ladderworks.jobs import all_jobs
+from ladderworks.operators.skew import MIN_HOT_ROWS
 from ladderworks.statements import has_statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 JOBS = all_jobs()
 STATED = sorted(filter(has_statement, JOBS))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """The checks of the selected jobs as futures. On small data a job mostly waits, so several run at once."""
+    folder = request.getfixturevalue(request.cls.folder)
+
+    def check(name: str) -> None:
+        session = spark.newSession()
+        with settings(session, request.cls.session_settings):
+            result = JOBS[name](session, folder)
+            if name in STATED:
+                assert_matches_sql(result, name, folder)
+            else:
+                assert result.collect() == []
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(check, name) for name in selected}
+    threads.shutdown(cancel_futures=True)
+
+
+class TestSampleData:
+    folder = "sample_dir"
+    session_settings = {}
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestAwkwardDataWithHotKeysSplit:
+    folder = "awkward_dir"
+    session_settings = {MIN_HOT_ROWS: "4"}
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
+
 
+class TestEmptyTables:
+    folder = "empty_dir"
+    session_settings = {}
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_data_with_hot_keys_split(spark, awkward_dir, small_keys_are_hot, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+    @pytest.mark.parametrize("name", sorted(JOBS))
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+def test_the_jobs_ran_in_another_time_zone_than_utc(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/St_Johns"

@@ -76,3 +76,11 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert len(before - set(table.read().inputFiles())) == 2
 
     assert tuples(table.read()) == [(n, "new" if n < 0 or 15 <= n < 25 else "old") for n in range(-5, 10 * files)]
+
+
+def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, table):
+    for number in range(3):
+        table.append(numbers(spark, number, number + 1), BatchId("s", number))
+    table.compact(["id"])
+    table.append(numbers(spark, 2, 3), BatchId("s", 2))
+    assert tuples(table.read(), "id") == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 1
