@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.sources.scratch import pin
 
+_TAKEN = "3 * votes >= 2 * size(items) OR sole_items > 0"
+
 
 def small_cover(sets: DataFrame) -> DataFrame:
     """Choose among ``sets``, rows with a short array of distinct ``items``, a cover in which none is superfluous.
@@ -21,31 +23,34 @@ def small_cover(sets: DataFrame) -> DataFrame:
     short_id = F.struct(F.xxhash64(*sets.columns).alias("lot"), F.monotonically_increasing_id().alias("number"))
     sets = pin(sets.where("size(items) > 0").withColumn("id", short_id))
     hot = find_hot_keys(sets.selectExpr("explode(items) AS item"), ["item"])
-    uncovered, picks = sets, [sets.select("id").limit(0)]
-    while not uncovered.isEmpty():
-        winners = pin(_votes(uncovered, "size(items)").where("3 * votes >= 2 * merit OR sole_items > 0").select("id"))
-        covered = uncovered.join(winners, "id", "left_semi").selectExpr("explode(items) AS item").distinct()
-        left = join_by_key(uncovered.selectExpr("id", "explode(items) AS item"), covered, ["item"], "left_anti", hot)
-        uncovered = pin(left.groupBy("id").agg(F.collect_list("item").alias("items")))
-        picks.append(winners)
-    return _without_superfluous(sets.join(reduce(DataFrame.union, picks), "id", "left_semi")).drop("id")
+
+    uncovered, picks = sets, []
+    while True:
+        rated = _with_votes(uncovered, "size(items)")
+        taken, others = rated.where(_TAKEN), rated.where(f"NOT ({_TAKEN})")
+        picks.append(taken.select("id"))
+        if others.isEmpty():
+            break
+        covered = taken.selectExpr("explode(items) AS item").distinct()
+        left = join_by_key(others.selectExpr("id", "explode(items) AS item"), covered, ["item"], "left_anti", hot)
+        uncovered = left.groupBy("id").agg(F.collect_list("item").alias("items"))
+
+    needed = _without_superfluous(sets.join(reduce(DataFrame.union, picks), "id", "left_semi"))
+    return sets.join(needed.select("id", "sole_items"), "id").drop("id")
 
 
 def _without_superfluous(chosen: DataFrame) -> DataFrame:
-    """Each item keeps one holder, a needed one if it can. The cover stays whole and loses a set in every pass."""
-    while True:
-        sole = _votes(chosen, "0").select("id", "sole_items")
-        rated = pin(chosen.join(sole, "id", "left").fillna({"sole_items": 0}))
-        if rated.where("sole_items = 0").isEmpty():
-            return rated
-        kept = _votes(rated, "struct(sole_items > 0, size(items))")
-        chosen = rated.join(kept, "id", "left_semi").drop("sole_items")
+    """Each item keeps one holder, a needed one if it can, until every set that is left has an item to itself."""
+    rated = _with_votes(chosen, "size(items)")
+    while not rated.where("sole_items = 0").isEmpty():
+        rated = _with_votes(rated.where("votes > 0"), "struct(sole_items > 0, size(items))")
+    return rated
 
 
-def _votes(sets: DataFrame, merit: str) -> DataFrame:
-    """The sets that are some item's holder of greatest ``merit``, with their ``votes`` and ``sole_items``."""
+def _with_votes(sets: DataFrame, merit: str) -> DataFrame:
+    """Each set with its ``votes``, the items whose holder of greatest ``merit`` it is, and its ``sole_items``."""
     offers = sets.selectExpr("explode(items) AS item", f"struct({merit} AS merit, id) AS offer")
-    best = offers.groupBy("item").agg(F.expr("max(offer) AS offer"), F.expr("count(*) AS holders"))
-    return best.groupBy("offer.id", "offer.merit").agg(
-        F.expr("count(*) AS votes"), F.expr("count_if(holders = 1) AS sole_items")
-    )
+    votes = offers.groupBy("item").agg(F.expr("max(offer).id AS id"), F.expr("count(*) AS holders")).drop("item")
+    both = sets.select("id", "items").unionByName(votes, allowMissingColumns=True)
+    tallies = ["first(items, true) AS items", "count(holders) AS votes", "count_if(holders = 1) AS sole_items"]
+    return pin(both.groupBy("id").agg(*map(F.expr, tallies)))

@@ -44,7 +44,7 @@ def fit_ratings(
                 "node", "play_count", "curvature", f"{move} AS move", f"rating + {move} AS rating", "slope AS old_slope"
             )
             slope = F.expr(f"surprise - {2 * penalty}D * rating")
-            state = pin(moved.join(_surprises(moved, seated), "node").withColumn("slope", slope))
+            state = pin(moved.hint("merge").join(_surprises(moved, seated), "node").withColumn("slope", slope))
             worst, next_length = state.selectExpr(
                 "coalesce(max(abs(slope) / sqrt(play_count)), 0)",
                 "try_divide(sum(move * (old_slope - slope)), sum(pow(old_slope - slope, 2) / curvature))",

@@ -81,7 +81,8 @@ def prepared_join(rows: DataFrame, key: list[str]) -> Iterator[Join]:
     hot = find_hot_keys(rows, key)
     is_hot = hot.contain(key) if hot else F.lit(False)
     with ExitStack() as caches:
-        cold_rows = caches.enter_context(cached(rows.where(~is_hot).repartition(*key).sortWithinPartitions(*key)))
+        in_order = rows.where(~is_hot).repartition(*key).sortWithinPartitions(*key)
+        cold_rows = caches.enter_context(cached(in_order)).hint("merge")
         if hot:
             hot_rows = caches.enter_context(cached(rows.where(is_hot)))
             yield lambda lookup: _join_apart(cold_rows, hot_rows, lookup, key, "inner", is_hot)

@@ -56,8 +56,8 @@ def snowball(start: DataFrame, histories: DataFrame, records: DataFrame, count:
         while not frontier.isEmpty():
             if len(layers) > _MAX_LAYERS:
                 layers = [pin(reduce(DataFrame.union, layers).repartition("puuid"))]
-            refs = lists.join(frontier, "puuid").selectExpr("explode(body) AS match_ref", "hops").distinct()
-            met = rosters_of(refs).selectExpr("explode(puuids) AS puuid", "hops + 1 AS hops")
+            refs = lists.hint("merge").join(frontier, "puuid").selectExpr("explode(body) AS match_ref", "hops")
+            met = rosters_of(refs.distinct()).selectExpr("explode(puuids) AS puuid", "hops + 1 AS hops")
             frontier = pin(_newcomers(met, reduce(DataFrame.union, layers)))
             layers.append(frontier)
     return reduce(DataFrame.union, layers)

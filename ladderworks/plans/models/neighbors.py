@@ -1,94 +1,33 @@
 """Players with nearly the same champion pool."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.timeline import Timeline
+from ladderworks.operators.neighbors import nearest_neighbors
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import pin
-
-# Players are sorted by this many of their most played champions.
-_SORTED_BY = 4
-# Each ordering scales every champion's plays by its own factor between 1 and this, so near ties fall differently.
-_MAX_JITTER = 2.0
 
 
 def similar_players(
-    spark: SparkSession, data_dir: str, *, count: int = 5, min_plays: int = 10, orderings: int = 3, block: int = 512
+    spark: SparkSession, data_dir: str, *, count: int = 5, min_plays: int = 10, block: int = 512, quality: float = 0.97
 ) -> DataFrame:
-    """For every regular player, find the ``count`` others with the most similar champion pool."""
-    return nearest_players(read_table(spark, data_dir, "participant_stats"), count, min_plays, orderings, block)
+    """For every player with ``min_plays`` or more, find the ``count`` others with the most similar champion pool.
 
+    ``similarity`` is the exact cosine of the two players' plays per champion. The search is approximate: it goes on
+    until, on a sample, the neighbours are at least ``quality`` times as similar as the truly nearest.
+    """
+    pools = champion_pools(read_table(spark, data_dir, "participant_stats"), min_plays)
+    found = nearest_neighbors(pools, count, block, quality)
+    return found.selectExpr("id AS puuid", "neighbor_rank", "neighbor AS neighbor_puuid", "similarity")
 
-def nearest_players(facts: DataFrame, count: int, min_plays: int, orderings: int, block: int) -> DataFrame:
-    """Neighbours among the players with ``min_plays`` or more, by the cosine of their plays per champion.
 
-    ``similarity`` is exact; the search is approximate. Players are sorted by their favourite champions, which
-    dominate the cosine, and the order is cut into even blocks that are searched exhaustively. Several ``orderings``
-    make up for neighbours that a cut separates. The blocks have the same size however many players share a
-    favourite, so the work is linear in the number of players.
-    """
-    picks = facts.where("champion_name IS NOT NULL")
-    profiles = pin(
-        picks.groupBy("puuid", F.xxhash64("champion_name").alias("champion"))
+def champion_pools(facts: DataFrame, min_plays: int) -> DataFrame:
+    """Each regular player as a sparse vector of plays per champion."""
+    return (
+        facts.where("champion_name IS NOT NULL")
+        .groupBy("puuid", F.xxhash64("champion_name").alias("champion"))
         .agg(F.expr("count(*) AS plays"))
         .groupBy("puuid")
         .agg(F.expr("collect_list(struct(champion, plays)) AS pool"), F.expr("sum(plays) AS play_count"))
         .where(f"play_count >= {min_plays}")
+        .selectExpr("puuid AS id", "pool.champion AS dimensions", "pool.plays AS weights")
     )
-    blocks = _in_blocks(profiles, orderings, max(block, count + 1))
-    found = blocks.groupBy("ordering", "block").applyInArrow(
-        _block_search(count), "puuid STRING, neighbor_puuid STRING, similarity DOUBLE"
-    )
-    candidates = F.expr("sort_array(collect_set(struct(-similarity AS distance, neighbor_puuid))) AS candidates")
-    return (
-        found.groupBy("puuid")
-        .agg(candidates)
-        .selectExpr("puuid", f"posexplode(slice(candidates, 1, {count})) AS (position, best)")
-        .selectExpr("puuid", "position + 1 AS neighbor_rank", "best.neighbor_puuid", "abs(best.distance) AS similarity")
-    )
-
-
-def _in_blocks(profiles: DataFrame, orderings: int, block: int) -> DataFrame:
-    """Each profile once per ordering, in blocks of ``block`` to twice as many players."""
-    players = max(profiles.count(), 1)
-    blocks = max(players // block, 1)
-    draw = "xxhash64(p.champion, ordering)"
-    weight = f"p.plays * pow({_MAX_JITTER}, pmod({draw}, 1024) / 1024)"
-    favourites = f"slice(sort_array(transform(pool, p -> struct(-{weight} AS weight, {draw} AS id))), 1, {_SORTED_BY})"
-    keyed = profiles.selectExpr("*", f"explode(sequence(1, {orderings if blocks > 1 else 1})) AS ordering")
-    keyed = keyed.selectExpr("*", f"{favourites}.id AS favourites")
-    lined_up = Timeline.of(keyed, ["ordering"], ["favourites", "puuid"]).numbered("place").rows
-    return lined_up.selectExpr(
-        "ordering", f"(place - 1) * {blocks} DIV {players} AS block", "puuid", "pool.champion", "pool.plays"
-    )
-
-
-def _block_search(count: int):
-    """A function that finds each player's ``count`` nearest others in one block, by one matrix product."""
-
-    def search(block: pa.Table) -> pa.Table:
-        pools = block["champion"].combine_chunks()
-        players = pools.value_parent_indices().to_numpy()
-        plays = block["plays"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        squares = np.bincount(players, plays * plays)
-
-        # A champion that only one player of the block plays adds to no product, and needs no column.
-        _, champions, users = np.unique(pools.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        shared = users[champions] > 1
-        columns = np.cumsum(users > 1) - 1
-        matrix = np.zeros((block.num_rows, columns[-1] + 1))
-        matrix[players[shared], columns[champions[shared]]] = plays[shared]
-
-        cosines = np.minimum(matrix @ matrix.T / np.sqrt(np.outer(squares, squares)), 1.0)
-        np.fill_diagonal(cosines, -1.0)
-        kept = min(count, block.num_rows - 1)
-        by_id = block["puuid"].to_numpy().argsort()
-        nearest = by_id[np.argpartition(-cosines[:, by_id], max(kept - 1, 0), axis=1)[:, :kept]].ravel()
-        own = np.repeat(np.arange(block.num_rows), kept)
-        found = [block["puuid"].take(own), block["puuid"].take(nearest), cosines[own, nearest]]
-        return pa.table(found, ["puuid", "neighbor_puuid", "similarity"])
-
-    return search

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from ladderworks.operators.skew import join_by_key
 from ladderworks.sources import files
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import pin, stage
 
 # Up to this many files, rewriting a table is cheaper than searching it for the files that need it.
 FEW_FILES = 16
@@ -50,7 +50,7 @@ class Version:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,12 +109,12 @@ class Table:
     def missing(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` is not stored yet.
 
-        The first column of a compound key picks the files to compare with, so ``rows`` are then read twice.
+        In a large table the key's first column picks the files to compare with, so ``rows`` may be read twice.
         """
         version = self.version()
         if not version.number and self.initial is None:
             return rows
-        stored = self._holding(version, rows.select(key[0]).distinct())[0] if key[1:] else self._rows(version)
+        stored, _ = self._holding(version, rows.select(key[0]).distinct())
         return rows.join(stored, key, "left_anti").select(rows.columns)
 
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
@@ -156,7 +156,7 @@ class Table:
         if len(all_files) <= FEW_FILES:
             return stored, []
         located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-        hits = join_by_key(located, keys, keys.columns, "left_semi").select("file").distinct()
+        hits = join_by_key(located, stage(keys), keys.columns, "left_semi").select("file").distinct()
         touched = _relative(row.file for row in hits.collect())
         return self._load(version, sorted(touched)), sorted(all_files - touched)
 

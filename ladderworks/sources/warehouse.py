@@ -60,8 +60,10 @@ class Warehouse:
         return table
 
     def _stored(self, name: str) -> Table:
-        rows = empty_frame(self.spark, SCHEMAS[name])
+        return self.table(name, self._imported(name).withColumn("fetch_seq", F.expr("CAST(NULL AS BIGINT)")))
+
+    def _imported(self, name: str) -> DataFrame:
         if self.import_dir:
             with suppress(FileNotFoundError):
-                rows = read_table(self.spark, self.import_dir, name)
-        return self.table(name, rows.withColumn("fetch_seq", F.expr("CAST(NULL AS BIGINT)")))
+                return read_table(self.spark, self.import_dir, name)
+        return empty_frame(self.spark, SCHEMAS[name])

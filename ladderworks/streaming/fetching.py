@@ -9,9 +9,10 @@ from ladderworks.functions.times import utc_hour
 from ladderworks.operators.histories import answered, listed_refs
 from ladderworks.schemas import MATCHES_PER_SEED
 from ladderworks.sources.landing import Landing
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
-from ladderworks.streaming.runner import DELIVERIES, drain, replay
+from ladderworks.streaming.runner import DELIVERIES, drain_updates, replay
+from ladderworks.streaming.state import add_counts, first_seen
 
 _FEEDS = ["ladder_fetches", "history_fetches", "match_fetches", "summoner_fetches"]
 
@@ -41,18 +42,13 @@ def stream_listing_to_document(
 
 
 def follow_new_match_ids(landing: Landing, warehouse: Warehouse, count: int = MATCHES_PER_SEED) -> None:
-    """Append the first sighting of each ref among players' ``count`` latest matches to the table ``fetch_queue``.
-
-    The queue itself is the memory of what has been seen, so a repeated batch adds nothing.
-    """
-    queue = warehouse.table("fetch_queue")
-
-    def enqueue(sightings: DataFrame, _) -> None:
-        first = F.expr("min_by(struct(puuid, fetch_seq, fetched_at, history_pos), struct(fetch_seq, history_pos))")
-        refs = sightings.groupBy("match_ref").agg(first.alias("first")).select("match_ref", "first.*")
-        queue.append_missing(refs, ["match_ref"])
-
-    drain(listed_refs(answered(landing.stream("history_fetches"), count)), warehouse, "fetch_queue", enqueue)
+    """Append the first sighting of each ref among players' ``count`` latest matches to the table ``fetch_queue``."""
+    sightings = listed_refs(answered(landing.stream("history_fetches"), count))
+    first = F.expr("min(struct(fetch_seq, history_pos, puuid, fetched_at)) AS first")
+    refs = first_seen(sightings, ["match_ref"], first).select(
+        "match_ref", "first.puuid", "first.fetch_seq", "first.fetched_at", "first.history_pos"
+    )
+    drain_updates(refs, warehouse, "fetch_queue", warehouse.table("fetch_queue").append)
 
 
 def follow_fetch_health(landing: Landing, warehouse: Warehouse) -> None:
@@ -60,6 +56,7 @@ def follow_fetch_health(landing: Landing, warehouse: Warehouse) -> None:
 
     The loads skip failed fetches, so this is where an outage or a rate limit shows.
     """
+    hours = warehouse.table("fetch_health")
     feeds = [
         landing.stream(feed).select(
             F.lit(feed.removesuffix("_fetches")).alias("feed"),
@@ -70,19 +67,20 @@ def follow_fetch_health(landing: Landing, warehouse: Warehouse) -> None:
         )
         for feed in _FEEDS
     ]
-    hours = (
-        reduce(DataFrame.unionByName, feeds)
-        .dropDuplicates(["feed", "fetch_seq"])
-        .groupBy("feed", "hour_start")
-        .agg(
+    fetches = reduce(DataFrame.unionByName, feeds)
+
+    def count(new_fetches: DataFrame, batch: BatchId) -> None:
+        counts = new_fetches.groupBy("feed", "hour_start").agg(
             F.expr("count(*) AS fetch_count"),
             F.expr("count_if(failed) AS failed_count"),
             F.expr("count_if(http_status = 429) AS throttled_count"),
             F.expr("count_if(http_status IS NULL) AS unanswered_count"),
         )
-        .selectExpr("*", "failed_count / fetch_count AS failure_share")
-    )
-    _keep_updated(hours, warehouse, "fetch_health", ["hour_start", "feed"])
+        if hours.exists():
+            counts = add_counts(hours.read(), counts, ["feed", "hour_start"])
+        hours.replace(counts.selectExpr("*", "failed_count / fetch_count AS failure_share"), batch)
+
+    drain_updates(first_seen(fetches, fetches.columns), warehouse, "fetch_health", count)
 
 
 def follow_document_waits(landing: Landing, warehouse: Warehouse) -> None:
@@ -100,9 +98,5 @@ def follow_document_waits(landing: Landing, warehouse: Warehouse) -> None:
         .where("listed_at IS NOT NULL")
         .selectExpr("*", "(unix_micros(document_at) - unix_micros(listed_at)) / 1000000 AS wait_seconds")
     )
-    _keep_updated(waits, warehouse, "document_waits", ["match_ref"])
-
-
-def _keep_updated(aggregate: DataFrame, warehouse: Warehouse, name: str, key: list[str]) -> None:
-    table = warehouse.table(name)
-    drain(aggregate, warehouse, name, lambda changed, _: table.upsert(pin(changed), key), output_mode="update")
+    table = warehouse.table("document_waits")
+    drain_updates(waits, warehouse, "document_waits", lambda changed, _: table.upsert(changed, ["match_ref"]))

@@ -1,7 +1,6 @@
 """The loads and the champion report as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ladderworks.functions.rates import win_rate
 from ladderworks.operators.records import spread
@@ -15,6 +14,7 @@ from ladderworks.sources.scratch import pin
 from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.runner import DELIVERIES, drain, replay
+from ladderworks.streaming.state import add_counts
 
 
 def incremental_match_ingest(
@@ -62,8 +62,7 @@ def follow_champion_stats(landing: Landing, warehouse: Warehouse) -> None:
 
     def add_new_keys(rows: DataFrame, batch: BatchId) -> None:
         new_facts = pin(counted.missing(batch_changes(rows).select(*FACT_KEY, "champion_name", "win"), FACT_KEY))
-        both = report.read().drop("win_rate").unionByName(champion_tallies(new_facts)).groupBy("champion_name")
-        totals = both.agg(F.expr("sum(play_count) AS play_count"), F.expr("sum(win_count) AS win_count"))
+        totals = add_counts(report.read(), champion_tallies(new_facts), ["champion_name"])
         # The keys go last: a batch that is repeated after a stop in between then finds the same new keys again.
         report.replace(totals.select("*", win_rate()), batch)
         counted.append(new_facts.select(FACT_KEY), batch)

@@ -67,8 +67,9 @@ def follow_play_sessions(landing: Landing, warehouse: Warehouse, gap_minutes: in
     known_games = warehouse.table("session_games")
 
     def advance(records: DataFrame, batch: BatchId) -> None:
-        games = first_games(records).select("match_id", "started_at", "duration_seconds", "puuids")
-        games = pin(known_games.missing(games, ["match_id"]))
+        games = pin(first_games(records).select("match_id", "started_at", "duration_seconds", "puuids"))
+        if known_games.exists():
+            games = pin(known_games.missing(games, ["match_id"]))
         plays = games.where("started_at IS NOT NULL AND duration_seconds > 0").selectExpr(
             "explode(puuids) AS puuid",
             "started_at AS session_start",

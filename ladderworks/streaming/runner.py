@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.landing import Landing
+from ladderworks.sources.scratch import pin
 from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 
+Handler = Callable[[DataFrame, BatchId], object]
+
 # A replay lands each feed in this many deliveries, and stops and restarts the stream between them.
 DELIVERIES = 2
 
@@ -25,13 +28,7 @@ _STATE_ON_DISK = {
 }
 
 
-def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame, BatchId], object],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: Handler, output_mode: str = "append") -> None:
     """Pass the stream's new rows to ``handle`` batch by batch, and return when there are no more.
 
     Progress is kept in the warehouse under ``name``. After a failure Spark hands over the last batch again, so
@@ -52,6 +49,15 @@ def drain(
         query.stop()
 
 
+def drain_updates(aggregate: DataFrame, warehouse: Warehouse, name: str, handle: Handler) -> None:
+    """:func:`drain` for a streaming aggregate: ``handle`` gets the rows that a batch has changed.
+
+    Computing those rows is what advances the state, so it must happen exactly once, whether ``handle`` reads them
+    several times or not at all.
+    """
+    drain(aggregate, warehouse, name, lambda changed, batch: handle(pin(changed), batch), output_mode="update")
+
+
 def replay(
     follow: Callable[[Landing, Warehouse], None],
     feeds: Sequence[str],

@@ -85,14 +85,16 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 
 @contextmanager
-def stopping_before_write(table: str):
-    """Let the block die after it has written the files of ``table``, just before they would become visible."""
+def stopping_at_write(table: str, published: bool = False):
+    """Let the block die once it has written the files of ``table``: just before they become visible, or just after."""
     create_text = files.create_text
 
     def stop_or_create(spark, path, text):
-        if f"/{table}/_versions/" in path:
+        stops = f"/{table}/_versions/" in path
+        if published or not stops:
+            create_text(spark, path, text)
+        if stops:
             raise OSError("stopped by the test")
-        create_text(spark, path, text)
 
     with mock.patch.object(files, "create_text", stop_or_create), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -27,7 +27,7 @@ from tests.support import (
     ladder_fetch,
     match_fetch,
     player,
-    stopping_before_write,
+    stopping_at_write,
     tuples,
 )
 
@@ -159,7 +159,7 @@ def test_a_batch_without_storable_rows_leaves_the_table_untouched(spark, warehou
 
 @pytest.mark.parametrize("table", ["players", "participant_stats"])
 def test_a_stopped_refresh_is_finished_by_running_it_again(spark, awkward_dir, tmp_path, table):
-    with stopping_before_write(table):
+    with stopping_at_write(table):
         full_refresh(spark, awkward_dir, output_dir=str(tmp_path))
     assert_matches_sql(full_refresh(spark, awkward_dir, output_dir=str(tmp_path)), "full_refresh", awkward_dir)
     assert_matches_sql(Warehouse(spark, str(tmp_path)).read_players(), "leaderboard_refresh", awkward_dir)

@@ -188,7 +188,17 @@ def test_everyone_gets_five_unplayed_champions_or_all_that_are_left(spark, awkwa
         assert own.champion_name.is_unique and set(own.champion_name) <= unplayed
 
 
-@pytest.mark.parametrize("folder, block, share", [("large_dir", 512, 0.99), ("awkward_dir", 6, 0.95)])
+@pytest.fixture
+def tasteless_dir(data):
+    """Nobody has a favourite champion, which is the worst case for sorting by favourites."""
+    picks = np.random.default_rng(6).integers(160, size=(3000, 20))
+    rows = [fact(n, f"p{who}", champion_name=f"c{champion}") for (who, n), champion in np.ndenumerate(picks)]
+    return data(participant_stats=rows)
+
+
+@pytest.mark.parametrize(
+    "folder, block, share", [("large_dir", 512, 0.99), ("awkward_dir", 6, 0.95), ("tasteless_dir", 64, 0.95)]
+)
 def test_neighbours_are_nearly_the_nearest(spark, request, folder, block, share):
     folder = request.getfixturevalue(folder)
     picks = facts_of(folder)
