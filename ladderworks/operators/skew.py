@@ -93,5 +93,7 @@ def prepared_join(rows: DataFrame, key: list[str]) -> Iterator[Join]:
 def _join_apart(
     cold_rows: DataFrame, hot_rows: DataFrame, lookup: DataFrame, key: list[str], how: str, is_hot: Column
 ) -> DataFrame:
+    if hot_rows.select(key).dtypes != lookup.select(key).dtypes:
+        raise TypeError(f"Hot keys are known by their hashes, so {key} must have the same types on both sides")
     in_place = hot_rows.join(F.broadcast(lookup.where(is_hot)), key, how)
     return cold_rows.join(lookup, key, how).unionByName(in_place)

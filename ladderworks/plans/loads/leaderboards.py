@@ -48,9 +48,6 @@ def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOA
     Every response is checked, but only each ladder's newest usable one is turned into rows.
     """
     verdicts = pin(assess(records, size))
-    newest = verdicts.where("verdict = 'usable'").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS fetch_seq"))
-    chosen = without_copies(join_by_key(records, stage(newest), ["fetch_seq"], "left_semi"))
-    boards = leaderboard_rows(parse_ladders(chosen), size)
     tallies = verdicts.selectExpr(
         "count_if(verdict = 'failed') AS failed_fetches",
         "count_if(verdict IN ('unreadable', 'mistyped')) AS unsound_bodies",
@@ -61,7 +58,7 @@ def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOA
         warehouse.spark,
         lambda: report_counts("leaderboard load", as_stages(tallies)),
         lambda: warehouse.quarantine("ladder_fetches", _rejects(verdicts)),
-        lambda: publish_boards(pin(boards), warehouse),
+        lambda: _replace_boards(records, verdicts, warehouse, size),
     )
     return counts
 
@@ -84,20 +81,28 @@ def assess(records: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     return verdicts.distinct()
 
 
-def publish_boards(boards: DataFrame, warehouse: Warehouse) -> None:
-    """Store new leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
-    if boards.isEmpty():
+def due_responses(verdicts: DataFrame, players: DataFrame) -> DataFrame:
+    """Each ladder's newest usable ``fetch_seq``, unless its stored rows came from an even newer response."""
+    newest = verdicts.where("verdict = 'usable'").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS fetch_seq"))
+    loaded = players.dropna(subset="fetch_seq").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS loaded_seq"))
+    return newest.join(loaded, "ladder_id", "left").where("(fetch_seq < loaded_seq) IS NOT TRUE").drop("loaded_seq")
+
+
+def _replace_boards(records: DataFrame, verdicts: DataFrame, warehouse: Warehouse, size: int) -> None:
+    """Store the due leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
+    due = stage(due_responses(verdicts, warehouse.players.read()))
+    if due.isEmpty():
         warehouse.players.create()
-    else:
-        warehouse.players.rewrite(boards.select("ladder_id").distinct(), lambda stored: replace_boards(stored, boards))
+        return
+    # While the due responses are few enough to broadcast, Spark selects them before it shuffles any body.
+    chosen = without_copies(records).join(due.select("fetch_seq"), "fetch_seq", "left_semi")
+    boards, ladders = pin(leaderboard_rows(parse_ladders(chosen), size)), due.select("ladder_id")
 
+    def with_boards(stored: DataFrame) -> DataFrame:
+        others = join_by_key(stored, ladders, ["ladder_id"], "left_anti")
+        return clustered(others.unionByName(boards), ["ladder_id", "leaderboard_rank"])
 
-def replace_boards(stored: DataFrame, boards: DataFrame) -> DataFrame:
-    """Per ladder, all rows of whichever side came from the newer response. Imported rows count as oldest."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(boards.withColumn("is_new", F.lit(True)))
-    winners = both.groupBy("ladder_id").agg(F.expr("max(struct(fetch_seq, is_new)).is_new AS is_new"))
-    current = join_by_key(both, winners, ["ladder_id", "is_new"], "left_semi")
-    return clustered(current.select(stored.columns), ["ladder_id", "leaderboard_rank"])
+    warehouse.players.rewrite(ladders, with_boards)
 
 
 def _rejects(verdicts: DataFrame) -> DataFrame:

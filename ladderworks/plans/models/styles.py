@@ -37,6 +37,8 @@ def cluster_styles(facts: DataFrame, styles: int, min_plays: int, starts: int =
         return players.withColumn("style_id", F.lit(0))
 
     points = players.withColumn("features", array_to_vector(F.array(*coordinates)))
-    learners = [KMeans(k=styles, seed=seed, maxIter=30, tol=0.02, predictionCol="style_id") for seed in range(starts)]
-    models = side_by_side(facts.sparkSession, *[partial(learner.fit, points) for learner in learners])
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(k=styles, maxIter=25, solver="row", predictionCol="style_id")
+    runs = [partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(starts)]
+    models = side_by_side(facts.sparkSession, *runs)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

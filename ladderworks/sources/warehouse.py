@@ -56,7 +56,7 @@ class Warehouse:
     def quarantine(self, feed: str, rejects: DataFrame, record_key: str = "fetch_seq") -> Table:
         """Keep what a load refused. A record that is in the quarantine already is not added again."""
         table = self.table(f"quarantine/{feed}")
-        table.append_missing(rejects, [record_key])
+        table.append_missing(rejects.hint("rebalance"), [record_key])
         return table
 
     def _stored(self, name: str) -> Table:

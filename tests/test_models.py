@@ -155,9 +155,11 @@ def test_styles_are_about_as_tight_as_the_best_of_ten_runs(spark, request, folde
     assert scatter(points, styled.style_id.to_numpy()) <= 1.1 * best
 
 
-@pytest.mark.parametrize("kills, styles", [([3], 1), ([3, 3], 1), ([3, 3, 9], 2)])
-def test_equal_players_share_a_style(spark, data, kills, styles):
-    rows = [fact(n, f"p{who}", kills=value, deaths=1, assists=1) for who, value in enumerate(kills) for n in range(10)]
+@pytest.mark.parametrize("varying", [["kills"], COUNTERS])
+@pytest.mark.parametrize("levels, styles", [([3], 1), ([3, 3], 1), ([3, 3, 9], 2)])
+def test_equal_players_share_a_style(spark, data, varying, levels, styles):
+    counters = [dict.fromkeys(COUNTERS, 1) | dict.fromkeys(varying, level) for level in levels]
+    rows = [fact(n, f"p{who}", **values) for who, values in enumerate(counters) for n in range(10)]
     assert result_of(player_style_clusters, spark, data(participant_stats=rows)).style_id.nunique() == styles
 
 

@@ -61,6 +61,11 @@ def test_join_by_key_equals_the_plain_join(spark, small_keys_are_hot, how):
     assert tuples(join_by_key(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, ["key"], how))
 
 
+def test_keys_of_different_types_are_refused(spark, small_keys_are_hot):
+    with pytest.raises(TypeError, match="same types"):
+        join_by_key(skewed(spark, 1200), spark.range(5).selectExpr("int(id) AS key"), ["key"])
+
+
 def test_prepared_join_equals_the_plain_join_and_releases_its_cache(spark, small_keys_are_hot):
     rows = skewed(spark, 1200)
     spark.catalog.clearCache()
