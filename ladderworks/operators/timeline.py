@@ -41,11 +41,7 @@ class Timeline:
         """
         outline = rows if outline is None else outline
         hot = find_hot_keys(outline, key)
-        if hot:
-            is_hot = hot.contain(key)
-            slice_no = _slice_number(outline.where(is_hot), order, hot)
-            rows = rows.withColumn("_slice", F.when(is_hot, slice_no).otherwise(0))
-        return cls(rows, key, order, hot)
+        return cls(_sliced(rows, outline, key, order, hot) if hot else rows, key, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -88,8 +84,9 @@ class Timeline:
         )
         nearest_slices = _over(self.key, ["_slice"], f"ROWS BETWEEN {offset} PRECEDING AND 1 PRECEDING")
         carried = _with(tails, {"_tail": f"flatten(collect_list(_tail) {nearest_slices})"})
-        back = f"(row_number() {self._over_slice()} - {offset} - 1)"
-        return self._stitch(own, carried, {name: f"if({back} < 0, try_element_at(_tail, {back}), {name})"})
+        own = _with(own, {"_back": f"row_number() {self._over_slice()} - {offset + 1}"})
+        stitched = self._stitch(own, carried, {name: f"if(_back < 0, try_element_at(_tail, _back), {name})"})
+        return replace(self, frame=stitched.frame.drop("_back"))
 
     def numbered_runs(self, name: str, value: str) -> "Timeline":
         """Number from 1 the runs of consecutive rows that have the same ``value``, which may be null."""
@@ -140,23 +137,25 @@ def _with(rows: DataFrame, values: dict[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
 
-def _slice_number(hot_rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Column:
-    """How many cut points lie at or before a row.
+def _sliced(rows: DataFrame, outline: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add ``_slice``: for a row of a hot key, how many cut points lie at or before it; for any other row, 0.
 
     The cuts come from a sample of a fixed size per slice, and enter the plan as a constant, so a task that runs
     again puts every row into the same slice as before.
     """
+    is_hot = hot.contain(key)
     position = F.expr(f"struct({', '.join(f'{column} AS o{i}' for i, column in enumerate(order))})")
     slice_rows = max(hot.rows_per_piece, hot.estimated_rows / _MAX_SLICES)
     fraction = min(1.0, SAMPLES_PER_PIECE / slice_rows)
     stride = max(1, int(slice_rows * fraction))
-    sample = hot_rows.sample(fraction, seed=2).select(position.alias("position"))
+    sample = outline.sample(fraction, seed=2).where(is_hot).select(position.alias("position"))
     chosen = sample.selectExpr(f"filter(sort_array(collect_list(position)), (p, i) -> (i + 1) % {stride} = 0) AS cuts")
     text, count = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()
     cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
 
     def bisect(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found)
+        return F.when(F.get(cuts, found + step - 1) <= F.col("_position"), found + step).otherwise(found)
 
-    steps = [2**power for power in range(count.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+    steps = [2**power for power in reversed(range(max(count.bit_length(), 1)))]
+    slice_no = F.when(F.isnull("_position"), 0).otherwise(F.aggregate(F.lit(steps), F.lit(0), bisect))
+    return rows.withColumn("_position", F.when(is_hot, position)).withColumn("_slice", slice_no).drop("_position")

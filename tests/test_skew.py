@@ -82,3 +82,11 @@ def test_rows_of_a_hot_key_are_not_joined_in_one_task(spark):
         joined = join_by_key(rows, spark.range(100).toDF("key"), ["key"])
         tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0").distinct().count()
     assert tasks == rows.rdd.getNumPartitions()
+
+
+def test_a_thousand_slices_keep_the_order(spark):
+    rows = spark.range(100_000).selectExpr("id", "0 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "256", MIN_HOT_ROWS: "32"}):
+        timeline = Timeline.of(rows, ["key"], ["~id"])
+    assert timeline.frame.select("_slice").distinct().count() > 900
+    assert timeline.numbered("place").rows.where("place <> 100000 - id").isEmpty()
