@@ -28,6 +28,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under a path, and their total size."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The greatest file name that matches a glob pattern, if any does."""
     file_system, location = _locate(spark, pattern)
