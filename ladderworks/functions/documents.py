@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from pyspark.sql import functions as F
 # would make a document's soundness depend on the query.
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_bad')"
 
+# The key that marks the end of the input. It is drawn anew in every process, so no landed text can hold it.
+_END = f"end_{secrets.token_hex(16)}"
+
 
 def strict_object(text: str, fields: str = "") -> Column:
     """Read the column ``text`` as one complete JSON object with the given ``fields`` (DDL).
@@ -15,10 +20,10 @@ def strict_object(text: str, fields: str = "") -> Column:
     coerced, and other keys are ignored. ``from_json`` alone stops after the first value and accepts whatever
     follows, so the text is read inside a list, ahead of a marker that only a complete document lets it reach.
     """
-    document = f"STRUCT<{fields}, _end: BOOLEAN>" if fields else "STRUCT<_end: BOOLEAN>"
-    framed = f"""concat('{{"_values":[', {text}, ',{{"_end":true}}]}}')"""
+    document = f"STRUCT<{fields}, {_END}: BOOLEAN>" if fields else f"STRUCT<{_END}: BOOLEAN>"
+    framed = f"""concat('{{"_values":[', {text}, ',{{"{_END}":true}}]}}')"""
     parsed = f"from_json({framed}, '_values ARRAY<{document}>, _bad STRING', {_STRICT})"
-    complete = "p._bad IS NULL AND size(p._values) = 2 AND get(p._values, 1)._end"
+    complete = f"p._bad IS NULL AND size(p._values) = 2 AND get(p._values, 1).{_END}"
     return F.expr(f"transform(array({parsed}), p -> if({complete}, p._values[0], NULL))[0]")
 
 

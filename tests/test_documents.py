@@ -18,6 +18,7 @@ OUTCOMES = {
         *["", " ", "null", "[]", "[{}]", '"text"', "7", "<html></html>"],
         *['{"info": {"gameId": 1', '{"info": {"gameId": "x"', '{"info": {"participants": [{}'],
         *["{} x", "{}{}", "{},{}", "{}}", "{}]}", '{}, "x": 1'],
+        '{"info": {"participants": [{}]}},{"_end":true}]} junk',
         *["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', "{a: 1}"],
     ],
     "mistyped": [
@@ -36,6 +37,7 @@ OUTCOMES = {
     "ok": [
         *map(with_participant, ["null", "{}", '{"puuid": 7}', '{"Kills": "7"}', '{"kills": -2147483648}']),
         '{"\\u0069nfo": {"participants": [{}], "gameCreation": "soon", "queueId": []}}',
+        '{"info": {"participants": [{}]}, "_end": 1, "_bad": 1, "_values": 1}',
     ],
 }
 
