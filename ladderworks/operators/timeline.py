@@ -8,9 +8,10 @@ equal those of the plain window, and without hot keys the plan is just the plain
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.functions.ordering import cuts_up_to
 from ladderworks.operators.skew import SAMPLES_PER_PIECE, HotKeys, find_hot_keys
 from ladderworks.sources.scratch import pin
 
@@ -104,6 +105,49 @@ class Timeline:
         carried = _with(slices, {"_next_slice": f"lead(_slice) {_over(self.key, ['_slice'])}"})
         return self._stitch(own, carried, {name: f"{name} AND _next_slice IS NULL"})
 
+    def recent(self, rows: int, run_of: str, **values: str) -> "Timeline":
+        """Add the sums of non-null ``values`` over each key's last ``rows`` rows, and ``run_length``.
+
+        That is the number of rows up to this one, without a break, that are equal in ``run_of``. The last rows of a
+        slice tell all that later slices need, so one pass over the hot keys yields every summary.
+        """
+        last_rows, outcome = f"ROWS {rows - 1} PRECEDING", f"array({run_of})"
+        own = _with(self.frame, {"_values": f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"})
+        steps = {
+            "_place": f"sum(1) {self._over_slice('ROWS UNBOUNDED PRECEDING')}",
+            "_opens": f"{outcome} IS DISTINCT FROM lag({outcome}) {self._over_slice()}",
+            "_near_end": f"lead(true, {rows}) {self._over_slice()} IS NULL",
+        }
+        own = _with(own, steps | {name: f"sum(_values.{name}) {self._over_slice(last_rows)}" for name in values})
+        run_start = f"max(if(_opens, _place, 0)) {self._over_slice('ROWS UNBOUNDED PRECEDING')}"
+        own = _with(own, {"run_length": f"_place - {run_start} + 1"})
+        if self.hot:
+            ends = own.where(self.hot.contain(self.key)).where("_near_end").groupBy(*self.key, "_slice")
+            end = f"struct(_place AS size, run_length AS run, {outcome} AS outcome, _values AS values)"
+            carried = self._recent_before(pin(ends.agg(F.expr(f"sort_array(collect_list({end})) AS _ends"))), rows)
+            missing = f"filter(coalesce(_tail, array()), (each, i) -> size(_tail) - i + _place <= {rows})"
+            corrected = {name: f"aggregate({missing}.{name}, {name}, (sum, each) -> sum + each)" for name in values}
+            corrected["run_length"] = f"run_length + if(run_length = _place AND {outcome} = _outcome, _run, 0)"
+            own = self._stitch(own, carried, corrected).frame
+        return replace(self, frame=own.drop("_values", *steps))
+
+    def _recent_before(self, ends: DataFrame, rows: int) -> DataFrame:
+        """For each slice, the values of the rows just before it, and the run that they end with."""
+        before = _over(self.key, ["_slice"])
+        so_far = _over(self.key, ["_slice"], "ROWS UNBOUNDED PRECEDING")
+        nearest = _over(self.key, ["_slice"], f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
+        goes_on = f"_last.run = _last.size AND _last.outcome = lag(_last.outcome) {before}"
+        slices = _with(ends, {"_last": "element_at(_ends, -1)"})
+        slices = _with(slices, {"_end": f"sum(_last.size) {so_far}", "_goes_on": goes_on})
+        slices = _with(slices, {"_whole_run": f"_end - max(if(_goes_on, 0, _end - _last.run)) {so_far}"})
+        return slices.selectExpr(
+            *self.key,
+            "_slice",
+            f"flatten(collect_list(_ends.values) {nearest}) AS _tail",
+            f"lag(_whole_run) {before} AS _run",
+            f"lag(_last.outcome) {before} AS _outcome",
+        )
+
     def _accumulate(self, function: str, values: dict[str, str], extent: str, merge: str) -> "Timeline":
         aggregates = {name: f"{function}({value})" for name, value in values.items()}
         own = _with(self.frame, {name: f"{call} {self._over_slice(extent)}" for name, call in aggregates.items()})
@@ -152,10 +196,5 @@ def _sliced(rows: DataFrame, outline: DataFrame, key: Sequence[str], order: Sequ
     chosen = sample.selectExpr(f"filter(sort_array(collect_list(position)), (p, i) -> (i + 1) % {stride} = 0) AS cuts")
     text, count = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()
     cuts = F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
-
-    def bisect(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= F.col("_position"), found + step).otherwise(found)
-
-    steps = [2**power for power in reversed(range(max(count.bit_length(), 1)))]
-    slice_no = F.when(F.isnull("_position"), 0).otherwise(F.aggregate(F.lit(steps), F.lit(0), bisect))
+    slice_no = cuts_up_to(F.col("_position"), cuts, count)
     return rows.withColumn("_position", F.when(is_hot, position)).withColumn("_slice", slice_no).drop("_position")

@@ -102,34 +102,22 @@ def favourite_champions(facts: DataFrame, count: int = TOP_CHAMPIONS) -> DataFra
 
 
 def running_form(facts: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """One row per fact. ``streak`` is positive for wins and negative for losses, and an unknown outcome ends it.
-
-    The recent sums are differences of running sums, which carry over exactly between the slices of a busy player.
-    """
-    careers = (
-        Timeline.of(facts, ["puuid"], ["match_id"])
-        .running_sum(
-            plays="1",
-            wins="int(win)",
-            takedowns="bigint(coalesce(kills, 0)) + coalesce(assists, 0)",
-            falls="deaths",
-        )
-        .lag("before", "struct(wins, takedowns, falls)", window)
-        .max_before(last_non_win="if(win, NULL, plays)", last_non_loss="if(NOT win, NULL, plays)")
+    """One row per fact. ``streak`` is positive for wins and negative for losses, and an unknown outcome ends it."""
+    careers = Timeline.of(facts, ["puuid"], ["match_id"]).recent(
+        window,
+        run_of="win",
+        plays="1",
+        wins="if(win, 1, 0)",
+        takedowns="bigint(coalesce(kills, 0)) + coalesce(assists, 0)",
+        falls="coalesce(deaths, 0)",
     )
-    recent = {name: f"({name} - coalesce(before.{name}, 0))" for name in ("wins", "takedowns", "falls")}
-    streak = """CASE
-        WHEN win THEN plays - coalesce(last_non_win, 0)
-        WHEN NOT win THEN coalesce(last_non_loss, 0) - plays
-        ELSE 0
-    END"""
     return careers.rows.selectExpr(
         "puuid",
         "match_id",
-        f"int(least(plays, {window})) AS recent_plays",
-        f"int({recent['wins']}) AS recent_wins",
-        f"{recent['takedowns']} / greatest({recent['falls']}, 1) AS recent_kda",
-        f"{streak} AS streak",
+        "int(plays) AS recent_plays",
+        "int(wins) AS recent_wins",
+        "takedowns / greatest(falls, 1) AS recent_kda",
+        "CASE WHEN win THEN run_length WHEN NOT win THEN -run_length ELSE 0 END AS streak",
     )
 
 
