@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import lenient_value
 from ladderworks.operators.records import oldest, parse_bodies, spread
-from ladderworks.operators.skew import join_by_key
+from ladderworks.operators.skew import among
 
 # The checked keys of a participant: column, JSON key and type.
 _PARTICIPANT_FIELDS = [
@@ -64,7 +64,7 @@ def outcome() -> Column:
 
 def fetched_under(records: DataFrame, refs: DataFrame) -> DataFrame:
     """The responses to the distinct ``refs``. Selecting comes before parsing, which is the costly part."""
-    return spread(join_by_key(records, refs, ["match_ref"], "left_semi"), source=records)
+    return spread(among(records, refs, ["match_ref"], spread_by="fetch_seq"), source=records)
 
 
 def game_documents(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import MIN_HOT_ROWS, find_hot_keys, join_by_key, prepared_join
+from ladderworks.operators.skew import MIN_HOT_ROWS, among, find_hot_keys, join_by_key, likely_among, prepared_join
 from ladderworks.operators.timeline import Timeline
 from tests.support import settings, tuples
 
@@ -54,6 +54,30 @@ def test_timeline_equals_the_plain_window(spark, key, partitions):
         assert tuples(stitched.rows) == tuples(rows.selectExpr("*", f"{plain} AS x")), plain
 
 
+@pytest.mark.parametrize("partitions", [4, 150], ids=["long slices", "slices shorter than the window and the runs"])
+def test_recent_sums_and_runs_carry_over_slices(spark, partitions):
+    rows = skewed(spark, 1200)
+
+    def recent(timeline):
+        return timeline.recent(10, run_of="if(at = 2, value, nullif(at DIV 2, 0))", x="coalesce(value, 7)", n="1").rows
+
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions), MIN_HOT_ROWS: "4"}):
+        sliced = Timeline.of(rows, ["key"], ["at", "tie"])
+    plain = Timeline.of(rows, ["key"], ["at", "tie"])
+    assert sliced.hot and not plain.hot and tuples(recent(sliced)) == tuples(recent(plain))
+
+
+def test_a_filtered_and_salted_semi_join_equals_the_plain_one(spark, small_keys_are_hot):
+    rows, lookup = skewed(spark, 1200).withColumn("key", F.expr("nullif(key, 6)")), spark.range(0, 50, 2).toDF("key")
+    assert tuples(among(rows, lookup, ["key"], spread_by="tie")) == tuples(rows.join(lookup, "key", "left_semi"))
+
+
+def test_the_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
+    passed = likely_among(spark.range(2_000_000), spark.range(1_000_000), ["id"])
+    wanted, others = passed.selectExpr("count_if(id < 1000000)", "count_if(id >= 1000000)").first()
+    assert wanted == 1_000_000 and others < 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_by_key_equals_the_plain_join(spark, small_keys_are_hot, how):
     rows = skewed(spark, 1200).withColumn("key", F.expr("nullif(key, 5)"))
