@@ -54,7 +54,8 @@ def _import_database(data_dir: str, ladder_id: int | None) -> None:
 
 
 def _compact(output_dir: str, table: str, columns: list[str]) -> None:
-    Warehouse(build_session(), output_dir).table(table).compact(columns)
+    published = Warehouse(build_session(), output_dir).table(table)
+    published.replace(published.read().orderBy(*columns))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("--ladder-id", type=int, help="the ladder of a players table that has no such column")
 
-    command = add("compact", "Merge the small files of a published table.", command=_compact)
+    command = add("compact", "Merge the small files of a table that streams append to.", command=_compact)
     command.add_argument("output_dir")
     command.add_argument("table")
     command.add_argument("columns", nargs="+", help="columns to sort by, usually the key")

@@ -29,13 +29,13 @@ COUNTS = {
 
 @dataclass(frozen=True)
 class Intake:
-    """The result of :func:`sift`, which should be pinned if more than one part of it is read."""
+    """The result of :func:`sift`, which should be staged if more than one part of it is read."""
 
     rows: DataFrame
 
     @property
     def changes(self) -> DataFrame:
-        """The net write per key, with the ``fetch_seq`` of the last response behind it."""
+        """The net write per key, with the ``first_seq`` and the last ``fetch_seq`` of the responses behind it."""
         return self.rows.where("note IS NULL").drop("note")
 
     @property
@@ -69,4 +69,4 @@ def sift(records: DataFrame) -> DataFrame:
         F.when(is_receipt, F.col("participant_count")).alias("participant_count"),
     )
     noted = rows.withColumn("note", F.when(is_receipt | F.isnotnull(row_fault), note))
-    return collapse(noted, RESPONSE_ORDER, "max(fetch_seq) AS fetch_seq", apart=["note"])
+    return collapse(noted, RESPONSE_ORDER, "max(fetch_seq) AS fetch_seq", "min(fetch_seq) AS first_seq", apart=["note"])

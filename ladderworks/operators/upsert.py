@@ -41,14 +41,16 @@ def collapse(writes: DataFrame, order: list[str], *aggregates: str, apart: Seque
 
 def batch_changes(batches: DataFrame) -> DataFrame:
     """The net write per key of row batches, which come from no response."""
-    return collapse(accepted(batches), BATCH_ORDER).withColumn("fetch_seq", F.expr("CAST(NULL AS BIGINT)"))
+    unknown = dict.fromkeys(["fetch_seq", "first_seq"], F.expr("CAST(NULL AS BIGINT)"))
+    return collapse(accepted(batches), BATCH_ORDER).withColumns(unknown)
 
 
 def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply net writes to stored facts. New keys get null ``lp`` and ``ladder_rank``.
 
-    Each side has one row per key, so a single range shuffle both pairs them up evenly and leaves the result
-    sorted by key. Files written from it cover separate ranges of matches, and the next load touches few of them.
+    Where both sides come from responses, ``first_seq`` and ``fetch_seq`` decide which write is the first and which
+    the last, and not the order of loading. Each side has one row per key, so a single range shuffle both pairs them
+    up evenly and leaves the result sorted by key.
     """
     both = stored.withColumn("is_new", F.lit(False)).unionByName(
         changes.withColumn("is_new", F.lit(True)), allowMissingColumns=True
@@ -56,15 +58,17 @@ def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     following = f"OVER (PARTITION BY {', '.join(FACT_KEY)} ORDER BY is_new)"
     paired = both.repartitionByRange(*FACT_KEY).selectExpr(
         "*",
-        f"lead(struct({', '.join(COUNTERS)}, fetch_seq)) {following} AS change",
+        f"lead(struct({', '.join(KEPT_COLUMNS + COUNTERS)}, fetch_seq, first_seq)) {following} AS change",
         f"lag(is_new) {following} IS NULL AS is_first",
     )
     applies = "change IS NOT NULL AND (change.fetch_seq < fetch_seq) IS NOT TRUE"
+    precedes = "change.first_seq < first_seq"
     return paired.where("is_first").selectExpr(
         *FACT_KEY,
-        *KEPT_COLUMNS,
+        *[f"if({precedes}, change.{name}, {name}) AS {name}" for name in KEPT_COLUMNS],
         *[f"if({applies}, change.{name}, {name}) AS {name}" for name in COUNTERS],
         "lp",
         "ladder_rank",
         "greatest(fetch_seq, change.fetch_seq) AS fetch_seq",
+        f"if({precedes}, change.first_seq, first_seq) AS first_seq",
     )

@@ -50,9 +50,9 @@ def participant_change_log(spark: SparkSession, data_dir: str, *, output_dir: st
 
     Run it before the rows are loaded. Writes that are logged already are not added again. Returns the whole log.
     """
-    batches = read_table(spark, data_dir, "participant_batches")
-    log = Warehouse.for_run(spark, data_dir, output_dir).table("participant_changes")
-    log.append_missing(changes_made(batches, read_table(spark, data_dir, "participant_stats")), ["row_seq"])
+    changes = changes_made(*read_tables(spark, data_dir, "participant_batches", "participant_stats"))
+    log = Warehouse.for_run(spark, data_dir, output_dir).ranged("participant_changes", "row_seq", changes.schema)
+    log.append_missing(changes)
     return log.read()
 
 

@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.upsert import merge
-from ladderworks.schemas import FACT_KEY
-from ladderworks.sources.tables import clustered
 from ladderworks.sources.warehouse import Warehouse
 
 
 def apply_changes(changes: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert net writes, all or nothing, rewriting only the files that hold their matches.
+    """Upsert net writes, all or nothing, reading and rewriting only the ranges of their matches.
 
     Without any change an existing table is left untouched. ``changes`` are read several times, so they should be
-    cached or pinned.
+    pinned or staged.
     """
-    if changes.isEmpty():
-        warehouse.facts.create()
-    else:
-        warehouse.facts.rewrite(changes.select("match_id").distinct(), lambda stored: merge(stored, changes))
+    facts = warehouse.facts
+    if not facts.exists() or not changes.isEmpty():
+        facts.rewrite(changes.select("match_id"), lambda stored: merge(stored, changes), in_order=True)
 
 
 def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -28,7 +25,7 @@ def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir:
     Returns the fact table as read back.
     """
     warehouse = Warehouse.for_run(spark, data_dir, output_dir)
-    warehouse.facts.replace(clustered(with_standings(warehouse.facts.read(), warehouse.read_players()), FACT_KEY))
+    warehouse.facts.replace(with_standings(warehouse.facts.read(), warehouse.read_players()))
     return warehouse.read_facts()
 
 

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from ladderworks.functions.documents import json_text
 from ladderworks.operators.counts import as_stages, report_counts
 from ladderworks.operators.ladders import ENTRY_COLUMNS, leaderboard_rows, parse_ladders, places
-from ladderworks.operators.records import spread, without_copies
-from ladderworks.operators.skew import join_by_key
+from ladderworks.operators.records import spread
+from ladderworks.operators.skew import join_by_key, likely_among
 from ladderworks.schemas import LEADERBOARD_SIZE
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin, stage
-from ladderworks.sources.tables import clustered
 from ladderworks.sources.warehouse import Warehouse
 
 
@@ -88,21 +87,29 @@ def due_responses(verdicts: DataFrame, players: DataFrame) -> DataFrame:
     return newest.join(loaded, "ladder_id", "left").where("(fetch_seq < loaded_seq) IS NOT TRUE").drop("loaded_seq")
 
 
+def due_leaderboards(records: DataFrame, due: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The ``players`` rows of the responses whose ``fetch_seq`` is ``due``.
+
+    Likely bodies are cut to their best entries where they are read, and only those rows meet the exact list. That
+    takes an inner join, because Spark would move a semi-join down to the bodies.
+    """
+    likely = spread(likely_among(records, due, ["fetch_seq"]), source=records)
+    boards = leaderboard_rows(parse_ladders(likely), size).distinct()
+    return boards.join(due.select("fetch_seq"), "fetch_seq")
+
+
 def _replace_boards(records: DataFrame, verdicts: DataFrame, warehouse: Warehouse, size: int) -> None:
     """Store the due leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
-    due = stage(due_responses(verdicts, warehouse.players.read()))
-    if due.isEmpty():
-        warehouse.players.create()
+    players = warehouse.players
+    due = stage(due_responses(verdicts, players.near(verdicts.select("ladder_id"))))
+    if players.exists() and due.isEmpty():
         return
-    # While the due responses are few enough to broadcast, Spark selects them before it shuffles any body.
-    chosen = without_copies(records).join(due.select("fetch_seq"), "fetch_seq", "left_semi")
-    boards, ladders = pin(leaderboard_rows(parse_ladders(chosen), size)), due.select("ladder_id")
+    boards = pin(due_leaderboards(records, due, size))
 
     def with_boards(stored: DataFrame) -> DataFrame:
-        others = join_by_key(stored, ladders, ["ladder_id"], "left_anti")
-        return clustered(others.unionByName(boards), ["ladder_id", "leaderboard_rank"])
+        return join_by_key(stored, due.select("ladder_id"), ["ladder_id"], "left_anti").unionByName(boards)
 
-    warehouse.players.rewrite(ladders, with_boards)
+    players.rewrite(boards.select("ladder_id"), with_boards)
 
 
 def _rejects(verdicts: DataFrame) -> DataFrame:

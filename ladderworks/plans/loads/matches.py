@@ -14,8 +14,7 @@ from ladderworks.plans.loads.leaderboards import load_ladders
 from ladderworks.schemas import FACT_KEY, LEADERBOARD_SIZE, MATCHES_PER_SEED, SEEDS_PER_LADDER
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table, read_tables
-from ladderworks.sources.scratch import pin
-from ladderworks.sources.tables import clustered
+from ladderworks.sources.scratch import stage
 from ladderworks.sources.warehouse import Warehouse
 
 
@@ -63,10 +62,10 @@ def match_etl(
 def participant_table_rebuild(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build the fact table afresh from every landed match response, and publish it only once it is complete."""
     warehouse = Warehouse.for_run(spark, data_dir, output_dir)
-    intake = Intake(pin(sift(spread(read_table(spark, data_dir, "match_fetches")))))
+    intake = Intake(stage(sift(spread(read_table(spark, data_dir, "match_fetches")))))
     warehouse.quarantine("match_fetches", intake.rejects)
     rows = intake.changes.withColumns({name: F.expr("CAST(NULL AS INT)") for name in ("lp", "ladder_rank")})
-    warehouse.facts.replace(clustered(rows, FACT_KEY))
+    warehouse.facts.replace(rows)
     return warehouse.read_facts()
 
 
@@ -92,8 +91,8 @@ def load_funnel(
 ) -> DataFrame:
     """The ``item_count`` of each of the seeded load's eight stages."""
     chosen = seeds(players, seeds_per_ladder)
-    refs = distinct_refs(refs_of(histories, chosen, matches_per_seed))
-    intake = Intake(pin(sift(fetched_under(records, refs))))
+    refs = stage(distinct_refs(refs_of(histories, chosen, matches_per_seed)))
+    intake = Intake(stage(sift(fetched_under(records, refs))))
     keys = intake.changes.join(facts.selectExpr(*FACT_KEY, "true AS is_stored"), FACT_KEY, "left")
     return (
         stage_counts(players=players, seeds=chosen, match_refs=refs)
@@ -111,13 +110,13 @@ def load_seeded_matches(
 ) -> dict[str, int]:
     """Load those match responses that the histories of the warehouse's best players name; returns the counts."""
     chosen = seeds(warehouse.read_players(), seeds_per_ladder)
-    refs = distinct_refs(refs_of(histories, chosen, matches_per_seed))
+    refs = stage(distinct_refs(refs_of(histories, chosen, matches_per_seed)))
     return load_matches(fetched_under(records, refs), warehouse, stage_counts(seeds=chosen, match_refs=refs))
 
 
 def load_matches(records: DataFrame, warehouse: Warehouse, *earlier_stages: DataFrame) -> dict[str, int]:
     """Quarantine what cannot be stored, upsert the rest, and return the counts, led by ``earlier_stages``."""
-    intake = Intake(pin(sift(records)))
+    intake = Intake(stage(sift(records)))
     counts, _, _ = side_by_side(
         warehouse.spark,
         lambda: report_counts("match load", *earlier_stages, as_stages(intake.counts)),

@@ -35,6 +35,12 @@ def count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(location) or []]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The greatest file name that matches a glob pattern, if any does."""
     file_system, location = _locate(spark, pattern)

@@ -6,6 +6,9 @@ from ladderworks.schemas import SCHEMAS
 from ladderworks.sources import files
 from ladderworks.sources.scratch import scratch_path
 
+# Spark would otherwise skip, without a word, any file that is a week older than the newest one that it has seen.
+_NO_FILE_IS_TOO_OLD = "1000000d"
+
 
 class Landing:
     """One subfolder of Parquet or JSON Lines files per feed, named ``<feed>.parquet`` or ``<feed>.json``."""
@@ -36,9 +39,9 @@ class Landing:
         return self.spark.read.load(self.path(feed), self.file_format, SCHEMAS[feed], mode="FAILFAST", **self._options)
 
     def stream(self, feed: str) -> DataFrame:
-        """The feed as a stream, oldest files first."""
+        """The feed as a stream, oldest files first. A file that lands late is read whatever its modification time."""
         files.make_folder(self.spark, self.path(feed))
-        reader = self.spark.readStream.options(mode="FAILFAST", **self._options)
+        reader = self.spark.readStream.options(mode="FAILFAST", maxFileAge=_NO_FILE_IS_TOO_OLD, **self._options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path(feed), self.file_format, SCHEMAS[feed])

@@ -4,27 +4,31 @@ Spark's overwrite mode deletes a table before it writes the new rows, so a failu
 write goes to a new folder, and becomes visible only when a small version file names it::
 
     players/
-        _versions/000000000002.json    the files and folders that make up the table now
-        3f9c.../part-00000...parquet
+        _versions/000000000002.json    the folders that make up the table now
+        3f9c.../range=0/part-00000...parquet
 
 Nothing is changed in place or deleted, so readers are never disturbed. A table has one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ladderworks.operators.skew import join_by_key
+from ladderworks.functions.ordering import cuts_up_to
 from ladderworks.sources import files
-from ladderworks.sources.scratch import pin, stage
+from ladderworks.sources.scratch import pin
 
-# Up to this many files, rewriting a table is cheaper than searching it for the files that need it.
-FEW_FILES = 16
+# Session setting: a key range is divided into ranges of about this many rows once it holds twice as many.
+ROWS_PER_RANGE = "spark.ladderworks.rowsPerRange"
+_DEFAULT_ROWS_PER_RANGE = 8_000_000
+_SAMPLES_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -37,13 +41,17 @@ class BatchId:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Version 0 is the table before its first write."""
+    """One published state of a table, or 0. Each folder is given with the key at which its range starts, if any."""
 
     number: int = 0
     schema: dict | None = None
-    parts: list[str] = field(default_factory=list)
+    folders: dict[str, int | str | None] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def cuts(self) -> list:
+        return sorted(set(self.folders.values()) - {None})
+
     def holds(self, batch: BatchId | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
@@ -53,143 +61,135 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each file covers its own range of ``columns`` and later changes touch few files."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-
-
 class Table:
-    """A folder of published data. Until its first write it holds the rows of ``initial``."""
+    """A folder of published data."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None, file_format: str = "parquet"):
-        self.spark = spark
-        self.path = path
-        self.initial = initial
-        self.file_format = file_format
+        self.spark, self.path, self.initial, self.file_format = spark, path, initial, file_format
 
     def version(self) -> Version:
         """The newest published version."""
         name = files.last_name(self.spark, f"{self.path}/_versions/*.json")
-        if name is None:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}")))
+        fields = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}")) if name else {}
+        return Version(**fields)
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def locations(self) -> list[str]:
-        """The files and folders that hold the current rows, for readers outside this library."""
-        return [f"{self.path}/{part}" for part in self.version().parts]
+        """The folders that hold the current rows, for readers outside this library."""
+        return [f"{self.path}/{folder}" for folder in self.version().folders]
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return self._rows(self.version())
-
-    def create(self) -> None:
-        """Write the initial rows unless the table exists."""
+        """The current rows, or those of ``initial`` until the first write. Later writes do not change the result."""
         version = self.version()
-        if not version.number:
-            self._publish(version, [], self._rows(version))
+        return self._rows(version, version.folders)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None, partition_by: Sequence[str] = ()) -> None:
         """Publish ``rows`` in place of everything that the table holds. A partitioned table can only be replaced."""
         version = self.version()
         if not version.holds(batch):
-            self._publish(version, [], rows, batch, partition_by)
+            self._publish(version, {self._write(rows, partition_by): None}, rows.schema, batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add ``rows`` without reading the stored ones."""
         version = self.version()
-        if version.holds(batch):
-            return
         if not version.number and self.initial is not None:
             rows = self.initial.unionByName(rows)
-        self._publish(version, version.parts, rows, batch)
+        if not version.holds(batch):
+            self._publish(version, version.folders | {self._write(rows): None}, rows.schema, batch)
+
+    def _rows(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        if not version.number:
+            if self.initial is None:
+                raise FileNotFoundError(f"Nothing has been published at {self.path}")
+            return self.initial
+        paths, schema = [f"{self.path}/{folder}" for folder in folders], StructType.fromJson(version.schema)
+        reader = self.spark.read.options(**files.FORMAT_OPTIONS[self.file_format])
+        return reader.load(paths, self.file_format, schema) if paths else empty_frame(self.spark, schema)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder, options = uuid.uuid4().hex, files.FORMAT_OPTIONS[self.file_format]
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=list(partition_by) or None, **options)
+        return folder
+
+    def _publish(self, base: Version, folders: dict, schema: StructType, batch: BatchId | None) -> None:
+        last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
+        version = Version(base.number + 1, schema.jsonValue(), folders, last_batches)
+        files.create_text(self.spark, f"{self.path}/_versions/{version.number:012d}.json", json.dumps(asdict(version)))
 
-    def missing(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key`` is not stored yet.
 
-        In a large table the key's first column picks the files to compare with, so ``rows`` may be read twice.
-        """
+class RangedTable(Table):
+    """A table with one folder per range of ``key``, a whole number or a string given in SQL over a row.
+
+    The ranges that a change touches follow from its own keys, and no other range is listed, read or written.
+    ``keys`` below is a DataFrame with one column of such values, about one for each incoming row.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, initial: DataFrame):
+        super().__init__(spark, path, initial)
+        self.key = key
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """All rows of the ranges that ``keys`` fall into."""
         version = self.version()
-        if not version.number and self.initial is None:
-            return rows
-        stored, _ = self._holding(version, rows.select(key[0]).distinct())
-        return rows.join(stored, key, "left_anti").select(rows.columns)
-
-    def append_missing(self, rows: DataFrame, key: list[str]) -> None:
-        """Add the rows whose ``key`` is not stored yet, so that doing it twice adds nothing."""
-        new_rows = self.missing(rows, key)
-        if self.exists():
-            new_rows = pin(new_rows)
-            if new_rows.isEmpty():
-                return
-        self.append(new_rows)
-
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: BatchId | None = None) -> None:
-        """Replace the files that hold any of the distinct ``keys`` by ``change(all rows of those files)``.
-
-        The other files are carried over unwritten, so the cost follows the change and not the table.
-        """
+        return self._rows(version, _touched(version, keys))
+
+    def rewrite(self, keys: DataFrame, change: Callable, batch: BatchId | None = None, in_order: bool = False) -> None:
+        """Replace the rows :meth:`near` ``keys`` by ``change(those)``, which need no shuffle if ``in_order``."""
         version = self.version()
         if not version.holds(batch):
-            stored, other_files = self._holding(version, keys)
-            self._publish(version, other_files, change(stored), batch)
-
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Store ``rows``, one per ``key``, in place of the stored rows with the same key."""
-        if self.initial is None and not self.exists():
-            self.replace(clustered(rows, key))
-            return
-        keys = rows.select(key)
-        self.rewrite(keys, lambda stored: clustered(rows.unionByName(stored.join(keys, key, "left_anti")), key))
-
-    def compact(self, columns: Sequence[str]) -> None:
-        """Rewrite the same rows clustered by ``columns``, once many small appends have made reading slow."""
+            touched = _touched(version, keys)
+            stored = self._rows(version, touched)
+            cuts = _refined(version.cuts, stored.selectExpr(self.key).union(keys))
+            rows, kept = change(stored), {name: start for name, start in version.folders.items() if name not in touched}
+            self._publish(version, kept | self._write_ranges(rows, cuts, in_order), rows.schema, batch)
+
+    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Publish ``rows``, in ranges of their own, in place of everything that the table holds."""
         version = self.version()
-        self._publish(version, [], clustered(self._rows(version), columns))
-
-    def _holding(self, version: Version, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows of the files that hold any of ``keys``, and the other files. Only the key columns are searched."""
-        stored = self._rows(version)
-        all_files = _relative(stored.inputFiles()) if version.number else set()
-        if len(all_files) <= FEW_FILES:
-            return stored, []
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-        hits = join_by_key(located, stage(keys), keys.columns, "left_semi").select("file").distinct()
-        touched = _relative(row.file for row in hits.collect())
-        return self._load(version, sorted(touched)), sorted(all_files - touched)
-
-    def _rows(self, version: Version) -> DataFrame:
-        if version.number:
-            return self._load(version, version.parts)
-        if self.initial is None:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return self.initial
-
-    def _load(self, version: Version, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not parts:
-            return empty_frame(self.spark, schema)
-        paths = [f"{self.path}/{part}" for part in parts]
-        return self.spark.read.load(paths, self.file_format, schema, **files.FORMAT_OPTIONS[self.file_format])
-
-    def _publish(
-        self,
-        base: Version,
-        kept: list[str],
-        rows: DataFrame,
-        batch: BatchId | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        folder = uuid.uuid4().hex
-        writer = rows.write.format(self.file_format).options(**files.FORMAT_OPTIONS[self.file_format])
-        writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
-        last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = Version(base.number + 1, rows.schema.jsonValue(), [*kept, folder], last_batches)
-        files.create_text(self.spark, f"{self.path}/_versions/{version.number:012d}.json", json.dumps(asdict(version)))
-
+        if not version.holds(batch):
+            cuts = _refined([], rows.selectExpr(self.key))
+            self._publish(version, self._write_ranges(rows, cuts), rows.schema, batch)
 
-def _relative(file_paths: Iterable[str]) -> set[str]:
-    """Data files as ``folder/name``, which stays valid when the table is moved."""
-    return {"/".join(path.split("/")[-2:]) for path in file_paths}
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Add ``rows`` to their ranges."""
+        self.rewrite(rows.selectExpr(self.key), lambda stored: stored.unionByName(rows), batch)
+
+    def missing(self, rows: DataFrame, identity: list[str]) -> DataFrame:
+        """Those of ``rows`` that equal no stored row in the columns ``identity``, which must determine the key."""
+        return rows.join(self.near(rows.selectExpr(self.key)), identity, "left_anti").select(rows.columns)
+
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose key, a plain column, is not stored yet, so that doing it twice adds nothing."""
+        new_rows = pin(self.missing(rows, [self.key]))
+        if not self.exists() or not new_rows.isEmpty():
+            self.append(new_rows)
+
+    def _write_ranges(self, rows: DataFrame, cuts: list, in_order: bool = False) -> dict:
+        ranged = rows.withColumn("range", _range_of(F.expr(self.key), cuts))
+        together = ranged if in_order else ranged.hint("rebalance", "range")
+        folder, starts = self._write(together.sortWithinPartitions("range", F.expr(self.key)), ["range"]), [None, *cuts]
+        written = files.names(self.spark, f"{self.path}/{folder}/range=*")
+        return {f"{folder}/{name}": starts[int(name.removeprefix("range="))] for name in written}
+
+
+def _range_of(key: Column, cuts: list) -> Column:
+    array_type = "array<string>" if cuts and isinstance(cuts[0], str) else "array<bigint>"
+    return cuts_up_to(key, F.from_json(F.lit(json.dumps(cuts)), array_type), len(cuts))
+
+
+def _touched(version: Version, keys: DataFrame) -> set[str]:
+    starts = [None, *version.cuts]
+    numbers = keys.select(_range_of(keys[0], starts[1:])).distinct().collect() if version.cuts else [(0,)]
+    touched = {starts[number] for (number,) in numbers}
+    return {folder for folder, start in version.folders.items() if start in touched}
+
+
+def _refined(cuts: list, keys: DataFrame) -> list:
+    """``cuts``, with more of them inside each range that a sample of ``keys`` shows to be too large."""
+    rows_per_range = int(keys.sparkSession.conf.get(ROWS_PER_RANGE, str(_DEFAULT_ROWS_PER_RANGE)))
+    stride = min(_SAMPLES_PER_RANGE, rows_per_range)
+    sample = sorted(key for (key,) in keys.dropna().sample(stride / rows_per_range, seed=1).collect())
+    by_range = [list(own) for _, own in groupby(sample, lambda key: bisect_right(cuts, key))]
+    return sorted({*cuts, *(key for own in by_range for key in own[stride : len(own) - stride + 1 : stride])})

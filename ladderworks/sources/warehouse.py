@@ -5,19 +5,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ladderworks.schemas import SCHEMAS
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import scratch_path
-from ladderworks.sources.tables import Table, empty_frame
+from ladderworks.sources.tables import RangedTable, Table, empty_frame
 
 
 class Warehouse:
     """The two stored tables, the quarantine and the published reports under ``root``.
 
-    New ``players`` and ``participant_stats`` tables start from the rows found in ``import_dir``, or empty. Both
-    carry one column beyond their schema: ``fetch_seq`` names the response that last wrote a row, if one did,
-    so that an older response which is delivered again cannot undo a newer one.
+    New ``players`` and ``participant_stats`` tables start from the rows found in ``import_dir``, or empty. Beyond
+    their schemas, both carry the ``fetch_seq`` of the last response that wrote a row, and the facts also the
+    ``first_seq`` of the response that made it, if there is one. Responses can therefore be loaded in any order.
     """
 
     def __init__(self, spark: SparkSession, root: str, import_dir: str | None = None):
@@ -31,22 +32,27 @@ class Warehouse:
         return cls(spark, output_dir or scratch_path(spark, "warehouse"), data_dir)
 
     @cached_property
-    def players(self) -> Table:
-        return self._stored("players")
+    def players(self) -> RangedTable:
+        return self._stored("players", "ladder_id", "fetch_seq")
 
     @cached_property
-    def facts(self) -> Table:
-        return self._stored("participant_stats")
+    def facts(self) -> RangedTable:
+        return self._stored("participant_stats", "match_id", "fetch_seq", "first_seq")
 
     def read_players(self) -> DataFrame:
         return self.players.read().drop("fetch_seq")
 
     def read_facts(self) -> DataFrame:
-        return self.facts.read().drop("fetch_seq")
+        return self.facts.read().drop("fetch_seq", "first_seq")
 
     def table(self, name: str, initial: DataFrame | None = None, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.root}/{name}", initial, file_format)
 
+    def ranged(self, name: str, key: str, initial: DataFrame | StructType | str) -> RangedTable:
+        """A table in ranges of ``key``. It starts from the rows ``initial``, or empty if that is only a schema."""
+        rows = initial if isinstance(initial, DataFrame) else empty_frame(self.spark, initial)
+        return RangedTable(self.spark, f"{self.root}/{name}", key, rows)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` by ``rows`` and return it as read back."""
         table = self.table(name)
@@ -55,12 +61,13 @@ class Warehouse:
 
     def quarantine(self, feed: str, rejects: DataFrame, record_key: str = "fetch_seq") -> Table:
         """Keep what a load refused. A record that is in the quarantine already is not added again."""
-        table = self.table(f"quarantine/{feed}")
-        table.append_missing(rejects.hint("rebalance"), [record_key])
+        table = self.ranged(f"quarantine/{feed}", record_key, rejects.schema)
+        table.append_missing(rejects)
         return table
 
-    def _stored(self, name: str) -> Table:
-        return self.table(name, self._imported(name).withColumn("fetch_seq", F.expr("CAST(NULL AS BIGINT)")))
+    def _stored(self, name: str, key: str, *sequence_numbers: str) -> RangedTable:
+        unknown = dict.fromkeys(sequence_numbers, F.expr("CAST(NULL AS BIGINT)"))
+        return self.ranged(name, key, self._imported(name).withColumns(unknown))
 
     def _imported(self, name: str) -> DataFrame:
         if self.import_dir:

@@ -87,16 +87,28 @@ def follow_document_waits(landing: Landing, warehouse: Warehouse) -> None:
     """Update the table ``document_waits`` with each listed ref's first listing and first answered fetch.
 
     A stream-to-stream join would have to keep every listing for good. Only the two earliest times matter, so both
-    streams go into one aggregate, whose state is one small row per ref.
+    streams go into one aggregate, whose state is one small row per ref. It also notes the batch that brought each of
+    those times, so a ref that is merely listed or fetched again is not written again.
     """
-    listings = listed_refs(landing.stream("history_fetches")).selectExpr("match_ref", "fetched_at AS listed_at")
-    documents = landing.stream("match_fetches").where("body IS NOT NULL")
+    listings = listed_refs(landing.stream("history_fetches")).selectExpr("match_ref", "fetched_at", "true AS lists")
+    documents = landing.stream("match_fetches").where("body IS NOT NULL").selectExpr("match_ref", "fetched_at", "false")
     waits = (
-        listings.unionByName(documents.selectExpr("match_ref", "fetched_at AS document_at"), allowMissingColumns=True)
+        listings.union(documents)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("match_ref")
-        .agg(F.expr("min(listed_at) AS listed_at"), F.expr("min(document_at) AS document_at"))
-        .where("listed_at IS NOT NULL")
+        .agg(
+            F.expr("min(if(lists, struct(fetched_at, batch_time), NULL)) AS listing"),
+            F.expr("min(if(lists, NULL, struct(fetched_at, batch_time))) AS document"),
+            F.expr("max(batch_time) AS this_batch"),
+        )
+        .where("listing IS NOT NULL AND this_batch IN (listing.batch_time, document.batch_time)")
+        .selectExpr("match_ref", "listing.fetched_at AS listed_at", "document.fetched_at AS document_at")
         .selectExpr("*", "(unix_micros(document_at) - unix_micros(listed_at)) / 1000000 AS wait_seconds")
     )
-    table = warehouse.table("document_waits")
-    drain_updates(waits, warehouse, "document_waits", lambda changed, _: table.upsert(changed, ["match_ref"]))
+    table = warehouse.ranged("document_waits", "match_ref", waits.schema)
+
+    def upsert(changed: DataFrame, batch: BatchId) -> None:
+        refs = changed.select("match_ref")
+        table.rewrite(refs, lambda stored: stored.join(refs, "match_ref", "left_anti").unionByName(changed), batch)
+
+    drain_updates(waits, warehouse, "document_waits", upsert)

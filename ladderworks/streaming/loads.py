@@ -58,7 +58,7 @@ def follow_champion_stats(landing: Landing, warehouse: Warehouse) -> None:
     """
     facts = warehouse.read_facts()
     report = warehouse.table("champion_stats", initial=champion_report(facts))
-    counted = warehouse.table("champion_stats_keys", initial=facts.select(FACT_KEY))
+    counted = warehouse.ranged("champion_stats_keys", "match_id", facts.select(FACT_KEY))
 
     def add_new_keys(rows: DataFrame, batch: BatchId) -> None:
         new_facts = pin(counted.missing(batch_changes(rows).select(*FACT_KEY, "champion_name", "win"), FACT_KEY))

@@ -15,7 +15,7 @@ from ladderworks.operators.timeline import Timeline
 from ladderworks.schemas import PLAYER_KEY
 from ladderworks.sources.landing import Landing
 from ladderworks.sources.scratch import pin
-from ladderworks.sources.tables import BatchId, clustered, empty_frame
+from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.runner import DELIVERIES, drain, replay
 
@@ -24,6 +24,12 @@ SESSION_GAP_MINUTES = 30
 _LAST_POINTS = "ladder_id BIGINT, puuid STRING, fetch_seq BIGINT, fetched_at TIMESTAMP, points INT"
 _SESSIONS = "puuid STRING, session_start TIMESTAMP, session_end TIMESTAMP, play_count BIGINT"
 
+# Sessions are filed under the day on which they start. The few that outlast a day are filed after all days.
+_DAY_MICROS = 86_400_000_000
+_LONG_SESSIONS = 2**62
+_SESSION_DAY = f"""if(unix_micros(session_end) - unix_micros(session_start) > {_DAY_MICROS},
+    {_LONG_SESSIONS}, unix_micros(session_start) DIV {_DAY_MICROS})"""
+
 
 def stream_point_changes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = DELIVERIES
@@ -44,15 +50,16 @@ def stream_play_sessions(
 def follow_point_changes(landing: Landing, warehouse: Warehouse) -> None:
     """Append to the table ``point_changes``; ``last_points`` remembers each player's latest sighting per ladder."""
     events = warehouse.table("point_changes")
-    last_points = warehouse.table("last_points", initial=empty_frame(warehouse.spark, _LAST_POINTS))
+    last_points = warehouse.ranged("last_points", "ladder_id", _LAST_POINTS)
 
     def advance(records: DataFrame, batch: BatchId) -> None:
         seen = pin(sightings(records))
         ladders = seen.select("ladder_id").distinct()
-        known = join_by_key(last_points.read(), ladders, ["ladder_id"], "left_semi")
+        known = join_by_key(last_points.near(ladders), ladders, ["ladder_id"], "left_semi")
         # The state goes last: a batch that is repeated after a stop in between then finds the same events again.
         events.append(point_changes(seen, known), batch)
-        last_points.rewrite(ladders, lambda old: clustered(newest(old.unionByName(seen), *PLAYER_KEY), PLAYER_KEY))
+        sighted = seen.select(PLAYER_KEY).distinct().select("ladder_id")
+        last_points.rewrite(sighted, lambda old: newest(old.unionByName(seen), *PLAYER_KEY))
 
     drain(landing.stream("ladder_fetches"), warehouse, "point_changes", advance)
 
@@ -61,10 +68,10 @@ def follow_play_sessions(landing: Landing, warehouse: Warehouse, gap_minutes: in
     """Keep the table ``play_sessions`` current; ``session_games`` remembers the games that have been looked at.
 
     A new game is a session of one play. Merging those with the stored sessions also joins two sessions that a late
-    game bridges.
+    game bridges. Only the days around the new games are read and written.
     """
-    sessions = warehouse.table("play_sessions", initial=empty_frame(warehouse.spark, _SESSIONS))
-    known_games = warehouse.table("session_games")
+    sessions = warehouse.ranged("play_sessions", _SESSION_DAY, _SESSIONS)
+    known_games = warehouse.ranged("session_games", "match_id", "match_id BIGINT")
 
     def advance(records: DataFrame, batch: BatchId) -> None:
         games = pin(first_games(records).select("match_id", "started_at", "duration_seconds", "puuids"))
@@ -81,7 +88,7 @@ def follow_play_sessions(landing: Landing, warehouse: Warehouse, gap_minutes: in
             return merge_sessions(stored.unionByName(plays), gap_minutes)
 
         # The games go last: a batch that is repeated after a stop in between then finds the same new games again.
-        sessions.rewrite(plays.select("puuid").distinct(), with_plays, batch)
+        sessions.rewrite(plays.selectExpr(_SESSION_DAY).union(_days_in_reach(plays, gap_minutes)), with_plays, batch)
         known_games.append(games.select("match_id"), batch)
 
     drain(landing.stream("match_fetches"), warehouse, "play_sessions", advance)
@@ -129,3 +136,14 @@ def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     return numbered.rows.groupBy("puuid", F.col("opened_at").alias("session_start")).agg(
         F.expr("max(session_end) AS session_end"), F.expr("sum(play_count) AS play_count")
     )
+
+
+def _days_in_reach(plays: DataFrame, gap_minutes: int) -> DataFrame:
+    """Where a session can be filed that one of the ``plays`` would join."""
+    gap = gap_minutes * 60_000_000
+    spans = plays.selectExpr(
+        f"(unix_micros(session_start) - {gap + _DAY_MICROS}) DIV {_DAY_MICROS} AS first_day",
+        f"(unix_micros(session_end) + {gap}) DIV {_DAY_MICROS} AS last_day",
+    )
+    days = f"explode(array_append(sequence(first_day, last_day), {_LONG_SESSIONS}))"
+    return spans.distinct().selectExpr(days).distinct()

@@ -5,6 +5,7 @@ import pytest
 
 from ladderworks.operators.skew import MIN_HOT_ROWS
 from ladderworks.session import build_session
+from ladderworks.sources.tables import ROWS_PER_RANGE
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -64,3 +65,10 @@ def small_keys_are_hot(spark):
     """Make the hot-key paths run on a handful of rows."""
     with settings(spark, {MIN_HOT_ROWS: "4"}):
         yield
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Make tables divide into many key ranges on a handful of rows."""
+    with settings(spark, {ROWS_PER_RANGE: "8"}):
+        yield

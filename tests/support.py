@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from ladderworks.schemas import SCHEMAS
@@ -100,6 +100,16 @@ def stopping_at_write(table: str, published: bool = False):
         yield
 
 
+@contextmanager
+def folders_read(table):
+    """A set that holds, after the block, those of the table's folders that Spark was asked to read in it."""
+    folders, prefix = set(), f"{table.path}/"
+    with mock.patch.object(DataFrameReader, "load", autospec=True, side_effect=DataFrameReader.load) as load:
+        yield folders
+    paths = [path for call in load.call_args_list if isinstance(call.args[1], list) for path in call.args[1]]
+    folders.update(path.removeprefix(prefix) for path in paths if path.startswith(prefix))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -6,11 +6,13 @@ import pytest
 
 from ladderworks.jobs import all_jobs
 from ladderworks.operators.intake import sift
-from ladderworks.plans.loads.leaderboards import assess
+from ladderworks.operators.matches import fetched_under
+from ladderworks.plans.loads.leaderboards import assess, due_leaderboards
 from ladderworks.sources.inputs import read_table
 from tests.support import settings
 
 JOBS = all_jobs()
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -62,3 +64,22 @@ def test_a_hot_player_is_windowed_in_slices_from_one_scan(spark, awkward_dir, sm
     plan = plan_of(JOBS["player_form"](spark, awkward_dir))
     windows = re.findall(r"windowspecdefinition\(puuid#\d+, (\w+)#", plan)
     assert set(windows) == {"_slice"} and plan.count("FileScan") == 1
+
+
+def test_selecting_responses_scans_their_bodies_once_and_filters_them_before_the_shuffle(
+    spark, awkward_dir, small_keys_are_hot, plan_of
+):
+    records, refs = read_table(spark, awkward_dir, "match_fetches"), spark.range(9).selectExpr("string(id) match_ref")
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(fetched_under(records, refs))
+    assert plan.count("FileScan") == 1
+    assert re.search(r"hashpartitioning\(match_ref#\d+, _salt.*BroadcastHashJoin .*_word.*FileScan", plan, re.S)
+
+
+def test_no_ladder_body_is_shuffled_by_key(spark, sample_dir, capsys):
+    records, due = read_table(spark, sample_dir, "ladder_fetches"), spark.range(9).toDF("fetch_seq")
+    with settings(spark, NO_BROADCASTS):
+        due_leaderboards(records, due).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: hashpartitioning", capsys.readouterr().out)
+    assert any("leaderboard_rank#" in columns for columns in shuffled)
+    assert not any("body#" in columns or "entries#" in columns for columns in shuffled)

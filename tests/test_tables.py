@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ladderworks.sources.tables import FEW_FILES, BatchId, Table
-from tests.support import tuples
+from ladderworks.sources.tables import ROWS_PER_RANGE, BatchId, RangedTable, Table
+from tests.support import folders_read, settings, tuples
 
 
 def numbers(spark, start: int, end: int, value: str = "old", files: int = 1):
@@ -14,6 +14,17 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"))
 
 
+@pytest.fixture
+def ranged(spark, tmp_path):
+    with settings(spark, {ROWS_PER_RANGE: "10"}):
+        yield RangedTable(spark, str(tmp_path / "a ranged table"), "id", numbers(spark, 0, 0))
+
+
+def upsert(table, rows):
+    keys = rows.select(table.key)
+    table.rewrite(keys, lambda stored: stored.join(keys, table.key, "left_anti").unionByName(rows))
+
+
 def test_reading_an_unpublished_table_fails(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -26,11 +37,13 @@ def test_initial_rows_count_until_the_first_write(spark, tmp_path):
     assert tuples(Table(spark, str(tmp_path), initial=numbers(spark, 7, 9)).read(), "id") == [(0,), (1,), (2,)]
 
 
-def test_a_failed_write_raises_and_leaves_the_old_rows(spark, table):
+@pytest.mark.parametrize("kind, write", [("table", Table.replace), ("ranged", upsert)])
+def test_a_failed_write_raises_and_leaves_the_old_rows(spark, request, kind, write):
+    table = request.getfixturevalue(kind)
     table.replace(numbers(spark, 0, 3))
     failing = numbers(spark, 0, 100, files=4).withColumn("value", F.expr("if(id = 90, raise_error('full'), 'new')"))
     with pytest.raises(Exception, match="full"):
-        table.replace(failing)
+        write(table, failing)
     assert tuples(table.read()) == [(0, "old"), (1, "old"), (2, "old")]
 
 
@@ -41,46 +54,60 @@ def test_readers_keep_their_version(spark, table):
     assert (before.count(), table.read().count()) == (3, 1)
 
 
-def test_a_write_that_was_overtaken_is_refused(spark, table):
-    table.replace(numbers(spark, 0, 3))
+def test_a_write_that_was_overtaken_is_refused(spark, ranged):
+    ranged.replace(numbers(spark, 0, 3))
 
     def overtaken(stored):
-        table.append(numbers(spark, 3, 4))
+        ranged.append(numbers(spark, 3, 4))
         return stored.limit(0)
 
     with pytest.raises(FileExistsError):
-        table.rewrite(spark.range(1), overtaken)
-    assert table.read().count() == 4
+        ranged.rewrite(spark.range(1), overtaken)
+    assert ranged.read().count() == 4
 
 
-def test_a_repeated_batch_is_ignored(spark, table):
+@pytest.mark.parametrize("kind", ["table", "ranged"])
+def test_a_repeated_batch_is_ignored(spark, request, kind):
+    table = request.getfixturevalue(kind)
     for batch in (BatchId("s", 0), BatchId("s", 1), BatchId("s", 1), BatchId("other", 0)):
         table.append(numbers(spark, 0, 1), batch)
     assert table.read().count() == 3
 
 
-def test_appending_known_keys_publishes_nothing(spark, table):
+def test_appending_known_keys_publishes_nothing(spark, ranged):
     for end in (2, 3, 3):
-        table.append_missing(numbers(spark, 0, end), ["id"])
-    assert (table.read().count(), table.version().number) == (3, 2)
+        ranged.append_missing(numbers(spark, 0, end))
+    assert (ranged.read().count(), ranged.version().number) == (3, 2)
+
+
+def test_an_upsert_reads_and_rewrites_only_the_ranges_of_its_keys(spark, ranged):
+    ranged.replace(numbers(spark, 0, 200, files=3))
+    before = ranged.version().folders
+    assert ranged.version().cuts == list(range(10, 200, 10))
 
+    with folders_read(ranged) as read:
+        upsert(ranged, numbers(spark, 18, 22, "new"))
+        upsert(ranged, numbers(spark, -5, 0, "new"))
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
-    files = FEW_FILES + 4
-    table.replace(numbers(spark, 0, 10 * files, files=files))
-    before = set(table.read().inputFiles())
+    assert read == set(before) - set(ranged.version().folders)
+    assert {before[folder] for folder in read} == {None, 10, 20}
+    assert tuples(ranged.read()) == [(n, "new" if n < 0 or 18 <= n < 22 else "old") for n in range(-5, 200)]
 
-    table.upsert(numbers(spark, 15, 25, "new"), ["id"])
-    assert len(before - set(table.read().inputFiles())) == 2
-    table.upsert(numbers(spark, -5, 0, "new"), ["id"])
-    assert len(before - set(table.read().inputFiles())) == 2
 
-    assert tuples(table.read()) == [(n, "new" if n < 0 or 15 <= n < 25 else "old") for n in range(-5, 10 * files)]
+def test_a_range_divides_as_it_grows_and_goes_when_it_is_emptied(spark, ranged):
+    for start in (0, 15, 30):
+        ranged.append(numbers(spark, start, start + 15))
+    assert ranged.version().cuts == [10, 20, 30]
+    ranged.rewrite(spark.range(0, 21, 20), lambda stored: stored.limit(0))
+    assert ranged.version().cuts == [10, 30]
+    ranged.append_missing(numbers(spark, 0, 45))
+    assert tuples(ranged.read(), "id") == [(n,) for n in range(45)]
 
 
-def test_compaction_keeps_the_rows_and_the_memory_of_batches(spark, table):
-    for number in range(3):
-        table.append(numbers(spark, number, number + 1), BatchId("s", number))
-    table.compact(["id"])
-    table.append(numbers(spark, 2, 3), BatchId("s", 2))
-    assert tuples(table.read(), "id") == [(0,), (1,), (2,)] and len(table.read().inputFiles()) == 1
+def test_text_keys_are_ranged_by_code_point(spark, tmp_path):
+    keys = ["", " ", "A", "a", "a ", "é", "\uffff", "😀"]
+    rows = spark.range(1).select(F.explode(F.lit(keys)).alias("name"), F.lit("old").alias("value"))
+    with settings(spark, {ROWS_PER_RANGE: "1"}):
+        table = RangedTable(spark, str(tmp_path), "name", rows.limit(0))
+        table.replace(rows)
+    assert [tuples(table.near(spark.range(1).select(F.lit(key))), "name") for key in keys] == [[(k,)] for k in keys]
