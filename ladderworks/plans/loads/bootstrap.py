@@ -14,14 +14,15 @@ from ladderworks.sources.scratch import scratch_path
 
 
 def table_bootstrap(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database: str | None = None, runs: int = 2
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database: str | None = None, runs: int = 1
 ) -> DataFrame:
     """Create a catalog database with both typed tables, move the existing rows in, and profile them.
 
     With more than one of ``runs``, the counts that are read back by name also prove that repeating the setup
-    neither loses nor doubles rows. Without ``database``, a new name is chosen.
+    neither loses nor doubles rows. Without ``database``, the name follows from the two folders, so a
+    second call finds the database of the first.
     """
-    database = database or f"ladderworks_{uuid.uuid4().hex}"
+    database = database or f"ladderworks_{uuid.uuid5(uuid.NAMESPACE_URL, repr((data_dir, output_dir))).hex[:12]}"
     location = f"{output_dir}/{database}.db" if output_dir else scratch_path(spark, "database")
     tables = {name: read_table(spark, data_dir, name) for name in PRIMARY_KEYS}
     side_by_side(spark, *[partial(check_primary_key, rows, PRIMARY_KEYS[name]) for name, rows in tables.items()])

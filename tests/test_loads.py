@@ -23,6 +23,7 @@ from tests.support import (
     batch_row,
     fact,
     fetch,
+    folders_read,
     frame,
     ladder_fetch,
     match_fetch,
@@ -31,6 +32,8 @@ from tests.support import (
     tuples,
 )
 
+SEAT = {"puuid": "b"}
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -119,6 +122,30 @@ def test_a_redelivered_match_response_does_not_undo_a_correction(spark, warehous
     assert tuples(warehouse.read_facts(), "win", "kills") == [(True, 2)]
 
 
+def test_the_first_response_sets_the_champion_even_if_it_is_loaded_last(spark, data, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), data(participant_stats=[fact(7, "imported", champion_name="Old")]))
+    for seq in (3, 1, 2):
+        seats = [{"puuid": puuid, "championName": f"C{seq}", "kills": seq} for puuid in ("imported", "new")]
+        load_matches(frame(spark, "match_fetches", [match_fetch(seq, 7, seats)]), warehouse)
+    expected = [("imported", "Old", 3), ("new", "C1", 3)]
+    assert tuples(warehouse.read_facts(), "puuid", "champion_name", "kills") == expected
+
+
+def test_a_small_load_reads_only_its_own_range_of_a_large_table(spark, data, tmp_path, small_ranges):
+    stored = {"participant_stats": [fact(n, "a") for n in range(99)], "players": [player(n, "a", 1) for n in range(99)]}
+    warehouse = Warehouse(spark, str(tmp_path), data(**stored))
+    loads = {
+        warehouse.facts: lambda: load_matches(frame(spark, "match_fetches", [match_fetch(1, 42, [SEAT])]), warehouse),
+        warehouse.players: lambda: load_ladder(warehouse, ladder_fetch(1, [{"puuid": "a"}, SEAT], 42)),
+    }
+    for table, load in loads.items():
+        table.replace(table.read())
+        ranges = table.version().folders
+        with folders_read(table) as read:
+            load()
+        assert len(ranges) == 12 and [ranges[folder] for folder in read] == [40] and table.read().count() == 100
+
+
 def test_an_upsert_refreshes_only_the_counters_even_with_nulls(spark, data):
     stored = fact(1, "a", champion_name="A", win=True, kills=1, deaths=2, assists=3, lp=40)
     first = {"summoner_name": "New", "champion_name": "B", "win": False, "kills": 5, "deaths": 5, "assists": 5}
@@ -131,6 +158,7 @@ def test_an_upsert_refreshes_only_the_counters_even_with_nulls(spark, data):
     ]
 
 
+UNKNOWN_RESPONSES = ["bigint(NULL) AS fetch_seq", "bigint(NULL) AS first_seq"]
 small_number = st.none() | st.integers(0, 2)
 writes = st.lists(st.tuples(small_number, st.sampled_from(["a", "A", None]), st.none() | st.booleans(), small_number))
 
@@ -139,7 +167,7 @@ writes = st.lists(st.tuples(small_number, st.sampled_from(["a", "A", None]), st.
 @given(batches=st.lists(writes, min_size=1, max_size=3))
 def test_merging_batches_equals_writing_row_by_row(spark, batches):
     model, seq = {}, 0
-    table = frame(spark, "participant_stats", []).selectExpr("*", "bigint(NULL) AS fetch_seq")
+    table = frame(spark, "participant_stats", []).selectExpr("*", *UNKNOWN_RESPONSES)
     for batch in batches:
         rows = []
         for match_id, puuid, win, kills in batch:
@@ -210,3 +238,9 @@ def test_a_first_refresh_needs_nothing_but_landed_json(spark, tmp_path):
 def test_the_bootstrap_refuses_a_broken_primary_key(spark, data, rows):
     with pytest.raises(ValueError, match="primary key"):
         table_bootstrap(spark, data(participant_stats=rows))
+
+
+def test_a_second_bootstrap_finds_the_database_of_the_first(spark, data):
+    folder = data(participant_stats=[fact(1, "a")])
+    first, databases = tuples(table_bootstrap(spark, folder)), spark.catalog.listDatabases()
+    assert tuples(table_bootstrap(spark, folder)) == first and spark.catalog.listDatabases() == databases
