@@ -14,17 +14,16 @@ from ladderworks.sources.scratch import pin
 log = logging.getLogger(__name__)
 
 
-def find_communities(seats: DataFrame, sweeps: int = 3, min_gain: float = 0.02, tolerance: float = 0.01) -> DataFrame:
+def find_communities(seats: DataFrame, min_gain: float = 0.02, tolerance: float = 0.01) -> DataFrame:
     """Give each ``node`` of ``seats`` (``node``, ``match_id``) the ``label`` of its community.
 
-    Some ``sweeps`` of label propagation form small, tight groups. A group then joins a neighbour if the share of
-    its ties that lead there exceeds what chance explains by ``min_gain``. That is repeated until a pass would add
-    less than ``tolerance`` to the modularity, and a last sweep settles the players at the borders.
+    Sweeps of label propagation form small, tight groups. Then, pass by pass, a group joins a neighbour if the share
+    of its ties that lead there exceeds what chance explains by ``min_gain``. Either phase ends when a step adds less
+    than ``tolerance`` to the modularity, and a last sweep settles the players at the borders.
     """
     with prepared_join(seats, ["node"]) as by_node, prepared_join(seats, ["match_id"]) as by_match:
         labels = seats.groupBy("node").agg(F.expr("min(xxhash64(match_id)) AS label"), F.expr("count(*) AS seats"))
-        for _ in range(sweeps):
-            labels = _sweep(labels, by_node, by_match)
+        labels = _propagate(labels, by_node, by_match, tolerance)
 
         hosts = _match_labels(labels, by_node).selectExpr("match_id", "label AS other")
         visits = join_by_key(by_node(labels), hosts, ["match_id"], hot=find_hot_keys(seats, ["match_id"]))
@@ -34,6 +33,20 @@ def find_communities(seats: DataFrame, sweeps: int = 3, min_gain: float = 0.02,
         return _sweep(labels, by_node, by_match).select("node", "label")
 
 
+def _propagate(labels: DataFrame, by_node: Join, by_match: Join, tolerance: float) -> DataFrame:
+    """Sweep for as long as it raises the modularity: the share of seats in own matches, beyond that of chance."""
+    reached = -1.0
+    while True:
+        swept = _sweep(labels, by_node, by_match)
+        groups = swept.groupBy("label").agg(F.expr("sum(seats) AS volume"), F.expr("sum(own_seats) AS inside"))
+        modularity = groups.selectExpr("sum(inside) / sum(volume) - sum(pow(volume, 2)) / pow(sum(volume), 2)")
+        now = modularity.first()[0] or 0.0
+        log.info("a sweep brings the modularity to %.4f", now)
+        if now - reached < tolerance:
+            return labels
+        labels, reached = swept, now
+
+
 def _sweep(labels: DataFrame, by_node: Join, by_match: Join) -> DataFrame:
     """Each match takes the label that its players favour, then each player the label that their matches favour."""
     hosts = _match_labels(labels, by_node).selectExpr("match_id", "label", "support DIV seats AS vote")
@@ -47,10 +60,10 @@ def _match_labels(labels: DataFrame, by_node: Join) -> DataFrame:
 
 
 def _favourite(votes: DataFrame, voter: str) -> DataFrame:
-    """Per voter, its number of ``seats`` and the ``label`` with the most ``support``."""
+    """Per voter, its number of ``seats`` and the ``label`` with the most ``support``, which has ``own_seats``."""
     tallies = votes.groupBy(voter, "label").agg(F.expr("sum(vote) AS support"), F.expr("count(*) AS seats"))
-    best = tallies.groupBy(voter).agg(F.expr("max(struct(support, label)) AS best"), F.expr("sum(seats) AS seats"))
-    return best.select(voter, "seats", "best.*")
+    best = F.expr("max(struct(support, label, seats AS own_seats)) AS best")
+    return tallies.groupBy(voter).agg(best, F.expr("sum(seats) AS seats")).select(voter, "seats", "best.*")
 
 
 def _merge_groups(ties: DataFrame, total: int, min_gain: float, tolerance: float) -> DataFrame:

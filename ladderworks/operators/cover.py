@@ -1,44 +1,92 @@
 """Set cover: few sets that together hold every item."""
 
+import heapq
+from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import find_hot_keys, join_by_key
+from ladderworks.operators.skew import HotKeys, find_hot_keys, join_by_key
+from ladderworks.operators.timeline import Timeline
 from ladderworks.sources.scratch import pin
 
-_TAKEN = "3 * votes >= 2 * size(items) OR sole_items > 0"
+# A set's claim is one number, its uncovered items times this less its id, so that a tie goes to the first set.
+_CLAIM_PER_ITEM = 2**40
 
 
-def small_cover(sets: DataFrame) -> DataFrame:
+def small_cover(sets: DataFrame, order: list[str], block_sets: int = 20_000) -> DataFrame:
     """Choose among ``sets``, rows with a short array of distinct ``items``, a cover in which none is superfluous.
 
     Returns the chosen rows with ``sole_items``, the number of items that no other chosen set holds.
 
-    This is the greedy algorithm with many picks per pass. Every uncovered item votes for its holder with the most
-    uncovered items, and a set is taken if two thirds of its uncovered items vote for it or one of them has no
-    other holder. Ties go by a hash of the row, which keeps the number of passes logarithmic.
+    They are a subset of what the greedy algorithm picks, which keeps taking the set with the most uncovered items,
+    the first in ``order`` if there is a tie. It is sure to pick a set that beats all sets with which it shares an
+    uncovered item, so all of those can be taken at once. Each pass does that in blocks of ``block_sets``
+    consecutive sets, and follows up within the block on what each pick makes possible.
     """
-    short_id = F.struct(F.xxhash64(*sets.columns).alias("lot"), F.monotonically_increasing_id().alias("number"))
-    sets = pin(sets.where("size(items) > 0").withColumn("id", short_id))
+    sets = pin(Timeline.of(pin(sets.where("size(items) > 0")), [], order).numbered("id").rows)
     hot = find_hot_keys(sets.selectExpr("explode(items) AS item"), ["item"])
 
-    uncovered, picks = sets, []
-    while True:
-        rated = _with_votes(uncovered, "size(items)")
-        taken, others = rated.where(_TAKEN), rated.where(f"NOT ({_TAKEN})")
-        picks.append(taken.select("id"))
-        if others.isEmpty():
-            break
-        covered = taken.selectExpr("explode(items) AS item").distinct()
-        left = join_by_key(others.selectExpr("id", "explode(items) AS item"), covered, ["item"], "left_anti", hot)
-        uncovered = left.groupBy("id").agg(F.collect_list("item").alias("items"))
+    uncovered, picks = sets, [sets.select("id").limit(0)]
+    while not uncovered.isEmpty():
+        picks.append(pin(_sure_picks(uncovered, block_sets, hot)))
+        covered = uncovered.join(picks[-1], "id", "left_semi").selectExpr("explode(items) AS item").distinct()
+        left = join_by_key(uncovered.selectExpr("id", "explode(items) AS item"), covered, ["item"], "left_anti", hot)
+        uncovered = pin(left.groupBy("id").agg(F.collect_list("item").alias("items")))
 
     needed = _without_superfluous(sets.join(reduce(DataFrame.union, picks), "id", "left_semi"))
     return sets.join(needed.select("id", "sole_items"), "id").drop("id")
 
 
+def _sure_picks(sets: DataFrame, block_sets: int, hot: HotKeys) -> DataFrame:
+    """The ids that a pass can take. Each block learns, as an item's ``rival``, the best claim on it from outside."""
+    lined_up = Timeline.of(sets.select("id", "items"), [], ["id"]).numbered("place").rows
+    holdings = lined_up.selectExpr(
+        "id",
+        f"(place - 1) DIV {block_sets} AS block",
+        f"size(items) * {_CLAIM_PER_ITEM} - id AS claim",
+        "explode(items) AS item",
+    )
+    by_block = holdings.groupBy("item", "block").agg(F.expr("max(claim) AS claim"))
+    best_two = F.expr("slice(sort_array(collect_list(struct(claim, block)), false), 1, 2) AS best")
+    contested = join_by_key(holdings, by_block.groupBy("item").agg(best_two), ["item"], hot=hot)
+    rival = "coalesce(get(filter(best, other -> other.block <> block), 0).claim, 0) AS rival"
+    blocks = contested.selectExpr("block", "id", "item", rival).groupBy("block")
+    return blocks.applyInArrow(_block_greedy(), "id BIGINT")
+
+
+def _block_greedy() -> Callable[[pa.Table], pa.Table]:
+    """It is a closure so that it travels to the executors by value, and they need no copy of this package."""
+
+    def pick(holdings: pa.Table) -> pa.Table:
+        items, rivals = defaultdict(set), {}
+        for set_id, item, rival in zip(*holdings.select(["id", "item", "rival"]).to_pydict().values()):
+            items[set_id].add(item)
+            rivals[item] = rival
+        queue = sorted((set_id - len(own) * _CLAIM_PER_ITEM, set_id) for set_id, own in items.items())
+        covered, taken = set(), []
+        while queue:
+            queued, set_id = heapq.heappop(queue)
+            own = items[set_id] - covered
+            claim = len(own) * _CLAIM_PER_ITEM - set_id
+            if not own:
+                continue
+            if claim < -queued:
+                heapq.heappush(queue, (-claim, set_id))
+            elif all(rivals[item] < claim for item in own):
+                taken.append(set_id)
+                covered |= own
+            else:
+                # It waits for a set in another block, and the weaker sets that it overlaps wait for it.
+                rivals |= {item: max(rivals[item], claim) for item in own}
+        return pa.table({"id": pa.array(taken, pa.int64())})
+
+    return pick
+
+
 def _without_superfluous(chosen: DataFrame) -> DataFrame:
     """Each item keeps one holder, a needed one if it can, until every set that is left has an item to itself."""
     rated = _with_votes(chosen, "size(items)")
@@ -49,7 +97,7 @@ def _without_superfluous(chosen: DataFrame) -> DataFrame:
 
 def _with_votes(sets: DataFrame, merit: str) -> DataFrame:
     """Each set with its ``votes``, the items whose holder of greatest ``merit`` it is, and its ``sole_items``."""
-    offers = sets.selectExpr("explode(items) AS item", f"struct({merit} AS merit, id) AS offer")
+    offers = sets.selectExpr("explode(items) AS item", f"struct({merit} AS merit, xxhash64(id) AS lot, id) AS offer")
     votes = offers.groupBy("item").agg(F.expr("max(offer).id AS id"), F.expr("count(*) AS holders")).drop("item")
     both = sets.select("id", "items").unionByName(votes, allowMissingColumns=True)
     tallies = ["first(items, true) AS items", "count(holders) AS votes", "count_if(holders = 1) AS sole_items"]

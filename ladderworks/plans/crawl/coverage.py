@@ -66,7 +66,7 @@ def snowball(start: DataFrame, histories: DataFrame, records: DataFrame, count:
 def covering_players(histories: DataFrame, count: int = MATCHES_PER_SEED) -> DataFrame:
     """The chosen players. ``sole_refs`` counts the matches that would be lost without one, and is never 0."""
     lists = current_histories(histories, count).selectExpr("puuid", "array_except(body, array(NULL)) AS items")
-    return small_cover(lists).selectExpr("puuid", "size(items) AS ref_count", "int(sole_items) AS sole_refs")
+    return small_cover(lists, ["puuid"]).selectExpr("puuid", "size(items) AS ref_count", "int(sole_items) AS sole_refs")
 
 
 def _newcomers(met: DataFrame, known: DataFrame) -> DataFrame:
