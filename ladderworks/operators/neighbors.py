@@ -1,14 +1,16 @@
-"""Nearest neighbours by cosine among sparse vectors, in time linear in their number.
+"""Nearest neighbours by cosine among sparse vectors.
 
 A cosine is dominated by the two vectors' largest entries. So the vectors are sorted by which entries those are,
 the order is cut into even blocks, and each block is searched exhaustively by one matrix product. Several orderings,
 each of which breaks near ties differently, make up for the neighbours that a cut separates. Unlike hash buckets,
-the blocks keep their size however many vectors are alike.
+the blocks keep their size however many vectors are alike. The work is linear in the number of vectors if they have
+clear largest entries, and grows toward that of an exhaustive search the less they do.
 
 A vector is a row with an ``id`` and the parallel arrays ``dimensions`` (bigint) and ``weights`` (positive).
 """
 
 import logging
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.sources.scratch import pin
 
@@ -26,8 +29,8 @@ _ORDERINGS_PER_PASS = 3
 _SORTED_BY_ENTRIES = 4
 # Each ordering scales every dimension by its own factor between 1 and this.
 _MAX_JITTER = 2.0
-_MAX_BLOCK = 16_384
-_MAX_PASSES = 12
+# More effort than blocks of this size goes into more blocks, so that a task stays small.
+_TASK_VECTORS = 4096
 _PROBES = 256
 
 
@@ -35,32 +38,60 @@ def nearest_neighbors(vectors: DataFrame, count: int, block: int, quality: float
     """Each ``id`` with ``count`` other vectors as ``neighbor``, by ``neighbor_rank``; ``similarity`` is exact.
 
     How well the blocks work depends on the data, so it is measured: a fixed number of probes are compared with all
-    vectors. Passes with new orderings and larger blocks are added until the probes' summed similarity reaches the
-    share ``quality`` of that of their true neighbours.
+    vectors, and the search ends once their summed similarity reaches the share ``quality`` of that of their true
+    neighbours. Until then, each pass is followed by a look at the neighbours' neighbours, and the next takes four times
+    the effort. When that would be as much as comparing all vectors, they are all compared, so the search always ends.
     """
     vectors = pin(vectors.select("id", "dimensions", "weights"))
-    total, block, search = vectors.count(), max(block, count + 1), _searcher(count)
-
-    def search_blocks(orderings: range, size: int) -> DataFrame:
+    total, effort, search = vectors.count(), max(block, count + 1), _searcher(count)
+    found, is_good, orderings = None, None, range(0)
+    while _ORDERINGS_PER_PASS * effort < total:
+        is_good = is_good or _quality_test(vectors, search, count, quality)
+        size = min(effort, max(block, count + 1, _TASK_VECTORS))
+        orderings = range(orderings.stop, orderings.stop + _ORDERINGS_PER_PASS * effort // size)
         blocks = _in_blocks(vectors, total, orderings, size).groupBy("ordering", "block")
-        return blocks.applyInArrow(lambda members: search(members, members), _PAIRS)
+        pairs = blocks.applyInArrow(lambda members: search(members, members), _PAIRS)
+        found = pin(_best(pairs if found is None else pairs.union(found.select(pairs.columns)), count))
+        if is_good(found):
+            return found
+        found = pin(_best(_two_steps_away(found, vectors).union(found.select(pairs.columns)), count))
+        if is_good(found):
+            return found
+        effort *= 4
+    return _best(_search_in_tiles(vectors, max(1, math.ceil(total / _TASK_VECTORS)), search), count)
 
-    if total < 2 * block:
-        return _best(search_blocks(range(1), block), count)
 
+def _quality_test(vectors: DataFrame, search: Callable, count: int, quality: float) -> Callable[[DataFrame], bool]:
     probes = vectors.withColumn("lot", F.xxhash64("id")).orderBy("lot").limit(_PROBES).toArrow()
     is_probe = F.xxhash64("id") <= max(probes["lot"].to_pylist())
     attainable = _summed_similarity(_best(_search_all(vectors, probes, search), count))
-    found = None
-    for number in range(_MAX_PASSES):
-        orderings = range(number * _ORDERINGS_PER_PASS, (number + 1) * _ORDERINGS_PER_PASS)
-        pairs = search_blocks(orderings, min(block * 4**number, _MAX_BLOCK))
-        found = pin(_best(pairs if found is None else pairs.union(found.select(pairs.columns)), count))
+
+    def is_good(found: DataFrame) -> bool:
         attained = _summed_similarity(found.where(is_probe))
-        log.info("neighbour search, pass %d: similarity %.1f of %.1f on the probes", number + 1, attained, attainable)
-        if attained >= quality * attainable:
-            return found
-    raise RuntimeError(f"The neighbour search stayed below a quality of {quality} after {_MAX_PASSES} passes")
+        log.info("neighbour search: similarity %.1f of %.1f on the probes", attained, attainable)
+        return attained >= quality * attainable
+
+    return is_good
+
+
+def _two_steps_away(found: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each vector with its neighbours' neighbours. The cosine is computed exactly as in the blocks."""
+    onward = found.groupBy(F.col("id").alias("neighbor")).agg(F.expr("collect_list(neighbor) AS further"))
+    reached = join_by_key(found, onward, ["neighbor"]).selectExpr("id", "explode(further) AS neighbor")
+    sized = vectors.withColumn("square", F.expr("aggregate(weights, 0D, (sum, w) -> sum + double(w) * w)"))
+    others = sized.selectExpr("id AS neighbor", "map_from_arrays(dimensions, weights) AS other", "square AS its_square")
+    pairs = join_by_key(pin(reached.where("id <> neighbor").distinct()), others, ["neighbor"]).join(sized, "id")
+    products = "zip_with(dimensions, weights, (d, w) -> double(w) * coalesce(try_element_at(other, d), 0))"
+    cosine = f"least(aggregate({products}, 0D, (sum, p) -> sum + p) / sqrt(square * its_square), 1D)"
+    return pairs.selectExpr("id", "neighbor", f"{cosine} AS similarity")
+
+
+def _search_in_tiles(vectors: DataFrame, blocks: int, search: Callable) -> DataFrame:
+    """The exhaustive search: every block of vectors looks through every block."""
+    own, every = f"pmod(hash(id), {blocks})", f"explode(sequence(0, {blocks - 1}))"
+    queries = vectors.selectExpr("*", f"{own} AS asking", f"{every} AS asked").groupBy("asking", "asked")
+    candidates = vectors.selectExpr("*", f"{every} AS asking", f"{own} AS asked").groupBy("asking", "asked")
+    return queries.cogroup(candidates).applyInArrow(search, _PAIRS)
 
 
 def _in_blocks(vectors: DataFrame, total: int, orderings: range, size: int) -> DataFrame:

@@ -10,8 +10,8 @@ from ladderworks.schemas import COUNTERS
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import stage
 
-# Counters are compared on a square-root scale, on which their spread hardly depends on their level.
-_MEASURES = {"win": "double(win)", **{name: f"sqrt(greatest({name}, 0))" for name in COUNTERS}}
+# Counters are compared on a signed square-root scale, on which their spread hardly depends on their level.
+_MEASURES = {"win": "double(win)", **{name: f"sign({name}) * sqrt(abs(double({name})))" for name in COUNTERS}}
 # A champion's norm starts from this many plays' worth of its standing's norm, so rare picks get a sane one.
 _PRIOR_PLAYS = 50
 # How far ordinary players' true averages differ, in standard deviations of a single play.

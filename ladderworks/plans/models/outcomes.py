@@ -1,29 +1,20 @@
 """Models of who wins: by players, by champions and by counters."""
 
-import json
-from collections import defaultdict
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.rates import chance
 from ladderworks.operators.graphs import with_node_ids
+from ladderworks.operators.logistic import fit_log_odds
 from ladderworks.operators.ratings import fit_ratings
+from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.teams import full_matches, teams
 from ladderworks.plans.models.evaluation import held_out, report_quality
 from ladderworks.schemas import COUNTERS, FACT_KEY
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
-DRAFT_PENALTY = 4.0
-
-# Two features per champion. MLlib broadcasts the weights, and this bounds them to 2 MB.
-_MAX_FEATURES = 2**18
-# Counters enter the model no higher than this, so that one corrupt value cannot flatten a weight.
-_COUNTER_CEILING = 200
+DRAFT_PENALTY = 1.0
 
 
 def player_skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +38,7 @@ def rate_players(facts: DataFrame) -> DataFrame:
     A team's log odds of winning are its summed ratings less those of the other team. Ratings are pulled toward 0,
     so a few lucky games do not make a high one.
     """
-    seats = pin(teams(full_matches(facts, "puuid"))).selectExpr("match_id", "explode(members) AS puuid", "win")
-    players, seats = with_node_ids(seats, "puuid", "count(*) AS play_count", "count_if(win) AS win_count")
-    return players.join(fit_ratings(players, seats), "node").drop("node")
+    return _rate_members(pin(teams(full_matches(facts, "puuid"))), "puuid")
 
 
 def predict_drafts(facts: DataFrame, penalty: float = DRAFT_PENALTY) -> DataFrame:
@@ -58,12 +47,14 @@ def predict_drafts(facts: DataFrame, penalty: float = DRAFT_PENALTY) -> DataFram
     Team A is the one with the smallest player id, which says nothing about the outcome. The model is a logistic
     regression with one strength per champion and ``penalty`` on their squares, learned without the held-out matches.
     """
-    matches = full_matches(facts, "champion_name", a_won="min_by(win, puuid)").select("*", held_out())
-    sides = ["if(a_won, winners, losers) AS team_a", "if(a_won, losers, winners) AS team_b"]
-    drafts = pin(matches.selectExpr("match_id", "held_out", "a_won", *sides))
-    strengths = _champion_strengths(drafts.where("NOT held_out"), penalty)
-    lead = _team_strength("team_a", strengths) - _team_strength("team_b", strengths)
-    predictions = drafts.select("match_id", "held_out", "a_won", chance(lead).alias("a_win_chance"))
+    matches = pin(full_matches(facts, "champion_name", a_won="min_by(win, puuid)").select("*", held_out()))
+    strengths = _rate_members(teams(matches.where("NOT held_out")), "champion_name", penalty=penalty)
+    picks = teams(matches).selectExpr("match_id", "explode(members) AS champion_name", "win")
+    # Decimals add up alike in any order, so equal drafts get exactly equal chances.
+    lead = F.expr("double(sum(CAST(if(win, rating, -rating) AS DECIMAL(18, 14)))) AS winners_lead")
+    leads = join_by_key(picks, strengths, ["champion_name"]).groupBy("match_id").agg(lead)
+    a_chance = chance(F.expr("if(a_won, 1, -1) * coalesce(winners_lead, 0)")).alias("a_win_chance")
+    predictions = pin(matches.join(leads, "match_id", "left").select("match_id", "held_out", "a_won", a_chance))
     report_quality("draft model", predictions, "a_won", "a_win_chance")
     return predictions
 
@@ -76,43 +67,13 @@ def score_performances(facts: DataFrame) -> DataFrame:
     """
     rows = facts.dropna(subset=COUNTERS).select("*", held_out())
     cases = pin(rows.where("win IS NOT NULL").groupBy("held_out", "win", *COUNTERS).count())
-    score = chance(_counter_odds(cases.where("NOT held_out"))).alias("score")
+    score = chance(F.expr(fit_log_odds(cases.where("NOT held_out"), COUNTERS, "win", "count"))).alias("score")
     report_quality("performance model", cases.select("*", score), "win", "score", weight="count")
     return rows.select(*FACT_KEY, "held_out", "win", score)
 
 
-def _counter_odds(cases: DataFrame) -> Column:
-    """Fit weighted cases, and return the log odds as a plain expression."""
-    outcomes = [row.win for row in cases.select("win").distinct().collect()]
-    if len(outcomes) < 2:
-        return F.lit(sum(10.0 if win else -10.0 for win in outcomes)).cast("double")
-    inputs = [F.expr(f"double(least(greatest({name}, 0), {_COUNTER_CEILING}))") for name in COUNTERS]
-    examples = cases.withColumns({"features": array_to_vector(F.array(*inputs)), "label": F.expr("double(win)")})
-    model = LogisticRegression(weightCol="count", tol=1e-5).fit(examples)
-    return sum((value * float(weight) for value, weight in zip(inputs, model.coefficients)), model.intercept)
-
-
-def _champion_strengths(drafts: DataFrame, penalty: float) -> dict[str, float]:
-    """What each champion adds to its team's log odds. Every match is learned from both sides alike."""
-    drafts = drafts.where("size(team_a) + size(team_b) > 0")
-    match_count = drafts.count()
-    if not match_count:
-        return {}
-    as_a, as_b = _picks("team_a", "team_b"), _picks("team_b", "team_a")
-    examples = drafts.selectExpr(f"stack(2, {as_a}, double(a_won), {as_b}, double(NOT a_won)) AS (picks, label)")
-    counter = CountVectorizer(inputCol="picks", outputCol="features", vocabSize=_MAX_FEATURES).fit(examples)
-    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty / match_count, tol=1e-3)
-    strengths = defaultdict(float)
-    for pick, weight in zip(counter.vocabulary, learner.fit(counter.transform(examples)).coefficients.toArray()):
-        side, champion = pick.split(":", 1)
-        strengths[champion] += weight / 2 if side == "own" else -weight / 2
-    return strengths
-
-
-def _picks(own: str, other: str) -> str:
-    return f"concat(transform({own}, name -> 'own:' || name), transform({other}, name -> 'other:' || name))"
-
-
-def _team_strength(team: str, strengths: dict[str, float]) -> Column:
-    by_name = F.from_json(F.lit(json.dumps(strengths)), "MAP<STRING, DOUBLE>")
-    return F.aggregate(team, F.lit(0.0), lambda total, name: total + F.zeroifnull(F.try_element_at(by_name, name)))
+def _rate_members(lineups: DataFrame, member: str, **options: float) -> DataFrame:
+    """The ``play_count``, ``win_count`` and ``rating`` of each of the teams' ``members``, in a column ``member``."""
+    seats = lineups.selectExpr("match_id", f"explode(members) AS {member}", "win")
+    members, seats = with_node_ids(seats, member, "count(*) AS play_count", "count_if(win) AS win_count")
+    return members.join(fit_ratings(members, seats, **options), "node").drop("node")

@@ -1,10 +1,7 @@
 """Champion recommendations from what players with the same champions also play."""
 
 import logging
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,51 +13,41 @@ from ladderworks.sources.scratch import pin, stage
 
 log = logging.getLogger(__name__)
 
-# The model relates this many champions, the most played, which bounds it to 8 MB whatever the data holds.
-MODELLED_CHAMPIONS = 1024
-# A champion's neighbours start from this many average players, so that a rare pick suggests popular ones.
-_PRIOR_PLAYERS = 5
+# The model's k: how many of the champions that go best with a champion it votes for.
+NEIGHBORS = 40
+# In one player's pool, each champion is paired with those that stand up to this far from it in the order of plays.
+_PAIRING_REACH = 16
 
 
 def champion_recommendations(
-    spark: SparkSession, data_dir: str, *, count: int = 5, modelled: int = MODELLED_CHAMPIONS
+    spark: SparkSession, data_dir: str, *, count: int = 5, neighbors: int = NEIGHBORS
 ) -> DataFrame:
     """Recommend to every player the ``count`` champions that they are most likely to take up next.
 
     The hits in the held-out matches are logged, beside those of recommending the most played champions.
     """
-    return recommend(read_table(spark, data_dir, "participant_stats"), count, modelled)
+    return recommend(read_table(spark, data_dir, "participant_stats"), count, neighbors)
 
 
-def recommend(facts: DataFrame, count: int, modelled: int = MODELLED_CHAMPIONS) -> DataFrame:
+def recommend(facts: DataFrame, count: int, neighbors: int = NEIGHBORS) -> DataFrame:
     """Each player's best unplayed champions by ``pick_rank``, learned without the held-out matches.
 
-    A champion's score is the share of players who play it among those who play one of the player's own champions,
-    summed over those. Champions too rare for the model rank behind the others, by plays.
+    This is a nearest-neighbour model over all champions, kept as a table. Each of a player's champions votes for its
+    ``neighbors`` with the share of its players who play those too. Champions without a vote rank last, by plays.
     """
     picks = facts.where("champion_name IS NOT NULL").select("*", held_out())
     plays = pin(picks.where("NOT held_out").groupBy("champion_name").count())
     champions = Timeline.of(plays, [], ["-count", "champion_name"]).numbered("place").rows
     champions = stage(champions.selectExpr("champion_name", "int(place - 1) AS champion"))
-    champion_count = champions.count()
-    size = min(champion_count, modelled)
-
-    pools = pin(
-        join_by_key(picks, champions, ["champion_name"])
-        .groupBy("puuid")
-        .agg(
-            F.expr("collect_set(if(held_out, NULL, champion)) AS played"),
-            F.expr("collect_set(if(held_out, champion, NULL)) AS played_later"),
-        )
-        .where("size(played) > 0")
-    )
-    suggested = _with_suggestions(pools, _affinities(pools, size), count)
-    unplayed = f"array_except(sequence(0, least(size(played) + {count}, {champion_count}) - 1), played)"
+    pools = stage(_pools(join_by_key(picks, champions, ["champion_name"])))
+
+    unplayed = f"array_except(sequence(0, least(size(played) + {count}, {champions.count()}) - 1), played)"
+    suggested = pools.join(_suggestions(pools, stage(_neighbors(pools, neighbors)), count), "puuid", "left")
     lists = pin(
         suggested.selectExpr(
             "puuid",
             "played_later",
-            f"slice(array_union(suggestions, {unplayed}), 1, {count}) AS recommended",
+            f"slice(array_union(coalesce(suggestions, array()), {unplayed}), 1, {count}) AS recommended",
             f"slice({unplayed}, 1, {count}) AS most_played",
         )
     )
@@ -72,54 +59,37 @@ def recommend(facts: DataFrame, count: int, modelled: int = MODELLED_CHAMPIONS)
     return named.selectExpr("puuid", "position + 1 AS pick_rank", "champion_name")
 
 
-def _affinities(pools: DataFrame, size: int) -> np.ndarray:
-    """Entry (i, j) is the share of champion i's players who also play j. Each task counts its own players."""
-    as_matrix = _pool_reader(size)
-
-    def count_together(batches):
-        together = np.zeros((size, size))
-        for batch in batches:
-            played = as_matrix(batch)
-            together += played.T @ played
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "players": together.ravel()[cells]})
-
-    partial = pools.select("played").mapInArrow(count_together, "cell BIGINT, players DOUBLE")
-    totals = partial.groupBy("cell").agg(F.expr("sum(players) AS players")).toArrow()
-    together = np.zeros((size, size))
-    together.flat[totals["cell"].to_numpy()] = totals["players"].to_numpy()
-    players = together.diagonal()
-    return (together + _PRIOR_PLAYERS * players / max(pools.count(), 1)) / (players[:, None] + _PRIOR_PLAYERS)
-
-
-def _with_suggestions(pools: DataFrame, affinities: np.ndarray, count: int) -> DataFrame:
-    """Add ``suggestions``: up to ``count`` modelled champions that the player has not played, best first."""
-    as_matrix = _pool_reader(len(affinities))
-
-    def suggest(batches):
-        for batch in batches:
-            played = as_matrix(batch)
-            scores = np.where(played > 0, -1.0, (played @ affinities).round(9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            is_new = np.take_along_axis(played, best, axis=1) == 0
-            offsets = np.concatenate([[0], is_new.sum(axis=1).cumsum()])
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), best[is_new].astype(np.int32))
-            yield batch.append_column("suggestions", lists)
-
-    return pools.mapInArrow(suggest, f"{pools.schema.toDDL()}, suggestions ARRAY<INT>")
+def _pools(picks: DataFrame) -> DataFrame:
+    """Each player's champions in training, most played first, and those that are new in the held-out matches."""
+    plays = picks.groupBy("puuid", "champion").agg(F.expr("count_if(NOT held_out) AS plays"))
+    by_plays = "struct(-plays AS order, xxhash64(puuid, champion) AS lot, champion)"
+    pools = plays.groupBy("puuid").agg(
+        F.expr(f"sort_array(collect_list({by_plays}) FILTER (WHERE plays > 0)).champion AS played"),
+        F.expr("collect_list(champion) FILTER (WHERE plays = 0) AS played_later"),
+    )
+    return pools.where("size(played) > 0")
 
 
-def _pool_reader(size: int) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function from a batch to its 0/1 matrix of players by modelled champions.
+def _neighbors(pools: DataFrame, count: int) -> DataFrame:
+    """Each champion's ``count`` most frequent companions, with their ``vote`` in millionths.
 
-    It is a closure so that it travels to the executors by value, and they need no copy of this package.
+    Pairs come from a sliding window over each pool, so they grow with its size and not with its square.
     """
-
-    def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-        champions = batch["played"].flatten().to_numpy()
-        players = batch["played"].value_parent_indices().to_numpy()
-        matrix = np.zeros((batch.num_rows, size), np.float32)
-        matrix[players[champions < size], champions[champions < size]] = 1
-        return matrix
-
-    return as_matrix
+    window = f"slice(played, greatest(i - {_PAIRING_REACH}, 0) + 1, least(i, {_PAIRING_REACH}) + {_PAIRING_REACH + 1})"
+    windows = pools.selectExpr(f"inline(transform(played, (own, i) -> struct(own AS champion, {window} AS others)))")
+    pairs = pin(windows.selectExpr("champion", "explode(others) AS other").groupBy("champion", "other").count())
+    players = pairs.where("champion = other").selectExpr("champion", "count AS players")
+    place = F.expr("row_number() OVER (PARTITION BY champion ORDER BY count DESC, other)")
+    closest = pairs.where("champion <> other").withColumn("place", place).where(f"place <= {count}")
+    votes = F.expr("collect_list(struct(other, 1000000 * count DIV players AS vote)) AS votes")
+    return closest.join(players, "champion").groupBy("champion").agg(votes)
+
+
+def _suggestions(pools: DataFrame, neighbors: DataFrame, count: int) -> DataFrame:
+    """Each player's ``count`` unplayed champions with the most votes. A null vote marks a champion as played."""
+    own = join_by_key(pools.selectExpr("puuid", "explode(played) AS champion"), neighbors, ["champion"], "left")
+    ballots = "array_append(coalesce(votes, array()), struct(champion AS other, bigint(NULL) AS vote))"
+    votes = own.repartition("puuid").selectExpr("puuid", f"inline({ballots})")
+    totals = votes.groupBy("puuid", "other").agg(F.expr("sum(vote) AS vote"), F.expr("any(vote IS NULL) AS is_played"))
+    best = F.expr(f"slice(sort_array(collect_list(struct(-vote AS order, other))).other, 1, {count}) AS suggestions")
+    return totals.where("NOT is_played").groupBy("puuid").agg(best)

@@ -12,6 +12,9 @@ from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import pin
 
+# K-means runs until no centre moves by more than this many standard deviations.
+_SETTLED = 0.002
+
 
 def player_style_clusters(spark: SparkSession, data_dir: str, *, styles: int = 5, min_plays: int = 10) -> DataFrame:
     """Group the regular players into play styles by their average kills, deaths and assists."""
@@ -38,7 +41,7 @@ def cluster_styles(facts: DataFrame, styles: int, min_plays: int, starts: int =
 
     points = players.withColumn("features", array_to_vector(F.array(*coordinates)))
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
-    learner = KMeans(k=styles, maxIter=25, solver="row", predictionCol="style_id")
+    learner = KMeans(k=styles, maxIter=2**31 - 1, tol=_SETTLED, solver="row", predictionCol="style_id")
     runs = [partial(learner.copy({learner.seed: seed}).fit, points) for seed in range(starts)]
     models = side_by_side(facts.sparkSession, *runs)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -1,11 +1,14 @@
 """The models against brute force and against plain baselines on held-out matches."""
 
+import logging
 import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from ladderworks.operators.neighbors import nearest_neighbors
 from ladderworks.plans.audits.accounts import unusual_accounts
 from ladderworks.plans.models.neighbors import similar_players
 from ladderworks.plans.models.outcomes import draft_win_model, performance_score_model, player_skill_ratings
@@ -66,9 +69,29 @@ def test_ratings_reach_the_optimum(spark, request, folder):
     assert (slope.abs() <= 0.02 * np.sqrt(rated.play_count)).all()
 
 
-def test_the_draft_model_is_as_good_as_an_exact_fit(spark, large_dir):
-    predicted = result_of(draft_win_model, spark, large_dir).set_index("match_id").sort_index()
-    seats = facts_of(large_dir, statement("full_match_rows"))
+def logged_figures(caplog, topic: str) -> dict:
+    [record] = [record for record in caplog.records if record.getMessage().startswith(topic)]
+    return record.args if isinstance(record.args, dict) else record.args[-1]
+
+
+@pytest.fixture
+def decisive_drafts_dir(data):
+    """Champions differ so much that a heavy penalty on their strengths costs accuracy."""
+    draw, rows = np.random.default_rng(3), []
+    strengths = draw.normal(0, 1.5, 160)
+    for match_id, picks in enumerate(draw.integers(160, size=(6500, 10))):
+        a_wins = draw.random() < logistic(strengths[picks[:5]].sum() - strengths[picks[5:]].sum())
+        for seat, champion in enumerate(picks):
+            rows.append(fact(match_id, f"p{seat}", champion_name=f"c{champion}", win=bool(a_wins == (seat < 5))))
+    return data(participant_stats=rows)
+
+
+@pytest.mark.parametrize("folder", ["large_dir", "decisive_drafts_dir"])
+def test_the_draft_model_is_as_good_as_an_exact_fit(spark, request, caplog, folder):
+    folder = request.getfixturevalue(folder)
+    caplog.set_level(logging.INFO, "ladderworks")
+    predicted = result_of(draft_win_model, spark, folder).set_index("match_id").sort_index()
+    seats = facts_of(folder, statement("full_match_rows"))
     a_won = seats.sort_values("puuid").groupby("match_id").win.first()
     seats["side"] = np.where(seats.win == seats.match_id.map(a_won), 1, -1)
     picks = seats.pivot_table("side", "match_id", "champion_name", "sum", fill_value=0).to_numpy()
@@ -78,6 +101,9 @@ def test_the_draft_model_is_as_good_as_an_exact_fit(spark, large_dir):
     exact = logistic(picks @ newton_fit(picks[~held_out], outcomes[~held_out], penalty=1))
     loss = log_loss(predicted.a_win_chance[held_out], outcomes[held_out])
     assert loss <= log_loss(exact[held_out], outcomes[held_out]) + 0.005
+    accuracy = ((predicted.a_win_chance > 0.5) == outcomes)[held_out].mean()
+    expected = {"held_out_rows": held_out.sum(), "log_loss": loss, "accuracy": accuracy}
+    assert logged_figures(caplog, "draft model") == pytest.approx(expected)
 
 
 def test_the_draft_model_favours_no_side_and_ignores_unknown_champions(spark, data):
@@ -92,16 +118,23 @@ def test_the_draft_model_favours_no_side_and_ignores_unknown_champions(spark, da
     assert chances[5] > chances[15] == chances[20] == 0.5
 
 
-def test_the_performance_model_is_as_good_as_an_exact_fit(spark, sample_dir):
-    rows = facts_of(sample_dir).dropna(subset=COUNTERS)
-    scored = result_of(performance_score_model, spark, sample_dir).merge(rows.drop(columns="win"), validate="1:1")
+@pytest.mark.parametrize("scale, shift", [(1, 0), (50, 0), (1, -30)])
+def test_the_performance_model_is_as_good_as_an_exact_fit(spark, sample_dir, data, caplog, scale, shift):
+    changed = ", ".join(f"{scale} * {name} + {shift} AS {name}" for name in COUNTERS)
+    stored = run_sql(sample_dir, f"SELECT * REPLACE ({changed}) FROM participant_stats")
+    folder = data(participant_stats=stored.to_pylist())
+    caplog.set_level(logging.INFO, "ladderworks")
+    rows = facts_of(folder).dropna(subset=COUNTERS)
+    scored = result_of(performance_score_model, spark, folder).merge(rows.drop(columns="win"), validate="1:1")
     assert len(scored) == len(rows) and (scored.groupby(COUNTERS).score.nunique() == 1).all()
 
     known = scored.dropna(subset="win")
     features, outcomes = known[COUNTERS].assign(intercept=1).to_numpy(), known.win.to_numpy(bool)
     held_out = known.match_id.to_numpy() % 5 == 0
     exact = logistic(features @ newton_fit(features[~held_out], outcomes[~held_out], penalty=0))
-    assert log_loss(known.score[held_out], outcomes[held_out]) <= log_loss(exact[held_out], outcomes[held_out]) + 0.001
+    loss = log_loss(known.score[held_out], outcomes[held_out])
+    assert loss <= log_loss(exact[held_out], outcomes[held_out]) + 0.001
+    assert logged_figures(caplog, "performance model")["log_loss"] == pytest.approx(loss)
 
 
 @pytest.mark.parametrize("model, column", [(draft_win_model, "a_win_chance"), (performance_score_model, "score")])
@@ -170,19 +203,35 @@ def training_pools(folder: str) -> tuple[pd.DataFrame, pd.Series, list[str]]:
     return picks, training.groupby("puuid").champion_name.agg(set), sorted(plays.index, key=lambda c: (-plays[c], c))
 
 
-def test_recommendations_beat_the_most_played_champions(spark, large_dir):
-    picks, pools, by_plays = training_pools(large_dir)
+@pytest.fixture
+def many_champions_dir(data):
+    """2,000 champions in circles of ten, within which players stay. One id has played them all."""
+    draw = random.Random(8)
+    rows = [fact(5 * n + 1, "BOT", champion_name=f"c{n}") for n in range(2000)]
+    for who in range(3000):
+        circle = [f"c{10 * (who % 200) + n}" for n in range(10)]
+        rows += [fact(n, f"p{who}", champion_name=name) for n, name in enumerate(draw.sample(circle, 5))]
+    return data(participant_stats=rows)
+
+
+@pytest.mark.parametrize("folder, factor", [("large_dir", 1.3), ("many_champions_dir", 50)])
+def test_recommendations_beat_the_most_played_champions(spark, request, caplog, folder, factor):
+    folder = request.getfixturevalue(folder)
+    caplog.set_level(logging.INFO, "ladderworks")
+    picks, pools, by_plays = training_pools(folder)
     played = set(zip(picks.puuid, picks.champion_name))
     baseline = {(puuid, c) for puuid, pool in pools.items() for c in [c for c in by_plays if c not in pool][:5]}
-    recommended = set(tuples(champion_recommendations(spark, large_dir), "puuid", "champion_name"))
+    recommended = set(tuples(champion_recommendations(spark, folder), "puuid", "champion_name"))
     assert not any(champion in pools[puuid] for puuid, champion in recommended)
-    assert len(recommended & played) >= 1.3 * len(baseline & played)
+    assert len(recommended & played) >= factor * max(1, len(baseline & played))
+    expected = {"recommended": len(recommended & played), "most_played": len(baseline & played)}
+    assert logged_figures(caplog, "recommendation hits") == expected
 
 
-@pytest.mark.parametrize("modelled", [3, 100])
-def test_everyone_gets_five_unplayed_champions_or_all_that_are_left(spark, awkward_dir, small_keys_are_hot, modelled):
+@pytest.mark.parametrize("neighbors", [1, 100])
+def test_everyone_gets_five_unplayed_champions_or_all_that_are_left(spark, awkward_dir, small_keys_are_hot, neighbors):
     _, pools, by_plays = training_pools(awkward_dir)
-    lists = result_of(champion_recommendations, spark, awkward_dir, modelled=modelled)
+    lists = result_of(champion_recommendations, spark, awkward_dir, neighbors=neighbors)
     assert set(lists.puuid) <= set(pools.index)
     for puuid, pool in pools.items():
         own, unplayed = lists[lists.puuid == puuid], set(by_plays) - pool
@@ -220,6 +269,23 @@ def test_neighbours_are_nearly_the_nearest(spark, request, folder, block, share)
     assert found.similarity.sum() >= share * np.sort(cosines)[:, -5:].sum()
 
 
+@pytest.mark.parametrize("players, quality, share", [(25_000, 0.97, 0.95), (5_000, 2.0, 1 - 1e-12)])
+def test_the_search_ends_well_among_many_players_without_favourites(spark, players, quality, share):
+    plays = np.random.default_rng(9).multinomial(20, [1 / 160] * 160, players)
+    pools = {
+        "id": map(str, range(players)),
+        "dimensions": map(np.flatnonzero, plays),
+        "weights": (own[own > 0] for own in plays),
+    }
+    vectors = spark.createDataFrame(pa.table({name: list(values) for name, values in pools.items()}))
+    found = nearest_neighbors(vectors, 5, 512, quality).toArrow().to_pandas()
+
+    units = plays / np.linalg.norm(plays, axis=1, keepdims=True)
+    attainable = np.sort(units[:500] @ units.T)[:, -6:-1].sum()
+    assert len(found) == 5 * players and not found.duplicated(["id", "neighbor"]).any()
+    assert found.similarity[found.id.astype(int) < 500].sum() >= share * attainable
+
+
 @pytest.mark.parametrize("players", [1, 3])
 def test_few_regulars_get_all_others_even_with_nothing_in_common(spark, data, players):
     rows = [fact(n, f"p{who}", champion_name=f"c{who}") for who in range(players) for n in range(10)]
