@@ -1,5 +1,7 @@
 """Checks on what the source sends."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
 
+MAX_AGE_HOURS = 48.0
+
 
 def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys ladder entries and match participants carry, and how often each has a value, is null or absent.
@@ -19,12 +23,17 @@ def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_census(*read_tables(spark, data_dir, "ladder_fetches", "match_fetches"))
 
 
-def leaderboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each ladder's leaderboard is after a refresh, measured at the ladder's latest fetch.
+def leaderboard_freshness(
+    spark: SparkSession, data_dir: str, *, as_of: str | None = None, max_age_hours: float = MAX_AGE_HOURS
+) -> DataFrame:
+    """How old each ladder's leaderboard is after a refresh.
 
-    A refresh keeps the old rows when nothing usable came, so a broken ladder looks healthy on the page.
+    A refresh keeps the old rows when nothing usable came, so a ladder that is broken or no longer polled looks healthy
+    on the page. Ages are measured at ``as_of``, an ISO time (UTC unless it has an offset), or else at the newest fetch.
     """
-    return freshness(*read_tables(spark, data_dir, "ladder_fetches", "players"))
+    moment = datetime.fromisoformat(as_of) if as_of else None
+    moment = moment and moment.replace(tzinfo=moment.tzinfo or UTC)
+    return freshness(*read_tables(spark, data_dir, "ladder_fetches", "players"), moment, max_age_hours)
 
 
 def match_ref_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +70,17 @@ def key_census(ladder_records: DataFrame, match_records: DataFrame) -> DataFrame
     )
 
 
-def freshness(records: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per fetched or stored ladder.
+def freshness(
+    records: DataFrame, players: DataFrame, as_of: datetime | None = None, max_age_hours: float = MAX_AGE_HOURS
+) -> DataFrame:
+    """One row per fetched or stored ladder, with its ``age_hours`` at ``as_of``.
 
-    ``state`` is ``current``, ``stale`` (its newest response was unusable), ``missing`` (no rows) or ``unfetched``.
+    That defaults to the newest fetch of any ladder, or the newest stored row if nothing was fetched. ``state`` is
+    ``unfetched``, ``missing`` (no rows), ``stale`` (its newest response was unusable), ``overdue`` (usable, but older
+    than ``max_age_hours``) or ``current``.
     """
+    latest = [records.agg(F.max("fetched_at")).scalar(), players.agg(F.max("last_updated")).scalar()]
+    now = F.lit(as_of) if as_of else F.coalesce(*latest)
     ladders = parse_ladders(spread(records))
     fetches = without_copies(ladders.withColumn("usable", has_leaderboard())).groupBy("ladder_id")
     fetched = fetches.agg(
@@ -76,20 +91,21 @@ def freshness(records: DataFrame, players: DataFrame) -> DataFrame:
         F.expr("max_by(usable, fetch_seq) AS is_current"),
     )
     stored = players.groupBy("ladder_id").agg(F.expr("max(last_updated) AS stored_at"))
-    state = """CASE
+    state = f"""CASE
         WHEN fetch_count IS NULL THEN 'unfetched'
         WHEN last_updated IS NULL THEN 'missing'
-        WHEN is_current THEN 'current'
-        ELSE 'stale'
+        WHEN is_current IS NOT TRUE THEN 'stale'
+        WHEN age_hours > {max_age_hours} THEN 'overdue'
+        ELSE 'current'
     END AS state"""
     both = fetched.join(stored, "ladder_id", "full").withColumn("last_updated", F.coalesce("refreshed_at", "stored_at"))
-    return both.selectExpr(
+    return both.withColumn("age_hours", (F.unix_micros(now) - F.unix_micros("last_updated")) / 3.6e9).selectExpr(
         "ladder_id",
         state,
         "coalesce(fetch_count, 0) AS fetch_count",
         "coalesce(usable_count, 0) AS usable_count",
         "last_updated",
-        "(unix_micros(last_fetched_at) - unix_micros(last_updated)) / 3600000000 AS hours_behind",
+        "age_hours",
     )
 
 
