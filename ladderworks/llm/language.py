@@ -74,9 +74,9 @@ def fit_languages(
     """Count the words and n-grams of each ``lang`` in a sample of the labelled ``text``.
 
     The sample is shared evenly among the languages and chosen by hash. It has at most ``max_rows`` whole texts, and
-    ends with the text that reaches ``max_bytes``. That also bounds the model, which is broadcast; allow about a
-    megabyte per language. Rows with a null ``lang`` or without a letter teach nothing, and copies count once. With
-    nothing to learn from, the model has no languages.
+    each language's part ends with the text that fills its share of ``max_bytes``. That also bounds the model, which is
+    broadcast; allow about a megabyte per language. Rows with a null ``lang`` or without a letter teach nothing, and
+    copies count once. With nothing to learn from, the model has no languages. Other columns are ignored.
     """
     limit_batch_bytes(labelled.sparkSession)
 
@@ -141,18 +141,25 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float =
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Thin each language out to about its share by a hash of the texts, then enforce the bounds on what is left."""
     rows = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(
         "lang", "text", F.octet_length("text").alias("bytes"), (F.xxhash64("text") / 2.0**64).alias("draw")
     )
+    # A huge text weighs no more than this when the rate is set, or it would leave no room for any other.
+    huge = max(1, max_bytes // 8)
     totals = rows.groupBy("lang").agg(
-        F.count("*").alias("all_rows"), F.sum("bytes").alias("all_bytes"), F.min("draw").alias("first_draw")
+        F.count("*").alias("all_rows"),
+        F.sum(F.least("bytes", F.lit(huge))).alias("all_bytes"),
+        F.min("draw").alias("first_draw"),
     )
-    totals = stage(totals)
-    fraction = F.least(max_rows / F.col("all_rows"), max_bytes / F.col("all_bytes")) / max(1, totals.count())
+    # The sample cannot hold more languages than rows, which bounds the broadcast.
+    totals = stage(totals.orderBy(F.desc("all_rows"), "lang").limit(max_rows))
+    languages = max(1, totals.count())
+
     # A language's places run from 0, for its first text, to 1, where its share of the sample is expected to end.
-    placed = rows.join(totals, "lang").withColumn("place", (F.col("draw") - F.col("first_draw")) / fraction)
+    rate = F.least(max_rows / F.col("all_rows"), max_bytes / F.col("all_bytes")) / languages
+    placed = rows.join(F.broadcast(totals), "lang").withColumn("place", (F.col("draw") - F.col("first_draw")) / rate)
     drawn = placed.where("place < 1").select("place", "lang", "text", "bytes").distinct()
-    order = ["place", "lang", "text"]
-    earlier_bytes = F.sum("bytes").over(Window.orderBy(*order)) - F.col("bytes")
-    bounded = drawn.orderBy(*order).limit(max_rows).withColumn("earlier_bytes", earlier_bytes)
-    return bounded.where(F.col("earlier_bytes") < max_bytes)
+    huge_last = Window.partitionBy("lang").orderBy(F.col("bytes") > huge, "place", "text")
+    bounded = drawn.orderBy("place", "lang", "text").limit(max_rows).withColumn("used", F.sum("bytes").over(huge_last))
+    return bounded.where(F.col("used") - F.col("bytes") < max_bytes / languages)

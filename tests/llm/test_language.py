@@ -78,6 +78,12 @@ def test_the_sample_is_bounded_and_misses_no_language(spark, bound, most_texts):
     assert fitted.languages == ["common", "rare"] and len(fitted.words) <= most_texts
 
 
+def test_a_huge_text_crowds_no_other_out_of_the_sample(spark):
+    rows = [(language, f"{language}{letter}") for language in ("aa", "bb") for letter in "cdefghij"]
+    fitted = fit_languages(labelled(spark, [*rows, ("aa", "huge " * 50_000)]), max_bytes=1000)
+    assert sorted(fitted.words) == [*(word for _, word in rows), "huge"]
+
+
 def test_held_out_documents_are_recognised_without_their_labels(spark, sample_dir, tmp_path):
     truth = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
     held_out = {n for n in truth if zlib.crc32(str(n).encode()) % 4 == 2}
