@@ -109,8 +109,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     out of order, the machine goes on from that turn's role. Such turns are formatted all the same.
 
     A null text or role is an empty one, and long texts are kept whole. Null turn numbers come last, and ties go by
-    role and then by a hash of the text. Repeated rows are turns of their own. Rows with a null ``conv_id`` form one
-    conversation. No rows give no rows. Other columns are ignored.
+    role, then by the text's first 32 characters and its hash. Repeated rows are turns of their own. Rows with a null
+    ``conv_id`` form one conversation. No rows give no rows. Other columns are ignored.
     """
     return _formatted_turns(turns, template).drop("conv_key")
 
@@ -140,9 +140,9 @@ def _formatted_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         "turn",
         role.alias("role"),
         whole_text().alias("text"),
-        F.xxhash64(whole_text()).alias("text_key"),
+        F.struct(F.substring(whole_text(), 1, 32), F.xxhash64(whole_text())).alias("text_order"),
     )
-    timeline = Timeline.of(rows, ["conv_key"], ["isnull(turn)", "turn", "role", "text_key"])
+    timeline = Timeline.of(rows, ["conv_key"], ["isnull(turn)", "turn", "role", "text_order"])
     walked = timeline.numbered("position").lag("state", "role").marked_last("is_last").rows
     return walked.select(
         "conv_key",
