@@ -46,11 +46,16 @@ def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})" if key else "0L"
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate from a sample which keys are hot. The answer decides how work is spread, never its result."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str], total_rows: int | None = None) -> HotKeys:
+    """Estimate from a sample which keys are hot. The answer decides how work is spread, never its result.
+
+    Given ``total_rows``, a key's share alone decides, and the sample does not grow with the rows.
+    """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     pieces = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    if total_rows is not None:
+        min_rows = max(min(min_rows, SAMPLES_PER_PIECE), total_rows // pieces)
     fraction = min(1.0, SAMPLES_PER_PIECE / min_rows)
 
     sample = rows.sample(fraction, seed=1).selectExpr(f"{_hash(key)} AS key_hash")

@@ -24,6 +24,7 @@ def test_only_large_keys_are_hot(spark):
     assert tuples(rows.where(hot.contain(["key"])).select("key").distinct()) == [(0,), (1,)]
     assert not find_hot_keys(rows, ["tie"])
     assert not find_hot_keys(skewed(spark, 3000), ["key"])
+    assert len(find_hot_keys(skewed(spark, 3000), ["key"], total_rows=3000).hashes) in (1, 2)
 
 
 @pytest.mark.parametrize("key", [["key"], []])
