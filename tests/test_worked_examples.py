@@ -1,11 +1,13 @@
 """Whole jobs on tiny data folders, against results worked out by hand. Broken bodies are made up for the tests."""
 
+import logging
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from ladderworks.jobs import all_jobs
+from ladderworks.sources.warehouse import Warehouse
 from tests.support import at, batch_row, fact, fetch, full_match, ladder_fetch, match_fetch, millis, player, tuples
 
 JOBS = all_jobs()
@@ -99,6 +101,34 @@ class TestLoads:
             (15, 1, 1, "p", "champion_too_long"),
         ]
 
+    def test_quarantine_recovery(self, spark, data, tmp_path, caplog):
+        def seat(puuid, kills, **others):
+            return {"puuid": puuid, "championName": f"C{kills}", "kills": kills, **others}
+
+        beyond_repair = [{"kills": value} for value in ("7.0", " 7", "7\n", "+7", "٧", "2147483648", 7.0, True)]
+        beyond_repair += [{"win": value} for value in (2, "1", "true", 1.0)]
+        records = [
+            match_fetch(1, 1, [seat("corrected", "1"), seat("new", "-02", win=1), seat("stored", "3"), None]),
+            match_fetch(2, 1, [seat("corrected", 4), seat("overtaken", 5)]),
+            *[match_fetch(3, "1", [seat("overtaken", None, win=0), seat("new", 7, win=False)])] * 2,
+            fetch(4, '{"info": {"gameId": "1"', match_ref="M1"),
+            *[match_fetch(seq, 1, [seat("lost", "1"), fault]) for seq, fault in enumerate(beyond_repair, 5)],
+        ]
+        folder = data(match_fetches=records, participant_stats=[fact(1, "stored"), fact(1, "unnamed")])
+        caplog.set_level(logging.INFO, "ladderworks")
+        for _ in range(2):
+            facts = JOBS["quarantine_recovery"](spark, folder, output_dir=str(tmp_path))
+            assert tuples(facts, "puuid", "champion_name", "win", "kills", "recovered") == [
+                ("corrected", "C4", None, 4, False),
+                ("new", "C-02", True, 7, True),
+                ("overtaken", "C5", None, None, True),
+                ("stored", None, None, 3, True),
+                ("unnamed", None, None, None, False),
+            ]
+        assert "quarantine recovery: {'repaired_bodies': 2, 'unrepaired_bodies': 13}" in caplog.messages
+        rejects = Warehouse(spark, str(tmp_path)).table("quarantine/repaired_matches").read()
+        assert tuples(rejects, "fetch_seq", "participant_pos", "reject_reason") == [(1, 3, "null_puuid")]
+
 
 class TestLadders:
     def test_summoner_lookup(self, run):
@@ -376,6 +406,20 @@ class TestAudits:
             (1, "e", "only_landed", None),
         ]
 
+    def test_collection_coverage(self, run):
+        def totals(puuid, wins, losses=0):
+            return {"puuid": puuid, "wins": wins, "losses": losses}
+
+        first = [totals("a", None), totals("a", 5, 5), totals("a", 0), totals("reset", 9), totals("once", 1)]
+        last = [totals("a", 8, 6), totals("a", 99), totals("reset", 0), {"puuid": "once", "wins": 5}]
+        ladders = [ladder_fetch(20, last), ladder_fetch(21, first, fetched_at=at(10))]
+        seats = [{"puuid": "a"}, {"puuid": "a"}, {"puuid": "reset"}]
+        games = [match_fetch(seq, n, seats, gameCreation=millis(n)) for seq, n in enumerate([10, 15, 15, 20, 21])]
+        assert run("collection_coverage", ladder_fetches=ladders, match_fetches=games) == [
+            (1, "a", at(10), at(20), 4, 2, 0.5),
+            (1, "reset", at(10), at(20), -9, 2, None),
+        ]
+
 
 class TestStreams:
     def test_stream_new_match_ids(self, run):
