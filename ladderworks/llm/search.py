@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.sources.scratch import stage
 
+_BLOCK_VALUES = 2**22
 _QUERIES_AT_ONCE = 128
 _CELL = ["query_block", "candidate_block"]
 _FOUND = "query_id long, vec_id long, score long"
@@ -31,7 +32,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int
 
     Both inputs have an integer ``vec_id`` and an integer array ``vector``; see :func:`quantized`. The score is the
     exact inner product, and ties go to the smaller id. A query skips the candidate with its own id, and gets all
-    others if there are fewer than ``k``. A task holds about ``block_rows`` vectors of each side.
+    others if there are fewer than ``k``. A task holds about ``block_rows`` vectors of each side, fewer of long ones.
 
     Rows with a null id, a null vector or a null component take no part. Of rows that share an id, the greatest
     vector counts, once. Shorter and empty vectors are padded with zeros. An empty side gives no rows. Other columns
@@ -40,7 +41,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be positive")
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks, candidate_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
+    counts, widths = zip(*(side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)))
+    block_rows = min(block_rows, max(1, _BLOCK_VALUES // max(width or 1 for width in widths)))
+    query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.hash("vec_id"), F.lit(blocks))
