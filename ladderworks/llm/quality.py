@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.llm.frames import once, restored, set_aside, whole_text
+from ladderworks.llm.frames import restored, set_aside, whole_text
 from ladderworks.sources.scratch import pin, stage
 
 # SQL over a text's chars, words and lines, and its marks: all characters but white space and small or caseless letters.
