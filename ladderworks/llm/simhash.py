@@ -69,7 +69,8 @@ def drop_near_duplicates(
     leaders = classes.where("node = component").select("node.*")
     rows = set_aside(docs, *row_key(LARGEST_ID), F.to_json(F.struct("*").dropFields("text")).alias("others"))
     place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("others"))
-    return restored(rows.join(leaders, ROW_KEY, "left_semi").withColumn("place", place).where("place = 1"))
+    # Spark applies the limit before the shuffle too, so a much repeated row leaves each task only once.
+    return restored(rows.withColumn("place", place).where("place = 1").join(leaders, ROW_KEY))
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
