@@ -61,8 +61,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, with their number and digests of them and of their decoding."""
-    ranks = bpe.load_ranks()
-    round_trip = bpe.decode(bpe.encode(docs.select("doc_id", "text", "lang", "source"), ranks).drop("text"), ranks)
+    round_trip = bpe.encode_and_decode(docs.select(DOCUMENT_COLUMNS), bpe.load_ranks())
     return round_trip.select("doc_id", "lang", "source", "token_ids", *token_digest_columns())
 
 

@@ -3,7 +3,7 @@
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from itertools import batched, chain
 from pathlib import Path
 
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.llm.batches import as_strings, index_pieces, limit_batch_bytes
@@ -40,18 +40,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], split_pattern: str = SPL
     Null and empty texts have no tokens, and a long text without any break takes O(n log n). Each row is encoded by
     itself, so repeated rows, null ids and empty tables need no care. Other columns are kept, but for ``token_ids``.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary must have a token for every byte")
-    limit_batch_bytes(docs.sparkSession)
-    tables = docs.sparkSession.sparkContext.broadcast((dict(ranks), _pair_table(ranks)))
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        pieces, sequence, offsets = index_pieces(as_strings(texts), regex.compile(split_pattern).findall)
-        tokens = _piece_tokens([piece.encode() for piece in pieces], *tables.value).take(sequence)
-        return pa.ListArray.from_arrays(tokens.offsets.take(offsets), tokens.values)
-
-    return with_fields(docs, F.struct(encoded("text").alias("token_ids")))
+    encoded = _encoder(docs.sparkSession, ranks, split_pattern)
+    return with_fields(docs, F.struct(F.arrow_udf(encoded, "array<int>")("text").alias("token_ids")))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -60,31 +50,53 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     No tokens give no bytes. The result is null if the list is null or holds a null or unknown id. Other columns
     are kept, but for ``decoded``.
     """
-    limit_batch_bytes(rows.sparkSession)
-    vocabulary = rows.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    decoded = _decoder(rows.sparkSession, ranks)
+    return with_fields(rows, F.struct(F.arrow_udf(decoded, "binary")("token_ids").alias("decoded")))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker for each task instead of two.
+
+    It also adds ``packed_ids``: the ids as little-endian 32-bit integers, which training loaders map into memory.
+    """
+    encoded, decoded = _encoder(docs.sparkSession, ranks, split_pattern), _decoder(docs.sparkSession, ranks)
+
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = encoded(texts)
+        packed = pa.array((ids.values.to_numpy().astype("<u4").tobytes() for ids in lists), pa.binary())
+        return pa.StructArray.from_arrays([lists, packed, decoded(lists)], ["token_ids", "packed_ids", "decoded"])
+
+    return with_fields(docs, round_trip("text"))
 
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = max(vocabulary.value) + 1
-        spellings = pa.array(map(vocabulary.value.get, range(unknown + 1)), pa.binary())
-        for lists in batches:
-            ids = lists.values.fill_null(unknown).to_numpy()
-            tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
 
-    return with_fields(rows, F.struct(decoded("token_ids").alias("decoded")))
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], split_pattern: str) -> Callable[[pa.Array], pa.Array]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary must have a token for every byte")
+    limit_batch_bytes(spark)
+    tables = spark.sparkContext.broadcast((dict(ranks), _pair_table(ranks)))
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        pieces, sequence, offsets = index_pieces(as_strings(texts), regex.compile(split_pattern).findall)
+        tokens = _piece_tokens([piece.encode() for piece in pieces], *tables.value).take(sequence)
+        return pa.ListArray.from_arrays(tokens.offsets.take(offsets), tokens.values)
+
+    return encoded
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout that training loaders map into memory."""
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    limit_batch_bytes(spark)
+    by_rank = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_rank) + 1
+    spellings = spark.sparkContext.broadcast(pa.array(map(by_rank.get, range(unknown + 1)), pa.binary()))
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        rows = (ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists)
-        return pa.array(rows, pa.binary())
+    def decoded(lists: pa.Array) -> pa.Array:
+        ids = lists.values.fill_null(unknown).to_numpy()
+        tokens = spellings.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
 
-    return packed(token_ids)
+    return decoded
 
 
 def _pair_table(ranks: Mapping[bytes, int]) -> np.ndarray:

@@ -70,14 +70,14 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 def token_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     ranks = bpe.load_ranks(folder=tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks), ranks).select("doc_id", *token_digest_columns())
+    return bpe.encode_and_decode(_texts(spark, data_dir), ranks).select("doc_id", *token_digest_columns())
 
 
 def token_digest_columns() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of rows that were encoded and decoded again."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 

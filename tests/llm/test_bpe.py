@@ -87,5 +87,5 @@ def test_the_digests_of_the_sample_come_from_one_encoding(spark, sample_dir, ran
         packed = struct.pack(f"<{len(ids)}I", *ids)
         expected.append((doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()))
     digests = token_digests(spark, sample_dir)
-    assert physical_plan(digests).count("encoded(") == 1
+    assert physical_plan(digests).count("ArrowEvalPython") == 1
     assert tuples(digests) == sorted(expected)
