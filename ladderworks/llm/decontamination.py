@@ -83,7 +83,7 @@ class PieceIndex:
     def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float, min_words: int) -> None:
         ids, spellings = defaultdict(set), {}
         for item_id, text in items:
-            ids[tuple(spellings.setdefault(word, word) for word in _WORD.findall(_folded(text)))].add(item_id)
+            ids[tuple(spellings.setdefault(word, word) for word in _words(text))].add(item_id)
         self._items = [
             (words, min(len(words) - 1, int(error_rate * len(words) + 1e-9)), own_ids)
             for words, own_ids in ids.items()
@@ -96,8 +96,7 @@ class PieceIndex:
                 self._pieces_by_length[length].setdefault(words[offset : offset + length], []).append((number, offset))
 
     def search(self, text: str) -> list[Leak]:
-        text = _folded(text)
-        words, spans, leaks = _WORD.findall(text), [], set()
+        words, spans, leaks = _words(text), [], set()
         for number, starts in self._likely_starts(words).items():
             item, budget, item_ids = self._items[number]
             edits, end = min(
@@ -154,9 +153,9 @@ def _windows(starts: Iterable[int], before: int, after: int) -> list[list[int]]:
     return windows
 
 
-def _folded(text: str) -> str:
-    """Lower case of the same length. Only the dotted capital I would become two code points."""
-    return text.replace("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "i").lower()
+def _words(text: str) -> list[str]:
+    """The words without case, as many as the text has. ``casefold`` would add marks that split some of them."""
+    return _WORD.findall(text.replace("İ", "i").lower().replace("ß", "ss"))
 
 
 def _leaks(items: Broadcast, error_rate: float, min_words: int) -> Column:
