@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a <> b")
     edges = pin(pairs.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent").distinct())
     while not _only_stars(edges):
-        hot = find_hot_keys(edges.selectExpr("explode(array(child, parent)) AS node"), ["node"])
+        hot = find_hot_keys(edges.selectExpr("explode(array(child, parent)) AS node"), ["node"], 2 * edges.count())
 
         grandparents = _lowest_parents(edges).toDF("parent", "lowest")
         lifted = join_by_key(edges, grandparents, ["parent"], "left", hot)
