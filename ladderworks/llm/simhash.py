@@ -111,7 +111,8 @@ def _classes(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFram
 
 def _small_buckets(nodes: DataFrame, parts: int, bucket_rows: int) -> DataFrame:
     """Copy the nodes into buckets of at most ``bucket_rows``; any two within ``parts - 1`` bits share one."""
-    rows = _split(nodes.withColumns({"bucket": F.lit(0).cast("long"), "masks": _dealt_bits(F.lit(-1), parts)}))
+    first_masks = nodes.sparkSession.sql("SELECT -1L AS bits").select(_dealt_bits(F.col("bits"), parts)).first()[0]
+    rows = _split(nodes.withColumns({"bucket": F.expr("0L"), "masks": F.lit(first_masks).cast("array<bigint>")}))
     settled = []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
