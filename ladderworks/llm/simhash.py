@@ -19,7 +19,7 @@ from ladderworks.llm.batches import as_bytes, limit_batch_bytes
 from ladderworks.llm.bit_planes import close_pairs
 from ladderworks.llm.frames import LARGEST_ID, ROW_KEY, restored, row_key, set_aside
 from ladderworks.operators.graphs import connected_components
-from ladderworks.operators.skew import join_by_key
+from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.sources.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -49,7 +49,8 @@ def near_duplicate_groups(
     """
     prints = _fingerprinted(docs, shingle_words)
     classes = stage(_classes(prints, max_distance, bucket_rows).select("fingerprint", "component.id_key"))
-    labelled = join_by_key(prints.select("doc_id", "fingerprint"), classes, ["fingerprint"])
+    copied = find_hot_keys(prints, ["fingerprint"], prints.count())
+    labelled = join_by_key(prints.select("doc_id", "fingerprint"), classes, ["fingerprint"], hot=copied)
     component_id = F.coalesce(F.nullif(F.col("id_key"), F.lit(LARGEST_ID)), "doc_id")
     return labelled.select("doc_id", "fingerprint", component_id.alias("component_id"))
 
