@@ -7,7 +7,7 @@ per document that loses a line.
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.llm.frames import ROW_KEY, once, original, restored, row_key, set_aside, whole_text
@@ -82,7 +82,7 @@ def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
 
 def _repeats(occurrences: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences outside the first document of each hash that has at least ``min_documents``."""
-    hot = find_hot_keys(occurrences, _HASH)
+    hot = find_hot_keys(occurrences, _HASH, occurrences.count())
     slices = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = hot.contain(_HASH) if hot else F.lit(False)
     sliced = occurrences.withColumn("slice", F.when(is_hot, F.pmod(F.hash(*ROW_KEY), F.lit(slices))).otherwise(0))
