@@ -8,6 +8,7 @@ from ladderworks.operators.timeline import Timeline
 from ladderworks.operators.upsert import BATCH_ORDER, accepted, batch_changes, collapse, rejected
 from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.schemas import COUNTERS, FACT_KEY
+from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table, read_tables
 from ladderworks.sources.scratch import pin
 from ladderworks.sources.tables import Table
@@ -58,8 +59,11 @@ def participant_change_log(spark: SparkSession, data_dir: str, *, output_dir: st
 
 def load_batches(batches: DataFrame, warehouse: Warehouse) -> None:
     """Quarantine the rows that cannot be stored and upsert the rest."""
-    quarantine_rows(batches, warehouse)
-    apply_changes(pin(batch_changes(batches)), warehouse)
+    side_by_side(
+        warehouse.spark,
+        lambda: quarantine_rows(batches, warehouse),
+        lambda: apply_changes(pin(batch_changes(batches)), warehouse),
+    )
 
 
 def quarantine_rows(batches: DataFrame, warehouse: Warehouse) -> Table:
