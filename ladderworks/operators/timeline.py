@@ -125,8 +125,10 @@ class Timeline:
             ends = own.where(self.hot.contain(self.key)).where("_near_end").groupBy(*self.key, "_slice")
             end = f"struct(_place AS size, run_length AS run, {outcome} AS outcome, _values AS values)"
             carried = self._recent_before(pin(ends.agg(F.expr(f"sort_array(collect_list({end})) AS _ends"))), rows)
-            missing = f"filter(coalesce(_tail, array()), (each, i) -> size(_tail) - i + _place <= {rows})"
-            corrected = {name: f"aggregate({missing}.{name}, {name}, (sum, each) -> sum + each)" for name in values}
+            # Only the first rows of a slice lack any values, and only they should pay for the lambdas.
+            is_short = f"_place < {rows} AND _tail IS NOT NULL"
+            missing = f"filter(_tail, (each, i) -> size(_tail) - i + _place <= {rows})"
+            corrected = {n: f"if({is_short}, aggregate({missing}.{n}, {n}, (a, b) -> a + b), {n})" for n in values}
             corrected["run_length"] = f"run_length + if(run_length = _place AND {outcome} = _outcome, _run, 0)"
             own = self._stitch(own, carried, corrected).frame
         return replace(self, frame=own.drop("_values", *steps))
