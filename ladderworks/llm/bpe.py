@@ -10,16 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.llm.batches import as_strings, index_pieces, limit_batch_bytes
+from ladderworks.llm.batches import limit_batch_bytes
 from ladderworks.llm.frames import with_fields
 from ladderworks.llm.merge_trees import NO_PAIR, NO_TOKEN, merge_many, merge_one, tree_width
-
-# The pattern that cuts a text into pieces for the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from ladderworks.llm.pieces import SPLIT_PATTERN, split_texts
 
 _SHORT_PIECE_BYTES = 64
 _LEAVES_AT_ONCE = 2**16
@@ -77,9 +74,10 @@ def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], split_pattern: str
     tables = spark.sparkContext.broadcast((dict(ranks), _pair_table(ranks)))
 
     def encoded(texts: pa.Array) -> pa.Array:
-        pieces, sequence, offsets = index_pieces(as_strings(texts), regex.compile(split_pattern).findall)
-        tokens = _piece_tokens([piece.encode() for piece in pieces], *tables.value).take(sequence)
-        return pa.ListArray.from_arrays(tokens.offsets.take(offsets), tokens.values)
+        pieces = split_texts(texts, split_pattern)
+        distinct = pieces.values.dictionary_encode()
+        tokens = _piece_tokens(distinct.dictionary.to_pylist(), *tables.value).take(distinct.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(pieces.offsets), tokens.values)
 
     return encoded
 

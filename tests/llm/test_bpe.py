@@ -1,14 +1,18 @@
 import random
 import struct
 from hashlib import sha256
+from itertools import batched, chain
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ladderworks.llm import bpe
 from ladderworks.llm.merge_trees import merge_one
+from ladderworks.llm.pieces import split_texts
 from ladderworks.llm.queries import token_digests
 from tests.llm.support import (
     assert_extras_survive,
@@ -20,6 +24,8 @@ from tests.llm.support import (
 )
 from tests.support import tuples
 
+FRAGMENTS = [*"''  \n\t\x00\x1c\x85\u2028stmdrevlS7²!é語😀", "'re", "'ve", "'ll", "'s"]
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -41,6 +47,19 @@ def test_one_tree_merges_like_the_library(ranks, unsplit_encoder, text):
     assert text.encode() in ranks or merge_one(text.encode(), ranks) == unsplit_encoder(text)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
+def test_a_batch_is_cut_where_the_pattern_cuts_each_text(texts):
+    expected = [[piece.encode() for piece in regex.findall(bpe.SPLIT_PATTERN, text or "")] for text in texts]
+    assert split_texts(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_any_other_pattern_can_cut_the_pieces(spark, ranks):
+    pattern, texts = r"(\p{N}{1,3})|[^\p{N}]+", ["in 1234567 ways", "", "é 12"]
+    encoded = bpe.encode(documents(spark, list(enumerate(texts))), ranks, pattern)
+    assert tuples(encoded, "doc_id", "token_ids") == list(enumerate(map(library_encoder(ranks, pattern), texts)))
+
+
 def test_of_equal_pairs_the_leftmost_merges_first(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 300}
     encoded = bpe.encode(documents(spark, [(0, "aaa"), (1, "a" * 201)]), ranks)
@@ -64,6 +83,15 @@ def test_odd_texts_encode_like_the_library_and_decode_exactly(spark, vocabulary)
     assert_extras_survive(result.where("length(text) < 9"), "token_ids", "decoded")
 
 
+def test_every_character_is_split_like_the_library(spark, ranks):
+    # A contraction is one token after a letter or a number, but loses its apostrophe to any other character.
+    characters = map(chr, chain(range(0xD800), range(0xE000, 0x40000)))
+    texts = ["'s".join(some) for some in batched(characters, 4096)]
+    encoded = bpe.encode(documents(spark, list(enumerate(texts))), ranks)
+    expected = library_encoder(ranks)
+    assert [n for n, ids in tuples(encoded, "doc_id", "token_ids") if ids != expected(texts[n])] == []
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xff"]], [], None, [None], [-1], [len(ranks)], [1, 10**9]]
     decoded = bpe.decode(table(spark, "n int, token_ids array<int>", list(enumerate(lists))).coalesce(1), ranks)
