@@ -5,6 +5,7 @@ A token sits at the position of its first byte, and the live positions form a do
 the leftmost pair of the lowest rank. A merge changes three leaves, and ``n`` bytes take O(n log n) steps.
 """
 
+from array import array
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -19,10 +20,10 @@ def tree_width(length: int) -> int:
 
 
 def merge_one(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The tokens of one piece of any length."""
+    """The tokens of one piece of any length. The tree and the links take at most 48 bytes for each of its bytes."""
     length, width = len(piece), tree_width(len(piece))
-    after, before = list(range(1, length + 1)), list(range(-1, length))
-    tree = [NO_PAIR * width] * (2 * width)
+    after, before = array("q", range(1, length + 1)), array("q", range(-1, length))
+    tree = array("q", [NO_PAIR * width]) * (2 * width)
 
     def update(at: int) -> None:
         rank = ranks.get(piece[at : after[after[at]]], NO_PAIR) if after[at] < length else NO_PAIR
