@@ -165,7 +165,8 @@ class Timeline:
     def _stitch(self, own: DataFrame, carried: DataFrame, corrected: dict[str, str]) -> "Timeline":
         """Correct what each slice found by itself with its row of ``carried``. The join reuses the window's shuffle."""
         joined = own.join(pin(carried), [*self.key, "_slice"], "left")
-        return replace(self, frame=_with(joined, corrected).select(own.columns))
+        quoted = [f"`{name.replace('`', '``')}`" for name in own.columns]
+        return replace(self, frame=_with(joined, corrected).select(quoted))
 
     def _hot_rows(self) -> DataFrame:
         return self.frame.where(self.hot.contain(self.key))

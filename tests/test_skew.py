@@ -68,6 +68,12 @@ def test_recent_sums_and_runs_carry_over_slices(spark, partitions):
     assert sliced.hot and not plain.hot and tuples(recent(sliced)) == tuples(recent(plain))
 
 
+def test_a_sliced_timeline_carries_columns_of_any_name(spark, small_keys_are_hot):
+    rows = spark.range(300).selectExpr("id", "1 AS `a.b`", "2 AS `c``d`")
+    timeline = Timeline.of(rows, [], ["id"])
+    assert timeline.hot and sorted(timeline.numbered("place").rows.collect()) == [(n, 1, 2, n + 1) for n in range(300)]
+
+
 def test_a_filtered_and_salted_semi_join_equals_the_plain_one(spark, small_keys_are_hot):
     rows, lookup = skewed(spark, 1200).withColumn("key", F.expr("nullif(key, 6)")), spark.range(0, 50, 2).toDF("key")
     assert tuples(among(rows, lookup, ["key"], spread_by="tie")) == tuples(rows.join(lookup, "key", "left_semi"))
