@@ -18,7 +18,7 @@ from ladderworks.sources.scratch import stage
 _BLOCK_VALUES = 2**22
 _QUERIES_AT_ONCE = 128
 _CELL = ["query_block", "candidate_block"]
-_FOUND = "query_id long, vec_id long, score long"
+_FOUND = ["query_row", "query_id", "vec_id", "score"]
 
 
 def quantized(vector: Column, scale: float = 256) -> Column:
@@ -34,9 +34,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int
     exact inner product, and ties go to the smaller id. A query skips the candidate with its own id, and gets all
     others if there are fewer than ``k``. A task holds about ``block_rows`` vectors of each side, fewer of long ones.
 
-    Rows with a null id, a null vector or a null component take no part. Of rows that share an id, the greatest
-    vector counts, once. Shorter and empty vectors are padded with zeros. An empty side gives no rows. Other columns
-    are ignored. A result that does not fit a bigint is an error.
+    Rows with a null id, a null vector or a null component take no part. Rows that are repeated or share an id each
+    count: as a query each gets its own ``k`` results, and as a candidate its own rank. Shorter and empty vectors are
+    padded with zeros. An empty side gives no rows. Other columns are ignored. A score beyond a bigint is an error.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be positive")
@@ -46,16 +46,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int
     query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
 
     def own(blocks: int) -> Column:
-        return F.pmod(F.hash("vec_id"), F.lit(blocks))
+        return F.pmod(F.hash("row"), F.lit(blocks))
 
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    asked = queries.select("*", own(query_blocks), every(candidate_blocks)).toDF("vec_id", "vector", *_CELL)
-    held = candidates.select("*", every(query_blocks), own(candidate_blocks)).toDF("vec_id", "vector", *_CELL)
+    asked = queries.select("*", own(query_blocks), every(candidate_blocks)).toDF(*queries.columns, *_CELL)
+    held = candidates.select("*", every(query_blocks), own(candidate_blocks)).toDF(*candidates.columns, *_CELL)
     cells = asked.groupBy(*_CELL).cogroup(held.groupBy(*_CELL))
-    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), _FOUND)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    schema = ", ".join(f"{name} long" for name in _FOUND)
+    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), schema)
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -69,11 +70,11 @@ class SortedLists:
         self.scored_pairs = 0
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
-        """The ``k`` best candidates of each query. The queries go down the lists together, in doubling strides.
+        """The ``k`` best candidates of each query: the position of the ``query``, their ``vec_id`` and ``score``.
 
-        A positive weight reads its list from the top and a negative one from the bottom. Each candidate met is
-        scored in full. A query is done when its kth score exceeds the threshold: the score of a vector made of the
-        values last read, which no candidate not yet met can beat.
+        The queries go down the lists together, in doubling strides. A positive weight reads its list from the top and
+        a negative one from the bottom. Each candidate met is scored in full. A query is done when its kth score
+        exceeds the threshold: the score of a vector made of the values last read, which no unseen candidate can beat.
         """
         count = len(self.ids)
         # One number orders by score and then by id: score * count + (count - 1 - position).
@@ -99,18 +100,19 @@ class SortedLists:
         query, place = np.nonzero(best > -math.inf)
         keys = best[query, place]
         positions = count - 1 - (keys % count).astype(np.int64)
-        return {"query_id": query_ids[query], "vec_id": self.ids[positions], "score": (keys // count).astype(np.int64)}
+        return {"query": query, "vec_id": self.ids[positions], "score": (keys // count).astype(np.int64)}
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part, each with a ``row`` number of its own. Blocks go by that, so no id can crowd one."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     whole = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return stage(whole.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    return stage(whole.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
-        return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
+        return pa.table({name: pa.array([], pa.int64()) for name in _FOUND})
     candidates = candidates.sort_by("vec_id")
     matrix = _padded(pa.chunked_array([*queries["vector"].chunks, *candidates["vector"].chunks]))
     # Doubles are exact below 2 ** 53 and multiply fast; beyond that, Python's integers take over.
@@ -118,9 +120,12 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     matrix = matrix.astype(float if (largest**2 * matrix.shape[1] + 1) * len(candidates) < 2**53 else object)
 
     lists = SortedLists(candidates["vec_id"].to_numpy(), matrix[len(queries) :])
-    query_ids = queries["vec_id"].to_numpy()
-    batches = np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _QUERIES_AT_ONCE))
-    return pa.concat_tables(pa.table(lists.search(query_ids[batch], matrix[batch], k)) for batch in batches)
+    query_rows, query_ids, results = queries["row"].to_numpy(), queries["vec_id"].to_numpy(), []
+    for batch in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _QUERIES_AT_ONCE)):
+        found = lists.search(query_ids[batch], matrix[batch], k)
+        asked = batch[found["query"]]
+        results.append(pa.table([query_rows[asked], query_ids[asked], found["vec_id"], found["score"]], _FOUND))
+    return pa.concat_tables(results)
 
 
 def _padded(vectors: pa.ChunkedArray) -> np.ndarray:

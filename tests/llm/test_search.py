@@ -1,5 +1,6 @@
 import math
 import random
+from collections.abc import Collection
 
 import numpy as np
 import pytest
@@ -17,12 +18,12 @@ def vectors(spark, rows):
     return table(spark, "vec_id long, vector array<long>", list(rows))
 
 
-def brute_force(queries: dict, candidates: dict, k: int) -> list[tuple]:
+def brute_force(queries: Collection[tuple], candidates: Collection[tuple], k: int) -> list[tuple]:
     found = []
-    for query_id, query in sorted(queries.items()):
-        scored = [(-sum(a * b for a, b in zip(query, other)), n) for n, other in candidates.items() if n != query_id]
+    for query_id, query in queries:
+        scored = [(-sum(a * b for a, b in zip(query, other)), n) for n, other in candidates if n != query_id]
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scored)[:k], 1)]
-    return found
+    return sorted(found)
 
 
 @settings(deadline=None, max_examples=300)
@@ -30,7 +31,7 @@ def brute_force(queries: dict, candidates: dict, k: int) -> list[tuple]:
 def test_stopping_early_never_changes_the_result_even_with_many_ties(rows, k, asked):
     matrix, ids = np.array(rows, float), np.arange(len(rows))
     found = SortedLists(ids, matrix).search(ids[:asked], matrix[:asked], k)
-    expected = brute_force(dict(enumerate(rows[:asked])), dict(enumerate(rows)), k)
+    expected = brute_force(list(enumerate(rows[:asked])), list(enumerate(rows)), k)
     assert sorted(zip(*found.values())) == sorted((query, n, score) for query, _, n, score in expected)
 
 
@@ -46,16 +47,24 @@ def test_blocks_do_not_change_the_result(spark, block_rows):
     rows = {n: [1, 1, 1, 1] if n % 3 == 0 else [chance.randint(-3, 3) for _ in range(4)] for n in range(90)}
     asked = {n: vector for n, vector in rows.items() if n % 4 == 0}
     found = top_k(vectors(spark, asked.items()), vectors(spark, rows.items()), 5, block_rows=block_rows)
-    assert tuples(found) == brute_force(asked, rows, 5)
+    assert tuples(found) == brute_force(asked.items(), rows.items(), 5)
 
 
 def test_odd_vectors(spark):
     usable = {1: [2, 5], 2: [], 3: [0, 0, 0], 4: [3], 5: [2**30 + 1, -7, 1], 6: [2**30 + 3, 1]}
-    unusable = [(None, [9, 9]), (7, None), (8, [1, None]), (1, [2, 5]), (1, [1, 9])]
-    rows = with_clashing_columns(vectors(spark, [*usable.items(), *unusable]))
+    usable = [*usable.items(), (1, [2, 5]), (1, [1, 9])]
+    unusable = [(None, [9, 9]), (7, None), (8, [1, None])]
+    rows = with_clashing_columns(vectors(spark, [*usable, *unusable]))
     assert tuples(top_k(rows, rows, 10)) == brute_force(usable, usable, 10)
 
 
+def test_no_vector_is_lost_when_one_id_has_a_third_of_the_rows(spark):
+    chance = random.Random(2)
+    rows = [(n if n % 3 else 0, [chance.randint(-9, 9) for _ in range(4)]) for n in range(90)]
+    found = top_k(vectors(spark, rows[:20]), vectors(spark, rows), 5, block_rows=7)
+    assert tuples(found) == brute_force(rows[:20], rows, 5)
+
+
 def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     none, one = vectors(spark, []), vectors(spark, [(1, [1])])
     assert [top_k(*sides, 3).collect() for sides in [(none, one), (one, none), (one, one)]] == [[], [], []]
