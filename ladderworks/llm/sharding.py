@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ladderworks.llm.balanced_tree import BalancedTree
 from ladderworks.llm.frames import id_key, restored, set_aside, whole_text
-from ladderworks.operators.skew import join_by_key
+from ladderworks.operators.skew import HotKeys, find_hot_keys, join_by_key
 from ladderworks.operators.timeline import Timeline
-from ladderworks.sources.scratch import stage
+from ladderworks.sources.scratch import pin, stage
 
 SizeCounts = Sequence[tuple[int, int]]
 
@@ -70,16 +70,17 @@ def pack_shards(
         F.xxhash64(whole_text() if group is None else group).alias("group_key"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    members = stage(rows.groupBy(*_MEMBER).agg(F.count("*").alias("repeats"), F.sum("size").alias("size")))
+    members = stage(rows.select(*_MEMBER, "size"))
     groups = stage(members.groupBy("group_key").agg(F.sum("size").alias("size")))
 
     size_counts = sorted(zip(*groups.groupBy("size").count().toArrow().to_pydict().values()), reverse=True)
     packing = best_fit_decreasing(size_counts, capacity) if capacity else even_packing(size_counts, shards)
 
-    placed = stage(join_by_key(members.drop("size"), stage(_group_shards(groups, packing)), ["group_key"]))
-    seats = Timeline.of(placed, ["shard"], _MEMBER).running_sum(end_slot="repeats").rows
-    repeat = F.row_number().over(Window.partitionBy(*_MEMBER).orderBy(F.lit(0)))
-    return restored(rows.join(seats, _MEMBER).withColumn("slot", F.col("end_slot") - repeat), "size", "shard", "slot")
+    placed = join_by_key(members.drop("size"), stage(_group_shards(groups, packing)), ["group_key"])
+    counted = stage(placed.groupBy(*_MEMBER, "shard").agg(F.count("*").alias("repeats")))
+    seats = Timeline.of(counted, ["shard"], _MEMBER).running_sum(end_slot="repeats").rows
+    seated = _seated(rows, seats, find_hot_keys(members, _MEMBER, members.count()))
+    return restored(seated.withColumn("slot", F.col("end_slot") - F.col("repeat")), "size", "shard", "slot")
 
 
 def write_shards(packed: DataFrame, path: str) -> None:
@@ -127,6 +128,22 @@ def even_packing(size_counts: SizeCounts, shards: int) -> Packing:
         capacity += step
 
 
+def _seated(rows: DataFrame, seats: DataFrame, hot: HotKeys) -> DataFrame:
+    """Join the rows with their seats, and number as ``repeat`` those that share an id and a group.
+
+    They can be a large part of all rows, as when a much copied text has no ids. Then they are numbered in slices.
+    """
+    repeat = F.row_number().over(Window.partitionBy(*_MEMBER).orderBy(F.lit(0)))
+    is_hot = hot.contain(_MEMBER) if hot else F.lit(False)
+    seated = rows.where(~is_hot).join(seats, _MEMBER).withColumn("repeat", repeat)
+    if not hot:
+        return seated
+    copies = pin(rows.where(is_hot).withColumn("copy", F.monotonically_increasing_id()))
+    numbered = Timeline.of(copies, _MEMBER, ["copy"]).numbered("repeat").rows.drop("copy")
+    # There is one seat for each hot key, so at most two for each shuffle partition.
+    return seated.unionByName(numbered.join(F.broadcast(seats.where(is_hot)), _MEMBER))
+
+
 def _group_shards(groups: DataFrame, packing: Packing) -> DataFrame:
     runs = groups.sparkSession.sparkContext.broadcast((np.array(packing.run_ends), np.array(packing.run_shards)))
 

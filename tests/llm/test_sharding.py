@@ -13,7 +13,7 @@ from ladderworks.llm.balanced_tree import BalancedTree
 from ladderworks.llm.queries import shard_manifest
 from ladderworks.llm.sharding import best_fit_decreasing, even_packing, pack_shards, write_shards
 from tests.llm.support import assert_extras_survive, documents, prose, stored_rows, with_clashing_columns
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def one_by_one(sizes: list[int], capacity: int) -> list[int]:
@@ -84,6 +84,17 @@ def test_documents_get_the_textbook_shards_with_hot_groups_split(spark, small_ke
     assert sorted(rows, key=lambda row: (row.shard, row.slot)) == sorted(rows, key=lambda row: (row.shard, row.doc_id))
 
 
+def test_copies_without_ids_are_numbered_by_several_tasks(spark, small_keys_are_hot):
+    docs = with_clashing_columns(documents(spark, [(n, prose(n, 3)) if n % 3 else (None, "copy") for n in range(600)]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = pack_shards(docs, shards=4).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 600
+    assert_gapless([(row.shard, row.slot) for row in rows])
+    copies = [row for row in rows if row.doc_id is None]
+    assert sorted((row.shard, row.slot) for row in copies) == [(copies[0].shard, slot) for slot in range(200)]
+    assert max(Counter(row.task for row in copies).values()) < 150
+
+
 def test_a_giant_group_leaves_the_other_shards_even():
     assert even_packing([(5000, 1), (1, 300)], 4).loads == [5000, 100, 100, 100]
 
