@@ -77,7 +77,9 @@ def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
         F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     )
     keyed = stripped.where(F.length("line") >= min_length).select(*ROW_KEY, "position", key.alias("key"))
-    return keyed.selectExpr("xxhash64(0, key) AS high", "xxhash64(1, key) AS low", *ROW_KEY, "position")
+    hashed = keyed.selectExpr("xxhash64(0, key) AS high", "xxhash64(1, key) AS low", *ROW_KEY, "position")
+    # Repeated rows differ in nothing but where they were read, which lets their lines go to different slices.
+    return hashed.withColumn("origin", F.spark_partition_id())
 
 
 def _repeats(occurrences: DataFrame, min_documents: int) -> DataFrame:
@@ -85,7 +87,8 @@ def _repeats(occurrences: DataFrame, min_documents: int) -> DataFrame:
     hot = find_hot_keys(occurrences, _HASH, occurrences.count())
     slices = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = hot.contain(_HASH) if hot else F.lit(False)
-    sliced = occurrences.withColumn("slice", F.when(is_hot, F.pmod(F.hash(*ROW_KEY), F.lit(slices))).otherwise(0))
+    own_slice = F.when(is_hot, F.pmod(F.hash(*ROW_KEY, "origin"), F.lit(slices))).otherwise(0)
+    sliced = occurrences.withColumn("slice", own_slice).drop("origin")
 
     in_order = Window.partitionBy(*_HASH, "slice").orderBy(F.desc("id_key"), "position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -53,6 +53,12 @@ def test_random_documents_match_brute_force(spark, min_hot_rows):
         assert tuples(dedup_lines(documents(spark, rows), min_length=3, min_documents=5)) == brute_force(rows, 3, 5)
 
 
+def test_a_row_that_is_repeated_in_every_partition_counts_as_one_document(spark, small_keys_are_hot):
+    rows = [(3, "own line\nshared")] * 200 + [(n, f"line {n}\nshared") for n in range(10)]
+    found = dedup_lines(documents(spark, rows).repartition(7), min_length=3, min_documents=2)
+    assert tuples(found) == brute_force(rows, 3, 2)
+
+
 def test_the_thresholds_are_inclusive_and_the_keeper_keeps_its_repeats(spark):
     rows = [(n, f"{'x' * 40}\n{'y' * 39}\n{'z' * 40 if n else ''}\n{'x' * 40}") for n in range(5)]
     found = dedup_lines(documents(spark, rows))
