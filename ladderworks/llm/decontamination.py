@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, also where a few words were changed, added or left out.
 
 An item that may have ``k`` errors is cut into ``k + 1`` pieces, of which any occurrence must hold one unchanged.
-Only the surroundings of such exact hits are verified, with the bit-parallel edit distance of Myers (1999).
+Only the surroundings of such exact hits are verified, with the bit-parallel edit distance of Myers (1999). A stock
+phrase can be a piece of thousands of items, so those with over ``k`` words that the text lacks are ruled out first.
 """
 
 import math
@@ -110,13 +111,19 @@ class PieceIndex:
         return sorted(leaks, key=lambda leak: (leak[0], leak[1] is None, leak))
 
     def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """For each item with a piece among the words, where the item would start if there were no errors."""
-        starts = defaultdict(set)
+        """For each item with a piece and enough of its words in the text, where it would start without any error."""
+        hits = defaultdict(list)
         for length, pieces in self._pieces_by_length.items():
             runs = zip(*(islice(words, skip, None) for skip in range(length)))
             for position in compress(count(), map(pieces.__contains__, runs)):
-                for number, offset in pieces[tuple(words[position : position + length])]:
-                    starts[number].add(position - offset)
+                hits[tuple(words[position : position + length])].append(position)
+
+        starts, vocabulary = defaultdict(set), set(words) if hits else set()
+        for piece, positions in hits.items():
+            for number, offset in self._pieces_by_length[len(piece)][piece]:
+                item, budget, _ = self._items[number]
+                if number in starts or sum(map(vocabulary.__contains__, item)) >= len(item) - budget:
+                    starts[number].update(position - offset for position in positions)
         return starts
 
 
