@@ -3,7 +3,7 @@
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -18,7 +18,8 @@ from ladderworks.llm.frames import with_fields
 from ladderworks.llm.merge_trees import NO_PAIR, NO_TOKEN, merge_many, merge_one, tree_width
 from ladderworks.llm.pieces import SPLIT_PATTERN, split_texts
 
-_SHORT_PIECE_BYTES = 64
+# With fewer trees than this, a step of all of them as arrays costs more than a step of each by itself.
+_MIN_TREES_TOGETHER = 48
 _LEAVES_AT_ONCE = 2**16
 
 
@@ -109,25 +110,26 @@ def _pair_table(ranks: Mapping[bytes, int]) -> np.ndarray:
 
 
 def _piece_tokens(pieces: list[bytes], ranks: Mapping[bytes, int], pair_table: np.ndarray) -> pa.ListArray:
-    """The tokens of each piece. Short pieces that need trees of the same width are merged side by side."""
-    singly, by_width = {}, defaultdict(list)
+    """The tokens of each piece. Where many pieces need trees of the same width, they are merged side by side."""
+    whole, by_width = {}, defaultdict(list)
     for number, piece in enumerate(pieces):
         if piece in ranks:
-            singly[number] = [ranks[piece]]
-        elif len(piece) > _SHORT_PIECE_BYTES:
-            singly[number] = merge_one(piece, ranks)
+            whole[number] = [ranks[piece]]
         else:
             by_width[tree_width(len(piece))].append(number)
 
-    lists = [pa.array(singly.values(), pa.list_(pa.int32()))]
+    lists = [pa.array(whole.values(), pa.list_(pa.int32()))]
     for width, numbers in by_width.items():
-        for some in batched(numbers, _LEAVES_AT_ONCE // width):
-            lists.append(_merged_together([pieces[number] for number in some], width, ranks, pair_table))
-    return pa.concat_arrays(lists).take(np.argsort(np.fromiter(chain(singly, *by_width.values()), np.int64)))
+        for some in batched(map(pieces.__getitem__, numbers), max(1, _LEAVES_AT_ONCE // width)):
+            if len(some) < _MIN_TREES_TOGETHER:
+                lists.append(pa.array([merge_one(piece, ranks) for piece in some], pa.list_(pa.int32())))
+            else:
+                lists.append(_merged_together(some, width, ranks, pair_table))
+    return pa.concat_arrays(lists).take(np.argsort(np.fromiter(chain(whole, *by_width.values()), np.int64)))
 
 
 def _merged_together(
-    pieces: list[bytes], width: int, ranks: Mapping[bytes, int], pair_table: np.ndarray
+    pieces: Sequence[bytes], width: int, ranks: Mapping[bytes, int], pair_table: np.ndarray
 ) -> pa.ListArray:
     known_pairs, their_ranks = pair_table
 

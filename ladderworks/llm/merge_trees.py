@@ -50,7 +50,7 @@ def merge_one(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def merge_many(tokens: np.ndarray, pair_ranks: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The same for many short pieces, whose trees take their steps together as array operations.
+    """The same for many pieces, whose trees take their steps together as array operations.
 
     Each row of ``tokens`` holds a piece's single-byte tokens, padded with ``NO_TOKEN`` to a power of two.
     ``pair_ranks`` gives the token that two tokens merge into, or ``NO_PAIR``. In the result, positions that have been

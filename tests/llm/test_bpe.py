@@ -1,7 +1,7 @@
 import random
 import struct
 from hashlib import sha256
-from itertools import batched, chain
+from itertools import batched, chain, product
 
 import pyarrow as pa
 import pytest
@@ -65,6 +65,10 @@ def test_of_equal_pairs_the_leftmost_merges_first(spark):
     encoded = bpe.encode(documents(spark, [(0, "aaa"), (1, "a" * 201)]), ranks)
     assert [ids for _, ids in tuples(encoded, "doc_id", "token_ids")] == [[300, 97], [300] * 100 + [97]]
 
+    endings = list(product(b"bcdefghijk", repeat=2))
+    side_by_side = bpe.encode(documents(spark, [(0, "".join(f" aaa{b:c}{c:c}" for b, c in endings))]), ranks)
+    assert side_by_side.first().token_ids == [token for ending in endings for token in (32, 300, 97, *ending)]
+
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_encode_like_the_library_and_decode_exactly(spark, vocabulary):
@@ -83,6 +87,12 @@ def test_odd_texts_encode_like_the_library_and_decode_exactly(spark, vocabulary)
     assert_extras_survive(result.where("length(text) < 9"), "token_ids", "decoded")
 
 
+def test_many_sentences_without_spaces_encode_like_the_library(spark, ranks):
+    chance, kana = random.Random(2), list(map(chr, range(0x3041, 0x3094)))
+    text = "。".join("".join(chance.choices(kana, k=chance.randint(10, 170))) for _ in range(1000))
+    assert bpe.encode(documents(spark, [(1, text)]), ranks).first().token_ids == library_encoder(ranks)(text)
+
+
 def test_every_character_is_split_like_the_library(spark, ranks):
     # A contraction is one token after a letter or a number, but loses its apostrophe to any other character.
     characters = map(chr, chain(range(0xD800), range(0xE000, 0x40000)))
