@@ -13,12 +13,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Let Python workers get 8 MB at a time, unless the session sets a limit of its own.
+    """Let Python workers get 4 MB at a time, unless the session sets a limit of its own.
 
     Text grows about twentyfold while it is taken apart, which is too much for Spark's default of 64 MB.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:

@@ -22,4 +22,4 @@ def test_the_batch_limit_yields_to_the_users_own(spark):
     chosen.conf.set(BATCH_BYTES, "1m")
     for session in (unset, chosen):
         limit_batch_bytes(session)
-    assert [session.conf.get(BATCH_BYTES) for session in (unset, chosen)] == ["8m", "1m"]
+    assert [session.conf.get(BATCH_BYTES) for session in (unset, chosen)] == ["4m", "1m"]
