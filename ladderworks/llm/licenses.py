@@ -2,8 +2,8 @@
 
 Sets of sizes ``p`` and ``t`` can reach a coefficient of ``d`` only if ``p`` lies between ``t * d / (2 - d)`` and
 ``t * (2 - d) / d``, and if they share at least the first of these numbers. The second bound rules out most templates
-for a whole document at once, and the first most of the rest for each passage. Neither loses a match, and the scan
-needs no shuffle.
+for a whole document at once, and most windows of words for the others. The first rules out most templates for each
+passage. Neither loses a match, and the scan needs no shuffle.
 """
 
 import json
@@ -20,7 +20,8 @@ _SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 _WORD = r"[\p{L}\p{N}]+"
 # Sentences, lines and paragraphs. A line without a word, such as an empty comment line, ends a paragraph.
 _PASSAGE_BREAKS = [r"(?<=[.!?])\s", r"\n", r"\n[^\p{L}\p{N}\n]*\n"]
-_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<bigint>, least: int, most: int>>"
+_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<bigint>, length: int, least: int, most: int>>"
+_FREE, _TAKEN = "0", "1"
 
 
 def scan_licenses(
@@ -32,6 +33,10 @@ def scan_licenses(
     closest template if that reaches ``min_dice``. Case, punctuation, spacing, comment marks and a few spellings do not
     count. Ties go to the first licence by name, and a repeated passage is listed once.
 
+    Each template is also compared with every window of as many words as it has, so it is found across paragraphs and
+    inside sentences. A window is listed unless closer matches (on a tie, longer ones) have taken half of it or more:
+    then it is the same notice again, shifted or read as a similar licence.
+
     Null and empty texts, and all of fewer than two words, have no match. Long texts are scanned in full. Each row is
     scanned by itself, so repeated rows, null ids and empty tables need no care. Other columns are kept, but for
     ``licenses``.
@@ -47,7 +52,8 @@ def scan_licenses(
         return (F.size("shared") >= template["least"]) & (overlap >= template["least"])
 
     candidates = F.filter(F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES_TYPE), within_reach)
-    matches = _matches(_normalised(F.col("text")), F.col("candidates"), min_dice)
+    known_at = F.expr(f"filter(sequence(0, size(bigrams) - 1), i -> bigrams[i] IN ({known}))")
+    matches = _matches(_normalised(F.col("text")), F.col("bigrams"), known_at, F.col("candidates"), min_dice)
     rows = (
         set_aside(docs, "text", _bigrams(_normalised(whole_text())).alias("bigrams"))
         .withColumn("shared", once(shared))
@@ -58,10 +64,11 @@ def scan_licenses(
 
 
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> list[dict]:
-    """Each template's bigrams, made by the same expression as those of the texts, with its size bounds."""
+    """Each template's bigrams, made by the same expression as those of the texts, with its length and size bounds."""
     wordings = F.from_json(F.lit(json.dumps([wording for _, wording in templates])), "array<string>")
-    distinct_bigrams = F.transform(wordings, lambda wording: F.array_distinct(_bigrams(_normalised(wording))))
-    bigram_sets = spark.sql("SELECT 1").select(distinct_bigrams).first()[0]
+    all_bigrams = F.transform(wordings, lambda wording: _bigrams(_normalised(wording)))
+    sequences = spark.sql("SELECT 1").select(all_bigrams).first()[0]
+    bigram_sets = [sorted(set(sequence)) for sequence in sequences]
     if not all(bigram_sets):
         raise ValueError("A template needs at least two words")
     ratio, rounding = min_dice / (2 - min_dice), 1e-9
@@ -69,19 +76,41 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dic
         {
             "license": name,
             "bigrams": bigrams,
+            "length": len(sequence),
             "least": math.ceil(len(bigrams) * ratio - rounding),
             "most": math.floor(len(bigrams) / ratio + rounding),
         }
-        for (name, _), bigrams in zip(templates, bigram_sets)
+        for (name, _), bigrams, sequence in zip(templates, bigram_sets, sequences)
     ]
 
 
-def _matches(text: Column, templates: Column, min_dice: float) -> Column:
+def _matches(text: Column, bigrams: Column, known_at: Column, templates: Column, min_dice: float) -> Column:
+    """The matching passages and windows. ``known_at`` are the positions of the ``bigrams`` that any template has."""
+
+    def windows(positions: Column) -> Column:
+        return F.flatten(F.transform(templates, lambda template: _window_spans(template, bigrams, positions, min_dice)))
+
+    def quoted(span: Column, words: Column) -> Column:
+        return _match(span["order"], span["license"], F.array_join(_run(words, span["start"], span["length"] + 1), " "))
+
+    def with_windows(passages: Column) -> Column:
+        rivals = F.flatten(F.transform(passages, lambda match: _passage_spans(match, bigrams)))
+        spans = _separate(F.concat(rivals, _given(known_at, windows)), F.size(bigrams))
+        return F.concat(passages, _given(_words(text), lambda words: F.transform(spans, lambda s: quoted(s, words))))
+
+    def reported(match: Column) -> Column:
+        return F.struct(
+            match["license"].alias("license"), (-match["order"]).alias("dice"), match["passage"].alias("passage")
+        )
+
+    found = _given(_passage_matches(text, templates, min_dice), with_windows)
+    return F.transform(F.sort_array(F.array_distinct(found)), reported)
+
+
+def _passage_matches(text: Column, templates: Column, min_dice: float) -> Column:
     def closest(passage: Column, bigrams: Column) -> Column:
         def compared(template: Column) -> Column:
-            both = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * both / (F.size(bigrams) + F.size(template["bigrams"]))
-            return F.struct((-dice).alias("order"), template["license"].alias("license"), passage.alias("passage"))
+            return _match(-_dice(bigrams, template), template["license"], passage)
 
         of_fitting_size = F.filter(templates, lambda each: F.size(bigrams).between(each["least"], each["most"]))
         return F.array_min(F.transform(of_fitting_size, compared))
@@ -89,15 +118,82 @@ def _matches(text: Column, templates: Column, min_dice: float) -> Column:
     def as_words(match: Column) -> Column:
         return match.withField("passage", F.array_join(_words(match["passage"]), " "))
 
-    def reported(match: Column) -> Column:
-        return F.struct(
-            match["license"].alias("license"), (-match["order"]).alias("dice"), match["passage"].alias("passage")
-        )
-
     passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
     best = F.transform(passages, lambda p: _given(F.array_distinct(_bigrams(p)), lambda bigrams: closest(p, bigrams)))
-    close_enough = F.transform(F.filter(best, lambda match: -match["order"] >= min_dice), as_words)
-    return F.transform(F.sort_array(F.array_distinct(close_enough)), reported)
+    return F.array_distinct(F.transform(F.filter(best, lambda match: -match["order"] >= min_dice), as_words))
+
+
+def _passage_spans(match: Column, bigrams: Column) -> Column:
+    """Every place at which the words of a matching passage stand."""
+
+    def places(own: Column) -> Column:
+        starts = F.filter(
+            F.sequence(F.lit(0), F.size(bigrams) - F.size(own)),
+            lambda start: (bigrams[start] == own[0]) & (_run(bigrams, start, F.size(own)) == own),
+        )
+        return F.transform(starts, lambda start: _span(match["order"], match["license"], start, F.size(own)))
+
+    return _given(_bigrams(match["passage"]), places)
+
+
+def _window_spans(template: Column, bigrams: Column, known_at: Column, min_dice: float) -> Column:
+    """All windows of the template's length that reach ``min_dice``. Only those with ``least`` hits in them can."""
+    length = template["length"]
+
+    def starts(hits: Column) -> Column:
+        def with_first_hit(hit: Column, i: Column) -> Column:
+            needed = F.get(hits, i + template["least"] - 1)
+            first = F.greatest(F.get(hits, i - 1) + 1, needed - length + 1, F.lit(0))
+            last = F.least(hit, F.size(bigrams) - length)
+            return F.when(needed.isNotNull() & (first <= last), F.sequence(first, last)).otherwise(F.array())
+
+        return F.flatten(F.transform(hits, with_first_hit))
+
+    def scored(start: Column) -> Column:
+        dice = _given(F.array_distinct(_run(bigrams, start, length)), lambda own: _dice(own, template))
+        return _span(-dice, template["license"], start, length)
+
+    own_at = F.filter(known_at, lambda position: F.array_contains(template["bigrams"], bigrams[position]))
+    return F.filter(F.transform(_given(own_at, starts), scored), lambda span: -span["order"] >= min_dice)
+
+
+def _separate(spans: Column, positions: Column) -> Column:
+    """The spans that find most of their positions still free, when they take them in turn from the closest on."""
+
+    def marks(mark: str, count: Column) -> Column:
+        return F.repeat(F.lit(mark), count).cast("binary")
+
+    def take(state: Column, span: Column) -> Column:
+        start, length = span["start"] + 1, span["length"]
+        free = F.length(F.replace(F.substring(state["marks"], start, length).cast("string"), F.lit(_TAKEN)))
+        taken = F.overlay(state["marks"], marks(_TAKEN, length), start, length)
+        grown = F.struct(taken.alias("marks"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.when(2 * free > length, grown).otherwise(state)
+
+    def in_turn(ordered: Column) -> Column:
+        nothing = F.struct(marks(_FREE, positions).alias("marks"), F.slice(ordered, 1, 0).alias("spans"))
+        return F.aggregate(ordered, nothing, take)["spans"]
+
+    return _given(F.sort_array(spans), in_turn)
+
+
+def _match(order: Column, name: Column, passage: Column) -> Column:
+    return F.struct(order.alias("order"), name.alias("license"), passage.alias("passage"))
+
+
+def _span(order: Column, name: Column, start: Column, length: Column) -> Column:
+    """A match by its place among the bigrams of the text. The closest sorts first, then the longest."""
+    fields = {"order": order, "brevity": -length, "license": name, "start": start, "length": length}
+    return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+
+def _dice(bigrams: Column, template: Column) -> Column:
+    return 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + F.size(template["bigrams"]))
+
+
+def _run(values: Column, start: Column, length: Column) -> Column:
+    """``length`` values from ``start`` on. Inside a lambda, ``slice`` would copy the whole array first."""
+    return F.transform(F.sequence(start, start + length - 1), lambda position: values[position])
 
 
 def _normalised(text: Column) -> Column:
