@@ -1,11 +1,14 @@
 """Champion recommendations from what players with the same champions also play."""
 
 import logging
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import join_by_key
+from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.plans.models.evaluation import held_out
 from ladderworks.sources.inputs import read_table
@@ -15,8 +18,11 @@ log = logging.getLogger(__name__)
 
 # The model's k: how many of the champions that go best with a champion it votes for.
 NEIGHBORS = 40
-# In one player's pool, each champion is paired with those that stand up to this far from it in the order of plays.
-_PAIRING_REACH = 16
+# The table of champions by champions is counted in square tiles of this side, for so many players at a time.
+_TILE_SIDE = 512
+_PLAYERS_PER_PRODUCT = 4096
+_TILE = ["own_block", "other_block"]
+_PAIRS = "champion INT, other INT, count BIGINT"
 
 
 def champion_recommendations(
@@ -60,31 +66,76 @@ def recommend(facts: DataFrame, count: int, neighbors: int = NEIGHBORS) -> DataF
 
 
 def _pools(picks: DataFrame) -> DataFrame:
-    """Each player's champions in training, most played first, and those that are new in the held-out matches."""
+    """Each player's champions in training, and those that are new in the held-out matches."""
     plays = picks.groupBy("puuid", "champion").agg(F.expr("count_if(NOT held_out) AS plays"))
-    by_plays = "struct(-plays AS order, xxhash64(puuid, champion) AS lot, champion)"
     pools = plays.groupBy("puuid").agg(
-        F.expr(f"sort_array(collect_list({by_plays}) FILTER (WHERE plays > 0)).champion AS played"),
+        F.expr("collect_list(champion) FILTER (WHERE plays > 0) AS played"),
         F.expr("collect_list(champion) FILTER (WHERE plays = 0) AS played_later"),
     )
     return pools.where("size(played) > 0")
 
 
 def _neighbors(pools: DataFrame, count: int) -> DataFrame:
-    """Each champion's ``count`` most frequent companions, with their ``vote`` in millionths.
-
-    Pairs come from a sliding window over each pool, so they grow with its size and not with its square.
-    """
-    window = f"slice(played, greatest(i - {_PAIRING_REACH}, 0) + 1, least(i, {_PAIRING_REACH}) + {_PAIRING_REACH + 1})"
-    windows = pools.selectExpr(f"inline(transform(played, (own, i) -> struct(own AS champion, {window} AS others)))")
-    pairs = pin(windows.selectExpr("champion", "explode(others) AS other").groupBy("champion", "other").count())
-    players = pairs.where("champion = other").selectExpr("champion", "count AS players")
+    """Each champion's ``count`` most frequent companions, with their ``vote`` in millionths."""
+    players = pools.selectExpr("explode(played) AS champion").groupBy("champion").agg(F.expr("count(*) AS players"))
     place = F.expr("row_number() OVER (PARTITION BY champion ORDER BY count DESC, other)")
-    closest = pairs.where("champion <> other").withColumn("place", place).where(f"place <= {count}")
+    closest = _co_plays(pools, count).withColumn("place", place).where(f"place <= {count}")
     votes = F.expr("collect_list(struct(other, 1000000 * count DIV players AS vote)) AS votes")
     return closest.join(players, "champion").groupBy("champion").agg(votes)
 
 
+def _co_plays(pools: DataFrame, count: int) -> DataFrame:
+    """How many play both ``champion`` and ``other``, for all pairs that can be among a champion's ``count`` best.
+
+    A tile that is counted in one piece returns only its own best pairs. The players of a hot tile are dealt over
+    several tasks, whose counts are all kept and added up.
+    """
+    tiles = _tiles(pools)
+    hot = find_hot_keys(tiles, _TILE)
+    is_hot = hot.contain(_TILE) if hot else F.lit(False)
+    salt = F.pmod(F.hash("puuid"), F.lit(int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    whole = tiles.where(~is_hot).drop("puuid").groupBy(_TILE).applyInArrow(_tile_counter(count), _PAIRS)
+    salted = tiles.where(is_hot).withColumn("salt", salt).drop("puuid")
+    shares = salted.groupBy(*_TILE, "salt").applyInArrow(_tile_counter(_TILE_SIDE), _PAIRS)
+    return whole.unionByName(shares.groupBy("champion", "other").agg(F.expr("sum(count) AS count")))
+
+
+def _tiles(pools: DataFrame) -> DataFrame:
+    """A row for each player and tile, with the player's champions along its two sides as ``own`` and ``others``."""
+    blocks = f"array_distinct(transform(played, champion -> champion DIV {_TILE_SIDE}))"
+    part = f"struct(block, filter(played, champion -> champion DIV {_TILE_SIDE} = block))"
+    return (
+        pools.selectExpr("puuid", f"transform({blocks}, block -> {part}) AS parts")
+        .selectExpr("puuid", "parts", "inline(parts) AS (own_block, own)")
+        .selectExpr("puuid", "own_block", "own", "inline(parts) AS (other_block, others)")
+    )
+
+
+def _tile_counter(keep: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that counts the pairs in rows of one tile, and returns each champion's ``keep`` most frequent."""
+
+    def incidence(pools: pa.ListArray) -> np.ndarray:
+        plays = np.zeros((len(pools), _TILE_SIDE), np.float32)
+        players = np.repeat(np.arange(len(pools)), pools.value_lengths().to_numpy())
+        plays[players, pools.flatten().to_numpy() % _TILE_SIDE] = 1
+        return plays
+
+    def count_tile(rows: pa.Table) -> pa.Table:
+        first_own, first_other = (_TILE_SIDE * rows[block][0].as_py() for block in _TILE)
+        counts = np.zeros((_TILE_SIDE, _TILE_SIDE), np.int64)
+        for batch in rows.to_batches(_PLAYERS_PER_PRODUCT):
+            # Sums of so few ones are exact in single precision.
+            counts += (incidence(batch["own"]).T @ incidence(batch["others"])).astype(np.int64)
+        if first_own == first_other:
+            np.fill_diagonal(counts, 0)
+        np.put_along_axis(counts, np.argsort(-counts, kind="stable")[:, keep:], 0, axis=1)
+        own, other = np.nonzero(counts)
+        champions, others = (first_own + own).astype(np.int32), (first_other + other).astype(np.int32)
+        return pa.table({"champion": champions, "other": others, "count": counts[own, other]})
+
+    return count_tile
+
+
 def _suggestions(pools: DataFrame, neighbors: DataFrame, count: int) -> DataFrame:
     """Each player's ``count`` unplayed champions with the most votes. A null vote marks a champion as played."""
     own = join_by_key(pools.selectExpr("puuid", "explode(played) AS champion"), neighbors, ["champion"], "left")

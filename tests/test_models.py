@@ -12,7 +12,7 @@ from ladderworks.operators.neighbors import nearest_neighbors
 from ladderworks.plans.audits.accounts import unusual_accounts
 from ladderworks.plans.models.neighbors import similar_players
 from ladderworks.plans.models.outcomes import draft_win_model, performance_score_model, player_skill_ratings
-from ladderworks.plans.models.recommendations import champion_recommendations
+from ladderworks.plans.models.recommendations import NEIGHBORS, champion_recommendations
 from ladderworks.plans.models.styles import player_style_clusters
 from ladderworks.schemas import COUNTERS
 from ladderworks.statements import statement
@@ -228,6 +228,35 @@ def test_recommendations_beat_the_most_played_champions(spark, request, caplog,
     assert logged_figures(caplog, "recommendation hits") == expected
 
 
+@pytest.fixture
+def wide_pools_dir(data):
+    """Pools of 20 to 80 among 1,100 champions, the first of which are the most popular. One id has played them all."""
+    draw = random.Random(3)
+    pools = [range(1100), *[draw.sample(range(300 if who % 8 else 1100), draw.randint(20, 80)) for who in range(120)]]
+    rows = [fact(5 * n + 1, f"p{who}", champion_name=f"c{n}") for who, pool in enumerate(pools) for n in pool]
+    return data(participant_stats=rows)
+
+
+@pytest.mark.parametrize("folder", ["large_dir", "wide_pools_dir"])
+@pytest.mark.parametrize("with_hot_keys", [False, True])
+def test_recommendations_count_every_pair_in_every_pool(spark, request, folder, with_hot_keys):
+    folder = request.getfixturevalue(folder)
+    if with_hot_keys:
+        request.getfixturevalue("small_keys_are_hot")
+    _, pools, by_plays = training_pools(folder)
+    plays = np.array([[champion in pool for champion in by_plays] for pool in pools], np.int64)
+    together = plays.T @ plays
+    np.fill_diagonal(together, 0)
+    np.put_along_axis(together, np.argsort(-together, kind="stable")[:, NEIGHBORS:], 0, axis=1)
+    votes = plays @ (1_000_000 * together // plays.sum(axis=0)[:, None])
+    expected = [
+        (puuid, rank, champion)
+        for (puuid, pool), order in zip(pools.items(), np.argsort(-votes, kind="stable"))
+        for rank, champion in enumerate([by_plays[n] for n in order if by_plays[n] not in pool][:5], 1)
+    ]
+    assert tuples(champion_recommendations(spark, folder)) == sorted(expected)
+
+
 @pytest.mark.parametrize("neighbors", [1, 100])
 def test_everyone_gets_five_unplayed_champions_or_all_that_are_left(spark, awkward_dir, small_keys_are_hot, neighbors):
     _, pools, by_plays = training_pools(awkward_dir)
