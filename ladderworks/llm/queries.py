@@ -92,7 +92,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and where the closest of them stands."""
+    """Whether each document holds benchmark items, how many, and where the closest of them stands.
+
+    ``all_leaks`` is a JSON array of every leaked item's ``edits``, ``item_id``, ``start`` and ``end``, the closest
+    first; null if there is none.
+    """
     searched = find_leaks(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return searched.selectExpr(
         "doc_id",
@@ -102,6 +106,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "get(leaks, 0).edits AS edits",
         "get(leaks, 0).start AS span_start",
         "get(leaks, 0).end AS span_end",
+        "if(size(leaks) > 0, to_json(leaks, map('ignoreNullFields', 'false')), NULL) AS all_leaks",
     )
 
 

@@ -22,7 +22,7 @@ ON_NULLS = {
     queries.nearest_embeddings: [],
     queries.token_digests: [(None, 0, NOTHING, NOTHING)] * 2,
     queries.language_predictions: [(None, False, "und", 0.0)] * 2,
-    queries.benchmark_leaks: [(None, False, 0, None, None, None, None)] * 2,
+    queries.benchmark_leaks: [(None, False, 0, None, None, None, None, None)] * 2,
     queries.deduplicated_lines: [(None, 1, 0, NOTHING)] * 2,
     queries.document_licenses: [(None, None, None, None)] * 2,
     queries.quality_scores: [(None, False, 0.5, 1)] * 2,
