@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,5 +40,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     An error in one of them is raised after the others have ended, too.
     """
     with ThreadPoolExecutor(len(actions)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach, through its Hadoop client."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,51 @@ FORMAT_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Size:
+    """An amount of storage."""
+
+    files: int = 0
+    bytes: int = 0
+
+    def __add__(self, other: "Size") -> "Size":
+        return Size(self.files + other.files, self.bytes + other.bytes)
+
+
+@dataclass(frozen=True)
+class OwnPath:
+    """A file or folder that this run has made, as handed out by :func:`new_folder` and :func:`create_text`.
+
+    Nothing else can be removed, so no argument, setting or stored name can ever lead to a deletion.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def children(self, pattern: str) -> list["OwnPath"]:
+        """What has been written into this folder under names that match a glob pattern."""
+        return [OwnPath(self.spark, f"{self.path}/{name}") for name in names(self.spark, f"{self.path}/{pattern}")]
+
+    def remove(self) -> Size:
+        """Remove it with all that it holds, if it is there, and return the storage freed."""
+        file_system, location = _locate(self.spark, self.path)
+        if not file_system.exists(location):
+            return Size()
+        summary = file_system.getContentSummary(location)
+        if not file_system.delete(location, True):
+            raise OSError(f"{self.path} could not be removed")
+        return Size(summary.getFileCount(), summary.getLength())
+
+
+def new_folder(spark: SparkSession, parent: str, prefix: str = "") -> OwnPath:
+    """A path under ``parent`` that nobody has used, for a writer to create."""
+    return OwnPath(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -58,14 +104,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> OwnPath:
     """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    suffix = f".{uuid.uuid4().hex}.draft"
+    draft = location.suffix(suffix)
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
+        OwnPath(spark, path + suffix).remove()
         raise FileExistsError(f"{path} was written by someone else in the meantime")
+    return OwnPath(spark, path)

@@ -1,13 +1,20 @@
 """Intermediate results. All of them survive the loss of an executor."""
 
+import logging
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.session import is_single_process
+from ladderworks.sources.files import OwnPath, new_folder
+
+log = logging.getLogger(__name__)
+
+_staged_in_scope: ContextVar[list[OwnPath]] = ContextVar("staged_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,9 +28,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
+    """An unused place in the shared folder, which the caller can remove again."""
+    return new_folder(spark, _shared_folder(spark), f"{label}-")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return scratch_folder(spark, label).path
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -32,15 +44,42 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, into: OwnPath | None = None) -> DataFrame:
     """Like :func:`pin`, but as Parquet, which costs a little more to write and has two advantages.
 
     Readers load only the columns that they need, and Spark learns the true size. If that is under its broadcast
     threshold, a large table that is joined with the result is not shuffled at all.
+
+    The files last until the enclosing :func:`scratch_scope` ends, unless they go ``into`` a folder of the caller's.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if into is None:
+        into = scratch_folder(rows.sparkSession, "stage")
+        _staged_in_scope.get([]).append(into)
+    rows.write.parquet(into.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(into.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is staged inside a block or a decorated function when that ends, however it ends."""
+    staged = []
+    outer = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for folder in staged:
+            with tidying(folder.path):
+                folder.remove()
+
+
+@contextmanager
+def tidying(path: str) -> Iterator[None]:
+    """Log a failure to free storage. It must neither undo finished work nor hide the error that ended it."""
+    try:
+        yield
+    except (OSError, Py4JError) as error:
+        log.warning("Storage under %s was not freed: %s", path, error)
 
 
 @contextmanager
