@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.operators.bloom import check_hashes_agree, likely_among
 from ladderworks.sources.scratch import cached
 
 # Session setting: keys with up to this many rows are never worth splitting.
@@ -20,9 +21,6 @@ _DEFAULT_MIN_HOT_ROWS = 10_000
 # Sampled rows per piece of a hot key; this puts the estimated size of a piece within about a fifth.
 SAMPLES_PER_PIECE = 32
 
-# A Bloom filter has at most this many words of 64 bits. At five million keys it lets through about 1% of the others.
-_FILTER_WORDS = 2**20
-
 Join = Callable[[DataFrame], DataFrame]
 
 
@@ -83,25 +81,14 @@ def join_by_key(
     return _join_apart(rows.where(~is_hot), rows.where(is_hot), lookup, key, how, is_hot)
 
 
-def likely_among(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
-    """All rows whose ``key`` is in ``lookup``, and few others, without shuffling ``rows``.
-
-    The keys are folded into a Bloom filter, as a table of its words that are not zero. Its size is bounded however
-    large ``lookup`` grows, so it is always broadcast.
-    """
-    _check_hashes_agree(rows, lookup, key)
-    word = f"pmod({_hash(key)}, {_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({_hash(key)}, {shift}) & 63))" for shift in (40, 46, 52, 58))
-    words = lookup.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
-
-
-def among(rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str) -> DataFrame:
+def among(
+    rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str, key_count: int | None = None
+) -> DataFrame:
     """A semi-join for wide ``rows``: they are read once, and only those :func:`likely_among` the keys are shuffled.
 
     The rows of a hot key are salted by their column ``spread_by``, and the key is looked up under every salt.
     """
-    likely, hot = likely_among(rows, lookup, key), find_hot_keys(rows, key)
+    likely, hot = likely_among(rows, lookup, key, key_count), find_hot_keys(rows, key)
     if not hot:
         return likely.join(lookup, key, "left_semi")
     salts = F.when(hot.contain(key), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
@@ -128,11 +115,6 @@ def prepared_join(rows: DataFrame, key: list[str]) -> Iterator[Join]:
 def _join_apart(
     cold_rows: DataFrame, hot_rows: DataFrame, lookup: DataFrame, key: list[str], how: str, is_hot: Column
 ) -> DataFrame:
-    _check_hashes_agree(hot_rows, lookup, key)
+    check_hashes_agree(hot_rows, lookup, key)
     in_place = hot_rows.join(F.broadcast(lookup.where(is_hot)), key, how)
     return cold_rows.join(lookup, key, how).unionByName(in_place)
-
-
-def _check_hashes_agree(rows: DataFrame, lookup: DataFrame, key: list[str]) -> None:
-    if rows.select(key).dtypes != lookup.select(key).dtypes:
-        raise TypeError(f"Keys are known by their hashes, so {key} must have the same types on both sides")

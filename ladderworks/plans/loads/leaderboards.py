@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import json_text
+from ladderworks.operators.bloom import likely_among
 from ladderworks.operators.counts import as_stages, report_counts
 from ladderworks.operators.ladders import ENTRY_COLUMNS, leaderboard_rows, parse_ladders, places
 from ladderworks.operators.records import spread
-from ladderworks.operators.skew import join_by_key, likely_among
+from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import LEADERBOARD_SIZE
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ladderworks.operators.skew import MIN_HOT_ROWS, among, find_hot_keys, join_by_key, likely_among, prepared_join
+from ladderworks.operators.bloom import likely_among
+from ladderworks.operators.skew import MIN_HOT_ROWS, among, find_hot_keys, join_by_key, prepared_join
 from ladderworks.operators.timeline import Timeline
 from tests.support import settings, tuples
 
