@@ -11,12 +11,16 @@ from ladderworks.llm.chat import CHATML, ChatTemplate, format_chats
 from ladderworks.llm.decontamination import find_leaks
 from ladderworks.llm.frames import once, read_corpus, whole_text
 from ladderworks.llm.language import fit_languages, identify_languages
+from ladderworks.llm.lexical import rank_documents
 from ladderworks.llm.licenses import scan_licenses
 from ladderworks.llm.lines import dedup_lines
 from ladderworks.llm.quality import fit_quality, score_quality
+from ladderworks.llm.runs import collapse_runs
 from ladderworks.llm.search import quantized, top_k
 from ladderworks.llm.sharding import pack_shards
 from ladderworks.llm.simhash import near_duplicate_groups
+from ladderworks.llm.substrings import dedup_substrings
+from ladderworks.llm.words import single_spaced
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
@@ -138,6 +142,35 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3
     )
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document has and loses in passages that were said before, with a digest of those left."""
+    kept_sha256 = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
+    return dedup_substrings(_texts(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest one, with digests of all runs and of the words left.
+
+    Of equally long runs the first counts, and then that with the shorter period.
+    """
+    longest = "array_min(transform(runs, run -> struct(-run.length AS brevity, run))).run AS longest"
+    listing = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    collapsed = collapse_runs(docs.select("doc_id", "text")).withColumn("text", single_spaced(F.col("text")))
+    return collapsed.selectExpr("*", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        *[f"bigint(longest.{name}) AS {name}" for name in ("start", "length", "period")],
+        "1000L * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listing}, 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best by BM25, which also shows up reworded leaks."""
+    return rank_documents(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), k=k)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")
 

@@ -16,7 +16,8 @@ from ladderworks.statements import statement
 # Names that the operators use inside or add, and some that need quoting.
 CLASHING_NAMES = """row id_key text_key group_key size shard SLOT fingerprint node component_id bucket place others rank
 score position lines words kept n_lines n_dropped high low leaks licenses shared bigrams candidates token_ids decoded
-lang_pred lang_score quality_score label chars marks n_words state segments col pos 1:text a.b c`d""".split()
+lang_pred lang_score quality_score label chars marks n_words state segments col pos 1:text a.b c`d
+start matches edit bundle anchor window terms tf length item""".split()
 
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
@@ -49,9 +50,10 @@ def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns)).to_pydict().values()))
 
 
-def stated_result(name: str, data_dir: str, table_name: str) -> pa.Table:
+def stated_result(name: str, data_dir: str, *table_names: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table_name} AS FROM '{data_dir}/{table_name}.parquet'")
+        for table_name in table_names:
+            connection.execute(f"CREATE VIEW {table_name} AS FROM '{data_dir}/{table_name}.parquet'")
         return connection.sql(statement(name)).to_arrow_table()
 
 

@@ -26,6 +26,8 @@ ON_NULLS = {
     queries.deduplicated_lines: [(None, 1, 0, NOTHING)] * 2,
     queries.document_licenses: [(None, None, None, None)] * 2,
     queries.quality_scores: [(None, False, 0.5, 1)] * 2,
+    queries.deduplicated_substrings: [(None, 0, 0, NOTHING)] * 2,
+    queries.benchmark_rankings: [],
 }
 
 
