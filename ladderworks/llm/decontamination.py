@@ -5,7 +5,7 @@ Only the surroundings of such exact hits are verified, with the bit-parallel edi
 phrase can be a piece of thousands of items, so those with over ``k`` words that the text lacks are ruled out first.
 """
 
-import math
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from ladderworks.llm.batches import as_strings, limit_batch_bytes
 from ladderworks.llm.frames import ROW_KEY, once, restored, row_key, set_aside
+from ladderworks.llm.items import Item, ItemBlocks
+from ladderworks.operators.bloom import likely_among, sparse_left_join
 from ladderworks.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
@@ -30,7 +34,7 @@ Leak = tuple[int, int | None, int, int]
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, *, error_rate: float = 0.2, min_words: int = 5, block_bytes: int = 16 * 2**20
+    docs: DataFrame, items: DataFrame, *, error_rate: float = 0.2, min_words: int = 1, block_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """Add ``leaks``: the benchmark ``items`` (``item_id``, ``text``) that occur anywhere in the document's text.
 
@@ -42,26 +46,27 @@ def find_leaks(
     Items are broadcast in blocks of about ``block_bytes``. A benchmark within one block takes one pass over the
     documents and no shuffle; a larger one takes a pass for each block and a join.
 
-    Items that are null or have fewer than ``min_words`` words prove nothing and are not searched for. Repeated items
-    count once, and a null ``item_id`` is reported as such, last. Null and empty texts have no leaks, nor has any text
-    if there are no items. Rows that are repeated or have a null id are searched like all others. Other columns are
-    kept, but for ``leaks``.
+    Every item with a word is searched for. If ``min_words`` is raised, shorter items are skipped and their number is
+    logged. Repeated items count once, and a null ``item_id`` is reported as such, last. Null and empty texts have no
+    leaks, nor has any text if there are no items. Long texts are searched in full, in linear time per item that they
+    come close to. Rows that are repeated or have a null id are searched like all others. Other columns are kept, but
+    for ``leaks``.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words positive")
     limit_batch_bytes(docs.sparkSession)
-    items = items.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes))
+    blocks = ItemBlocks(items, block_bytes)
 
-    def block(number: int) -> Broadcast:
-        own = items.where(F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == number)
-        return docs.sparkSession.sparkContext.broadcast([tuple(item) for item in own.collect()])
+    def shared(block: list[Item]) -> Broadcast:
+        if min_words > 1 and (skipped := sum(len(_words(text)) < min_words for _, text in block)):
+            log.warning("%d benchmark items of fewer than %d words are not searched for", skipped, min_words)
+        return docs.sparkSession.sparkContext.broadcast({"items": block})
 
-    if blocks == 1:
-        return restored(set_aside(docs, _leaks(block(0), error_rate, min_words)), "leaks")
+    if len(blocks) == 1:
+        return restored(set_aside(docs, _leaks(shared(*blocks), error_rate, min_words)), "leaks")
 
     passes = []
-    for some in map(block, range(blocks)):
+    for some in map(shared, blocks):
         passes.append(stage(docs.select(*row_key(), _leaks(some, error_rate, min_words)).where("size(leaks) > 0")))
         some.destroy()
     each = reduce(DataFrame.union, passes).select(*ROW_KEY, F.explode("leaks").alias("leak"))
@@ -72,10 +77,17 @@ def find_leaks(
     return restored(joined.withColumn("leaks", F.coalesce("leaks", F.array())), "leaks")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """Keep, with their columns unchanged, the rows in which :func:`find_leaks` with ``options`` finds nothing."""
-    searched = find_leaks(set_aside(docs, "doc_id", "text"), items, **options)
-    return restored(searched.where("size(leaks) = 0"))
+def drop_contaminated(docs: DataFrame, items: DataFrame, *, originals: DataFrame | None = None, **options) -> DataFrame:
+    """Keep, with their columns unchanged, the rows in which :func:`find_leaks` with ``options`` finds nothing.
+
+    A text that has lost lines may hold too little of an item to be found. Given the ``originals``, a row therefore also
+    goes if it still has a line that was part of a leak under the same ``doc_id``, however short that line is.
+    """
+    rows = set_aside(docs, "doc_id", "text")
+    if originals is not None:
+        remnants = stage(_remnants(docs, find_leaks(originals.select("doc_id", "text"), items, **options)))
+        rows = sparse_left_join(rows.select("*", *row_key()), remnants, ROW_KEY).where("leaked_lines IS NULL")
+    return restored(find_leaks(rows, items, **options).where("size(leaks) = 0"))
 
 
 class PieceIndex:
@@ -149,6 +161,25 @@ def closest_end(pattern: Sequence[str], words: Sequence[str], first: int, last:
     return best
 
 
+def _remnants(docs: DataFrame, searched: DataFrame) -> DataFrame:
+    """The row keys of the ``docs`` that have ``leaked_lines``: lines with a word of a leak in the ``searched`` text."""
+    first_line = r"regexp_count(left(text, leak.start), '\n')"
+    quoted = r"split(substring(text, leak.start + 1, leak.end - leak.start), '\n')"
+    whole_line = r"if(part RLIKE r'[\p{L}\p{N}_]', xxhash64(lines[first_line + i]), NULL)"
+    leaked = stage(
+        searched.where("size(leaks) > 0")
+        .select(*row_key(), "text", "leaks", F.split("text", "\n").alias("lines"))
+        .selectExpr("id_key", "text", "lines", "explode(leaks) AS leak")
+        .selectExpr("id_key", "lines", f"inline(array(struct({first_line} AS first_line, {quoted} AS parts)))")
+        .selectExpr("id_key", f"explode(array_compact(transform(parts, (part, i) -> {whole_line}))) AS line")
+        .distinct()
+    )
+    likely = likely_among(docs.select(*row_key(), "text"), leaked, ["id_key"])
+    hashes = r"array_distinct(transform(split(text, '\n'), line -> xxhash64(line)))"
+    lines = likely.selectExpr(*ROW_KEY, f"explode({hashes}) AS line").distinct()
+    return lines.join(leaked, ["id_key", "line"], "left_semi").groupBy(*ROW_KEY).agg(F.count("*").alias("leaked_lines"))
+
+
 def _windows(starts: Iterable[int], before: int, after: int) -> list[list[int]]:
     """The stretches around ``starts``, merged where they overlap, so that no word is verified twice for an item."""
     windows = []
@@ -168,7 +199,10 @@ def _words(text: str) -> list[str]:
 def _leaks(items: Broadcast, error_rate: float, min_words: int) -> Column:
     @F.arrow_udf(_LEAKS)
     def searched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PieceIndex(items.value, error_rate, min_words)
+        # A worker keeps a broadcast value from task to task, so it builds the index only once.
+        if "index" not in items.value:
+            items.value["index"] = PieceIndex(items.value["items"], error_rate, min_words)
+        index = items.value["index"]
         leak = pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
         for texts in batches:
             yield pa.array([index.search(text) for text in as_strings(texts)], pa.list_(leak))
