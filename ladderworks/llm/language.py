@@ -2,11 +2,15 @@
 
 A word that was seen in any language is scored by its log frequency in each. Any other word is scored by the mean
 over its known n-grams, at the greatest length at which it has any. A text's score is the mean over its words.
+
+Whether a text is in a known language at all is judged by the best language alone, by how much of the text it has seen.
+Its lead over the others would not do: close relatives, or regional labels of one language, leave no lead.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
@@ -21,12 +25,16 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
+# The share of n-grams that were seen only once estimates how many of those in a new text are unseen (Good, 1953).
+_MOST_UNSEEN = 0.1
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Numbered ``words`` and ``ngrams``, and for each language the numbers seen in it, with their ``gains``.
 
     A gain is the log frequency above that of something unseen, which counts as a tenth of the rarest thing seen.
+    ``familiar_lengths`` has, per language, the length up to which its sample shows nearly all of its n-grams.
     """
 
     languages: list[str]
@@ -34,8 +42,9 @@ class LanguageModel:
     ngrams: dict[str, int]
     gains: list[tuple[np.ndarray, np.ndarray]]
     longest_ngram: int
+    familiar_lengths: list[int]
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, texts: pa.Array, min_fit: float = 0) -> pa.StructArray:
         words, sequence, offsets = index_pieces(map(str.lower, as_strings(texts)), _WORD.findall)
         evidence = [self._evidence(word) for word in words]
         amounts = np.fromiter(map(len, evidence), np.int64)
@@ -52,6 +61,13 @@ class LanguageModel:
             means[:, language] = np.bincount(text_of, word_scores[sequence], len(texts)) / np.maximum(lengths, 1)
 
         judged = (lengths > 0) & bool(self.languages)
+        if min_fit:
+            is_new = np.array([word not in self.words for word in words], bool)
+            explained = np.bincount(text_of, ~is_new[sequence], len(texts))
+            for text in np.flatnonzero(judged & (explained < min_fit * lengths)):
+                new_words = [words[n] for n in sequence[offsets[text] : offsets[text + 1]] if is_new[n]]
+                explained[text] += self._familiarity(new_words, means[text].argmax())
+            judged &= explained >= min_fit * lengths
         best = np.where(judged, means.argmax(axis=1), len(self.languages))
         share = judged / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -61,12 +77,17 @@ class LanguageModel:
         if word in self.words:
             return [self.words[word]]
         for length in range(self.longest_ngram, 0, -1):
-            padded = f" {word} " if length > 1 else word
-            ngrams = [padded[start : start + length] for start in range(len(padded) - length + 1)]
-            if known := [number for number in map(self.ngrams.get, ngrams) if number is not None]:
+            if known := [number for number in map(self.ngrams.get, _ngrams(word, length)) if number is not None]:
                 return known
         return []
 
+    def _familiarity(self, words: list[str], language: int) -> float:
+        """For each word the share of its n-grams that the language has seen, summed."""
+        ngrams = [_ngrams(word, min(self.familiar_lengths[language], len(word) + 2)) for word in words]
+        numbers = [self.ngrams.get(ngram, -1) for own in ngrams for ngram in own]
+        amounts = np.fromiter(map(len, ngrams), np.int64)
+        return np.isin(numbers, self.gains[language][0], kind="table") @ np.repeat(1 / amounts, amounts)
+
 
 def fit_languages(
     labelled: DataFrame, *, longest_ngram: int = 4, max_rows: int = 20_000, max_bytes: int = 8 * 2**20
@@ -106,38 +127,52 @@ def fit_languages(
         ngrams=dict(zip(ngrams["feature"], ngrams["number"])),
         gains=[(own["number"].to_numpy(), own["gain"].to_numpy()) for own in by_language.values()],
         longest_ngram=longest_ngram,
+        familiar_lengths=[_familiar_length(own) for own in by_language.values()],
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, *, min_fit: float = 0) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``lang_score``, its share from 0 to 1.
 
     The share compares the languages' likelihoods of the text's average word, so it does not grow with the length,
     and a text in several languages or in an unknown one gets a low share. Ties go to the first language by name.
 
-    A text that is null or has no letter is ``und`` with a score of 0, and so is every text if the model has no
-    languages. Only ``text`` is read and each row is scored by itself, so repeated rows, null ids and empty tables
-    need no care. Other columns are kept, unless they have the name of an added one.
+    A text is ``und`` with a score of 0 if that language explains less than ``min_fit`` of its words. A known word
+    counts in full, and any other by the share of its n-grams that the language has seen.
+
+    So is a text that is null or has no letter, and every text if the model has no languages. Long texts count in full.
+    Only ``text`` is read and each row is scored by itself, so repeated rows, null ids and empty tables need no care.
+    Other columns are kept, unless they have the name of an added one.
     """
     limit_batch_bytes(docs.sparkSession)
     fields = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, lang_score double")
     def predicted(texts: pa.Array) -> pa.Array:
-        return LanguageModel(**fields.value).predict(texts)
+        return LanguageModel(**fields.value).predict(texts, min_fit)
 
     return with_fields(docs, predicted("text"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """Keep, with their columns unchanged, the rows to which :func:`identify_languages` gives at least ``min_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel, *, min_fit: float = 0.5) -> DataFrame:
+    """Keep, with their columns unchanged, the rows to which :func:`identify_languages` gives a language at ``min_fit``.
 
     Texts without a letter always go. A model without languages cannot judge the others, and keeps them.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    judged = identify_languages(set_aside(docs, "text"), model)
-    return restored(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)))
+    judged = identify_languages(set_aside(docs, "text"), model, min_fit=min_fit)
+    return restored(judged.where(F.col("lang_pred") != UNDETERMINED))
+
+
+def _ngrams(word: str, length: int) -> list[str]:
+    padded = f" {word} " if length > 1 else word
+    return [padded[start : start + length] for start in range(len(padded) - length + 1)]
+
+
+def _familiar_length(counts: pd.DataFrame) -> int:
+    unseen = (counts["count"] == 1).groupby(counts["length"]).sum() / counts.groupby("length")["count"].sum()
+    return int(max([1, *unseen.index[unseen <= _MOST_UNSEEN]]))
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -1,5 +1,7 @@
 import math
 import zlib
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +96,48 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, sample_di
     assert len(rows) == len(truth) and {row.doc_id for row in rows if row.held_out} == held_out
     assert all(0 <= row.score <= 1 and row.lang_pred != "wrong" for row in rows)
     assert sum(row.lang_pred == truth[row.doc_id] for row in rows if row.held_out) >= 0.97 * len(held_out)
+
+
+def test_the_scores_equal_a_word_by_word_calculation(spark):
+    alphabets = {"aa": "abcde", "bb": "cdefg", "cc": "aeghé"}
+    rows = [(name, prose(seed, 40, letters)) for name, letters in alphabets.items() for seed in range(3)]
+    texts = [prose(n + 50, n % 9 + 1, letters) for n, letters in enumerate([*alphabets.values(), "abgxy", "xyz"] * 12)]
+
+    def features(word: str, length: int) -> list[str]:
+        padded = f" {word} " if length > 1 else word
+        return [padded[n : n + length] for n in range(len(padded) - length + 1)] if length else [word]
+
+    counts = defaultdict(Counter)
+    for name, text in rows:
+        for length in range(5):
+            counts[name, length].update(feature for word in text.split() for feature in features(word, length))
+    unseen = min(min(own.values()) / own.total() for own in counts.values()) / 10
+
+    def log_frequency(word: str, name: str) -> float:
+        for length in (0, 4, 3, 2, 1):
+            own = counts[name, length]
+            if known := [each for each in features(word, length) if any(counts[n, length][each] for n in alphabets)]:
+                return fmean(math.log(own[each] / own.total() or unseen) for each in known)
+        return 0
+
+    found = predictions(spark, fit_languages(labelled(spark, rows)), texts)
+    for text, (language, score) in zip(texts, found, strict=True):
+        odds = {name: math.exp(fmean(log_frequency(word, name) for word in text.split())) for name in alphabets}
+        assert odds[language] == pytest.approx(max(odds.values())) == score * sum(odds.values())
+
+
+@pytest.mark.parametrize("variants", [3, 30])
+def test_regional_labels_cost_no_document_and_foreign_text_still_goes(spark, sample_dir, variants):
+    regional = F.expr(f"if(lang = 'en', concat('en-', doc_id % {variants}), lang)")
+    docs = read_corpus(spark, sample_dir).withColumn("lang", regional)
+    fitted = fit_languages(docs.where("doc_id % 7 > 0"))
+    english = docs.where("lang LIKE 'en%'").select("doc_id", "text")
+    foreign = documents(spark, [(-1, prose(1, 50, "αβγδεζηθ")), (-2, prose(2, 50, "qxzkjvwp"))])
+    assert tuples(keep_identified(english.union(foreign), fitted), "doc_id") == tuples(english, "doc_id")
+
+
+def test_a_script_of_many_letters_is_judged_by_shorter_ngrams(spark):
+    letters = "".join(map(chr, range(0x4E00, 0x4F00)))
+    fitted = fit_languages(labelled(spark, [("zz", prose(1, 2000, letters)), ("aa", prose(1, 2000, "abcd"))]))
+    assert fitted.familiar_lengths == [4, 1]
+    assert keep_identified(documents(spark, [(1, prose(2, 30, letters))]), fitted).count() == 1
