@@ -1,7 +1,10 @@
-"""The public wording of common licences and of the notices that name them, by SPDX identifier."""
+"""The public wording of common licences and of the notices that name them, by SPDX identifier.
 
-_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
+The words between « and » tell a wording from similar ones of other licences, so a match must hold them.
+"""
+
+_MIT_GRANT = """Permission is hereby granted, «free of charge», to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software «without restriction», including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
 and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
 
@@ -12,14 +15,14 @@ noninfringement. In no event shall the authors or copyright holders be liable fo
 whether in an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use
 or other dealings in the software."""
 
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software «for any purpose with or without fee»
+is hereby granted, «provided that» the above copyright notice and this permission notice appear in all copies."""
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
 this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-distribution. {third_clause} This software is provided by the copyright holders and contributors "as is" and any express
+distribution. {more_clauses} This software is provided by the copyright holders and contributors "as is" and any express
 or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
 particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
 indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of
@@ -27,25 +30,42 @@ substitute goods or services; loss of use, data, or profits; or business interru
 of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out
 of the use of this software, even if advised of the possibility of such damage."""
 
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
+«endorse or promote» products derived from this software without specific prior written permission."""
+
+_BSD_ADVERTISING = """All «advertising materials» mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+
+_COMPLIANCE = '(the "License"); you may not use this file except in compliance with the License.'
+
+_CC0_WAIVER = """«Affirmer hereby» overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and
+surrenders all of Affirmer's Copyright and Related Rights"""
 
-_APACHE_OPENING = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License."""
+_LGPL_3_OPENING = """This version of the «GNU Lesser» General Public License incorporates the terms and conditions of
+«version 3» of the GNU General Public License, supplemented by the additional permissions listed below."""
 
-_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{kind} General Public License as published by the Free Software Foundation, either version {version} of the License, or
-(at your option) any later version."""
+_GNU = "«GNU {kind} General» Public License"
+_GNU_GRANT = f"This program is free software: you can redistribute it and/or modify it under the terms of the {_GNU}"
+
+# The title of a GNU licence, and its notices with and without later versions.
+_GNU_WORDINGS = [
+    _GNU + " «Version {version}, {date}»",
+    _GNU_GRANT + " «version {version}» as published by the Free Software Foundation.",
+    _GNU_GRANT + " as published by the Free Software Foundation, either «version {version}» of the License, or "
+    "(at your option) any later version.",
+]
 
 _GNU_LICENSES = {
-    "GPL-2.0": ("", "2"),
-    "GPL-3.0": ("", "3"),
-    "LGPL-2.1": ("Lesser", "2.1"),
-    "LGPL-3.0": ("Lesser", "3"),
-    "AGPL-3.0": ("Affero", "3"),
+    "GPL-1.0": {"kind": "", "version": "1", "date": "February 1989"},
+    "GPL-2.0": {"kind": "", "version": "2", "date": "June 1991"},
+    "GPL-3.0": {"kind": "", "version": "3", "date": "29 June 2007"},
+    "LGPL-2.0": {"kind": "Library", "version": "2", "date": "June 1991"},
+    "LGPL-2.1": {"kind": "Lesser", "version": "2.1", "date": "February 1999"},
+    "LGPL-3.0": {"kind": "Lesser", "version": "3", "date": "29 June 2007"},
+    "AGPL-3.0": {"kind": "Affero", "version": "3", "date": "19 November 2007"},
 }
 
-_CREATIVE_COMMONS = {
+_CC_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
     "BY-ND": "Attribution-NoDerivatives",
@@ -53,36 +73,46 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CC_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
 _NAMES = [
-    ("MIT", "the MIT License"),
-    ("ISC", "the ISC License"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "the Mozilla Public License 2.0"),
-    ("CC0-1.0", "CC0 1.0"),
-    *[(key, f"the GNU {kind} General Public License, version {v}") for key, (kind, v) in _GNU_LICENSES.items()],
-    *[(f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS],
+    ("MIT", "«the MIT License»"),
+    ("ISC", "«the ISC License»"),
+    *[(f"BSD-{clauses}-Clause", f"the «BSD {clauses}-Clause» License") for clauses in (2, 3, 4)],
+    ("Apache-2.0", "the «Apache License», Version «2.0»"),
+    *[(f"MPL-{version}", f"the «Mozilla Public» License «{version}»") for version in ("1.1", "2.0")],
+    ("CC0-1.0", "«CC0 1.0»"),
+    *[(key, f"the {_GNU}, «version {{version}}»".format(**own)) for key, own in _GNU_LICENSES.items()],
     *[
-        (f"CC-{code}-4.0", f"a Creative Commons {name} 4.0 International License")
-        for code, name in _CREATIVE_COMMONS.items()
+        (f"CC-{code}-{version}", name)
+        for code, terms in _CC_TERMS.items()
+        for version, scope in _CC_VERSIONS.items()
+        for name in (f"«CC {code} {version}»", f"a «Creative Commons {terms} {version}» {scope} License")
     ],
 ]
 
 _LEAD_INS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # Pairs of a licence and one wording of it.
 TEMPLATES = (
     ("MIT", _MIT),
     ("MIT", _MIT_GRANT),
     ("ISC", _ISC_GRANT),
-    ("BSD-2-Clause", _BSD.format(third_clause="")),
-    ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    ("Apache-2.0", _APACHE_OPENING),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *[(key, _GNU_NOTICE.format(kind=kind, version=number)) for key, (kind, number) in _GNU_LICENSES.items()],
+    ("BSD-2-Clause", _BSD.format(more_clauses="")),
+    ("BSD-3-Clause", _BSD.format(more_clauses=f"3. {_BSD_ENDORSEMENT}")),
+    ("BSD-4-Clause", _BSD.format(more_clauses=f"3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}")),
+    ("Apache-2.0", "«Apache License» «Version 2.0», January 2004"),
+    ("Apache-2.0", f"Licensed under the «Apache License», Version «2.0» {_COMPLIANCE}"),
+    ("MPL-1.1", f"The contents of this file are subject to the «Mozilla Public» License Version «1.1» {_COMPLIANCE}"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the «Mozilla Public» License, v. «2.0»."),
+    ("CC0-1.0", _CC0_WAIVER),
+    ("Unlicense", "This is «free and unencumbered» software released into the «public domain»."),
+    (RIGHTS_RESERVED, "«All rights reserved»."),
+    ("LGPL-3.0", _LGPL_3_OPENING),
+    *[(key, wording.format(**own)) for key, own in _GNU_LICENSES.items() for wording in _GNU_WORDINGS],
+    *[(f"CC-{code}-4.0", f"«Commons {terms} 4.0 International Public» License") for code, terms in _CC_TERMS.items()],
     *[(key, f"{lead_in} {name}") for key, name in _NAMES for lead_in in _LEAD_INS],
+    *[(key, f"«SPDX-License-Identifier: {key}»") for key in [*dict(_NAMES), "Unlicense"]],
 )

@@ -8,20 +8,33 @@ passage. Neither loses a match, and the scan needs no shuffle.
 
 import json
 import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.llm.frames import once, restored, set_aside, whole_text
-from ladderworks.llm.license_templates import TEMPLATES
+from ladderworks.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 
-_SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
+AMBIGUOUS = "ambiguous"
+
+_SPELLINGS = {"licence": "license", "noderivs": "noderivatives", "https:": "http:", " & ": " and "}
 _WORD = r"[\p{L}\p{N}]+"
-# Sentences, lines and paragraphs. A line without a word, such as an empty comment line, ends a paragraph.
-_PASSAGE_BREAKS = [r"(?<=[.!?])\s", r"\n", r"\n[^\p{L}\p{N}\n]*\n"]
-_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<bigint>, length: int, least: int, most: int>>"
+_TELLING_WORDS = re.compile("«(.*?)»", re.DOTALL)
+# A denial, with the first two words of the licence's name.
+_DENIAL = (
+    r"(\bnot|\bnever|\bno\W+longer|cannot|n['’]t)\W+(be(en)?\W+)?"
+    r"(licensed|released|distributed|available)\W+under(\W+\w+){2}"
+)
+# What stands between two words at the end of a sentence, a line and a paragraph.
+_PASSAGE_BREAKS = [r"[.!?]\s", r"\n", r"\n[^\n]*\n"]
+_TEMPLATES_TYPE = (
+    "array<struct<license: string, bigrams: array<bigint>, telling: array<bigint>, length: int, least: int, most: int>>"
+)
 _FREE, _TAKEN = "0", "1"
+# Overlaps are settled for this many matches at a time, in view of as many on either side.
+_MATCHES_AT_ONCE = 1024
 
 
 def scan_licenses(
@@ -29,17 +42,21 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: an array of ``license``, ``dice`` and the normalised ``passage``, the closest match first.
 
-    ``templates`` are pairs of a licence and a wording. Each sentence, line and paragraph, and the whole text, gets its
-    closest template if that reaches ``min_dice``. Case, punctuation, spacing, comment marks and a few spellings do not
-    count. Ties go to the first licence by name, and a repeated passage is listed once.
+    ``templates`` are pairs of a licence and a wording, in which « and » enclose the words that a match must hold. Each
+    sentence, line and paragraph, and the whole text, gets its closest template if that reaches ``min_dice``. A tie
+    between licences is reported as ``ambiguous``. Case, punctuation, spacing, comment marks and a few spellings do not
+    count, and a repeated passage is listed once.
 
     Each template is also compared with every window of as many words as it has, so it is found across paragraphs and
     inside sentences. A window is listed unless closer matches (on a tie, longer ones) have taken half of it or more:
     then it is the same notice again, shifted or read as a similar licence.
 
-    Null and empty texts, and all of fewer than two words, have no match. Long texts are scanned in full. Each row is
-    scanned by itself, so repeated rows, null ids and empty tables need no care. Other columns are kept, but for
-    ``licenses``.
+    A plain denial such as "not licensed under" is no match. Other qualifications, such as added clauses or a suffix to
+    a known identifier, are not understood.
+
+    Null and empty texts, and all of fewer than two words, have no match. Long texts are scanned in full, in time that
+    grows in proportion to their words and notices. Each row is scanned by itself, so repeated rows, null ids and empty
+    tables need no care. Other columns are kept, but for ``licenses``.
     """
     if not 0 < min_dice <= 1 or not templates:
         raise ValueError("min_dice must be above 0 and at most 1, and there must be a template")
@@ -48,147 +65,210 @@ def scan_licenses(
     shared = F.expr(f"array_distinct(filter(bigrams, bigram -> bigram IN ({known})))")
 
     def within_reach(template: Column) -> Column:
-        overlap = F.size(F.array_intersect(template["bigrams"], "shared"))
-        return (F.size("shared") >= template["least"]) & (overlap >= template["least"])
+        overlap, least = F.size(F.array_intersect(template["bigrams"], "shared")), template["least"]
+        return (F.size("shared") >= least) & _tells(F.col("shared"), template) & (overlap >= least)
 
     candidates = F.filter(F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES_TYPE), within_reach)
-    known_at = F.expr(f"filter(sequence(0, size(bigrams) - 1), i -> bigrams[i] IN ({known}))")
-    matches = _matches(_normalised(F.col("text")), F.col("bigrams"), known_at, F.col("candidates"), min_dice)
-    rows = (
-        set_aside(docs, "text", _bigrams(_normalised(whole_text())).alias("bigrams"))
-        .withColumn("shared", once(shared))
-        .withColumn("candidates", once(candidates))
-        .withColumn("licenses", once(F.when(F.size("candidates") > 0, matches).otherwise(F.array())))
-    )
+    affirmed = F.when(F.size("candidates") > 0, F.regexp_replace(_normalised(F.col("text")), _DENIAL, " not so "))
+    known_at = F.expr(f"array_compact(transform(bigrams, (bigram, i) -> if(bigram IN ({known}), i, NULL)))")
+    steps = [
+        ("shared", shared),
+        ("candidates", candidates),
+        # From here on, everything is null for the many texts that have no candidate.
+        ("text", affirmed),
+        ("words", _words(F.col("text"))),
+        ("bigrams", _bigrams(F.col("words"))),
+        ("known_at", known_at),
+        ("spans", _closest_per_place(F.concat(_passage_spans(min_dice), _window_spans(min_dice)))),
+        ("licenses", F.coalesce(_reported(_separate(F.col("spans"))), F.array())),
+    ]
+    rows = set_aside(docs, "text", _given(_words(_normalised(whole_text())), _bigrams).alias("bigrams"))
+    for name, value in steps:
+        rows = rows.withColumn(name, once(value))
     return restored(rows, "licenses")
 
 
+def main_license(licenses: Column) -> Column:
+    """The ``license`` and ``dice`` that a text is best filed under; null without any, ``ambiguous`` if several tie.
+
+    Copyright lines reserve all rights even above a licence, so that counts only where nothing else is found.
+    """
+
+    def of(matches: Column) -> Column:
+        first = F.get(matches, 0)
+        ties = F.exists(matches, lambda each: (each["dice"] == first["dice"]) & (each["license"] != first["license"]))
+        return first.withField("license", F.when(ties, AMBIGUOUS).otherwise(first["license"])).dropFields("passage")
+
+    return F.coalesce(_given(F.filter(licenses, lambda match: match["license"] != RIGHTS_RESERVED), of), of(licenses))
+
+
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> list[dict]:
     """Each template's bigrams, made by the same expression as those of the texts, with its length and size bounds."""
-    wordings = F.from_json(F.lit(json.dumps([wording for _, wording in templates])), "array<string>")
-    all_bigrams = F.transform(wordings, lambda wording: _bigrams(_normalised(wording)))
-    sequences = spark.sql("SELECT 1").select(all_bigrams).first()[0]
-    bigram_sets = [sorted(set(sequence)) for sequence in sequences]
-    if not all(bigram_sets):
-        raise ValueError("A template needs at least two words")
+    phrases = sorted({phrase for _, wording in templates for phrase in [wording, *_TELLING_WORDS.findall(wording)]})
+    listed = F.from_json(F.lit(json.dumps(phrases)), "array<string>")
+    hashed = F.transform(listed, lambda phrase: _given(_words(_normalised(phrase)), _bigrams))
+    sequences = dict(zip(phrases, spark.sql("SELECT 1").select(hashed).first()[0]))
+    if not all(sequences.values()):
+        raise ValueError("A template, and each part of it between « and », needs at least two words")
     ratio, rounding = min_dice / (2 - min_dice), 1e-9
     return [
         {
             "license": name,
-            "bigrams": bigrams,
-            "length": len(sequence),
+            "bigrams": (bigrams := sorted(set(sequences[wording]))),
+            "telling": [bigram for phrase in _TELLING_WORDS.findall(wording) for bigram in sequences[phrase]],
+            "length": len(sequences[wording]),
             "least": math.ceil(len(bigrams) * ratio - rounding),
             "most": math.floor(len(bigrams) / ratio + rounding),
         }
-        for (name, _), bigrams, sequence in zip(templates, bigram_sets, sequences)
+        for name, wording in templates
     ]
 
 
-def _matches(text: Column, bigrams: Column, known_at: Column, templates: Column, min_dice: float) -> Column:
-    """The matching passages and windows. ``known_at`` are the positions of the ``bigrams`` that any template has."""
+def _passage_spans(min_dice: float) -> Column:
+    """The matches of the ``candidates`` with the passages of ``text``, which has the ``words`` and ``bigrams``."""
 
-    def windows(positions: Column) -> Column:
-        return F.flatten(F.transform(templates, lambda template: _window_spans(template, bigrams, positions, min_dice)))
+    def matches(start: Column, end: Column) -> Column:
+        def compared(own: Column) -> Column:
+            of_fitting_size = F.filter("candidates", lambda each: F.size(own).between(each["least"], each["most"]))
+            return F.transform(of_fitting_size, lambda template: _span(own, template, start, end - start - 1, False))
 
-    def quoted(span: Column, words: Column) -> Column:
-        return _match(span["order"], span["license"], F.array_join(_run(words, span["start"], span["length"] + 1), " "))
+        found = _given(F.array_distinct(_run(F.col("bigrams"), start, end - start - 1)), compared)
+        return F.when(end - start > 1, found).otherwise(F.array())
 
-    def with_windows(passages: Column) -> Column:
-        rivals = F.flatten(F.transform(passages, lambda match: _passage_spans(match, bigrams)))
-        spans = _separate(F.concat(rivals, _given(known_at, windows)), F.size(bigrams))
-        return F.concat(passages, _given(_words(text), lambda words: F.transform(spans, lambda s: quoted(s, words))))
+    def between(edges: Column) -> Column:
+        return F.flatten(F.transform(edges, lambda end, i: matches(F.coalesce(F.get(edges, i - 1), F.lit(0)), end)))
 
-    def reported(match: Column) -> Column:
-        return F.struct(
-            match["license"].alias("license"), (-match["order"]).alias("dice"), match["passage"].alias("passage")
-        )
+    def edges_of(gaps: Column) -> Column:
+        def breaks(pattern: str) -> Column:
+            return F.array_compact(F.transform(gaps, lambda gap, i: F.when((gap != " ") & gap.rlike(pattern), i)))
 
-    found = _given(_passage_matches(text, templates, min_dice), with_windows)
-    return F.transform(F.sort_array(F.array_distinct(found)), reported)
+        last = F.array(F.size("words"))
+        return F.array(last, *[F.concat(breaks(pattern), last) for pattern in _PASSAGE_BREAKS])
 
+    spans = F.flatten(F.transform(_given(F.split("text", _WORD), edges_of), between))
+    return F.filter(spans, lambda span: -span["order"] >= min_dice)
 
-def _passage_matches(text: Column, templates: Column, min_dice: float) -> Column:
-    def closest(passage: Column, bigrams: Column) -> Column:
-        def compared(template: Column) -> Column:
-            return _match(-_dice(bigrams, template), template["license"], passage)
 
-        of_fitting_size = F.filter(templates, lambda each: F.size(bigrams).between(each["least"], each["most"]))
-        return F.array_min(F.transform(of_fitting_size, compared))
+def _window_spans(min_dice: float) -> Column:
+    """The windows of each candidate's length that reach ``min_dice``. Only those with ``least`` hits in them can.
 
-    def as_words(match: Column) -> Column:
-        return match.withField("passage", F.array_join(_words(match["passage"]), " "))
+    ``known_at`` are the positions of the ``bigrams`` that any template has.
+    """
+    bigrams = F.col("bigrams")
 
-    passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
-    best = F.transform(passages, lambda p: _given(F.array_distinct(_bigrams(p)), lambda bigrams: closest(p, bigrams)))
-    return F.array_distinct(F.transform(F.filter(best, lambda match: -match["order"] >= min_dice), as_words))
+    def windows(template: Column) -> Column:
+        length = template["length"]
 
+        def starts(hits: Column) -> Column:
+            def with_first_hit(hit: Column, i: Column) -> Column:
+                needed = F.get(hits, i + template["least"] - 1)
+                first = F.greatest(F.get(hits, i - 1) + 1, needed - length + 1, F.lit(0))
+                last = F.least(hit, F.size(bigrams) - length)
+                return F.when(needed.isNotNull() & (first <= last), F.sequence(first, last)).otherwise(F.array())
 
-def _passage_spans(match: Column, bigrams: Column) -> Column:
-    """Every place at which the words of a matching passage stand."""
+            return F.flatten(F.transform(hits, with_first_hit))
 
-    def places(own: Column) -> Column:
-        starts = F.filter(
-            F.sequence(F.lit(0), F.size(bigrams) - F.size(own)),
-            lambda start: (bigrams[start] == own[0]) & (_run(bigrams, start, F.size(own)) == own),
-        )
-        return F.transform(starts, lambda start: _span(match["order"], match["license"], start, F.size(own)))
+        def scored(start: Column) -> Column:
+            own = F.array_distinct(_run(bigrams, start, length))
+            return _given(own, lambda distinct: _span(distinct, template, start, length, True))
+
+        own_at = F.filter("known_at", lambda position: F.array_contains(template["bigrams"], bigrams[position]))
+        return F.filter(F.transform(_given(own_at, starts), scored), lambda span: -span["order"] >= min_dice)
 
-    return _given(_bigrams(match["passage"]), places)
+    return F.flatten(F.transform("candidates", windows))
 
 
-def _window_spans(template: Column, bigrams: Column, known_at: Column, min_dice: float) -> Column:
-    """All windows of the template's length that reach ``min_dice``. Only those with ``least`` hits in them can."""
-    length = template["length"]
+def _span(bigrams: Column, template: Column, start: Column, length: Column, is_window: bool) -> Column:
+    """A match by its place among the bigrams of the text. Its ``order`` is the negated Dice coefficient, or null."""
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    order = F.when(_tells(bigrams, template), -2 * shared / (F.size(bigrams) + F.size(template["bigrams"])))
+    fields = {"start": start, "length": length, "order": order, "license": template["license"]}
+    return F.struct(*[value.alias(field) for field, value in fields.items()], F.lit(is_window).alias("is_window"))
 
-    def starts(hits: Column) -> Column:
-        def with_first_hit(hit: Column, i: Column) -> Column:
-            needed = F.get(hits, i + template["least"] - 1)
-            first = F.greatest(F.get(hits, i - 1) + 1, needed - length + 1, F.lit(0))
-            last = F.least(hit, F.size(bigrams) - length)
-            return F.when(needed.isNotNull() & (first <= last), F.sequence(first, last)).otherwise(F.array())
 
-        return F.flatten(F.transform(hits, with_first_hit))
+def _tells(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["telling"], lambda bigram: F.array_contains(bigrams, bigram))
 
-    def scored(start: Column) -> Column:
-        dice = _given(F.array_distinct(_run(bigrams, start, length)), lambda own: _dice(own, template))
-        return _span(-dice, template["license"], start, length)
 
-    own_at = F.filter(known_at, lambda position: F.array_contains(template["bigrams"], bigrams[position]))
-    return F.filter(F.transform(_given(own_at, starts), scored), lambda span: -span["order"] >= min_dice)
+def _closest_per_place(spans: Column) -> Column:
+    """One span for each start and length, in that order."""
 
+    def marked(ordered: Column) -> Column:
+        def unless_tied(span: Column, i: Column) -> Column:
+            is_tied = _agree(span, F.get(ordered, i + 1), "start", "length", "order")
+            return span.withField("license", F.when(is_tied, AMBIGUOUS).otherwise(span["license"]))
 
-def _separate(spans: Column, positions: Column) -> Column:
-    """The spans that find most of their positions still free, when they take them in turn from the closest on."""
+        return F.transform(ordered, unless_tied)
 
-    def marks(mark: str, count: Column) -> Column:
+    distinct = _firsts(F.sort_array(spans), "start", "length", "order", "license")
+    return _firsts(_given(distinct, marked), "start", "length")
+
+
+def _separate(spans: Column) -> Column:
+    """The passages among sorted ``spans``, and the windows that :func:`_find_room`."""
+
+    def settled(first: Column) -> Column:
+        def contender(i: Column) -> Column:
+            order, brevity = spans[i]["order"].alias("order"), (-spans[i]["length"]).alias("brevity")
+            return F.struct(order, brevity, spans[i]["license"].alias("license"), i.alias("i"), spans[i].alias("span"))
+
+        def winners(in_turn: Column, has_room: Column) -> Column:
+            def is_listed(each: Column, turn: Column) -> Column:
+                wins = ~each["span"]["is_window"] | (F.substring(has_room, turn + 1, 1).cast("string") == _TAKEN)
+                return each["i"].between(first, first + _MATCHES_AT_ONCE - 1) & wins
+
+            return F.filter(in_turn, is_listed)["span"]
+
+        low, high = F.greatest(first - _MATCHES_AT_ONCE, F.lit(0)), F.least(first + 2 * _MATCHES_AT_ONCE, F.size(spans))
+        return _given(
+            F.sort_array(F.transform(F.sequence(low, high - 1), contender)),
+            lambda queue: _given(_find_room(queue["span"], spans[low]["start"]), lambda room: winners(queue, room)),
+        )
+
+    firsts = F.when(F.size(spans) > 0, F.sequence(F.lit(0), F.size(spans) - 1, F.lit(_MATCHES_AT_ONCE)))
+    return F.flatten(F.transform(firsts, settled))
+
+
+def _find_room(spans: Column, origin: Column) -> Column:
+    """A byte per span: whether it finds most of its positions still free, when the spans take them in turn."""
+
+    def marks(mark: str, count: Column | int = 1) -> Column:
         return F.repeat(F.lit(mark), count).cast("binary")
 
     def take(state: Column, span: Column) -> Column:
-        start, length = span["start"] + 1, span["length"]
+        start, length = span["start"] - origin + 1, span["length"]
         free = F.length(F.replace(F.substring(state["marks"], start, length).cast("string"), F.lit(_TAKEN)))
         taken = F.overlay(state["marks"], marks(_TAKEN, length), start, length)
-        grown = F.struct(taken.alias("marks"), F.concat(state["spans"], F.array(span)).alias("spans"))
-        return F.when(2 * free > length, grown).otherwise(state)
+        won = F.struct(taken.alias("marks"), F.concat(state["outcomes"], marks(_TAKEN)).alias("outcomes"))
+        lost = state.withField("outcomes", F.concat(state["outcomes"], marks(_FREE)))
+        return F.when(2 * free > length, won).otherwise(lost)
+
+    positions = F.array_max(F.transform(spans, lambda span: span["start"] + span["length"])) - origin
+    nothing = F.struct(marks(_FREE, positions).alias("marks"), marks(_FREE, 0).alias("outcomes"))
+    return F.aggregate(spans, nothing, take)["outcomes"]
 
-    def in_turn(ordered: Column) -> Column:
-        nothing = F.struct(marks(_FREE, positions).alias("marks"), F.slice(ordered, 1, 0).alias("spans"))
-        return F.aggregate(ordered, nothing, take)["spans"]
 
-    return _given(F.sort_array(spans), in_turn)
+def _reported(spans: Column) -> Column:
+    def quoted(span: Column) -> Column:
+        passage = F.array_join(_run(F.col("words"), span["start"], span["length"] + 1), " ")
+        return F.struct(span["order"].alias("order"), span["license"].alias("license"), passage.alias("passage"))
 
+    def with_dice(match: Column) -> Column:
+        dice = (-match["order"]).alias("dice")
+        return F.struct(match["license"].alias("license"), dice, match["passage"].alias("passage"))
 
-def _match(order: Column, name: Column, passage: Column) -> Column:
-    return F.struct(order.alias("order"), name.alias("license"), passage.alias("passage"))
+    return F.transform(_firsts(F.sort_array(F.transform(spans, quoted)), "order", "license", "passage"), with_dice)
 
 
-def _span(order: Column, name: Column, start: Column, length: Column) -> Column:
-    """A match by its place among the bigrams of the text. The closest sorts first, then the longest."""
-    fields = {"order": order, "brevity": -length, "license": name, "start": start, "length": length}
-    return F.struct(*[value.alias(field) for field, value in fields.items()])
+def _firsts(ordered: Column, *fields: str) -> Column:
+    """The first of each run of structs that agree in ``fields``. On structs, ``array_distinct`` is quadratic."""
+    return _given(ordered, lambda own: F.filter(own, lambda each, i: ~_agree(each, F.get(own, i - 1), *fields)))
 
 
-def _dice(bigrams: Column, template: Column) -> Column:
-    return 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + F.size(template["bigrams"]))
+def _agree(one: Column, other: Column, *fields: str) -> Column:
+    first, *rest = fields
+    agrees = one[first].eqNullSafe(other[first])
+    return agrees & _agree(one, other, *rest) if rest else agrees
 
 
 def _run(values: Column, start: Column, length: Column) -> Column:
@@ -207,12 +287,9 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _bigrams(text: Column) -> Column:
+def _bigrams(words: Column) -> Column:
     """The hashes of all pairs of adjacent words."""
-    return _given(
-        _words(text),
-        lambda words: F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(words[i], word)),
-    )
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(words[i], word))
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:

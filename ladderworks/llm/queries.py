@@ -12,7 +12,7 @@ from ladderworks.llm.decontamination import find_leaks
 from ladderworks.llm.frames import once, read_corpus, whole_text
 from ladderworks.llm.language import fit_languages, identify_languages
 from ladderworks.llm.lexical import rank_documents
-from ladderworks.llm.licenses import scan_licenses
+from ladderworks.llm.licenses import main_license, scan_licenses
 from ladderworks.llm.lines import dedup_lines
 from ladderworks.llm.quality import fit_quality, score_quality
 from ladderworks.llm.runs import collapse_runs
@@ -121,13 +121,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's closest licence with its Dice coefficient, and all licences found in it; null if none is."""
-    return scan_licenses(_texts(spark, data_dir)).selectExpr(
-        "doc_id",
-        "get(licenses, 0).license AS license",
-        "get(licenses, 0).dice AS dice",
-        "nullif(array_join(sort_array(array_distinct(licenses.license)), ','), '') AS all_licenses",
-    )
+    """Each document's main licence with its Dice coefficient, and all licences found in it; null if none is."""
+    scanned = scan_licenses(_texts(spark, data_dir)).withColumn("main", main_license(F.col("licenses")))
+    names = "nullif(array_join(sort_array(array_distinct(licenses.license)), ','), '') AS all_licenses"
+    return scanned.selectExpr("doc_id", "main.license", "main.dice", names)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
