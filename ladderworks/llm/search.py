@@ -72,9 +72,23 @@ class SortedLists:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
         """The ``k`` best candidates of each query: the position of the ``query``, their ``vec_id`` and ``score``.
 
-        The queries go down the lists together, in doubling strides. A positive weight reads its list from the top and
-        a negative one from the bottom. Each candidate met is scored in full. A query is done when its kth score
-        exceeds the threshold: the score of a vector made of the values last read, which no unseen candidate can beat.
+        Each query reads only its own lists: a positive weight that of its dimension from the top, a negative one from
+        the bottom. Dense queries would all meet the same candidates, so those that each read a third or more of the
+        lists in use go down them together, and are scored by one matrix product.
+        """
+        reads = np.hstack([queries > 0, queries < 0])
+        is_dense = 3 * reads.sum(axis=1) >= reads.any(axis=0).sum()
+        results = []
+        for group in [np.flatnonzero(is_dense), *np.flatnonzero(~is_dense)[:, None]]:
+            found = self._descend(query_ids[group], queries[group], k)
+            results.append(found | {"query": group[found["query"]]})
+        return {name: np.concatenate([found[name] for found in results]) for name in results[0]}
+
+    def _descend(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
+        """Go down the lists in doubling strides, and score each candidate met in full.
+
+        A query is done when its kth score exceeds the threshold: the score of a vector made of the values last read,
+        which no unseen candidate can beat.
         """
         count = len(self.ids)
         # One number orders by score and then by id: score * count + (count - 1 - position).

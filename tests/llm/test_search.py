@@ -41,6 +41,26 @@ def test_the_search_stops_early_when_few_dimensions_decide():
     assert lists.scored_pairs < 2_000
 
 
+def test_many_sparse_queries_score_only_what_their_own_lists_meet():
+    chance = np.random.default_rng(1)
+    candidates, queries = chance.integers(-999, 999, (20_000, 32)).astype(float), np.zeros((128, 32))
+    for query in queries[1:]:
+        query[chance.choice(32, 2, replace=False)] = chance.choice([-9, -7, 5, 8], 2)
+    queries[0] = candidates[0]
+    lists = SortedLists(np.arange(20_000), candidates)
+    found = lists.search(np.full(128, -1), queries, 5)
+    assert lists.scored_pairs < 0.1 * 128 * 20_000
+    best = np.argsort(-queries @ candidates.T, axis=1, kind="stable")[:, :5]
+    assert sorted(zip(found["query"], found["vec_id"])) == sorted((n, own) for n, row in enumerate(best) for own in row)
+
+
+def test_a_score_is_exact_up_to_a_bigint_and_an_error_beyond(spark):
+    query = vectors(spark, [(1, [2**31, 1])])
+    assert tuples(top_k(query, vectors(spark, [(2, [2**32, -1])]), 1)) == [(1, 1, 2, 2**63 - 1)]
+    with pytest.raises(Exception, match="OverflowError"):
+        top_k(query, vectors(spark, [(2, [2**32, 0])]), 1).collect()
+
+
 @pytest.mark.parametrize("block_rows", [7, 1000])
 def test_blocks_do_not_change_the_result(spark, block_rows):
     chance = random.Random(1)
