@@ -1,13 +1,15 @@
 """The bad texts here are corrupted on purpose for the tests."""
 
 import math
+import re
+import unicodedata
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from ladderworks.llm.frames import read_corpus
-from ladderworks.llm.quality import RuleEnsemble, fit_quality, score_quality
+from ladderworks.llm.quality import STATISTICS, RuleEnsemble, _measured, _paths, fit_quality, score_quality
 from ladderworks.llm.queries import quality_scores
 from tests.llm.support import (
     assert_extras_survive,
@@ -31,6 +33,75 @@ def scores(spark, model, texts) -> list[float]:
     return [score for _, score in tuples(scored, "doc_id", "quality_score")]
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = re.split(r"\s+", text.strip(" "), flags=re.ASCII), text.split("\n")
+
+    def share(category: str, also: str = "") -> float:
+        return sum(unicodedata.category(char).startswith(category) or char in also for char in text) / max(len(text), 1)
+
+    return {
+        "n_chars": len(text),
+        "n_words": len(words),
+        "n_lines": len(lines),
+        "chars_per_word": len(text) / len(words),
+        "words_per_line": len(words) / len(lines),
+        "distinct_word_share": len(set(words)) / len(words),
+        "stutter_share": sum(one == other for one, other in zip(words, words[1:])) / len(words),
+        "distinct_line_share": len(set(lines)) / len(lines),
+        "capital_share": share("Lu"),
+        "digit_share": share("N"),
+        "symbol_share": share("S", "#%&*@_/\\"),
+        "stops_per_word": text.count(".") / len(words),
+        "pauses_per_word": sum(map(text.count, ",;:")) / len(words),
+        "exclamations_per_word": sum(map(text.count, "!?")) / len(words),
+    }
+
+
+def test_statistics_and_probabilities_equal_those_of_plain_python(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    texts = [text for (text,) in stored_rows(folder, "documents", "text")]
+    texts += ["", " ", "\nÄ ä ä\tÄ\n\n½ 7 € 😀 a_b\\c; so: what?!", "語 語\n語 語"]
+    expected = list(map(plain_statistics, texts))
+    measured = _measured(documents(spark, list(enumerate(texts)))).orderBy("doc_id").select(*STATISTICS)
+    assert [row.asDict() for row in measured.collect()] == expected
+
+    def holds(rule: str, values: dict) -> bool:
+        conditions = [condition.removesuffix("D").split() for condition in rule.split(" AND ")]
+        return all((values[name] > float(bound)) == (side == ">") for name, side, bound in conditions)
+
+    model = fit_quality(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+    odds = [model.intercept + sum(w for rule, w in model.rules.items() if holds(rule, own)) for own in expected]
+    assert model.rules and scores(spark, model, texts) == pytest.approx([1 / (1 + math.exp(-own)) for own in odds])
+
+
+def test_every_path_of_a_tree_becomes_a_rule_with_its_tightest_bounds():
+    trees = """
+  Tree 0 (weight 1.0):
+    If (feature 1 <= 9.5)
+     If (feature 1 <= 2.5)
+      Predict: 0.0
+     Else (feature 1 > 2.5)
+      Predict: 1.0
+    Else (feature 1 > 9.5)
+     If (feature 8 <= 1.0E-4)
+      Predict: 1.0
+     Else (feature 8 > 1.0E-4)
+      Predict: 0.0
+  Tree 1 (weight 1.0):
+    If (feature 0 <= 3.0)
+     Predict: 0.0
+"""
+    assert list(_paths(trees)) == [
+        "n_words <= 9.5D",
+        "n_words <= 2.5D",
+        "n_words <= 9.5D AND n_words > 2.5D",
+        "n_words > 9.5D",
+        "capital_share <= 0.0001D AND n_words > 9.5D",
+        "capital_share > 0.0001D AND n_words > 9.5D",
+        "n_chars <= 3.0D",
+    ]
+
+
 def test_rules_that_hold_add_their_weights(spark):
     rules = {"n_words > 3 AND stutter_share > 0.49": -3.0, "capital_share > 0.5": -0.5, "n_chars <= 0": -1.0}
     found = scores(spark, RuleEnsemble(1.0, rules), ["fine words", "a a\na b", "ÄÄÄ ÄÄÄ ÄÄÄ B", "", None])
