@@ -20,6 +20,14 @@ class BalancedTree:
     def height(self) -> int:
         return _height(self._root)
 
+    @property
+    def last(self) -> tuple:
+        """The greatest key of a tree that is not empty."""
+        node = self._root
+        while node.right:
+            node = node.right
+        return node.key
+
     def add(self, key: tuple) -> None:
         self._root = _add(self._root, key)
 

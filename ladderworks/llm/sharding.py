@@ -111,21 +111,24 @@ def best_fit_decreasing(size_counts: SizeCounts, capacity: int) -> Packing:
 
 
 def even_packing(size_counts: SizeCounts, shards: int) -> Packing:
-    """Best fit decreasing into at most ``shards`` shards, raising the capacity from the even share until all fits."""
+    """Best fit decreasing into ``shards`` shards of the even share. A group that fits nowhere joins the roomiest."""
     rest, sharers = sum(size * count for size, count in size_counts), shards
     for size, count in size_counts:
         if size * sharers <= rest:
             break
         # A group beyond the even share fills a shard alone, and the other shards share what is left.
         rest, sharers = rest - size * count, sharers - count
-    capacity, step = -(-rest // sharers), 0
-    while True:
-        packing = best_fit_decreasing(size_counts, capacity)
-        overflow = sum(packing.loads[shards:])
-        if not overflow:
-            return packing
-        step = max(-(-overflow // sharers), step * 5 // 4)
-        capacity += step
+    packing, rooms = Packing(), BalancedTree()
+    for shard in range(shards):
+        rooms.add((rest // sharers, shard))
+    for size, count in size_counts:
+        while count:
+            room, shard = rooms.pop_ceiling((min(size, rooms.last[0]), 0))
+            taken = min(count, max(1, room // size))
+            packing.place(shard, taken, size)
+            count -= taken
+            rooms.add((room - taken * size, shard))
+    return packing
 
 
 def _seated(rows: DataFrame, seats: DataFrame, hot: HotKeys) -> DataFrame:

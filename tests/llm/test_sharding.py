@@ -69,6 +69,28 @@ def test_an_even_packing_holds_everything_in_the_given_shards(sizes, shards):
     assert len(loads) <= shards and sum(loads) == sum(sizes)
 
 
+@given(st.lists(st.integers(1, 12) | st.integers(1, 400), max_size=80), st.integers(1, 20))
+def test_an_even_packing_equals_placing_groups_one_by_one_and_leaves_no_shard_empty(sizes, count):
+    sizes, sharers = sorted(sizes, reverse=True), count
+    while sizes[count - sharers :] and sizes[count - sharers] * sharers > sum(sizes[count - sharers :]):
+        sharers -= 1
+    rooms, expected = [sum(sizes[count - sharers :]) // sharers] * count, []
+    for size in sizes:
+        expected.append(rooms.index(min((room for room in rooms if room >= size), default=max(rooms))))
+        rooms[expected[-1]] -= size
+
+    packing = even_packing(size_counts(sizes), count)
+    assert [packing.run_shards[bisect.bisect_left(packing.run_ends, n + 1)] for n in range(len(sizes))] == expected
+    assert len(packing.loads) == min(count, len(sizes))
+
+
+@pytest.mark.parametrize("groups", [16, 33, 161])
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_equal_groups_fill_all_shards_at_most_one_apart(groups, size):
+    loads = even_packing([(size, groups)], 16).loads
+    assert len(loads) == 16 and max(loads) - min(loads) <= size
+
+
 def test_documents_get_the_textbook_shards_with_hot_groups_split(spark, small_keys_are_hot):
     chance = random.Random(1)
     texts = ["copied" if n % 3 == 0 else prose(n % 170, chance.choice([1, 3, 9])) for n in range(400)]
