@@ -12,6 +12,7 @@ from ladderworks.session import build_session
 from ladderworks.sources.database import Database
 from ladderworks.sources.files import FORMAT_OPTIONS
 from ladderworks.sources.landing import Landing
+from ladderworks.sources.ranges import RangedTable
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.fetching import follow_document_waits, follow_fetch_health, follow_new_match_ids
 from ladderworks.streaming.loads import follow_champion_stats, follow_ladders, follow_matches
@@ -55,7 +56,16 @@ def _import_database(data_dir: str, ladder_id: int | None) -> None:
 
 def _compact(output_dir: str, table: str, columns: list[str]) -> None:
     published = Warehouse(build_session(), output_dir).table(table)
-    published.replace(published.read().orderBy(*columns))
+    if layout := published.version().layout:
+        RangedTable(published.spark, published.path, **layout).compact()
+    else:
+        published.replace(published.read().orderBy(*columns) if columns else published.read().hint("rebalance"))
+
+
+def _unused(output_dir: str, table: str, keep: int | None) -> None:
+    published = Warehouse(build_session(), output_dir).table(table)
+    for path in published.unused(published.kept_versions if keep is None else keep):
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,10 +90,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("--ladder-id", type=int, help="the ladder of a players table that has no such column")
 
-    command = add("compact", "Merge the small files of a table that streams append to.", command=_compact)
+    command = add("compact", "Merge the folders that loads and streams have added to a table.", command=_compact)
+    command.add_argument("output_dir")
+    command.add_argument("table")
+    command.add_argument("columns", nargs="*", help="columns to sort by, unless the table is kept in key ranges")
+
+    command = add("unused", "List what earlier runs have left in a table and no kept version needs.", command=_unused)
     command.add_argument("output_dir")
     command.add_argument("table")
-    command.add_argument("columns", nargs="+", help="columns to sort by, usually the key")
+    command.add_argument("--keep", type=int, metavar="VERSIONS", help="default: spark.ladderworks.keptVersions")
 
     for name, job in sorted(all_jobs().items()):
         command = add(name, inspect.getdoc(job), command=_run_job, job=job)

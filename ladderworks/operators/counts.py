@@ -21,6 +21,10 @@ def as_stages(counts: DataFrame) -> DataFrame:
 
 def report_counts(job: str, *stages: DataFrame) -> dict[str, int]:
     """Compute stage counts in one action, and log and return them."""
-    counts = dict(reduce(DataFrame.unionByName, stages).collect())
+    return log_counts(job, dict(reduce(DataFrame.unionByName, stages).collect()))
+
+
+def log_counts(job: str, counts: dict[str, int]) -> dict[str, int]:
+    """Log and return counts that are known already."""
     log.info("%s: %s", job, counts)
     return counts

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.operators.records import newest
 from ladderworks.schemas import MATCHES_PER_SEED
-from ladderworks.sources.scratch import stage
+from ladderworks.sources.scratch import stage, stage_observed
 
 
 def answered(histories: DataFrame, count: int) -> DataFrame:
@@ -32,3 +32,15 @@ def refs_of(histories: DataFrame, players: DataFrame, count: int = MATCHES_PER_S
 def distinct_refs(listings: DataFrame) -> DataFrame:
     """Each listed ``match_ref`` once, staged for the join with the match responses."""
     return stage(listings.select("match_ref").distinct())
+
+
+def worklist(histories: DataFrame, seeds: DataFrame, count: int = MATCHES_PER_SEED) -> tuple[DataFrame, dict[str, int]]:
+    """The :func:`distinct_refs` of distinct ``seeds``, with the numbers of ``seeds`` and ``match_refs``.
+
+    Every seed also lists one null, so the same write can count both. Those nulls add up before the shuffle.
+    """
+    lists = seeds.join(current_histories(histories, count).select("puuid", "body"), "puuid", "left")
+    listed = lists.selectExpr("explode(array_append(coalesce(array_compact(body), array()), NULL)) AS match_ref")
+    counts = {"seeds": "coalesce(sum(if(match_ref IS NULL, count, 0)), 0)", "match_refs": "count(match_ref)"}
+    refs, figures = stage_observed(listed.groupBy("match_ref").count(), **counts)
+    return refs.select("match_ref").dropna(), figures

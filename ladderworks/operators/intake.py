@@ -15,6 +15,8 @@ from ladderworks.functions.constraints import participant_fault
 from ladderworks.functions.documents import json_text
 from ladderworks.operators.matches import PARTICIPANT_COLUMNS, parse_matches
 from ladderworks.operators.upsert import RESPONSE_ORDER, collapse
+from ladderworks.sources.ranges import Extent
+from ladderworks.sources.scratch import stage_observed
 
 # What a load logs, as aggregates (SQL) over the rows of an intake.
 COUNTS = {
@@ -29,9 +31,18 @@ COUNTS = {
 
 @dataclass(frozen=True)
 class Intake:
-    """The result of :func:`sift`, which should be staged if more than one part of it is read."""
+    """The staged result of :func:`sift`, with the ``COUNTS`` and the extents that were observed on the way."""
 
     rows: DataFrame
+    counts: dict[str, int]
+    changed_matches: Extent
+    rejected_responses: Extent
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Intake":
+        changed, rejected = Extent.sql("match_id", "note IS NULL"), Extent.sql("fetch_seq", "note.payload IS NOT NULL")
+        rows, figures = stage_observed(sift(records), **COUNTS, changed=changed, rejected=rejected)
+        return cls(rows, {name: figures[name] for name in COUNTS}, figures["changed"], figures["rejected"])
 
     @property
     def changes(self) -> DataFrame:
@@ -43,11 +54,6 @@ class Intake:
         """Unsound bodies and rejected participants, each with its reason and, as ``payload``, its text."""
         return self.rows.where("note.payload IS NOT NULL").select("note.*").drop("participant_count")
 
-    @property
-    def counts(self) -> DataFrame:
-        """One row with the ``COUNTS``."""
-        return self.rows.selectExpr([f"{aggregate} AS {name}" for name, aggregate in COUNTS.items()])
-
 
 def sift(records: DataFrame) -> DataFrame:
     """Parse match responses and fold them into net writes, which have no ``note``, receipts and rejects."""

@@ -62,9 +62,9 @@ def outcome() -> Column:
     )
 
 
-def fetched_under(records: DataFrame, refs: DataFrame) -> DataFrame:
+def fetched_under(records: DataFrame, refs: DataFrame, ref_count: int | None = None) -> DataFrame:
     """The responses to the distinct ``refs``. Selecting comes before parsing, which is the costly part."""
-    return spread(among(records, refs, ["match_ref"], spread_by="fetch_seq"), source=records)
+    return spread(among(records, refs, ["match_ref"], "fetch_seq", ref_count), source=records)
 
 
 def game_documents(records: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from ladderworks.schemas import COUNTERS, FACT_KEY, KEPT_COLUMNS
 RESPONSE_ORDER = ["fetch_seq", "participant_pos"]
 BATCH_ORDER = ["row_seq"]
 
+_WRITTEN = f"struct({', '.join(KEPT_COLUMNS + COUNTERS)}, fetch_seq, first_seq)"
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows that can be stored."""
@@ -52,14 +54,24 @@ def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     the last, and not the order of loading. Each side has one row per key, so a single range shuffle both pairs them
     up evenly and leaves the result sorted by key.
     """
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        changes.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
+    return _applied(_both(stored, changes).repartitionByRange(*FACT_KEY)).drop("before")
+
+
+def effective_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those rows of :func:`merge` that are new or differ from the stored ones. A replay gives none."""
+    return _applied(_both(stored, changes)).where(f"before IS DISTINCT FROM {_WRITTEN}").drop("before")
+
+
+def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    old, new = stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))
+    return old.unionByName(new, allowMissingColumns=True)
+
+
+def _applied(both: DataFrame) -> DataFrame:
+    """One row per key, with the values that it had ``before``, if it was stored."""
     following = f"OVER (PARTITION BY {', '.join(FACT_KEY)} ORDER BY is_new)"
-    paired = both.repartitionByRange(*FACT_KEY).selectExpr(
-        "*",
-        f"lead(struct({', '.join(KEPT_COLUMNS + COUNTERS)}, fetch_seq, first_seq)) {following} AS change",
-        f"lag(is_new) {following} IS NULL AS is_first",
+    paired = both.selectExpr(
+        "*", f"lead({_WRITTEN}) {following} AS change", f"lag(is_new) {following} IS NULL AS is_first"
     )
     applies = "change IS NOT NULL AND (change.fetch_seq < fetch_seq) IS NOT TRUE"
     precedes = "change.first_seq < first_seq"
@@ -71,4 +83,5 @@ def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         "ladder_rank",
         "greatest(fetch_seq, change.fetch_seq) AS fetch_seq",
         f"if({precedes}, change.first_seq, first_seq) AS first_seq",
+        f"if(is_new, NULL, {_WRITTEN}) AS before",
     )

@@ -10,8 +10,9 @@ from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.schemas import COUNTERS, FACT_KEY
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table, read_tables
-from ladderworks.sources.scratch import pin
-from ladderworks.sources.tables import Table
+from ladderworks.sources.ranges import Extent
+from ladderworks.sources.scratch import scratch_scope, stage_observed
+from ladderworks.sources.tables import BatchId, Table
 from ladderworks.sources.warehouse import Warehouse
 
 _COUNTER_STRUCT = f"struct({', '.join(COUNTERS)})"
@@ -57,13 +58,15 @@ def participant_change_log(spark: SparkSession, data_dir: str, *, output_dir: st
     return log.read()
 
 
-def load_batches(batches: DataFrame, warehouse: Warehouse) -> None:
-    """Quarantine the rows that cannot be stored and upsert the rest."""
-    side_by_side(
-        warehouse.spark,
-        lambda: quarantine_rows(batches, warehouse),
-        lambda: apply_changes(pin(batch_changes(batches)), warehouse),
-    )
+@scratch_scope()
+def load_batches(batches: DataFrame, warehouse: Warehouse, batch: BatchId | None = None) -> None:
+    """Quarantine the rows that cannot be stored and upsert the rest, unless the fact table holds ``batch`` already."""
+
+    def upsert() -> None:
+        changes, figures = stage_observed(batch_changes(batches), extent=Extent.sql("match_id"))
+        apply_changes(changes, figures["extent"], warehouse, batch)
+
+    side_by_side(warehouse.spark, lambda: quarantine_rows(batches, warehouse), upsert)
 
 
 def quarantine_rows(batches: DataFrame, warehouse: Warehouse) -> Table:

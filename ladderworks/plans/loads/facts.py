@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderworks.operators.bloom import likely_among
 from ladderworks.operators.skew import join_by_key
-from ladderworks.operators.upsert import merge
+from ladderworks.operators.upsert import effective_writes, merge
+from ladderworks.schemas import FACT_KEY
+from ladderworks.sources.ranges import Extent
+from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 
 
-def apply_changes(changes: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert net writes, all or nothing, reading and rewriting only the ranges of their matches.
+def apply_changes(changes: DataFrame, extent: Extent, warehouse: Warehouse, batch: BatchId | None = None) -> None:
+    """Upsert staged net writes, whose match ids have the given ``extent``, all or nothing.
 
-    Without any change an existing table is left untouched. ``changes`` are read several times, so they should be
-    pinned or staged.
+    The first load writes the whole table. A later one reads only the ranges of its matches, shuffles only the stored
+    rows that it is likely to meet, and writes only those that it changes. Without any, the table is left untouched.
     """
-    facts = warehouse.facts
-    if not facts.exists() or not changes.isEmpty():
-        facts.rewrite(changes.select("match_id"), lambda stored: merge(stored, changes), in_order=True)
+    facts, keys = warehouse.facts, changes.select("match_id")
+    if not facts.exists():
+        facts.rewrite(keys, lambda stored: merge(stored, changes), batch, in_order=True)
+    elif extent.rows:
+        near = facts.near(keys, extent).where(F.col("match_id").between(extent.low, extent.high))
+        facts.append_staged(effective_writes(likely_among(near, changes, FACT_KEY, extent.rows), changes), batch)
 
 
 def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,20 +1,35 @@
-"""The leaderboard load: ladder responses in, the ``players`` table out."""
+"""The leaderboard load: ladder responses in, the ``players`` table out.
+
+The feed only grows, and nearly all of it has been seen by an earlier load. The table ``ladder_verdicts`` therefore
+records what was found in each response, and a load parses only the bodies that it has no verdict on.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import json_text
 from ladderworks.operators.bloom import likely_among
-from ladderworks.operators.counts import as_stages, report_counts
+from ladderworks.operators.counts import log_counts
 from ladderworks.operators.ladders import ENTRY_COLUMNS, leaderboard_rows, parse_ladders, places
 from ladderworks.operators.records import spread
-from ladderworks.operators.skew import join_by_key
 from ladderworks.schemas import LEADERBOARD_SIZE
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import pin, stage
+from ladderworks.sources.ranges import Extent, RangedTable
+from ladderworks.sources.scratch import scratch_scope, stage_observed
 from ladderworks.sources.warehouse import Warehouse
 
+# A verdict holds for one size of leaderboard.
+_RECORD = "fetch_seq BIGINT, leaderboard_rank INT, ladder_id BIGINT, verdict STRING, last_rank INT, size INT"
+
+# What a load logs, as aggregates (SQL) over its verdicts.
+_COUNTS = {
+    "failed_fetches": "count_if(verdict = 'failed')",
+    "unsound_bodies": "count_if(verdict IN ('unreadable', 'mistyped'))",
+    "leaderboards": "count_if(verdict = 'usable')",
+    "rejected_entries": "count(leaderboard_rank)",
+}
+
 
 def leaderboard_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, size: int = LEADERBOARD_SIZE
@@ -36,39 +51,69 @@ def leaderboard_rejects(
 
     The entries go to the same quarantine as in a refresh, and are returned from there.
     """
-    verdicts = assess(read_table(spark, data_dir, "ladder_fetches"), size)
+    verdicts = assess(spread(read_table(spark, data_dir, "ladder_fetches")), size)
     quarantine = Warehouse.for_run(spark, data_dir, output_dir).quarantine("ladder_fetches", _rejects(verdicts))
     entries = quarantine.read().where("leaderboard_rank IS NOT NULL")
     return entries.select("fetch_seq", "leaderboard_rank", "ladder_id", "puuid", "reject_reason")
 
 
-def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOARD_SIZE) -> dict[str, int]:
-    """Load ladder responses into the warehouse and return the counts. Loading any of them again changes nothing.
+def ladder_response_verdicts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, size: int = LEADERBOARD_SIZE
+) -> DataFrame:
+    """Refresh the leaderboards, and say from the load's record what became of every landed ladder response.
 
-    Every response is checked, but only each ladder's newest usable one is turned into rows.
+    It is ``usable``, with the ``last_rank`` that it fills, ``empty``, ``all_rejected``, ``failed``, ``unreadable`` or
+    ``mistyped``. In a warehouse that is up to date, this parses no body.
     """
-    verdicts = pin(assess(records, size))
-    tallies = verdicts.selectExpr(
-        "count_if(verdict = 'failed') AS failed_fetches",
-        "count_if(verdict IN ('unreadable', 'mistyped')) AS unsound_bodies",
-        "count_if(verdict = 'usable') AS leaderboards",
-        "count(leaderboard_rank) AS rejected_entries",
+    warehouse = Warehouse.for_run(spark, data_dir, output_dir)
+    load_ladders(read_table(spark, data_dir, "ladder_fetches"), warehouse, size)
+    recorded = _record(warehouse).read().where(F.col("size") == size)
+    return recorded.groupBy("fetch_seq", "ladder_id").agg(
+        F.expr("coalesce(max(verdict) FILTER (WHERE leaderboard_rank IS NULL), 'all_rejected') AS verdict"),
+        F.expr("max(last_rank) AS last_rank"),
+        F.expr("count(leaderboard_rank) AS rejected_entries"),
     )
-    counts, _, _ = side_by_side(
-        warehouse.spark,
-        lambda: report_counts("leaderboard load", as_stages(tallies)),
-        lambda: warehouse.quarantine("ladder_fetches", _rejects(verdicts)),
-        lambda: _replace_boards(records, verdicts, warehouse, size),
+
+
+@scratch_scope()
+def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOARD_SIZE) -> dict[str, int]:
+    """Load ladder responses into the warehouse and return the counts. Loading any of them again writes nothing.
+
+    Every response is checked once, but only each ladder's newest usable one is turned into rows.
+    """
+    record = _record(warehouse)
+    verdicts, figures = stage_observed(
+        _verdicts(records, record, size),
+        **_COUNTS,
+        new=Extent.sql("fetch_seq", "is_new"),
+        rejects=Extent.sql("fetch_seq", "payload IS NOT NULL"),
+        ladders=Extent.sql("ladder_id"),
     )
-    return counts
+
+    def keep_findings() -> None:
+        # The record goes last: after a stop in between, the same responses are assessed again.
+        warehouse.quarantine("ladder_fetches", _rejects(verdicts), extent=figures["rejects"])
+        new = verdicts.where("is_new").withColumn("size", F.lit(size))
+        record.append(new.select(record.initial.columns), extent=figures["new"])
+
+    def replace_boards() -> None:
+        players = warehouse.players
+        stored = players.near(verdicts.select("ladder_id"), figures["ladders"])
+        due, observed = stage_observed(due_responses(verdicts, stored), extent=Extent.sql("fetch_seq"))
+        if observed["extent"].rows or not players.exists():
+            players.append_staged(due_leaderboards(records, due, observed["extent"], size))
+
+    side_by_side(warehouse.spark, keep_findings, replace_boards)
+    return log_counts("leaderboard load", {name: figures[name] for name in _COUNTS})
 
 
 def assess(records: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """A ``verdict`` on each ladder response, and one on each rejected entry, which also has its rank.
 
-    A response is ``usable``, ``empty`` or has a fault. ``payload`` is the text of an unsound body or rejected entry.
+    A response is ``usable``, down to its ``last_rank``, ``empty`` or has a fault. ``payload`` is the text of an unsound
+    body or rejected entry.
     """
-    ladders = parse_ladders(spread(records)).withColumn("unsound_body", F.expr("if(sound, NULL, body)"))
+    ladders = parse_ladders(records).withColumn("unsound_body", F.expr("if(sound, NULL, body)"))
     is_rejected = F.isnotnull("reject_reason")
     verdicts = places(ladders, size, keep_empty=True).select(
         "fetch_seq",
@@ -77,41 +122,53 @@ def assess(records: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
         F.when(is_rejected, F.col("puuid")).alias("puuid"),
         F.expr("coalesce(fault, reject_reason, if(leaderboard_rank IS NULL, 'empty', 'usable')) AS verdict"),
         F.when(is_rejected, json_text(*ENTRY_COLUMNS)).otherwise(F.col("unsound_body")).alias("payload"),
+        F.when(~is_rejected, F.col("leaderboard_rank")).alias("last_rank"),
     )
-    return verdicts.distinct()
+    return verdicts.groupBy(verdicts.columns[:-1]).agg(F.expr("max(last_rank) AS last_rank"))
 
 
 def due_responses(verdicts: DataFrame, players: DataFrame) -> DataFrame:
-    """Each ladder's newest usable ``fetch_seq``, unless its stored rows came from an even newer response."""
-    newest = verdicts.where("verdict = 'usable'").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS fetch_seq"))
-    loaded = players.dropna(subset="fetch_seq").groupBy("ladder_id").agg(F.expr("max(fetch_seq) AS loaded_seq"))
-    return newest.join(loaded, "ladder_id", "left").where("(fetch_seq < loaded_seq) IS NOT TRUE").drop("loaded_seq")
+    """Each ladder's newest usable ``fetch_seq``, unless its stored rows are newer, or are that very leaderboard."""
+    offered = verdicts.where("verdict = 'usable'").selectExpr("ladder_id", "struct(fetch_seq, last_rank) AS offer")
+    loaded = players.selectExpr("ladder_id", "struct(fetch_seq, leaderboard_rank AS last_rank) AS loaded")
+    both = offered.unionByName(loaded.where("loaded.fetch_seq IS NOT NULL"), allowMissingColumns=True)
+    newest = both.groupBy("ladder_id").agg(F.expr("max(offer) AS offer"), F.expr("max(loaded) AS loaded"))
+    is_due = "offer IS NOT NULL AND (offer.fetch_seq < loaded.fetch_seq OR offer = loaded) IS NOT TRUE"
+    return newest.where(is_due).select("ladder_id", "offer.fetch_seq")
 
 
-def due_leaderboards(records: DataFrame, due: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+def due_leaderboards(records: DataFrame, due: DataFrame, extent: Extent, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ``players`` rows of the responses whose ``fetch_seq`` is ``due``.
 
     Likely bodies are cut to their best entries where they are read, and only those rows meet the exact list. That
     takes an inner join, because Spark would move a semi-join down to the bodies.
     """
-    likely = spread(likely_among(records, due, ["fetch_seq"]), source=records)
-    boards = leaderboard_rows(parse_ladders(likely), size).distinct()
+    boards = leaderboard_rows(parse_ladders(_likely(records, due, extent)), size).distinct()
     return boards.join(due.select("fetch_seq"), "fetch_seq")
 
 
-def _replace_boards(records: DataFrame, verdicts: DataFrame, warehouse: Warehouse, size: int) -> None:
-    """Store the due leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
-    players = warehouse.players
-    due = stage(due_responses(verdicts, players.near(verdicts.select("ladder_id"))))
-    if players.exists() and due.isEmpty():
-        return
-    boards = pin(due_leaderboards(records, due, size))
+def _record(warehouse: Warehouse) -> RangedTable:
+    return warehouse.ranged("ladder_verdicts", "fetch_seq", _RECORD)
+
+
+def _verdicts(records: DataFrame, record: RangedTable, size: int) -> DataFrame:
+    """The verdicts on ``records``. Those that are not ``is_new`` come from the record, and have no payload."""
+    if not record.exists():
+        return assess(spread(records), size).withColumn("is_new", F.lit(True))
+    landed = records.select("fetch_seq")
+    known = record.near(landed).where(F.col("size") == size).drop("size").withColumn("is_new", F.lit(False))
+    new, observed = stage_observed(landed.subtract(known.select("fetch_seq")), extent=Extent.sql("fetch_seq"))
+    assessed = assess(_likely(records, new, observed["extent"]), size).join(new, "fetch_seq")
+    recalled = known.join(landed, "fetch_seq", "left_semi")
+    return assessed.withColumn("is_new", F.lit(True)).unionByName(recalled, allowMissingColumns=True)
 
-    def with_boards(stored: DataFrame) -> DataFrame:
-        return join_by_key(stored, due.select("ladder_id"), ["ladder_id"], "left_anti").unionByName(boards)
 
-    players.rewrite(boards.select("ladder_id"), with_boards)
+def _likely(records: DataFrame, wanted: DataFrame, extent: Extent) -> DataFrame:
+    """The ``wanted`` responses and hardly any others. Files outside their ``extent`` are not even read."""
+    within = records.where(F.col("fetch_seq").between(extent.low, extent.high))
+    return spread(likely_among(within, wanted, ["fetch_seq"], extent.rows), source=records)
 
 
 def _rejects(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("payload IS NOT NULL").withColumnRenamed("verdict", "reject_reason")
+    columns = ["fetch_seq", "leaderboard_rank", "ladder_id", "puuid", "verdict AS reject_reason", "payload"]
+    return verdicts.where("payload IS NOT NULL").selectExpr(*columns)

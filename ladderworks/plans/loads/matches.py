@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.counts import as_stages, report_counts, stage_counts
-from ladderworks.operators.histories import distinct_refs, refs_of
-from ladderworks.operators.intake import Intake, sift
+from ladderworks.operators.counts import as_stages, log_counts, stage_counts
+from ladderworks.operators.histories import worklist
+from ladderworks.operators.intake import Intake
 from ladderworks.operators.ladders import seeds
 from ladderworks.operators.matches import fetched_under
 from ladderworks.operators.records import spread
@@ -14,7 +14,7 @@ from ladderworks.plans.loads.leaderboards import load_ladders
 from ladderworks.schemas import FACT_KEY, LEADERBOARD_SIZE, MATCHES_PER_SEED, SEEDS_PER_LADDER
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table, read_tables
-from ladderworks.sources.scratch import stage
+from ladderworks.sources.scratch import scratch_scope
 from ladderworks.sources.warehouse import Warehouse
 
 
@@ -62,10 +62,10 @@ def match_etl(
 def participant_table_rebuild(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build the fact table afresh from every landed match response, and publish it only once it is complete."""
     warehouse = Warehouse.for_run(spark, data_dir, output_dir)
-    intake = Intake(stage(sift(spread(read_table(spark, data_dir, "match_fetches")))))
-    warehouse.quarantine("match_fetches", intake.rejects)
-    rows = intake.changes.withColumns({name: F.expr("CAST(NULL AS INT)") for name in ("lp", "ladder_rank")})
-    warehouse.facts.replace(rows)
+    with scratch_scope():
+        intake = Intake.of(spread(read_table(spark, data_dir, "match_fetches")))
+        rows = intake.changes.withColumns({name: F.expr("CAST(NULL AS INT)") for name in ("lp", "ladder_rank")})
+        side_by_side(spark, lambda: _quarantine(intake, warehouse), lambda: warehouse.facts.replace(rows))
     return warehouse.read_facts()
 
 
@@ -90,17 +90,16 @@ def load_funnel(
     matches_per_seed: int = MATCHES_PER_SEED,
 ) -> DataFrame:
     """The ``item_count`` of each of the seeded load's eight stages."""
-    chosen = seeds(players, seeds_per_ladder)
-    refs = stage(distinct_refs(refs_of(histories, chosen, matches_per_seed)))
-    intake = Intake(stage(sift(fetched_under(records, refs))))
+    refs, counts = worklist(histories, seeds(players, seeds_per_ladder), matches_per_seed)
+    intake = Intake.of(fetched_under(records, refs, counts["match_refs"]))
+    counts |= {name: intake.counts[name] for name in ("documents", "participant_rows", "rejected_rows")}
     keys = intake.changes.join(facts.selectExpr(*FACT_KEY, "true AS is_stored"), FACT_KEY, "left")
-    return (
-        stage_counts(players=players, seeds=chosen, match_refs=refs)
-        .union(as_stages(intake.counts.select("documents", "participant_rows", "rejected_rows")))
-        .union(as_stages(keys.selectExpr("count_if(is_stored IS NULL) AS new_keys", "count(is_stored) AS known_keys")))
-    )
+    observed = [f"{count}L AS {name}" for name, count in counts.items()]
+    tallies = keys.selectExpr(*observed, "count_if(is_stored IS NULL) AS new_keys", "count(is_stored) AS known_keys")
+    return stage_counts(players=players).union(as_stages(tallies))
 
 
+@scratch_scope()
 def load_seeded_matches(
     histories: DataFrame,
     records: DataFrame,
@@ -109,18 +108,21 @@ def load_seeded_matches(
     matches_per_seed: int = MATCHES_PER_SEED,
 ) -> dict[str, int]:
     """Load those match responses that the histories of the warehouse's best players name; returns the counts."""
-    chosen = seeds(warehouse.read_players(), seeds_per_ladder)
-    refs = stage(distinct_refs(refs_of(histories, chosen, matches_per_seed)))
-    return load_matches(fetched_under(records, refs), warehouse, stage_counts(seeds=chosen, match_refs=refs))
+    refs, counts = worklist(histories, seeds(warehouse.read_players(), seeds_per_ladder), matches_per_seed)
+    return load_matches(fetched_under(records, refs, counts["match_refs"]), warehouse, **counts)
 
 
-def load_matches(records: DataFrame, warehouse: Warehouse, *earlier_stages: DataFrame) -> dict[str, int]:
-    """Quarantine what cannot be stored, upsert the rest, and return the counts, led by ``earlier_stages``."""
-    intake = Intake(stage(sift(records)))
-    counts, _, _ = side_by_side(
+@scratch_scope()
+def load_matches(records: DataFrame, warehouse: Warehouse, **earlier_counts: int) -> dict[str, int]:
+    """Quarantine what cannot be stored, upsert the rest, and log and return the counts, led by ``earlier_counts``."""
+    intake = Intake.of(records)
+    side_by_side(
         warehouse.spark,
-        lambda: report_counts("match load", *earlier_stages, as_stages(intake.counts)),
-        lambda: warehouse.quarantine("match_fetches", intake.rejects),
-        lambda: apply_changes(intake.changes, warehouse),
+        lambda: _quarantine(intake, warehouse),
+        lambda: apply_changes(intake.changes, intake.changed_matches, warehouse),
     )
-    return counts
+    return log_counts("match load", earlier_counts | intake.counts)
+
+
+def _quarantine(intake: Intake, warehouse: Warehouse) -> None:
+    warehouse.quarantine("match_fetches", intake.rejects, extent=intake.rejected_responses)

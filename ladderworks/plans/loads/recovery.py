@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.counts import report_counts, stage_counts
-from ladderworks.operators.intake import Intake, sift
+from ladderworks.operators.counts import log_counts
+from ladderworks.operators.intake import Intake
 from ladderworks.operators.records import parse_bodies, spread
 from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.plans.loads.matches import load_matches
 from ladderworks.schemas import COUNTERS, FACT_KEY, PARTICIPANT_STATS
 from ladderworks.sources.inputs import read_table
-from ladderworks.sources.scratch import stage
+from ladderworks.sources.scratch import stage_observed
 from ladderworks.sources.warehouse import Warehouse
 
 _TEXT_KEYS = ["puuid", "summonerName", "championName"]
@@ -36,13 +36,14 @@ def recover_quarantined(warehouse: Warehouse) -> DataFrame:
     keeps all its bodies, and participants of repaired ones that cannot be stored go to ``repaired_matches`` beside it.
     """
     quarantined = warehouse.table("quarantine/match_fetches").read().where("participant_pos IS NULL")
-    bodies = stage(repaired(quarantined.selectExpr("fetch_seq", "match_ref", "payload AS body")))
-    mended, lost = bodies.where("body IS NOT NULL"), bodies.where("body IS NULL")
-    report_counts("quarantine recovery", stage_counts(repaired_bodies=mended, unrepaired_bodies=lost))
-
-    intake = Intake(stage(sift(mended)))
-    warehouse.quarantine("repaired_matches", intake.rejects)
-    apply_changes(intake.changes.withColumn("first_seq", F.expr("CAST(NULL AS BIGINT)")), warehouse)
+    bodies = repaired(quarantined.selectExpr("fetch_seq", "match_ref", "payload AS body"))
+    bodies, counts = stage_observed(bodies, repaired_bodies="count(body)", unrepaired_bodies="count_if(body IS NULL)")
+    log_counts("quarantine recovery", counts)
+
+    intake = Intake.of(bodies.where("body IS NOT NULL"))
+    warehouse.quarantine("repaired_matches", intake.rejects, extent=intake.rejected_responses)
+    never_first = intake.changes.withColumn("first_seq", F.expr("CAST(NULL AS BIGINT)"))
+    apply_changes(never_first, intake.changed_matches, warehouse)
     return intake.changes
 
 

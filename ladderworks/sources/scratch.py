@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ladderworks.session import is_single_process
 from ladderworks.sources.files import OwnPath, new_folder
@@ -59,6 +60,16 @@ def stage(rows: DataFrame, into: OwnPath | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(into.path)
 
 
+def stage_observed(rows: DataFrame, into: OwnPath | None = None, **aggregates: str) -> tuple[DataFrame, dict]:
+    """:func:`stage` the rows, and return with them the ``aggregates`` (SQL), which are taken as they are written.
+
+    That needs no job of its own. Only tasks whose files are kept report, so a retry counts nothing twice.
+    """
+    figures = Observation()
+    observed = rows.observe(figures, *[F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()])
+    return stage(observed, into), figures.get
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what is staged inside a block or a decorated function when that ends, however it ends."""

@@ -7,33 +7,42 @@ write goes to a new folder, and becomes visible only when a small version file n
         _versions/000000000002.json    the folders that make up the table now
         3f9c.../range=0/part-00000...parquet
 
-Nothing is changed in place or deleted, so readers are never disturbed. A table has one writer at a time.
+Nothing is changed in place, and the newest few versions stay readable, so a write disturbs no reader. A table has one
+writer at a time.
 """
 
 import json
-import uuid
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import groupby
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import chain, zip_longest
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ladderworks.functions.ordering import cuts_up_to
 from ladderworks.sources import files
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.files import OwnPath, Size
+from ladderworks.sources.retention import own_writes
+from ladderworks.sources.scratch import tidying
+
+# Session setting: after each write, all but this many of a table's newest versions expire.
+KEPT_VERSIONS = "spark.ladderworks.keptVersions"
+_DEFAULT_KEPT_VERSIONS = 5
+
+# A row for which this column is true takes the place of a stored one, and is not read itself.
+REMOVED = "_removed"
+
+_FOLDER_NAME = "[0-9a-f]" * 32
 
-# Session setting: a key range is divided into ranges of about this many rows once it holds twice as many.
-ROWS_PER_RANGE = "spark.ladderworks.rowsPerRange"
-_DEFAULT_ROWS_PER_RANGE = 8_000_000
-_SAMPLES_PER_RANGE = 16
+Key = int | str | None
 
 
 @dataclass(frozen=True)
 class BatchId:
-    """A micro-batch of a stream. A table remembers the last one it took, and ignores it if it comes again."""
+    """One of a series of writes. A table remembers the last one it took, and ignores it if it comes again."""
 
     stream: str
     number: int
@@ -41,17 +50,31 @@ class BatchId:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table, or 0. Each folder is given with the key at which its range starts, if any."""
+    """One published state of a table, or 0.
+
+    Its folders are listed oldest first, each with the key at which its range starts, if any. ``row_counts`` and
+    ``layout`` are those of a table in ranges.
+    """
 
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, int | str | None] = field(default_factory=dict)
+    folders: dict[str, Key] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
 
     @property
     def cuts(self) -> list:
         return sorted(set(self.folders.values()) - {None})
 
+    @property
+    def ranges(self) -> dict[Key, list[str]]:
+        """The folders by the start of their range."""
+        ranges = defaultdict(list)
+        for folder, start in self.folders.items():
+            ranges[start].append(folder)
+        return ranges
+
     def holds(self, batch: BatchId | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
@@ -61,35 +84,68 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def newest_of(writes: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame:
+    """For each ``identity``, its rows in the last of the ``writes`` that has any."""
+    if len(writes) == 1:
+        return writes[0]
+    numbered = reduce(DataFrame.unionByName, [rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(writes)])
+    age = F.rank().over(Window.partitionBy(*identity).orderBy(F.desc("_write")))
+    return numbered.withColumn("_write", age).where("_write = 1").drop("_write")
+
+
+def overlaid(rows: DataFrame, writes: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame:
+    """``rows`` after the later ``writes``. They are not shuffled as long as Spark can broadcast the written keys."""
+    written = reduce(DataFrame.union, [later.select(*identity) for later in writes])
+    current = newest_of(writes, identity).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+    return rows.join(written, list(identity), "left_anti").select(rows.columns).unionByName(current)
+
+
 class Table:
-    """A folder of published data."""
+    """A folder of published data. Set ``kept_versions`` to None to leave all expiry to :meth:`expire`."""
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None, file_format: str = "parquet"):
         self.spark, self.path, self.initial, self.file_format = spark, path, initial, file_format
+        self.kept_versions: int | None = int(spark.conf.get(KEPT_VERSIONS, str(_DEFAULT_KEPT_VERSIONS)))
 
     def version(self) -> Version:
         """The newest published version."""
         name = files.last_name(self.spark, f"{self.path}/_versions/*.json")
-        fields = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}")) if name else {}
-        return Version(**fields)
+        return self._read_version(name) if name else Version()
+
+    def versions(self, count: int) -> list[Version]:
+        """The newest ``count`` versions, or all that have not expired, oldest first."""
+        if count < 1:
+            raise ValueError("At least one version of a table must be kept")
+        newest = self.version()
+        earlier = map(_version_name, range(max(1, newest.number - count + 1), newest.number))
+        left = [name for name in earlier if files.exists(self.spark, f"{self.path}/_versions/{name}")]
+        return [*map(self._read_version, left), newest] if newest.number else []
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def locations(self) -> list[str]:
-        """The folders that hold the current rows, for readers outside this library."""
-        return [f"{self.path}/{folder}" for folder in self.version().folders]
-
-    def read(self) -> DataFrame:
-        """The current rows, or those of ``initial`` until the first write. Later writes do not change the result."""
+        """The folders that hold the current rows and no others, for readers outside this library."""
         version = self.version()
-        return self._rows(version, version.folders)
+        if version.layout.get("identity") and len(version.ranges) < len(version.folders):
+            raise ValueError(f"{self.path} holds replaced rows; compact it first")
+        return [f"{self.path}/{folder}" for folder in version.folders]
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the newest, or those of ``initial`` until the first write.
+
+        Later writes do not change the result, which can be used until that version expires.
+        """
+        version = version or self.version()
+        return self._rows(version, version.ranges.values())
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None, partition_by: Sequence[str] = ()) -> None:
         """Publish ``rows`` in place of everything that the table holds. A partitioned table can only be replaced."""
         version = self.version()
         if not version.holds(batch):
-            self._publish(version, {self._write(rows, partition_by): None}, rows.schema, batch)
+            with self._new_folder() as folder:
+                self._save(rows, folder, partition_by)
+                self._publish(version, Version(schema=rows.schema.jsonValue(), folders={folder.name: None}), batch)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add ``rows`` without reading the stored ones."""
@@ -97,99 +153,89 @@ class Table:
         if not version.number and self.initial is not None:
             rows = self.initial.unionByName(rows)
         if not version.holds(batch):
-            self._publish(version, version.folders | {self._write(rows): None}, rows.schema, batch)
+            with self._new_folder() as folder:
+                self._save(rows, folder)
+                state = Version(schema=rows.schema.jsonValue(), folders=version.folders | {folder.name: None})
+                self._publish(version, state, batch)
 
-    def _rows(self, version: Version, folders: Iterable[str]) -> DataFrame:
+    def mark(self, batch: BatchId) -> None:
+        """Give a ``batch`` that changed nothing in the published table a version of its own. No row is written."""
+        version = self.version()
+        if version.number and not version.holds(batch):
+            self._publish(version, version, batch)
+
+    def expire(self, keep: int) -> Size:
+        """Remove what this run has written and the newest ``keep`` versions do not need; returns the storage freed.
+
+        That includes the folders of failed writes. What earlier runs have left is only listed, by :meth:`unused`.
+        """
+        kept = self.versions(keep)
+        needed = {folder for version in kept for folder in version.folders}
+        return own_writes(self.spark, self.path).remove_except({version.number for version in kept}, needed)
+
+    def unused(self, keep: int) -> list[str]:
+        """The paths that can be deleted, in this order and while nothing writes, if ``keep`` versions are to stay."""
+        kept = self.versions(keep)
+        needed = {name for version in kept for name in [f"_versions/{_version_name(version.number)}", *version.folders]}
+        in_ranges = {name.partition("/")[0] for name in needed if "/" in name}
+        found = [f"_versions/{name}" for name in files.names(self.spark, f"{self.path}/_versions/*.{{json,draft}}")]
+        for folder in files.names(self.spark, f"{self.path}/{_FOLDER_NAME}"):
+            ranges = files.names(self.spark, f"{self.path}/{folder}/range=*") if folder in in_ranges else []
+            found += [f"{folder}/{name}" for name in ranges] or [folder]
+        return [f"{self.path}/{name}" for name in found if name not in needed]
+
+    def _read_version(self, name: str) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}")))
+
+    def _rows(self, version: Version, ranges: Iterable[list[str]]) -> DataFrame:
         if not version.number:
             if self.initial is None:
                 raise FileNotFoundError(f"Nothing has been published at {self.path}")
             return self.initial
+        identity, plain, amended = version.layout.get("identity"), [], []
+        for folders in ranges:
+            (amended if identity and len(folders) > 1 else plain).append(folders)
+        rows = self._scan(version, chain.from_iterable(plain))
+        if not amended:
+            return rows
+        first = self._scan(version, [folders[0] for folders in amended])
+        return rows.union(overlaid(first, self._writes(version, [folders[1:] for folders in amended]), identity))
+
+    def _writes(self, version: Version, ranges: Iterable[list[str]]) -> list[DataFrame]:
+        """The rows of the first folder of every range, those of the second, and so on, with ``REMOVED``."""
+        return [self._scan(version, filter(None, folders), REMOVED) for folders in zip_longest(*ranges)]
+
+    def _scan(self, version: Version, folders: Iterable[str], *flags: str) -> DataFrame:
         paths, schema = [f"{self.path}/{folder}" for folder in folders], StructType.fromJson(version.schema)
+        for flag in flags:
+            schema.add(flag, "boolean")
         reader = self.spark.read.options(**files.FORMAT_OPTIONS[self.file_format])
         return reader.load(paths, self.file_format, schema) if paths else empty_frame(self.spark, schema)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder, options = uuid.uuid4().hex, files.FORMAT_OPTIONS[self.file_format]
-        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=list(partition_by) or None, **options)
-        return folder
-
-    def _publish(self, base: Version, folders: dict, schema: StructType, batch: BatchId | None) -> None:
+    @contextmanager
+    def _new_folder(self) -> Iterator[OwnPath]:
+        """A folder to write and publish in a block. Whether that works or fails, what is not needed goes afterwards."""
+        folder, own = files.new_folder(self.spark, self.path), own_writes(self.spark, self.path)
+        try:
+            yield folder
+        finally:
+            own.folders.setdefault(folder, [])
+            if self.kept_versions:
+                with tidying(self.path):
+                    self.expire(self.kept_versions)
+            # The last tasks of a failed job may bring its folder back, so the next expiry looks for it again.
+            own.folders.setdefault(folder, [])
+
+    def _save(self, rows: DataFrame, folder: OwnPath, partition_by: Sequence[str] = (), **options: str) -> None:
+        options |= files.FORMAT_OPTIONS[self.file_format]
+        rows.write.save(folder.path, self.file_format, partitionBy=list(partition_by) or None, **options)
+
+    def _publish(self, base: Version, state: Version, batch: BatchId | None) -> None:
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = Version(base.number + 1, schema.jsonValue(), folders, last_batches)
-        files.create_text(self.spark, f"{self.path}/_versions/{version.number:012d}.json", json.dumps(asdict(version)))
-
+        version = replace(state, number=base.number + 1, last_batches=last_batches)
+        path, own = f"{self.path}/_versions/{_version_name(version.number)}", own_writes(self.spark, self.path)
+        own.versions[version.number] = files.create_text(self.spark, path, json.dumps(asdict(version)))
 
-class RangedTable(Table):
-    """A table with one folder per range of ``key``, a whole number or a string given in SQL over a row.
 
-    The ranges that a change touches follow from its own keys, and no other range is listed, read or written.
-    ``keys`` below is a DataFrame with one column of such values, about one for each incoming row.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, initial: DataFrame):
-        super().__init__(spark, path, initial)
-        self.key = key
-
-    def near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the ranges that ``keys`` fall into."""
-        version = self.version()
-        return self._rows(version, _touched(version, keys))
-
-    def rewrite(self, keys: DataFrame, change: Callable, batch: BatchId | None = None, in_order: bool = False) -> None:
-        """Replace the rows :meth:`near` ``keys`` by ``change(those)``, which need no shuffle if ``in_order``."""
-        version = self.version()
-        if not version.holds(batch):
-            touched = _touched(version, keys)
-            stored = self._rows(version, touched)
-            cuts = _refined(version.cuts, stored.selectExpr(self.key).union(keys))
-            rows, kept = change(stored), {name: start for name, start in version.folders.items() if name not in touched}
-            self._publish(version, kept | self._write_ranges(rows, cuts, in_order), rows.schema, batch)
-
-    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Publish ``rows``, in ranges of their own, in place of everything that the table holds."""
-        version = self.version()
-        if not version.holds(batch):
-            cuts = _refined([], rows.selectExpr(self.key))
-            self._publish(version, self._write_ranges(rows, cuts), rows.schema, batch)
-
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add ``rows`` to their ranges."""
-        self.rewrite(rows.selectExpr(self.key), lambda stored: stored.unionByName(rows), batch)
-
-    def missing(self, rows: DataFrame, identity: list[str]) -> DataFrame:
-        """Those of ``rows`` that equal no stored row in the columns ``identity``, which must determine the key."""
-        return rows.join(self.near(rows.selectExpr(self.key)), identity, "left_anti").select(rows.columns)
-
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key, a plain column, is not stored yet, so that doing it twice adds nothing."""
-        new_rows = pin(self.missing(rows, [self.key]))
-        if not self.exists() or not new_rows.isEmpty():
-            self.append(new_rows)
-
-    def _write_ranges(self, rows: DataFrame, cuts: list, in_order: bool = False) -> dict:
-        ranged = rows.withColumn("range", _range_of(F.expr(self.key), cuts))
-        together = ranged if in_order else ranged.hint("rebalance", "range")
-        folder, starts = self._write(together.sortWithinPartitions("range", F.expr(self.key)), ["range"]), [None, *cuts]
-        written = files.names(self.spark, f"{self.path}/{folder}/range=*")
-        return {f"{folder}/{name}": starts[int(name.removeprefix("range="))] for name in written}
-
-
-def _range_of(key: Column, cuts: list) -> Column:
-    array_type = "array<string>" if cuts and isinstance(cuts[0], str) else "array<bigint>"
-    return cuts_up_to(key, F.from_json(F.lit(json.dumps(cuts)), array_type), len(cuts))
-
-
-def _touched(version: Version, keys: DataFrame) -> set[str]:
-    starts = [None, *version.cuts]
-    numbers = keys.select(_range_of(keys[0], starts[1:])).distinct().collect() if version.cuts else [(0,)]
-    touched = {starts[number] for (number,) in numbers}
-    return {folder for folder, start in version.folders.items() if start in touched}
-
-
-def _refined(cuts: list, keys: DataFrame) -> list:
-    """``cuts``, with more of them inside each range that a sample of ``keys`` shows to be too large."""
-    rows_per_range = int(keys.sparkSession.conf.get(ROWS_PER_RANGE, str(_DEFAULT_ROWS_PER_RANGE)))
-    stride = min(_SAMPLES_PER_RANGE, rows_per_range)
-    sample = sorted(key for (key,) in keys.dropna().sample(stride / rows_per_range, seed=1).collect())
-    by_range = [list(own) for _, own in groupby(sample, lambda key: bisect_right(cuts, key))]
-    return sorted({*cuts, *(key for own in by_range for key in own[stride : len(own) - stride + 1 : stride])})
+def _version_name(number: int) -> str:
+    return f"{number:012d}.json"

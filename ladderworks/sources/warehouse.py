@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ladderworks.schemas import SCHEMAS
+from ladderworks.schemas import FACT_KEY, SCHEMAS
 from ladderworks.sources.inputs import read_table
+from ladderworks.sources.ranges import Extent, RangedTable
 from ladderworks.sources.scratch import scratch_path
-from ladderworks.sources.tables import RangedTable, Table, empty_frame
+from ladderworks.sources.tables import Table, empty_frame
 
 
 class Warehouse:
@@ -33,11 +34,14 @@ class Warehouse:
 
     @cached_property
     def players(self) -> RangedTable:
-        return self._stored("players", "ladder_id", "fetch_seq")
+        """The leaderboards. New rows of a ladder replace all its old ones."""
+        return self.ranged("players", "ladder_id", self._initial("players", "fetch_seq"), identity=["ladder_id"])
 
     @cached_property
     def facts(self) -> RangedTable:
-        return self._stored("participant_stats", "match_id", "fetch_seq", "first_seq")
+        """The fact table. Its files are sorted by match, and carry filters for looking up a player."""
+        initial = self._initial("participant_stats", "fetch_seq", "first_seq")
+        return self.ranged("participant_stats", "match_id", initial, identity=FACT_KEY, lookup_columns=["puuid"])
 
     def read_players(self) -> DataFrame:
         return self.players.read().drop("fetch_seq")
@@ -48,10 +52,9 @@ class Warehouse:
     def table(self, name: str, initial: DataFrame | None = None, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.root}/{name}", initial, file_format)
 
-    def ranged(self, name: str, key: str, initial: DataFrame | StructType | str) -> RangedTable:
+    def ranged(self, name: str, key: str, initial: DataFrame | StructType | str, **layout: list[str]) -> RangedTable:
         """A table in ranges of ``key``. It starts from the rows ``initial``, or empty if that is only a schema."""
-        rows = initial if isinstance(initial, DataFrame) else empty_frame(self.spark, initial)
-        return RangedTable(self.spark, f"{self.root}/{name}", key, rows)
+        return RangedTable(self.spark, f"{self.root}/{name}", key, initial, **layout)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` by ``rows`` and return it as read back."""
@@ -59,18 +62,20 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def quarantine(self, feed: str, rejects: DataFrame, record_key: str = "fetch_seq") -> Table:
+    def quarantine(
+        self, feed: str, rejects: DataFrame, record_key: str = "fetch_seq", extent: Extent | None = None
+    ) -> Table:
         """Keep what a load refused. A record that is in the quarantine already is not added again."""
         table = self.ranged(f"quarantine/{feed}", record_key, rejects.schema)
-        table.append_missing(rejects)
+        table.append_missing(rejects, extent)
         return table
 
-    def _stored(self, name: str, key: str, *sequence_numbers: str) -> RangedTable:
-        unknown = dict.fromkeys(sequence_numbers, F.expr("CAST(NULL AS BIGINT)"))
-        return self.ranged(name, key, self._imported(name).withColumns(unknown))
-
-    def _imported(self, name: str) -> DataFrame:
+    def imported(self, name: str) -> DataFrame:
+        """The rows of a feed or stored table in ``import_dir``; none if it has no such thing."""
         if self.import_dir:
             with suppress(FileNotFoundError):
                 return read_table(self.spark, self.import_dir, name)
         return empty_frame(self.spark, SCHEMAS[name])
+
+    def _initial(self, name: str, *sequence_numbers: str) -> DataFrame:
+        return self.imported(name).withColumns(dict.fromkeys(sequence_numbers, F.expr("CAST(NULL AS BIGINT)")))

@@ -105,10 +105,5 @@ def follow_document_waits(landing: Landing, warehouse: Warehouse) -> None:
         .selectExpr("match_ref", "listing.fetched_at AS listed_at", "document.fetched_at AS document_at")
         .selectExpr("*", "(unix_micros(document_at) - unix_micros(listed_at)) / 1000000 AS wait_seconds")
     )
-    table = warehouse.ranged("document_waits", "match_ref", waits.schema)
-
-    def upsert(changed: DataFrame, batch: BatchId) -> None:
-        refs = changed.select("match_ref")
-        table.rewrite(refs, lambda stored: stored.join(refs, "match_ref", "left_anti").unionByName(changed), batch)
-
-    drain_updates(waits, warehouse, "document_waits", upsert)
+    table = warehouse.ranged("document_waits", "match_ref", waits.schema, identity=["match_ref"])
+    drain_updates(waits, warehouse, "document_waits", table.append)

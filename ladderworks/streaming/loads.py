@@ -10,7 +10,7 @@ from ladderworks.plans.loads.leaderboards import load_ladders
 from ladderworks.plans.loads.matches import load_matches
 from ladderworks.schemas import FACT_KEY
 from ladderworks.sources.landing import Landing
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import stage
 from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.runner import DELIVERIES, drain, replay
@@ -61,7 +61,7 @@ def follow_champion_stats(landing: Landing, warehouse: Warehouse) -> None:
     counted = warehouse.ranged("champion_stats_keys", "match_id", facts.select(FACT_KEY))
 
     def add_new_keys(rows: DataFrame, batch: BatchId) -> None:
-        new_facts = pin(counted.missing(batch_changes(rows).select(*FACT_KEY, "champion_name", "win"), FACT_KEY))
+        new_facts = stage(counted.missing(batch_changes(rows).select(*FACT_KEY, "champion_name", "win"), FACT_KEY))
         totals = add_counts(report.read(), champion_tallies(new_facts), ["champion_name"])
         # The keys go last: a batch that is repeated after a stop in between then finds the same new keys again.
         report.replace(totals.select("*", win_rate()), batch)

@@ -14,8 +14,8 @@ from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.schemas import PLAYER_KEY
 from ladderworks.sources.landing import Landing
-from ladderworks.sources.scratch import pin
-from ladderworks.sources.tables import BatchId
+from ladderworks.sources.scratch import stage
+from ladderworks.sources.tables import REMOVED, BatchId
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.runner import DELIVERIES, drain, replay
 
@@ -23,6 +23,7 @@ SESSION_GAP_MINUTES = 30
 
 _LAST_POINTS = "ladder_id BIGINT, puuid STRING, fetch_seq BIGINT, fetched_at TIMESTAMP, points INT"
 _SESSIONS = "puuid STRING, session_start TIMESTAMP, session_end TIMESTAMP, play_count BIGINT"
+_SESSION_KEY = ["puuid", "session_start", "session_end"]
 
 # Sessions are filed under the day on which they start. The few that outlast a day are filed after all days.
 _DAY_MICROS = 86_400_000_000
@@ -50,16 +51,15 @@ def stream_play_sessions(
 def follow_point_changes(landing: Landing, warehouse: Warehouse) -> None:
     """Append to the table ``point_changes``; ``last_points`` remembers each player's latest sighting per ladder."""
     events = warehouse.table("point_changes")
-    last_points = warehouse.ranged("last_points", "ladder_id", _LAST_POINTS)
+    last_points = warehouse.ranged("last_points", "ladder_id", _LAST_POINTS, identity=PLAYER_KEY)
 
     def advance(records: DataFrame, batch: BatchId) -> None:
-        seen = pin(sightings(records))
+        seen = stage(sightings(records))
         ladders = seen.select("ladder_id").distinct()
         known = join_by_key(last_points.near(ladders), ladders, ["ladder_id"], "left_semi")
         # The state goes last: a batch that is repeated after a stop in between then finds the same events again.
         events.append(point_changes(seen, known), batch)
-        sighted = seen.select(PLAYER_KEY).distinct().select("ladder_id")
-        last_points.rewrite(sighted, lambda old: newest(old.unionByName(seen), *PLAYER_KEY))
+        last_points.append_staged(newest(known.unionByName(seen), *PLAYER_KEY).subtract(known))
 
     drain(landing.stream("ladder_fetches"), warehouse, "point_changes", advance)
 
@@ -68,27 +68,25 @@ def follow_play_sessions(landing: Landing, warehouse: Warehouse, gap_minutes: in
     """Keep the table ``play_sessions`` current; ``session_games`` remembers the games that have been looked at.
 
     A new game is a session of one play. Merging those with the stored sessions also joins two sessions that a late
-    game bridges. Only the days around the new games are read and written.
+    game bridges. Only the days around the new games are read, and only the sessions that change are written.
     """
-    sessions = warehouse.ranged("play_sessions", _SESSION_DAY, _SESSIONS)
+    sessions = warehouse.ranged("play_sessions", _SESSION_DAY, _SESSIONS, identity=_SESSION_KEY)
     known_games = warehouse.ranged("session_games", "match_id", "match_id BIGINT")
 
     def advance(records: DataFrame, batch: BatchId) -> None:
-        games = pin(first_games(records).select("match_id", "started_at", "duration_seconds", "puuids"))
+        games = stage(first_games(records).select("match_id", "started_at", "duration_seconds", "puuids"))
         if known_games.exists():
-            games = pin(known_games.missing(games, ["match_id"]))
+            games = stage(known_games.missing(games, ["match_id"]))
         plays = games.where("started_at IS NOT NULL AND duration_seconds > 0").selectExpr(
             "explode(puuids) AS puuid",
             "started_at AS session_start",
             "timestamp_micros(unix_micros(started_at) + duration_seconds * 1000000L) AS session_end",
             "1L AS play_count",
         )
-
-        def with_plays(stored: DataFrame) -> DataFrame:
-            return merge_sessions(stored.unionByName(plays), gap_minutes)
-
+        stored = sessions.near(_days_in_reach(plays, gap_minutes)).join(plays.select("puuid"), "puuid", "left_semi")
+        merged = merge_sessions(stored.unionByName(plays), gap_minutes)
         # The games go last: a batch that is repeated after a stop in between then finds the same new games again.
-        sessions.rewrite(plays.selectExpr(_SESSION_DAY).union(_days_in_reach(plays, gap_minutes)), with_plays, batch)
+        sessions.append_staged(_differences(stored, merged), batch)
         known_games.append(games.select("match_id"), batch)
 
     drain(landing.stream("match_fetches"), warehouse, "play_sessions", advance)
@@ -138,6 +136,14 @@ def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     )
 
 
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sessions that are new or have gained plays, and as ``REMOVED`` those that have gone into others."""
+    both = after.unionByName(before.withColumnRenamed("play_count", "old_count"), allowMissingColumns=True)
+    paired = both.groupBy(_SESSION_KEY).agg(*[F.max(name).alias(name) for name in ("play_count", "old_count")])
+    changed = paired.where("play_count IS DISTINCT FROM old_count").drop("old_count")
+    return changed.withColumn(REMOVED, F.isnull("play_count"))
+
+
 def _days_in_reach(plays: DataFrame, gap_minutes: int) -> DataFrame:
     """Where a session can be filed that one of the ``plays`` would join."""
     gap = gap_minutes * 60_000_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.landing import Landing
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import scratch_scope, stage
 from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 
@@ -32,9 +32,10 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: Handler, o
     """Pass the stream's new rows to ``handle`` batch by batch, and return when there are no more.
 
     Progress is kept in the warehouse under ``name``. After a failure Spark hands over the last batch again, so
-    ``handle`` must be safe to repeat.
+    ``handle`` must be safe to repeat. What it stages is removed after each batch.
     """
 
+    @scratch_scope()
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint does not clash with old batch numbers.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -55,7 +56,7 @@ def drain_updates(aggregate: DataFrame, warehouse: Warehouse, name: str, handle:
     Computing those rows is what advances the state, so it must happen exactly once, whether ``handle`` reads them
     several times or not at all.
     """
-    drain(aggregate, warehouse, name, lambda changed, batch: handle(pin(changed), batch), output_mode="update")
+    drain(aggregate, warehouse, name, lambda changed, batch: handle(stage(changed), batch), output_mode="update")
 
 
 def replay(

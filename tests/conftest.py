@@ -5,7 +5,7 @@ import pytest
 
 from ladderworks.operators.skew import MIN_HOT_ROWS
 from ladderworks.session import build_session
-from ladderworks.sources.tables import ROWS_PER_RANGE
+from ladderworks.sources.ranges import ROWS_PER_RANGE
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 

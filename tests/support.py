@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from ladderworks.schemas import SCHEMAS
-from ladderworks.sources import files
+from ladderworks.sources import files, retention
 from ladderworks.statements import statement
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -90,11 +90,11 @@ def stopping_at_write(table: str, published: bool = False):
     create_text = files.create_text
 
     def stop_or_create(spark, path, text):
-        stops = f"/{table}/_versions/" in path
-        if published or not stops:
+        if f"/{table}/_versions/" not in path:
+            return create_text(spark, path, text)
+        if published:
             create_text(spark, path, text)
-        if stops:
-            raise OSError("stopped by the test")
+        raise OSError("stopped by the test")
 
     with mock.patch.object(files, "create_text", stop_or_create), pytest.raises(Exception, match="stopped by the test"):
         yield
@@ -110,6 +110,24 @@ def folders_read(table):
     folders.update(path.removeprefix(prefix) for path in paths if path.startswith(prefix))
 
 
+def stored_files(table) -> dict[Path, int]:
+    """The Parquet files under a table's folder, whichever version they belong to, with their numbers of rows."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(table.path).rglob("part-*.parquet")}
+
+
+@contextmanager
+def rows_written(table):
+    """A list that holds, after the block, the number of rows in the files that the table has gained in it."""
+    before, written = stored_files(table), []
+    yield written
+    written.append(sum(rows for path, rows in stored_files(table).items() if path not in before))
+
+
+def as_another_run():
+    """Let a block know nothing of the writes before it, as a new application would."""
+    return mock.patch.dict(retention._BY_TABLE, clear=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -9,6 +9,7 @@ from ladderworks.operators.intake import sift
 from ladderworks.operators.matches import fetched_under
 from ladderworks.plans.loads.leaderboards import assess, due_leaderboards
 from ladderworks.sources.inputs import read_table
+from ladderworks.sources.ranges import Extent
 from tests.support import settings
 
 JOBS = all_jobs()
@@ -79,7 +80,7 @@ def test_selecting_responses_scans_their_bodies_once_and_filters_them_before_the
 def test_no_ladder_body_is_shuffled_by_key(spark, sample_dir, capsys):
     records, due = read_table(spark, sample_dir, "ladder_fetches"), spark.range(9).toDF("fetch_seq")
     with settings(spark, NO_BROADCASTS):
-        due_leaderboards(records, due).explain("formatted")
+        due_leaderboards(records, due, Extent(9, 0, 8)).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: hashpartitioning", capsys.readouterr().out)
     assert any("leaderboard_rank#" in columns for columns in shuffled)
     assert not any("body#" in columns or "entries#" in columns for columns in shuffled)

@@ -1,8 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from ladderworks.sources.tables import ROWS_PER_RANGE, BatchId, RangedTable, Table
-from tests.support import folders_read, settings, tuples
+from ladderworks.sources.ranges import MAX_FOLDERS_PER_RANGE, ROWS_PER_RANGE, RangedTable
+from ladderworks.sources.tables import REMOVED, BatchId, Table
+from tests.support import folders_read, rows_written, settings, stored_files, tuples
 
 
 def numbers(spark, start: int, end: int, value: str = "old", files: int = 1):
@@ -111,3 +114,45 @@ def test_text_keys_are_ranged_by_code_point(spark, tmp_path):
         table = RangedTable(spark, str(tmp_path), "name", rows.limit(0))
         table.replace(rows)
     assert [tuples(table.near(spark.range(1).select(F.lit(key))), "name") for key in keys] == [[(k,)] for k in keys]
+
+
+def test_one_new_row_writes_one_row_and_a_replay_none(spark, tmp_path):
+    table = RangedTable(spark, str(tmp_path), "id", "id BIGINT, value STRING")
+    table.append_missing(numbers(spark, 0, 200_000))
+    for end, new in [(200_001, 1), (200_001, 0), (200_002, 1), (200_003, 1)]:
+        with rows_written(table) as written:
+            table.append_missing(numbers(spark, 199_990, end))
+        assert written == [new]
+    assert sum(stored_files(table).values()) == table.read().count() == 200_003
+
+
+def test_many_appends_keep_few_folders_and_leave_the_large_one_alone(spark, tmp_path):
+    table = RangedTable(spark, str(tmp_path), "id", numbers(spark, 0, 1000))
+    table.append(numbers(spark, 0, 0))
+    [large] = table.version().folders
+    for key in range(1000, 1016):
+        table.append(numbers(spark, key, key + 1))
+        version = table.version()
+        assert large in version.folders and len(version.folders) <= MAX_FOLDERS_PER_RANGE
+        assert sum(version.row_counts.values()) == key + 1
+    assert tuples(table.read(), "id") == [(n,) for n in range(1016)]
+
+
+def test_upserts_and_removals_act_like_a_dictionary(spark, tmp_path):
+    chance, model, most_folders = random.Random(3), dict.fromkeys(range(0, 240, 2), "old"), 0
+    table = RangedTable(spark, str(tmp_path), "id", numbers(spark, 0, 240).where("id % 2 = 0"), identity=["id"])
+    with settings(spark, {ROWS_PER_RANGE: "60"}):
+        for step in range(13):
+            keys = chance.sample(range(8), 2) + (list(range(200, 500)) if step == 10 else [chance.randrange(230, 236)])
+            gone = [key for key in keys if chance.random() < 0.3]
+            rows = spark.range(1).select(F.explode(F.lit(keys).cast("array<bigint>")).alias("id"))
+            table.append(rows.withColumns({REMOVED: F.col("id").isin(gone), "value": F.lit(str(step))}))
+            model = {key: value for key, value in (model | dict.fromkeys(keys, str(step))).items() if key not in gone}
+            assert tuples(Table(spark, table.path).read()) == sorted(model.items())
+            most_folders = max(most_folders, *map(len, table.version().ranges.values()))
+    assert most_folders == MAX_FOLDERS_PER_RANGE and len(table.version().cuts) > 1
+
+    with pytest.raises(ValueError, match="compact"):
+        table.locations()
+    table.compact()
+    assert tuples(spark.read.schema("id BIGINT, value STRING").parquet(*table.locations())) == sorted(model.items())
