@@ -1,5 +1,8 @@
 """Reading a data folder."""
 
+from functools import reduce
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.schemas import PRIMARY_KEYS, SCHEMAS
@@ -15,16 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     * ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them;
     * ``<data_dir>/<name>.json``, a JSON Lines file or a folder of them.
 
-    Raises ``FileNotFoundError`` if none does.
+    A published feed, as an erasure leaves it, is read together with what has landed beside it since. Raises
+    ``FileNotFoundError`` if there is nothing.
     """
     published = Table(spark, f"{data_dir}/{name}")
-    if name in PRIMARY_KEYS and published.exists():
-        return published.read().select(SCHEMAS[name].names)
-    for file_format in files.FORMAT_OPTIONS:
-        landing = Landing(spark, data_dir, file_format)
-        if files.exists(spark, landing.path(name)):
-            return landing.read(name)
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.json")
+    parts = [published.read().select(SCHEMAS[name].names)] if published.exists() else []
+    if not (parts and name in PRIMARY_KEYS):
+        landings = (Landing(spark, data_dir, file_format) for file_format in files.FORMAT_OPTIONS)
+        parts += islice((landing.read(name) for landing in landings if files.exists(spark, landing.path(name))), 1)
+    if not parts:
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.json")
+    return reduce(DataFrame.union, parts)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
