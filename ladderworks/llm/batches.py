@@ -3,7 +3,7 @@
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,12 @@ def as_strings(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace") for text in as_bytes(texts))
 
 
+def portions(batch: pa.RecordBatch, costs: np.ndarray | pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of whole rows, each with ``costs`` of about ``limit`` in all."""
+    cuts = [*np.flatnonzero(np.diff(np.cumsum(costs) // limit, prepend=-1)), len(batch)]
+    return (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+
 def index_pieces(texts: Iterable[str], split: Callable[[str], list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Split texts into numbered pieces, so that each distinct piece needs to be worked on only once.
 

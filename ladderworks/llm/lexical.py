@@ -10,7 +10,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import chain
 from operator import itemgetter
 
 import ahocorasick
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ladderworks.llm.batches import as_bytes, limit_batch_bytes
+from ladderworks.llm.batches import as_bytes, limit_batch_bytes, portions
 from ladderworks.llm.frames import LARGEST_ID
 from ladderworks.llm.items import Item, ItemBlocks
 from ladderworks.sources.scratch import scratch_folder, scratch_scope, stage
@@ -161,6 +161,5 @@ def _best(outputs: Broadcast, saturation: partial, k: int, batches: Iterator[pa.
 def _portions(counts: pa.RecordBatch, fan_outs: np.ndarray, items: int) -> Iterator[pa.RecordBatch]:
     """Whole documents, as many at a time as make about ``_PRODUCTS_AT_ONCE`` products and scores."""
     products = np.append(0, np.cumsum(fan_outs[counts["terms"].flatten().to_numpy()]))
-    so_far = products[np.cumsum(counts["terms"].value_lengths().to_numpy())] + items * np.arange(len(counts))
-    cuts = [*np.flatnonzero(np.diff(so_far // _PRODUCTS_AT_ONCE, prepend=-1)), len(counts)]
-    return (counts.slice(start, end - start) for start, end in pairwise(cuts))
+    so_far = products[np.cumsum(counts["terms"].value_lengths().to_numpy())]
+    return portions(counts, np.diff(so_far, prepend=0) + items, _PRODUCTS_AT_ONCE)

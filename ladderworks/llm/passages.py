@@ -1,104 +1,101 @@
 """Cutting a corpus into bundles of passages, such that equal windows of words meet in one bundle.
 
 Each window has an *anchor*: the least hash among its short phrases (winnowing; Schleimer et al., 2003). Equal windows
-have equal anchors, and neighbouring windows mostly share theirs, so about one anchor in seven words is shuffled.
+have equal anchors, and neighbouring windows mostly share theirs, so about one anchor in six words is shuffled.
 Windows whose anchor occurs once cannot repeat. The others go to the bundle of their anchor's first occurrence, which
-keeps a long copied stretch in one piece.
+keeps a long copied stretch in few pieces.
 
 A stock phrase would gather a bundle without bound. The windows of such a crowded anchor are therefore bundled again,
 each anchored by all its words, and then only the first occurrence has to be a *source* that others are matched with.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from ladderworks.llm.batches import as_bytes
+from ladderworks.llm.batches import as_bytes, portions
 from ladderworks.llm.frames import ROW_KEY
-from ladderworks.llm.words import united, word_bounds
+from ladderworks.llm.words import mixed, word_bounds, word_hashes
 from ladderworks.operators.bloom import likely_among
 from ladderworks.operators.skew import find_hot_keys
-from ladderworks.sources.scratch import stage
+from ladderworks.sources.scratch import stage, stage_observed
 
 # A passage is known by its document and the number of its first word there.
 PASSAGE_KEY = [*ROW_KEY, "start"]
 
-# A bundle takes the anchors that first occur within so many words, each with up to so many occurrences.
-_BUNDLE_WORDS = 512
-_CROWDED_ABOVE = 32
+# A bundle takes the anchors that first occur within so many words of a document.
+_BUNDLE_WORDS = 256
+# So much text is hashed at a time, which keeps the arrays in the processor's cache.
+_BYTES_AT_ONCE = 2**17
 
 _KEY_COLUMNS = "id_key long, text_key long, start int"
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bundled_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The passages of ``texts`` (``PASSAGE_KEY``, ``text``) that may repeat, with ``bundle`` and ``is_source``.
+def bundled_passages(texts: DataFrame, window: int, crowded_above: int) -> DataFrame:
+    """The passages of distinct ``texts`` (``PASSAGE_KEY``, ``text``) that may repeat, with their numbers of ``words``.
 
-    Every repeat of ``window`` words lies in a passage whose bundle has its first occurrence in a source. Sources are
-    bounded per bundle; the other passages are not. ``words`` is the length of a passage.
+    Every repeat of ``window`` words lies in a passage whose ``bundle`` has its first occurrence in one that
+    ``is_source``. An anchor gives at most ``crowded_above`` sources; the other passages are not bounded.
     """
     first_place = F.xxhash64("first.id_key", "first.text_key", F.expr(f"first.window DIV {_BUNDLE_WORDS}"))
     by_phrase = _shared_anchors(texts, window, max(1, window * 2 // 5)).withColumns(
-        {"bundle": F.when(F.col("occurrences") <= _CROWDED_ABOVE, first_place), "is_source": F.lit(True)}
+        {"bundle": F.when(F.col("occurrences") <= crowded_above, first_place), "is_source": F.lit(True)}
     )
-    passages = _cut(texts, by_phrase, window)
+    passages = _cut(texts, by_phrase)
     crowded = passages.where("bundle IS NULL").select(*PASSAGE_KEY, "text")
     by_window = _shared_anchors(crowded, window, window).withColumns(
         {"bundle": first_place, "is_source": F.col("first") == F.struct(*ROW_KEY, "window")}
     )
-    common = _cut(crowded, by_window, window)
-    # Every copy of a repeated row is the first.
-    common = common.where("is_source").distinct().union(common.where("NOT is_source"))
-    return passages.where("bundle IS NOT NULL").union(common)
+    return passages.where("bundle IS NOT NULL").union(_cut(crowded, by_window))
 
 
-def anchor_runs(hashes: list[np.ndarray], window: int, phrase: int) -> tuple[np.ndarray, ...]:
-    """The runs of windows that share one occurrence of an anchor, in texts given as the hashes of their words.
+def anchor_runs(texts: list[bytes], window: int, phrase: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows that share one occurrence of an anchor of ``phrase`` words.
 
-    Returns for each run the number of its text, its anchor, its first window and its number of windows.
+    Returns for each run the number of its text, its anchor, its first window and the number of words that it covers.
     """
-    lengths = np.array([len(words) for words in hashes], np.int64)
-    text_of = np.repeat(np.arange(len(hashes)), lengths)
-    number = np.arange(len(text_of)) - (np.cumsum(lengths) - lengths)[text_of]
-    words = np.concatenate([*hashes, np.zeros(window, np.uint64)])
-
+    hashes, lengths = word_hashes(texts)
+    words, text_ends = np.append(hashes, np.zeros(window, np.uint64)), np.cumsum(lengths)
     phrases = np.zeros(len(words) - phrase, np.uint64)
     for offset in range(phrase):
         phrases += words[offset : offset + len(phrases)]
-        phrases *= _MIXER
-        phrases ^= phrases >> np.uint64(32)
+        mixed(phrases)
 
     # The lowest bits carry the phrase's offset in the window, so that one minimum gives both value and place.
     offset_bits = np.uint64(2 ** (window - phrase).bit_length() - 1)
     phrases &= ~offset_bits
-    least = phrases[: len(text_of)].copy()
+    least = phrases[: len(hashes)].copy()
     for offset in range(1, window - phrase + 1):
-        np.minimum(least, phrases[offset : offset + len(least)] | np.uint64(offset), out=least)
+        phrases += np.uint64(1)
+        np.minimum(least, phrases[offset : offset + len(least)], out=least)
 
-    whole = np.flatnonzero(number + window <= lengths[text_of])
-    opens_run = np.flatnonzero(np.diff(whole + (least[whole] & offset_bits).astype(np.int64), prepend=-1))
+    whole = np.flatnonzero(np.arange(window, len(hashes) + window) <= np.repeat(text_ends, lengths))
+    opens_run = np.flatnonzero(np.diff(whole + (least[whole] & offset_bits).view(np.int64), prepend=-1) != 0)
     first = whole[opens_run]
-    anchors = (least[first] & ~offset_bits).view(np.int64)
-    return text_of[first], anchors, number[first], np.diff(opens_run, append=len(whole))
+    text_of = np.searchsorted(text_ends, first, "right")
+    covered = np.diff(opens_run, append=len(whole)) + window - 1
+    return text_of, (least[first] & ~offset_bits).view(np.int64), first - (text_ends - lengths)[text_of], covered
 
 
 def _shared_anchors(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     """The runs of windows whose anchor has several ``occurrences``, each with the place of the ``first``."""
-    schema = f"{_KEY_COLUMNS}, anchor long, window int, windows int"
+    schema = f"{_KEY_COLUMNS}, anchor long, window int, words int"
     runs = stage(texts.mapInArrow(partial(_runs, window, phrase), schema))
-    figures = {"occurrences": F.count("*"), "first": F.min(F.struct(*ROW_KEY, "window"))}
-    hot = find_hot_keys(runs, ["anchor"], runs.count())
-    is_hot = hot.contain(["anchor"]) if hot else F.lit(False)
+    # Most anchors occur once. Counting them alone is far cheaper than sorting them with their places.
+    repeated = runs.select("anchor").repartition("anchor").groupBy("anchor").count().where("count > 1")
+    repeated, sizes = stage_observed(repeated, anchors="count(*)", runs="coalesce(sum(count), 0)")
+    runs = likely_among(runs, repeated, ["anchor"], sizes["anchors"])
 
-    in_order = Window.partitionBy("anchor").orderBy(*ROW_KEY, "window")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = runs.where(~is_hot).withColumns({name: figure.over(whole) for name, figure in figures.items()})
+    hot, place = find_hot_keys(runs, ["anchor"], sizes["runs"]), F.struct(*ROW_KEY, "window")
+    is_hot = hot.contain(["anchor"]) if hot else F.lit(False)
+    figures, equal = {"occurrences": F.count("*"), "first": F.min(place)}, Window.partitionBy("anchor")
+    counted = runs.where(~is_hot).withColumns({name: figure.over(equal) for name, figure in figures.items()})
     if hot:
         # There are at most two hot anchors for each shuffle partition, and their runs stay where they are.
         totals = runs.where(is_hot).groupBy("anchor").agg(*[figure.alias(name) for name, figure in figures.items()])
@@ -106,36 +103,36 @@ def _shared_anchors(texts: DataFrame, window: int, phrase: int) -> DataFrame:
     return counted.where("occurrences > 1")
 
 
-def _cut(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The words of the ``runs`` as passages. A text has at most one run per word, however often its row is repeated."""
-    end = F.col("window") + F.col("windows") + (window - 1)
-    run = F.struct("bundle", "is_source", "window", end.alias("end"))
-    wanted = stage(runs.groupBy(*PASSAGE_KEY).agg(F.collect_set(run).alias("runs")))
-    found = likely_among(texts, wanted, ["id_key"]).join(wanted, PASSAGE_KEY)
+def _cut(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The words of the ``runs`` as passages. Runs of one bundle make one passage where their words overlap."""
+    in_order = f"OVER (PARTITION BY {', '.join(PASSAGE_KEY)}, bundle, is_source ORDER BY window)"
+    opens = f"(lag(window + words) {in_order} >= window) IS NOT TRUE AS opens"
+    closes = f"(lead(window) {in_order} <= window + words) IS NOT TRUE AS closes"
+    edges = runs.repartition(*PASSAGE_KEY).selectExpr("*", opens, closes).where("opens OR closes")
+    spans = edges.selectExpr("*", f"if(closes, window + words, lead(window + words) {in_order}) AS end").where("opens")
+    wanted = spans.groupBy(*PASSAGE_KEY).agg(F.expr("collect_list(struct(bundle, is_source, window, end)) AS spans"))
+    wanted, sizes = stage_observed(wanted, texts="count(*)")
+    found = likely_among(texts, wanted, ["id_key"], sizes["texts"]).join(wanted, PASSAGE_KEY)
     return stage(found.mapInArrow(_passages, f"{_KEY_COLUMNS}, bundle long, is_source boolean, words int, text binary"))
 
 
 def _runs(window: int, phrase: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in as_bytes(batch["text"])]
-        rows, anchors, firsts, counts = anchor_runs(hashes, window, phrase)
+    sized = (portions(batch, pc.binary_length(batch["text"]).fill_null(0), _BYTES_AT_ONCE) for batch in batches)
+    for batch in chain.from_iterable(sized):
+        rows, anchors, firsts, covered = anchor_runs(list(as_bytes(batch["text"])), window, phrase)
         keys = batch.select(PASSAGE_KEY).take(rows)
-        values = [anchors, (keys["start"].to_numpy() + firsts).astype(np.int32), counts.astype(np.int32)]
-        yield pa.record_batch([*keys.columns, *values], [*PASSAGE_KEY, "anchor", "window", "windows"])
+        values = [anchors, (keys["start"].to_numpy() + firsts).astype(np.int32), covered.astype(np.int32)]
+        yield pa.record_batch([*keys.columns, *values], [*PASSAGE_KEY, "anchor", "window", "words"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys = {"id_key": pa.int64(), "text_key": pa.int64(), "start": pa.int32()}
     row = pa.struct(keys | {"bundle": pa.int64(), "is_source": pa.bool_(), "words": pa.int32(), "text": pa.binary()})
     for batch in batches:
-        passages, keys = [], zip(*batch.select(PASSAGE_KEY).to_pydict().values())
-        for (*document, offset), text, runs in zip(keys, as_bytes(batch["text"]), batch["runs"]):
-            spans, (starts, ends) = defaultdict(list), word_bounds(text)
-            for bundle, is_source, start, end in zip(*(field.to_pylist() for field in runs.values.flatten())):
-                spans[bundle, is_source].append((start, end))
-            passages += [
-                (*document, start, *destination, end - start, text[starts[start - offset] : ends[end - offset - 1]])
-                for destination, own in spans.items()
-                for start, end in united(own)
-            ]
+        passages, rows = [], zip(*batch.select([*PASSAGE_KEY, "spans"]).to_pydict().values())
+        for (*document, offset, spans), text in zip(rows, as_bytes(batch["text"])):
+            starts, ends = word_bounds(text)
+            for *destination, start, end in map(dict.values, spans):
+                words = text[starts[start - offset] : ends[end - offset - 1]]
+                passages.append((*document, start, *destination, end - start, words))
         yield pa.RecordBatch.from_struct_array(pa.array(passages, row))

@@ -2,35 +2,47 @@
 
 The corpus is its own reference. Streaming every document through the automata of all of it would take quadratic time,
 so :mod:`ladderworks.llm.passages` first picks the passages that can repeat, and the shard in which each can have a
-match. The matching statistics of the automata, which compare the words themselves, then decide what goes.
+match. The matching statistics of the automata, which compare the words themselves, then decide what goes. Copies of a
+whole text are folded beforehand: only the first is matched, and every window of the others is a repeat of it.
 
 Automata are broadcast, those in most demand first, as far as a fixed budget allows; passages that many documents share
 are thus matched where they lie. Each other automaton is built in the tasks to which its passages are sent.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.llm.batches import as_bytes, limit_batch_bytes
 from ladderworks.llm.frames import LARGEST_ID, ROW_KEY, once, original, restored, row_key, set_aside
 from ladderworks.llm.passages import PASSAGE_KEY, bundled_passages
 from ladderworks.llm.suffix_automaton import Passage, SuffixAutomaton
-from ladderworks.llm.words import united, without_spans
-from ladderworks.operators.bloom import sparse_left_join
-from ladderworks.sources.scratch import scratch_folder, scratch_scope, stage
+from ladderworks.llm.words import Span, united, without_spans, word_bounds
+from ladderworks.operators.bloom import BloomFilter, sparse_left_join
+from ladderworks.operators.skew import find_hot_keys, join_by_key
+from ladderworks.sources.scratch import scratch_folder, scratch_scope, stage, stage_observed
 
 _MATCHES = "id_key long, text_key long, start int, end int"
 _MATCHES_PER_BATCH = 10_000
+_TO_THE_END = 2**31 - 1
+_CONTENT = ["text_key", "second_hash"]
+
+Matched = tuple[Passage, list[Span]]
 
 
 def dedup_substrings(
-    docs: DataFrame, *, min_words: int = 20, shard_words: int = 2**15, broadcast_words: int = 2**17
+    docs: DataFrame,
+    *,
+    min_words: int = 20,
+    shard_words: int = 2**14,
+    broadcast_words: int = 2**17,
+    crowded_above: int = 512,
 ) -> DataFrame:
     """Remove repeated passages from ``text``, and add ``n_words`` (before that), ``n_removed`` and ``removed_spans``.
 
@@ -39,8 +51,8 @@ def dedup_substrings(
     are maximal, from ``start`` up to ``end`` in words from 0. What stays keeps its spacing.
 
     A reference shard has about ``shard_words`` words, and automata of at most ``broadcast_words`` in all are broadcast;
-    a word takes about 500 bytes in a worker. Neither affects the result. Nothing is removed on the word of a hash, and
-    a repeat is missed only if its window shares all 64 bits of a hash with another window.
+    a word takes about 500 bytes in a worker. Phrases that occur over ``crowded_above`` times are spread over many
+    shards. None of these affects the result. Such a phrase's windows go by 64-bit hashes, and copies by 128-bit ones.
 
     Null and empty texts have no words and stay as they are, and a text that loses all words keeps only its leading
     white space. Long texts count in full and take linear time. Rows that repeat both id and text are one document and
@@ -51,23 +63,40 @@ def dedup_substrings(
         raise ValueError("min_words and shard_words must be positive, and broadcast_words must not be negative")
     spark = docs.sparkSession
     limit_batch_bytes(spark)
-    texts = docs.select(*row_key(LARGEST_ID), F.lit(0).alias("start"), "text")
     with scratch_scope():
-        matches = _matches(bundled_passages(texts, min_words), min_words, shard_words, broadcast_words)
+        texts, copies = _folded(docs)
+        passages = bundled_passages(texts, min_words, crowded_above)
+        whole = copies.select(*ROW_KEY, F.lit(0), F.lit(_TO_THE_END))
+        matches = _matches(passages, min_words, shard_words, broadcast_words).union(whole)
         by_document = matches.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
         found = stage(by_document, scratch_folder(spark, "repeats"))
 
     @F.arrow_udf("text binary, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>")
     def edited(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        return _edited(texts, matches)
+        return _edited(texts, matches, min_words)
 
     text = original(docs, "text")
     rows = sparse_left_join(set_aside(docs, *row_key(LARGEST_ID)), found, ROW_KEY)
     rows = rows.withColumn("edit", once(edited(text, "matches"))).select("*", "edit.*")
-    rows = rows.withColumn("text", F.col("text").cast("string"))
+    rows = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), text))
     return restored(rows, "text", "n_words", "n_removed", "removed_spans")
 
 
+def _folded(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text once, under its first id, and the row keys of its copies. Only copied texts are shuffled."""
+    rows = docs.select(*row_key(LARGEST_ID), "text").selectExpr("*", "0 AS start", "xxhash64(1, text) AS second_hash")
+    keys, sizes = stage_observed(rows.select("id_key", *_CONTENT), count="count(*)")
+    groups = keys.groupBy(*_CONTENT).agg(F.min("id_key").alias("first_id"), F.count("*").alias("copies"))
+    copied = stage(groups.where("copies > 1"))
+    later = join_by_key(keys, copied, _CONTENT, hot=find_hot_keys(keys, _CONTENT, sizes["count"]))
+
+    # Spark applies the limit before the shuffle too, so a much copied text leaves each task only once.
+    known, place = BloomFilter.of(copied.select("text_key")), Window.partitionBy(*_CONTENT).orderBy("id_key")
+    firsts = known.passed(rows).withColumn("place", F.row_number().over(place)).where("place = 1")
+    texts = known.stopped(rows).union(stage(firsts.drop("place")))
+    return texts.select(*PASSAGE_KEY, "text"), later.where("id_key > first_id")
+
+
 def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_words: int) -> DataFrame:
     """The row key, ``start`` and ``end`` of the maximal matches of every passage in the automaton of its shard."""
     spark = passages.sparkSession
@@ -92,13 +121,11 @@ def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_wo
 
 
 def _match_in_place(passages: DataFrame, min_words: int) -> DataFrame:
-    sources = sorted(_rows(passages.where("is_source").toArrow().to_batches(), "shard"))
-    automata = {
-        shard: vars(SuffixAutomaton.of(passage for _, passage in rows))
-        for shard, rows in groupby(sources, lambda row: row[0])
-    }
-    shared = passages.sparkSession.sparkContext.broadcast(automata)
-    return passages.mapInArrow(lambda batches: _streamed(_with_broadcast(shared, batches), min_words), _MATCHES)
+    automata = defaultdict(SuffixAutomaton)
+    for shard, passage in sorted(_rows(passages.where("is_source").toArrow().to_batches(), "shard")):
+        automata[shard].absorb(passage, min_words)
+    shared = passages.sparkSession.sparkContext.broadcast({shard: vars(own) for shard, own in automata.items()})
+    return passages.mapInArrow(lambda batches: _as_batches(_with_broadcast(shared, batches, min_words)), _MATCHES)
 
 
 def _match_by_shard(passages: DataFrame, slices: dict[int, int], min_words: int) -> DataFrame:
@@ -109,44 +136,53 @@ def _match_by_shard(passages: DataFrame, slices: dict[int, int], min_words: int)
     wanted = F.when(F.col("is_source"), F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array(own))
     sliced = passages.withColumn("slice", wanted).withColumn("slice", F.explode("slice"))
     tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = sliced.repartition(tasks, "shard", "slice").sortWithinPartitions("shard", "slice", F.desc("is_source"))
-    return in_order.mapInArrow(lambda batches: _streamed(_with_own_automata(batches), min_words), _MATCHES)
+    order = ["shard", "slice", F.desc("is_source"), *PASSAGE_KEY]
+    in_order = sliced.repartition(tasks, "shard", "slice").sortWithinPartitions(*order)
+    return in_order.mapInArrow(lambda batches: _as_batches(_with_own_automata(batches, min_words)), _MATCHES)
 
 
 def _rows(batches: Iterable[pa.RecordBatch], *labels: str) -> Iterator[tuple]:
     """For each row the columns ``labels``, followed by its passage."""
     for batch in batches:
         columns = batch.to_pydict()
-        passages = zip(zip(*map(columns.get, ROW_KEY)), columns["start"], columns["text"])
+        passages = zip(zip(*map(columns.get, ROW_KEY)), columns["start"], map(bytes.split, columns["text"]))
         yield from zip(*map(columns.get, labels), passages)
 
 
-def _with_broadcast(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SuffixAutomaton, Passage]]:
-    return ((SuffixAutomaton(**shared.value[shard]), passage) for shard, passage in _rows(batches, "shard"))
+def _with_broadcast(shared: Broadcast, batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Matched]:
+    for shard, passage in _rows(batches, "shard"):
+        yield passage, SuffixAutomaton(**shared.value[shard]).repeats(passage, min_words)
 
 
-def _with_own_automata(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SuffixAutomaton, Passage]]:
-    """Only the sources of one shard are held at a time. They come first, and are matched in the first slice."""
-    for (_, number, is_source), rows in groupby(_rows(batches, "shard", "slice", "is_source"), lambda row: row[:-1]):
-        passages = (row[-1] for row in rows)
-        if is_source:
-            sources = set(passages)
-            automaton, passages = SuffixAutomaton.of(sources), () if number else sources
-        yield from ((automaton, passage) for passage in passages)
+def _with_own_automata(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Matched]:
+    """A task holds one automaton at a time. Its sources come first, and only the first slice reports on them."""
+    for (_, number), rows in groupby(_rows(batches, "shard", "slice", "is_source"), lambda row: row[:2]):
+        automaton = SuffixAutomaton()
+        for *_, is_source, passage in rows:
+            spans = automaton.absorb(passage, min_words) if is_source else automaton.repeats(passage, min_words)
+            if not (is_source and number):
+                yield passage, spans
 
 
-def _streamed(pairs: Iterator[tuple[SuffixAutomaton, Passage]], min_words: int) -> Iterator[pa.RecordBatch]:
+def _as_batches(matched: Iterator[Matched]) -> Iterator[pa.RecordBatch]:
+    """The matches, united where passages of one document follow each other."""
     row = pa.struct({"id_key": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-    matches = ((*passage[0], *span) for automaton, passage in pairs for span in automaton.repeats(passage, min_words))
+    matches = (
+        (*document, *span)
+        for document, own in groupby(matched, lambda pair: pair[0][0])
+        for span in united(chain.from_iterable(spans for _, spans in own))
+    )
     return (pa.RecordBatch.from_struct_array(pa.array(some, row)) for some in batched(matches, _MATCHES_PER_BATCH))
 
 
-def _edited(texts: pa.Array, matches: pa.Array) -> pa.Array:
+def _edited(texts: pa.Array, matches: pa.Array, min_words: int) -> pa.Array:
+    """The figures of each text, and what is left of it if it loses anything."""
     edits = []
-    for text, is_null, own in zip(as_bytes(texts), texts.is_null().to_pylist(), matches.to_pylist()):
-        spans = united((match["start"], match["end"]) for match in own or ())
-        kept = None if is_null else without_spans(text, spans)
-        edits.append((kept, len(text.split()), sum(end - start for start, end in spans), spans))
+    for text, own in zip(as_bytes(texts), matches.to_pylist()):
+        count = len(word_bounds(text)[0])
+        spans = united((match["start"], min(match["end"], count)) for match in own or () if count >= min_words)
+        kept = without_spans(text, spans) if spans else None
+        edits.append((kept, count, sum(end - start for start, end in spans), spans))
     spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     counts = {"n_words": pa.int64(), "n_removed": pa.int64()}
     return pa.array(edits, pa.struct({"text": pa.binary(), **counts, "removed_spans": spans}))

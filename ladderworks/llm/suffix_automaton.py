@@ -1,15 +1,14 @@
 """A suffix automaton over words (Blumer et al., 1985) that knows where each of its phrases occurs first."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
 from ladderworks.llm.words import Span
 
-# Consecutive words of a document: the key by which documents are ordered, the number of the first word, and the text.
-Passage = tuple[tuple, int, bytes]
+# Consecutive words of a document: the key by which documents are ordered, the number of the first word, and the words.
+Passage = tuple[tuple, int, list[bytes]]
 
 
 @dataclass
@@ -20,27 +19,52 @@ class SuffixAutomaton:
     of words in its longest phrase, and ``links`` the state of the longest suffix that ends in more places.
     """
 
-    documents: list[tuple]
-    edges: list[dict[bytes, int]]
-    links: list[int]
-    lengths: list[int]
-    first_ends: list[int]
+    documents: list[tuple] = field(default_factory=list)
+    edges: list[dict[bytes, int]] = field(default_factory=lambda: [{}])
+    links: list[int] = field(default_factory=lambda: [-1])
+    lengths: list[int] = field(default_factory=lambda: [0])
+    first_ends: list[int] = field(default_factory=lambda: [-1])
 
-    @classmethod
-    def of(cls, passages: Iterable[Passage]) -> "SuffixAutomaton":
-        """Build it in linear time, with at most two states per word. No phrase runs from one passage into another."""
-        passages = sorted(passages)
-        automaton = cls(sorted({document for document, _, _ in passages}), [{}], [-1], [0], [-1])
-        for document, start, text in passages:
-            automaton._add(text.split(), automaton._place(document, start))
-        return automaton
+    def add(self, passage: Passage) -> None:
+        """Take in the next passage in their order, with at most two states per word. No phrase spans two passages."""
+        document, start, words = passage
+        if self.documents[-1:] != [document]:
+            self.documents.append(document)
+        edges, links, lengths, first_ends = self.edges, self.links, self.lengths, self.first_ends
+        last = 0
+        for place, word in enumerate(words, self._place(document, start)):
+            if word in edges[last]:
+                last = self._exact_successor(last, word)
+                continue
+            state, last = last, len(edges)
+            edges.append({})
+            links.append(0)
+            lengths.append(lengths[state] + 1)
+            first_ends.append(place)
+            while state >= 0 and word not in edges[state]:
+                edges[state][word] = last
+                state = links[state]
+            if state >= 0:
+                links[last] = self._exact_successor(state, word)
+
+    def absorb(self, passage: Passage, min_words: int) -> list[Span]:
+        """:meth:`add` just those windows of ``min_words`` that are new, and return the passage's :meth:`repeats`."""
+        document, start, words = passage
+        known, found, first = self.repeats(passage, min_words), [], start
+        for known_start, known_end in [*known, (start + len(words) - min_words + 1, 0)]:
+            if first < known_start:
+                new = document, first, words[first - start : known_start - start + min_words - 1]
+                self.add(new)
+                found += self.repeats(new, min_words)
+            first = known_end - min_words + 1
+        return known + found
 
     def matching_statistics(self, passage: Passage) -> list[int]:
         """For each word, the length of the longest phrase that ends with it and also ends at an earlier place."""
-        document, start, text = passage
+        document, start, words = passage
         edges, links, lengths, first_ends = self.edges, self.links, self.lengths, self.first_ends
         state, length, statistics = 0, 0, []
-        for place, word in enumerate(text.split(), self._place(document, start)):
+        for place, word in enumerate(words, self._place(document, start)):
             while True:
                 target = edges[state].get(word)
                 if target and first_ends[target] < place:
@@ -55,7 +79,10 @@ class SuffixAutomaton:
 
     def repeats(self, passage: Passage, min_words: int) -> list[Span]:
         """The matches of at least ``min_words`` that the next word does not extend, as spans of the document."""
-        lengths = np.array([*self.matching_statistics(passage), 0])
+        statistics = [*self.matching_statistics(passage), 0]
+        if max(statistics) < min_words:
+            return []
+        lengths = np.fromiter(statistics, np.int64, len(statistics))
         last_words = np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1]))
         ends = passage[1] + last_words + 1
         return list(zip((ends - lengths[last_words]).tolist(), ends.tolist()))
@@ -64,24 +91,6 @@ class SuffixAutomaton:
         """A number that orders words by document and position. Unknown documents fall between the known ones."""
         return (bisect_left(self.documents, document) + bisect_right(self.documents, document) << 32) + word_number
 
-    def _add(self, words: list[bytes], first_place: int) -> None:
-        edges, links, lengths, first_ends = self.edges, self.links, self.lengths, self.first_ends
-        last = 0
-        for place, word in enumerate(words, first_place):
-            if word in edges[last]:
-                last = self._exact_successor(last, word)
-                continue
-            state, last = last, len(edges)
-            edges.append({})
-            links.append(0)
-            lengths.append(lengths[state] + 1)
-            first_ends.append(place)
-            while state >= 0 and word not in edges[state]:
-                edges[state][word] = last
-                state = links[state]
-            if state >= 0:
-                links[last] = self._exact_successor(state, word)
-
     def _exact_successor(self, state: int, word: bytes) -> int:
         """The state whose longest phrase is that of ``state`` followed by ``word``. It is split off if need be."""
         edges, links, lengths = self.edges, self.links, self.lengths

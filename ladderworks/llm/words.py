@@ -5,24 +5,55 @@ from collections.abc import Iterable
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 # Words from the first number up to, but not including, the second.
 Span = tuple[int, int]
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def single_spaced(text: Column) -> Column:
     """The words of a text, joined by one space each. A null has none."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r" \s+|[\t-\r]\s*", " "))
+    # Plain replacements are many times quicker than a pattern that has to be tried at every space.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.coalesce(F.trim(F.regexp_replace(text, "  +", " ")), F.lit(""))
 
 
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The offsets at which the words of ``text.split()`` begin and end."""
     codes = np.frombuffer(b" " + text + b" ", np.uint8)
-    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    is_space = (codes == ord(" ")) | (codes - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
     edges = np.flatnonzero(is_space[1:] != is_space[:-1])
     return edges[::2], edges[1::2]
 
 
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and the number of words of each text.
+
+    A word of up to 16 bytes is read as two numbers, so that hardly any has to become a Python object.
+    """
+    joined = b" ".join([*texts, b" " * 8])
+    starts, ends = word_bounds(joined)
+    sizes, eights = ends - starts, np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    hashes = mixed(eights[starts] & _LOW_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64)
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = mixed(hashes[longer]) + eights[ends[longer] - 8]
+    longest = longer[sizes[longer] > 16]
+    bounds = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.fromiter((xxh3_64_intdigest(joined[start:end]) for start, end in bounds), np.uint64)
+    return mixed(hashes), np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers in place, one to one."""
+    numbers *= _GOLDEN_RATIO
+    numbers ^= numbers >> np.uint64(32)
+    return numbers
+
+
 def united(spans: Iterable[Span]) -> list[Span]:
     """The maximal spans that ``spans`` cover together, in order."""
     merged = []

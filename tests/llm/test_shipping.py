@@ -5,14 +5,16 @@ import sys
 
 from pyspark import cloudpickle
 
-from ladderworks.llm import bit_planes, decontamination, language, merge_trees, search
+from ladderworks.llm import bit_planes, decontamination, language, lexical, merge_trees, passages, runs, search
 from ladderworks.llm.batches import limit_batch_bytes
+from ladderworks.llm.suffix_automaton import SuffixAutomaton
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_task_code_loads_where_the_package_is_missing():
     code = [bit_planes.close_pairs, decontamination.PieceIndex, language.LanguageModel, merge_trees.merge_many]
+    code += [lexical.guarded, passages.anchor_runs, runs.RunFinder, SuffixAutomaton]
     script = "import pickle, sys; sys.modules['ladderworks'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps([*code, search.SortedLists]), check=True)
 
