@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.llm.frames import ROW_KEY, once, original, restored, row_key, set_aside, whole_text
+from ladderworks.operators.bloom import sparse_left_join
 from ladderworks.operators.skew import find_hot_keys
 from ladderworks.sources.scratch import stage
 
@@ -48,12 +49,11 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 40, min_documents: int =
 
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Give the result of :func:`dedup_lines` from that of :func:`keep_bitmaps`."""
+    """Give the result of :func:`dedup_lines` from the staged :func:`keep_bitmaps`. Texts without one stay in place."""
     all_words = F.expr("flatten(transform(keep_bitmap, run -> array_append(array_repeat(-1L, run.skip), run.bits)))")
     kept = F.expr("filter(lines, (line, i) -> bit_get(coalesce(get(words, shiftright(i, 6)), -1L), i % 64) = 1)")
     rows = (
-        set_aside(docs, *row_key())
-        .join(bitmaps, ROW_KEY, "left")
+        sparse_left_join(set_aside(docs, *row_key()), bitmaps, ROW_KEY)
         .withColumn("words", once(all_words))
         .withColumn("text", original(docs, "text"))
         .withColumn("lines", F.split(whole_text(), "\n"))
