@@ -51,10 +51,15 @@ def set_aside(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return widened.toDF(*aside, *widened.columns[len(aside) :])
 
 
-def original(rows: DataFrame, name: str) -> Column:
-    """The column ``name`` of ``rows``, after they have been :func:`set_aside`."""
+def aside_name(rows: DataFrame, name: str) -> str:
+    """What the column ``name`` of ``rows`` is called after they have been :func:`set_aside`."""
     position = [column.lower() for column in rows.columns].index(name)
-    return F.col(f"{position}{_ASIDE}{rows.columns[position]}")
+    return f"{position}{_ASIDE}{rows.columns[position]}"
+
+
+def original(rows: DataFrame, name: str) -> Column:
+    """The column of that :func:`aside_name`."""
+    return F.col(aside_name(rows, name))
 
 
 def restored(rows: DataFrame, *added: str) -> DataFrame:

@@ -17,7 +17,8 @@ from xxhash import xxh64_intdigest
 
 from ladderworks.llm.batches import as_bytes, limit_batch_bytes
 from ladderworks.llm.bit_planes import close_pairs
-from ladderworks.llm.frames import LARGEST_ID, ROW_KEY, restored, row_key, set_aside
+from ladderworks.llm.frames import LARGEST_ID, ROW_KEY, aside_name, once, restored, row_key, set_aside
+from ladderworks.operators.bloom import BloomFilter
 from ladderworks.operators.graphs import connected_components
 from ladderworks.operators.skew import find_hot_keys, join_by_key
 from ladderworks.sources.scratch import stage
@@ -65,13 +66,23 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     It is the row with the smallest ``doc_id``, nulls last. Ties go by the hash of the text, then by the other columns.
+    Hardly any text is shuffled but those that go or whose row is repeated.
     """
-    classes = _classes(_fingerprinted(docs, shingle_words), max_distance, bucket_rows)
-    leaders = classes.where("node = component").select("node.*")
-    rows = set_aside(docs, *row_key(LARGEST_ID), F.to_json(F.struct("*").dropFields("text")).alias("others"))
+    prints = _fingerprinted(docs, shingle_words)
+    classes = _classes(prints, max_distance, bucket_rows)
+    leaders = classes.where("node = component").selectExpr("node.*", "true AS leads")
+    tallies = prints.selectExpr(*ROW_KEY, "false AS leads").unionByName(leaders).groupBy(*ROW_KEY)
+    tallies = tallies.agg(F.expr("bool_or(leads) AS leads"), F.expr("count_if(NOT leads) AS repeats"))
+    contested = stage(tallies.where("NOT leads OR repeats > 1"))
+
+    rows, in_doubt = set_aside(docs, *row_key(LARGEST_ID)), BloomFilter.of(contested.select(ROW_KEY))
+    # As a plain column, this would make the optimizer derive constraints for every subset of the others.
+    others = once(F.to_json(F.struct("*").dropFields(f"`{aside_name(docs, 'text')}`")))
     place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("others"))
     # Spark applies the limit before the shuffle too, so a much repeated row leaves each task only once.
-    return restored(rows.withColumn("place", place).where("place = 1").join(leaders, ROW_KEY))
+    firsts = in_doubt.passed(rows).withColumn("others", others).withColumn("place", place).where("place = 1")
+    settled = firsts.join(contested, ROW_KEY, "left").where("leads IS NOT FALSE")
+    return restored(in_doubt.stopped(rows)).union(restored(settled))
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

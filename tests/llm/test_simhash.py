@@ -11,6 +11,7 @@ from ladderworks.llm import simhash
 from ladderworks.llm.bit_planes import close_pairs
 from ladderworks.llm.queries import simhash_components
 from ladderworks.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from ladderworks.sources.scratch import stage
 from tests.llm.support import assert_extras_survive, documents, prose, stored_rows, table, with_clashing_columns
 from tests.support import settings, tuples
 
@@ -103,6 +104,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_extras_survive(kept)
 
 
+def test_a_table_of_many_columns_is_planned_like_any_other(spark):
+    extras = [f"id + {n} AS c{n}" for n in range(60)]
+    docs = spark.range(4).selectExpr("id AS doc_id", "string(id % 2) AS text", *extras)
+    assert tuples(drop_near_duplicates(stage(docs)).where("c1 > 0"), "doc_id", "c59") == [(0, 59), (1, 60)]
+
+
 def test_the_other_columns_decide_between_repeats(spark):
     docs = documents(spark, [(1, "same")]).withColumn("source", F.explode(F.lit(["c", "a", "b"])))
     assert tuples(drop_near_duplicates(docs)) == [(1, "same", "a")]
