@@ -1,13 +1,15 @@
 """From raw documents to training tokens: ``python corpus_pipeline.py <data_dir> <output_dir>``.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Its result is written as
-Parquet to the shared checkpoint folder and read back, so a lost executor costs only tasks of the current stage.
+Parquet to the shared checkpoint folder and read back by the next, so a lost executor costs only tasks of the current
+stage. It is removed once the next result has been written.
 
 All stages but the last return exactly ``DOCUMENT_COLUMNS``, and ignore any other column. No rows give no rows.
 Nulls, long texts, ties and repeated rows are treated as each stage's operator describes.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ from ladderworks.llm.lines import dedup_lines
 from ladderworks.llm.queries import token_digest_columns
 from ladderworks.llm.simhash import drop_near_duplicates
 from ladderworks.session import build_session
-from ladderworks.sources.scratch import stage
+from ladderworks.sources.scratch import scratch_folder, scratch_scope, stage_observed
+
+log = logging.getLogger("ladderworks.corpus_pipeline")
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are not clearly in one of them.
+    """Learn the languages from the labelled documents, and drop the texts that none of them explains.
 
     Null texts and texts without a letter go. A null ``lang`` is no reason to go, and if no document has one, all texts
     with a letter stay. Repeated rows share their fate.
@@ -50,13 +54,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark``. Null and empty texts hold none.
 
-    An item that many documents quote may have lost lines as boilerplate by now. Its lines are therefore searched for
-    on their own too, if they have the 13 words that are commonly taken to rule out chance.
+    An item that many documents quote may have lost lines as boilerplate by now. The folder's ``documents`` are
+    therefore searched too, and a row also goes if it has kept any line of a leak that is found there.
     """
-    items = read_corpus(spark, data_dir, "benchmark").select("item_id", "text")
-    lines = items.withColumn("text", F.explode(F.split("text", "\n")))
-    telling_lines = lines.where(F.regexp_count("text", F.lit(r"\S+")) >= 13)
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), items.union(telling_lines))
+    items, originals = read_corpus(spark, data_dir, "benchmark"), read_corpus(spark, data_dir)
+    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), items, originals=originals)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -75,11 +77,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the tokens of those that are left."""
-    docs = read_corpus(spark, data_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, data_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``, log what each drops, and return the tokens of those left."""
+    docs, earlier = read_corpus(spark, data_dir), None
+    count = docs.count()
+    *filters, (_, last_step) = STAGES
+    for name, step in filters:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs, figures = stage_observed(step(spark, docs, data_dir), folder, kept="count(*)")
+        log.info("%s dropped %d of %d documents", name, count - figures["kept"], count)
+        if earlier:
+            earlier.remove()
+        earlier, count = folder, figures["kept"]
+    return last_step(spark, docs, data_dir)
 
 
 if __name__ == "__main__":
@@ -87,4 +97,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new folder for the tokens")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ladderworks").setLevel(logging.INFO)
     run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
