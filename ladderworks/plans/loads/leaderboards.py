@@ -4,6 +4,8 @@ The feed only grows, and nearly all of it has been seen by an earlier load. The
 records what was found in each response, and a load parses only the bodies that it has no verdict on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,13 +98,7 @@ def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOA
         new = verdicts.where("is_new").withColumn("size", F.lit(size))
         record.append(new.select(record.initial.columns), extent=figures["new"])
 
-    def replace_boards() -> None:
-        players = warehouse.players
-        stored = players.near(verdicts.select("ladder_id"), figures["ladders"])
-        due, observed = stage_observed(due_responses(verdicts, stored), extent=Extent.sql("fetch_seq"))
-        if observed["extent"].rows or not players.exists():
-            players.append_staged(due_leaderboards(records, due, observed["extent"], size))
-
+    replace_boards = partial(_replace_boards, warehouse.players, records, verdicts, figures["ladders"], size)
     side_by_side(warehouse.spark, keep_findings, replace_boards)
     return log_counts("leaderboard load", {name: figures[name] for name in _COUNTS})
 
@@ -147,6 +143,18 @@ def due_leaderboards(records: DataFrame, due: DataFrame, extent: Extent, size: i
     return boards.join(due.select("fetch_seq"), "fetch_seq")
 
 
+def _replace_boards(players: RangedTable, records: DataFrame, verdicts: DataFrame, ladders: Extent, size: int) -> None:
+    """Store the due leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
+    due = due_responses(verdicts, players.near(verdicts.select("ladder_id"), ladders))
+    due, figures = stage_observed(due, extent=Extent.sql("fetch_seq"))
+    boards = due_leaderboards(records, due, figures["extent"], size)
+    if not players.exists():
+        keys = due.select(F.explode(F.array_repeat("ladder_id", size)))
+        players.rewrite(keys, lambda imported: imported.join(due, "ladder_id", "left_anti").unionByName(boards))
+    elif figures["extent"].rows:
+        players.append_staged(boards)
+
+
 def _record(warehouse: Warehouse) -> RangedTable:
     return warehouse.ranged("ladder_verdicts", "fetch_seq", _RECORD)
 

@@ -214,8 +214,9 @@ def _folders_left(later: list[int], incoming: int) -> int:
     If there is no room, the newest is taken in, and so is each one before it that is no larger than what is written.
     """
     left = len(later)
-    if left + 2 > MAX_FOLDERS_PER_RANGE:
-        while left + 2 > MAX_FOLDERS_PER_RANGE or left and later[left - 1] <= incoming + sum(later[left:]):
+    if left > MAX_FOLDERS_PER_RANGE - 2:
+        left = MAX_FOLDERS_PER_RANGE - 2
+        while left and later[left - 1] <= incoming + sum(later[left:]):
             left -= 1
     return left
 
