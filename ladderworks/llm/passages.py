@@ -7,23 +7,23 @@ keeps a long copied stretch in few pieces.
 
 A stock phrase would gather a bundle without bound. The windows of such a crowded anchor are therefore bundled again,
 each anchored by all its words, and then only the first occurrence has to be a *source* that others are matched with.
+The few windows that make up a large share of all repeats form one bundle, so their occurrences need not even be sorted.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.llm.batches import as_bytes, portions
 from ladderworks.llm.frames import ROW_KEY
 from ladderworks.llm.words import mixed, word_bounds, word_hashes
 from ladderworks.operators.bloom import likely_among
-from ladderworks.operators.skew import find_hot_keys
 from ladderworks.sources.scratch import stage, stage_observed
 
 # A passage is known by its document and the number of its first word there.
@@ -31,6 +31,7 @@ PASSAGE_KEY = [*ROW_KEY, "start"]
 
 # A bundle takes the anchors that first occur within so many words of a document.
 _BUNDLE_WORDS = 256
+_HOT_BUNDLE = 0
 # So much text is hashed at a time, which keeps the arrays in the processor's cache.
 _BYTES_AT_ONCE = 2**17
 
@@ -44,15 +45,20 @@ def bundled_passages(texts: DataFrame, window: int, crowded_above: int) -> DataF
     ``is_source``. An anchor gives at most ``crowded_above`` sources; the other passages are not bounded.
     """
     first_place = F.xxhash64("first.id_key", "first.text_key", F.expr(f"first.window DIV {_BUNDLE_WORDS}"))
-    by_phrase = _shared_anchors(texts, window, max(1, window * 2 // 5)).withColumns(
-        {"bundle": F.when(F.col("occurrences") <= crowded_above, first_place), "is_source": F.lit(True)}
-    )
-    passages = _cut(texts, by_phrase)
+    usual, hot = _shared_anchors(texts, window, max(1, window * 2 // 5), crowded_above)
+    unless_crowded = F.when(F.col("occurrences") <= crowded_above, first_place)
+    passages = _cut(texts, _bundled(usual, unless_crowded, True), _bundled(hot, None, True))
+
     crowded = passages.where("bundle IS NULL").select(*PASSAGE_KEY, "text")
-    by_window = _shared_anchors(crowded, window, window).withColumns(
-        {"bundle": first_place, "is_source": F.col("first") == F.struct(*ROW_KEY, "window")}
+    usual, hot = _shared_anchors(crowded, window, window, crowded_above)
+    first_hot = hot.groupBy("anchor").agg(F.min(F.struct(*ROW_KEY, "window", "words", "start")).alias("first"))
+    common = _cut(
+        crowded,
+        _bundled(usual, first_place, F.col("first") == F.struct(*ROW_KEY, "window")),
+        _bundled(first_hot.select("first.*"), _HOT_BUNDLE, True),
+        _bundled(hot, _HOT_BUNDLE, False),
     )
-    return passages.where("bundle IS NOT NULL").union(_cut(crowded, by_window))
+    return passages.where("bundle IS NOT NULL").union(common)
 
 
 def anchor_runs(texts: list[bytes], window: int, phrase: int) -> tuple[np.ndarray, ...]:
@@ -83,28 +89,35 @@ def anchor_runs(texts: list[bytes], window: int, phrase: int) -> tuple[np.ndarra
     return text_of, (least[first] & ~offset_bits).view(np.int64), first - (text_ends - lengths)[text_of], covered
 
 
-def _shared_anchors(texts: DataFrame, window: int, phrase: int) -> DataFrame:
-    """The runs of windows whose anchor has several ``occurrences``, each with the place of the ``first``."""
+def _shared_anchors(texts: DataFrame, window: int, phrase: int, crowded_above: int) -> tuple[DataFrame, DataFrame]:
+    """The runs of windows whose anchor repeats: the usual ones, and those of hot anchors.
+
+    The usual ones have the number of their anchor's ``occurrences`` and the place of the ``first``. A hot anchor is
+    crowded and would fill half a shuffle partition, so there are at most two for each partition.
+    """
     schema = f"{_KEY_COLUMNS}, anchor long, window int, words int"
     runs = stage(texts.mapInArrow(partial(_runs, window, phrase), schema))
     # Most anchors occur once. Counting them alone is far cheaper than sorting them with their places.
-    repeated = runs.select("anchor").repartition("anchor").groupBy("anchor").count().where("count > 1")
+    repeated = runs.groupBy("anchor").count().where("count > 1")
     repeated, sizes = stage_observed(repeated, anchors="count(*)", runs="coalesce(sum(count), 0)")
-    runs = likely_among(runs, repeated, ["anchor"], sizes["anchors"])
+    share = sizes["runs"] / (2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot = repeated.where(F.col("count") > max(crowded_above, share))
+    is_hot = F.col("anchor").isin([row.anchor for row in hot.collect()])
+
+    usual = likely_among(runs.where(~is_hot), repeated, ["anchor"], sizes["anchors"])
+    equal = Window.partitionBy("anchor")
+    figures = {"occurrences": F.count("*").over(equal), "first": F.min(F.struct(*ROW_KEY, "window")).over(equal)}
+    return usual.withColumns(figures).where("occurrences > 1"), runs.where(is_hot)
+
 
-    hot, place = find_hot_keys(runs, ["anchor"], sizes["runs"]), F.struct(*ROW_KEY, "window")
-    is_hot = hot.contain(["anchor"]) if hot else F.lit(False)
-    figures, equal = {"occurrences": F.count("*"), "first": F.min(place)}, Window.partitionBy("anchor")
-    counted = runs.where(~is_hot).withColumns({name: figure.over(equal) for name, figure in figures.items()})
-    if hot:
-        # There are at most two hot anchors for each shuffle partition, and their runs stay where they are.
-        totals = runs.where(is_hot).groupBy("anchor").agg(*[figure.alias(name) for name, figure in figures.items()])
-        counted = counted.unionByName(runs.where(is_hot).join(F.broadcast(totals), "anchor"))
-    return counted.where("occurrences > 1")
+def _bundled(runs: DataFrame, bundle: Column | int | None, is_source: Column | bool) -> DataFrame:
+    destination = [F.lit(bundle).cast("long").alias("bundle"), F.lit(is_source).alias("is_source")]
+    return runs.select(*PASSAGE_KEY, "window", "words", *destination)
 
 
-def _cut(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The words of the ``runs`` as passages. Runs of one bundle make one passage where their words overlap."""
+def _cut(texts: DataFrame, *bundled: DataFrame) -> DataFrame:
+    """The words of the ``bundled`` runs as passages. Runs of one bundle make one passage where their words overlap."""
+    runs = reduce(DataFrame.union, bundled)
     in_order = f"OVER (PARTITION BY {', '.join(PASSAGE_KEY)}, bundle, is_source ORDER BY window)"
     opens = f"(lag(window + words) {in_order} >= window) IS NOT TRUE AS opens"
     closes = f"(lead(window) {in_order} <= window + words) IS NOT TRUE AS closes"
