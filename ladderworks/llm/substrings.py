@@ -52,7 +52,8 @@ def dedup_substrings(
 
     A reference shard has about ``shard_words`` words, and automata of at most ``broadcast_words`` in all are broadcast;
     a word takes about 500 bytes in a worker. Phrases that occur over ``crowded_above`` times are spread over many
-    shards. None of these affects the result. Such a phrase's windows go by 64-bit hashes, and copies by 128-bit ones.
+    shards. None of these affects the result, short of a collision of hashes: whole copies are known by 128 bits, and
+    two windows of such a phrase that share 64 bits can hide a repeat.
 
     Null and empty texts have no words and stay as they are, and a text that loses all words keeps only its leading
     white space. Long texts count in full and take linear time. Rows that repeat both id and text are one document and
@@ -132,7 +133,7 @@ def _match_by_shard(passages: DataFrame, slices: dict[int, int], min_words: int)
     """A shard in much demand is matched in several ``slices``, each of which gets all its sources."""
     counts = F.create_map(*[F.lit(number).cast("long") for number in chain((-1, 1), *slices.items())])
     count = F.coalesce(F.try_element_at(counts, F.col("shard")), F.lit(1))
-    own = F.pmod(F.xxhash64(*PASSAGE_KEY, F.spark_partition_id()), count)
+    own = F.pmod(F.xxhash64(*PASSAGE_KEY), count)
     wanted = F.when(F.col("is_source"), F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array(own))
     sliced = passages.withColumn("slice", wanted).withColumn("slice", F.explode("slice"))
     tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
