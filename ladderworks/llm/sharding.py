@@ -17,7 +17,7 @@ from ladderworks.llm.balanced_tree import BalancedTree
 from ladderworks.llm.frames import id_key, restored, set_aside, whole_text
 from ladderworks.operators.skew import HotKeys, find_hot_keys, join_by_key
 from ladderworks.operators.timeline import Timeline
-from ladderworks.sources.scratch import pin, stage
+from ladderworks.sources.scratch import pin, stage, stage_observed
 
 SizeCounts = Sequence[tuple[int, int]]
 
@@ -56,10 +56,12 @@ def pack_shards(
     full. Rows that are equal in ``group`` (default: the text) share a shard. ``size`` defaults to the text's UTF-8
     bytes plus one for a separator. A group beyond the capacity gets a shard to itself.
 
-    A null text is an empty one. Null groups are one group, sizes that are null or below 1 count as 1, and null ids
-    come first. Groups of equal size are taken in the order of their hashes, and of equally tight shards the lowest.
-    Repeated rows each get a slot. With few groups the last shards stay empty, and no rows give no rows. Other
-    columns are kept, unless they have the name of an added one.
+    The other columns go through one shuffle. For a mere manifest, leave the text out and pass ``size`` and ``group``.
+
+    A null text is an empty one, and a very long one is only measured and hashed. Null groups are one group, sizes that
+    are null or below 1 count as 1, and null ids come first. Groups of equal size are taken in the order of their
+    hashes, and of equally tight shards the lowest. Repeated rows each get a slot. With fewer groups than shards the
+    last shards stay empty, and no rows give no rows. Other columns are kept, unless they have the name of an added one.
     """
     if (capacity is None) == (shards is None) or (shards if capacity is None else capacity) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
@@ -70,16 +72,17 @@ def pack_shards(
         F.xxhash64(whole_text() if group is None else group).alias("group_key"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    members = stage(rows.select(*_MEMBER, "size"))
+    members, figures = stage_observed(rows.select(*_MEMBER, "size"), count="count(*)")
     groups = stage(members.groupBy("group_key").agg(F.sum("size").alias("size")))
 
     size_counts = sorted(zip(*groups.groupBy("size").count().toArrow().to_pydict().values()), reverse=True)
     packing = best_fit_decreasing(size_counts, capacity) if capacity else even_packing(size_counts, shards)
 
-    placed = join_by_key(members.drop("size"), stage(_group_shards(groups, packing)), ["group_key"])
+    much_copied = find_hot_keys(members, ["group_key"], figures["count"])
+    placed = join_by_key(members.drop("size"), stage(_group_shards(groups, packing)), ["group_key"], hot=much_copied)
     counted = stage(placed.groupBy(*_MEMBER, "shard").agg(F.count("*").alias("repeats")))
     seats = Timeline.of(counted, ["shard"], _MEMBER).running_sum(end_slot="repeats").rows
-    seated = _seated(rows, seats, find_hot_keys(members, _MEMBER, members.count()))
+    seated = _seated(rows, seats, find_hot_keys(members, _MEMBER, figures["count"]))
     return restored(seated.withColumn("slot", F.col("end_slot") - F.col("repeat")), "size", "shard", "slot")
 
 
