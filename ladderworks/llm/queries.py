@@ -21,6 +21,7 @@ from ladderworks.llm.sharding import pack_shards
 from ladderworks.llm.simhash import near_duplicate_groups
 from ladderworks.llm.substrings import dedup_substrings
 from ladderworks.llm.words import single_spaced
+from ladderworks.sources.scratch import stage
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
@@ -28,10 +29,13 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 16) -> D
 
     ``law`` names what is balanced. ``grown_shard`` is null, because one more shard would need a new packing.
     """
-    return pack_shards(_texts(spark, data_dir), shards=shards).select(
+    docs, text = spark.read.parquet(f"{data_dir}/documents.parquet"), whole_text()
+    figures = {"size": F.octet_length(text) + 1, "text_crc32": F.crc32(text), "text_hash": F.xxhash64(text)}
+    measured = stage(docs.withColumns(figures).select("doc_id", *figures))
+    return pack_shards(measured, shards=shards, size=F.col("size"), group=F.col("text_hash")).select(
         "doc_id",
         "size",
-        F.crc32(whole_text()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

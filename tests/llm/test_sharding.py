@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ladderworks.llm.balanced_tree import BalancedTree
 from ladderworks.llm.queries import shard_manifest
 from ladderworks.llm.sharding import best_fit_decreasing, even_packing, pack_shards, write_shards
-from tests.llm.support import assert_extras_survive, documents, prose, stored_rows, with_clashing_columns
+from tests.llm.support import assert_extras_survive, documents, physical_plan, prose, stored_rows, with_clashing_columns
 from tests.support import settings, tuples
 
 
@@ -164,7 +164,9 @@ def test_written_shards_hold_the_packed_rows(spark, tmp_path):
 
 def test_the_manifest_of_the_sample_is_even_and_keeps_copies_together(spark, sample_dir):
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    rows = shard_manifest(spark, sample_dir).collect()
+    manifest = shard_manifest(spark, sample_dir)
+    assert "text#" not in physical_plan(manifest)
+    rows = manifest.collect()
     loads, homes = Counter(), defaultdict(set)
     for row in rows:
         text = texts[row.doc_id].encode()
