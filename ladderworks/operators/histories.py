@@ -1,12 +1,19 @@
 """From history responses to match refs. A history lists a player's matches newest first."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.records import newest
+from ladderworks.operators.matches import fetched_under
+from ladderworks.operators.records import newest, spread
 from ladderworks.schemas import MATCHES_PER_SEED
 from ladderworks.sources.scratch import stage, stage_observed
 
+# The largest worklist that is broadcast as it is, and what each of its rows takes beside the ref.
+_BROADCAST_BYTES = 8 * 2**20
+_ROW_BYTES = 64
+
 
 def answered(histories: DataFrame, count: int) -> DataFrame:
     """The fetches that returned a list, each holding what a request for ``count`` matches returns."""
@@ -34,13 +41,29 @@ def distinct_refs(listings: DataFrame) -> DataFrame:
     return stage(listings.select("match_ref").distinct())
 
 
-def worklist(histories: DataFrame, seeds: DataFrame, count: int = MATCHES_PER_SEED) -> tuple[DataFrame, dict[str, int]]:
-    """The :func:`distinct_refs` of distinct ``seeds``, with the numbers of ``seeds`` and ``match_refs``.
+@dataclass(frozen=True)
+class Worklist:
+    """The staged :func:`distinct_refs` of some seeds, their size, and the numbers of ``seeds`` and ``match_refs``."""
+
+    refs: DataFrame
+    bytes: int
+    counts: dict[str, int]
+
+    @classmethod
+    def of(cls, histories: DataFrame, seeds: DataFrame, count: int = MATCHES_PER_SEED) -> "Worklist":
+        """Each of the distinct ``seeds`` also lists one null, so one write counts both. The nulls add up map-side."""
+        lists = seeds.join(current_histories(histories, count).select("puuid", "body"), "puuid", "left")
+        listed = lists.selectExpr("explode(array_append(coalesce(array_compact(body), array()), NULL)) AS match_ref")
+        refs, figures = stage_observed(
+            listed.groupBy("match_ref").count(),
+            seeds="coalesce(sum(if(match_ref IS NULL, count, 0)), 0)",
+            match_refs="count(match_ref)",
+            bytes=f"coalesce(sum(octet_length(match_ref) + {_ROW_BYTES}), 0)",
+        )
+        return cls(refs.select("match_ref").dropna(), figures.pop("bytes"), figures)
 
-    Every seed also lists one null, so the same write can count both. Those nulls add up before the shuffle.
-    """
-    lists = seeds.join(current_histories(histories, count).select("puuid", "body"), "puuid", "left")
-    listed = lists.selectExpr("explode(array_append(coalesce(array_compact(body), array()), NULL)) AS match_ref")
-    counts = {"seeds": "coalesce(sum(if(match_ref IS NULL, count, 0)), 0)", "match_refs": "count(match_ref)"}
-    refs, figures = stage_observed(listed.groupBy("match_ref").count(), **counts)
-    return refs.select("match_ref").dropna(), figures
+    def responses(self, records: DataFrame) -> DataFrame:
+        """The match responses to the refs. A list that is small enough to broadcast needs no filter before it."""
+        if self.bytes > _BROADCAST_BYTES:
+            return fetched_under(records, self.refs, self.counts["match_refs"])
+        return spread(records.join(F.broadcast(self.refs), "match_ref", "left_semi"), source=records)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.operators.counts import as_stages, log_counts, stage_counts
-from ladderworks.operators.histories import worklist
+from ladderworks.operators.histories import Worklist
 from ladderworks.operators.intake import Intake
 from ladderworks.operators.ladders import seeds
-from ladderworks.operators.matches import fetched_under
 from ladderworks.operators.records import spread
 from ladderworks.plans.loads.facts import apply_changes
 from ladderworks.plans.loads.leaderboards import load_ladders
@@ -90,9 +89,9 @@ def load_funnel(
     matches_per_seed: int = MATCHES_PER_SEED,
 ) -> DataFrame:
     """The ``item_count`` of each of the seeded load's eight stages."""
-    refs, counts = worklist(histories, seeds(players, seeds_per_ladder), matches_per_seed)
-    intake = Intake.of(fetched_under(records, refs, counts["match_refs"]))
-    counts |= {name: intake.counts[name] for name in ("documents", "participant_rows", "rejected_rows")}
+    wanted = Worklist.of(histories, seeds(players, seeds_per_ladder), matches_per_seed)
+    intake = Intake.of(wanted.responses(records))
+    counts = wanted.counts | {name: intake.counts[name] for name in ("documents", "participant_rows", "rejected_rows")}
     keys = intake.changes.join(facts.selectExpr(*FACT_KEY, "true AS is_stored"), FACT_KEY, "left")
     observed = [f"{count}L AS {name}" for name, count in counts.items()]
     tallies = keys.selectExpr(*observed, "count_if(is_stored IS NULL) AS new_keys", "count(is_stored) AS known_keys")
@@ -108,8 +107,8 @@ def load_seeded_matches(
     matches_per_seed: int = MATCHES_PER_SEED,
 ) -> dict[str, int]:
     """Load those match responses that the histories of the warehouse's best players name; returns the counts."""
-    refs, counts = worklist(histories, seeds(warehouse.read_players(), seeds_per_ladder), matches_per_seed)
-    return load_matches(fetched_under(records, refs, counts["match_refs"]), warehouse, **counts)
+    wanted = Worklist.of(histories, seeds(warehouse.read_players(), seeds_per_ladder), matches_per_seed)
+    return load_matches(wanted.responses(records), warehouse, **wanted.counts)
 
 
 @scratch_scope()

@@ -89,7 +89,9 @@ def test_only_a_newer_usable_response_replaces_a_leaderboard(warehouse):
     assert tuples(warehouse.read_players(), "puuid", "last_updated") == [("c", at(10)), ("o", at(6))]
 
 
-def test_the_seeded_load_follows_the_newest_histories(spark, data, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_the_seeded_load_follows_the_newest_histories(spark, data, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("ladderworks.operators.histories._BROADCAST_BYTES", broadcast_bytes)
     folder = data(players=[player(1, puuid, rank) for rank, puuid in enumerate("mzaq", 1)])
     warehouse = Warehouse(spark, str(tmp_path), folder)
     lists = [("m", ["M9"]), ("m", ["M3", "M2", "M1"]), ("z", ["M4", "M3"]), ("z", None), ("a", None), ("q", ["M9"])]
