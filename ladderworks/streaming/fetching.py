@@ -48,7 +48,7 @@ def follow_new_match_ids(landing: Landing, warehouse: Warehouse, count: int = MA
     refs = first_seen(sightings, ["match_ref"], first).select(
         "match_ref", "first.puuid", "first.fetch_seq", "first.fetched_at", "first.history_pos"
     )
-    drain_updates(refs, warehouse, "fetch_queue", warehouse.table("fetch_queue").append)
+    drain_updates(refs, warehouse, "fetch_queue", warehouse.ranged("fetch_queue", "fetch_seq", refs.schema).append)
 
 
 def follow_fetch_health(landing: Landing, warehouse: Warehouse) -> None:

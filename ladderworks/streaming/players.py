@@ -50,15 +50,15 @@ def stream_play_sessions(
 
 def follow_point_changes(landing: Landing, warehouse: Warehouse) -> None:
     """Append to the table ``point_changes``; ``last_points`` remembers each player's latest sighting per ladder."""
-    events = warehouse.table("point_changes")
     last_points = warehouse.ranged("last_points", "ladder_id", _LAST_POINTS, identity=PLAYER_KEY)
 
     def advance(records: DataFrame, batch: BatchId) -> None:
         seen = stage(sightings(records))
         ladders = seen.select("ladder_id").distinct()
         known = join_by_key(last_points.near(ladders), ladders, ["ladder_id"], "left_semi")
+        events = point_changes(seen, known)
         # The state goes last: a batch that is repeated after a stop in between then finds the same events again.
-        events.append(point_changes(seen, known), batch)
+        warehouse.ranged("point_changes", "fetch_seq", events.schema).append_staged(events, batch)
         last_points.append_staged(newest(known.unionByName(seen), *PLAYER_KEY).subtract(known))
 
     drain(landing.stream("ladder_fetches"), warehouse, "point_changes", advance)

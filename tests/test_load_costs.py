@@ -14,7 +14,9 @@ from ladderworks.plans.players.profiles import player_lookup
 from ladderworks.sources.landing import Landing
 from ladderworks.sources.scratch import scratch_path
 from ladderworks.sources.warehouse import Warehouse
+from ladderworks.streaming.fetching import follow_new_match_ids
 from ladderworks.streaming.loads import follow_matches
+from ladderworks.streaming.players import follow_point_changes
 from tests.support import (
     batch_row,
     fact,
@@ -136,3 +138,19 @@ def test_a_player_lookup_skips_the_row_groups_of_other_players(spark, warehouse)
 
     assert rows_scanned("true") < 12_000 and rows_scanned("false") > 95_000
     assert tuples(player_lookup(spark, warehouse.root, puuid=wanted), "match_id", "recency") == [(0, 2), (9999, 1)]
+
+
+@mock.patch("ladderworks.sources.ranges.MAX_FOLDERS_PER_RANGE", 2)
+def test_the_queue_and_the_events_do_not_gain_a_folder_with_every_batch(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), files_per_batch=1)
+    for seq in range(4):
+        history, ladder = fetch(seq, [f"M{seq}"], puuid="a"), ladder_fetch(seq, [{"puuid": "a", "leaguePoints": seq}])
+        landing.deliver("history_fetches", frame(spark, "history_fetches", [history]))
+        landing.deliver("ladder_fetches", frame(spark, "ladder_fetches", [ladder]))
+    follow_new_match_ids(landing, warehouse)
+    follow_point_changes(landing, warehouse)
+
+    queue, events = warehouse.table("fetch_queue"), warehouse.table("point_changes")
+    assert tuples(queue.read(), "match_ref") == [("M0",), ("M1",), ("M2",), ("M3",)]
+    assert tuples(events.read(), "fetch_seq") == [(1,), (2,), (3,)]
+    assert [(table.version().number, len(table.version().folders)) for table in (queue, events)] == [(4, 2)] * 2
