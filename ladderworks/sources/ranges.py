@@ -67,9 +67,9 @@ class RangedTable(Table):
         super().__init__(spark, path, empty_frame(spark, initial) if self._starts_empty else initial)
         self.key, self.identity, self.lookup_columns = key, list(identity), list(lookup_columns)
 
-    def near(self, keys: DataFrame, extent: Extent | None = None) -> DataFrame:
-        """All rows of the ranges that ``keys`` fall into."""
-        version = self.version()
+    def near(self, keys: DataFrame, extent: Extent | None = None, version: Version | None = None) -> DataFrame:
+        """All rows of the ranges that ``keys`` fall into, in a version that is by default the newest."""
+        version = version or self.version()
         ranges = version.ranges
         return self._rows(version, [ranges[start] for start in _touched(version, keys, extent)])
 
