@@ -19,6 +19,7 @@ from ladderworks.session import side_by_side
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.ranges import Extent, RangedTable
 from ladderworks.sources.scratch import scratch_scope, stage_observed
+from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 
 # A verdict holds for one size of leaderboard.
@@ -78,10 +79,13 @@ def ladder_response_verdicts(
 
 
 @scratch_scope()
-def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOARD_SIZE) -> dict[str, int]:
+def load_ladders(
+    records: DataFrame, warehouse: Warehouse, size: int = LEADERBOARD_SIZE, batch: BatchId | None = None
+) -> dict[str, int]:
     """Load ladder responses into the warehouse and return the counts. Loading any of them again writes nothing.
 
-    Every response is checked once, but only each ladder's newest usable one is turned into rows.
+    Every response is checked once, but only each ladder's newest usable one is turned into rows, unless the
+    ``players`` table holds ``batch`` already.
     """
     record = _record(warehouse)
     verdicts, figures = stage_observed(
@@ -98,7 +102,7 @@ def load_ladders(records: DataFrame, warehouse: Warehouse, size: int = LEADERBOA
         new = verdicts.where("is_new").withColumn("size", F.lit(size))
         record.append(new.select(record.initial.columns), extent=figures["new"])
 
-    replace_boards = partial(_replace_boards, warehouse.players, records, verdicts, figures["ladders"], size)
+    replace_boards = partial(_replace_boards, warehouse.players, records, verdicts, figures["ladders"], size, batch)
     side_by_side(warehouse.spark, keep_findings, replace_boards)
     return log_counts("leaderboard load", {name: figures[name] for name in _COUNTS})
 
@@ -143,16 +147,18 @@ def due_leaderboards(records: DataFrame, due: DataFrame, extent: Extent, size: i
     return boards.join(due.select("fetch_seq"), "fetch_seq")
 
 
-def _replace_boards(players: RangedTable, records: DataFrame, verdicts: DataFrame, ladders: Extent, size: int) -> None:
+def _replace_boards(
+    players: RangedTable, records: DataFrame, verdicts: DataFrame, ladders: Extent, size: int, batch: BatchId | None
+) -> None:
     """Store the due leaderboards, each whole and all or none of them. Without any, the table is left untouched."""
     due = due_responses(verdicts, players.near(verdicts.select("ladder_id"), ladders))
     due, figures = stage_observed(due, extent=Extent.sql("fetch_seq"))
     boards = due_leaderboards(records, due, figures["extent"], size)
     if not players.exists():
         keys = due.select(F.explode(F.array_repeat("ladder_id", size)))
-        players.rewrite(keys, lambda imported: imported.join(due, "ladder_id", "left_anti").unionByName(boards))
+        players.rewrite(keys, lambda imported: imported.join(due, "ladder_id", "left_anti").unionByName(boards), batch)
     elif figures["extent"].rows:
-        players.append_staged(boards)
+        players.append_staged(boards, batch)
 
 
 def _record(warehouse: Warehouse) -> RangedTable:

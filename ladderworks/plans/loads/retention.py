@@ -1,7 +1,8 @@
-"""Keeping the fact table's latest states readable over many loads, and freeing the storage of the others."""
+"""Keeping the stored tables' latest states readable over many loads, and freeing the storage of the others."""
 
-from functools import reduce
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 from ladderworks.operators.counts import log_counts
 from ladderworks.operators.timeline import Timeline
 from ladderworks.plans.loads.batches import load_batches
-from ladderworks.schemas import PARTICIPANT_STATS
+from ladderworks.plans.loads.leaderboards import load_ladders
+from ladderworks.schemas import COUNTERS, FACT_KEY, LEADERBOARD_SIZE, PARTICIPANT_STATS, PLAYERS
+from ladderworks.sources.differences import differences
 from ladderworks.sources.files import Size
 from ladderworks.sources.inputs import read_table
 from ladderworks.sources.scratch import scratch_scope, stage_observed
-from ladderworks.sources.tables import BatchId
+from ladderworks.sources.tables import BatchId, Table, Version
 from ladderworks.sources.warehouse import Warehouse
 
+Load = Callable[[BatchId], object]
+States = dict[int, Version]
+
 
 def fact_table_retention(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, loads: int = 6, kept_states: int = 3
@@ -26,47 +32,103 @@ def fact_table_retention(
     each load, the files that no kept state needs are removed, and the storage freed is logged at the end. A repeated or
     resumed run on the same batches gives the same states. Returns the kept ones as read back, by ``state_no``.
     """
-    if loads < 1 or kept_states < 1:
-        raise ValueError("loads and kept_states must be positive")
     warehouse = Warehouse.for_run(spark, data_dir, output_dir)
-    facts, freed = warehouse.facts, Size()
-    facts.kept_versions = None
-    if not facts.exists():
-        facts.replace(facts.read())
-    series, runs = batch_runs(read_table(spark, data_dir, "participant_batches"), loads)
-    for state_no, run in enumerate(runs, 1):
-        load_batches(run, warehouse, BatchId(series, state_no))
-        facts.mark(BatchId(series, state_no))
-        freed += facts.expire(kept_states)
-    left = len(facts.unused(kept_states))
-    log_counts("fact table retention", {"freed_files": freed.files, "freed_bytes": freed.bytes, "unused_paths": left})
+    states = _load_facts(read_table(spark, data_dir, "participant_batches"), warehouse, loads, kept_states)
+    return _read_states(warehouse.facts, states, PARTICIPANT_STATS.names)
 
-    # Other loads carry the number of the last state on, so a state is the first version that has its number.
-    states = {version.last_batches.get(series): version for version in reversed(facts.versions(kept_states))}
-    numbered = [
-        facts.read(version).select(F.lit(state_no).alias("state_no"), *PARTICIPANT_STATS.names)
-        for state_no, version in states.items()
-        if state_no
+
+def fact_state_changes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, loads: int = 6, kept_states: int = 3
+) -> DataFrame:
+    """Load as ``fact_table_retention`` does, and list how each kept state differs from the kept one before it.
+
+    A copy of the facts catches up from these rows, without reading the table again. Each has its ``state_no``, its
+    ``change`` and its counters before and after. Writes within one load count by their net effect. In a warehouse that
+    has taken the batches already, nothing is loaded.
+    """
+    if loads < 2 or kept_states < 2:
+        raise ValueError("It takes two loads and two kept states to compare any")
+    warehouse = Warehouse.for_run(spark, data_dir, output_dir)
+    states = _load_facts(read_table(spark, data_dir, "participant_batches"), warehouse, loads, kept_states)
+    old_counters = [f"before.{name} AS old_{name}" for name in COUNTERS]
+    steps = [
+        differences(warehouse.facts, older, newer, FACT_KEY, COUNTERS).withColumn("state_no", F.lit(state_no))
+        for (_, older), (state_no, newer) in pairwise(states.items())
     ]
-    return reduce(DataFrame.union, reversed(numbered))
+    if not steps:
+        raise ValueError("Only one state of these loads is left in the warehouse")
+    return reduce(DataFrame.union, steps).selectExpr("state_no", *FACT_KEY, "change", *old_counters, "after.*")
+
+
+def leaderboard_retention(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, loads: int = 4, kept_states: int = 2
+) -> DataFrame:
+    """Refresh the leaderboards in several ``loads``, and keep only the last ``kept_states`` snapshots of them.
+
+    The responses are loaded in their order of arrival. A snapshot writes only the ladders that have changed, so a page
+    that is served from the one before stays whole, also if a refresh fails. The files of failed refreshes and of older
+    snapshots are removed. Returns the kept ones as read back, by ``state_no``.
+    """
+    warehouse = Warehouse.for_run(spark, data_dir, output_dir)
+    series, runs = batch_runs(read_table(spark, data_dir, "ladder_fetches"), loads, "fetch_seq", "fetch_seq")
+    refreshes = [partial(load_ladders, run, warehouse, LEADERBOARD_SIZE) for run in runs]
+    states = load_in_states("leaderboard retention", warehouse.players, series, refreshes, kept_states)
+    return _read_states(warehouse.players, states, PLAYERS.names)
+
+
+def load_in_states(label: str, table: Table, series: str, loads: Sequence[Load], kept_states: int) -> States:
+    """Let each of the ``loads`` leave one state of ``table``, and return the kept ones by their numbers from 1.
+
+    A load gets its place in the ``series`` and writes at most once. What is freed is logged under ``label``.
+    """
+    if kept_states < 1:
+        raise ValueError("kept_states must be positive")
+    table.kept_versions, freed = None, Size()
+    if not table.exists():
+        table.replace(table.read())
+    for state_no, load in enumerate(loads, 1):
+        load(BatchId(series, state_no))
+        table.mark(BatchId(series, state_no))
+        freed += table.expire(kept_states)
+    left = len(table.unused(kept_states))
+    log_counts(label, {"freed_files": freed.files, "freed_bytes": freed.bytes, "unused_paths": left})
+
+    # Other loads carry the number of the last state on, so a state is the first version that has its number.
+    states = {version.last_batches.get(series): version for version in reversed(table.versions(kept_states))}
+    return {state_no: version for state_no, version in reversed(states.items()) if state_no}
 
 
 @scratch_scope()
-def batch_runs(batches: DataFrame, parts: int) -> tuple[str, list[DataFrame]]:
-    """Cut the rows by ``batch_id`` into ``parts`` runs of whole batches, at most one apart and the longer ones first.
+def batch_runs(
+    rows: DataFrame, parts: int, batch: str = "batch_id", sequence: str = "row_seq"
+) -> tuple[str, list[DataFrame]]:
+    """Cut the rows by the column ``batch`` into ``parts`` runs of whole batches, at most one apart, the longer first.
 
-    They are returned after a name for the series, which changes whenever the rows do.
+    They are returned after a name for the series, which changes whenever the rows' ``sequence`` numbers do.
     """
-    ids = batches.groupBy("batch_id").agg(F.expr("sum(hash(row_seq)) AS checksum"))
-    ids, figures = stage_observed(ids, count="count(*)", checksum="coalesce(bit_xor(xxhash64(batch_id, checksum)), 0)")
+    if parts < 1:
+        raise ValueError("The number of loads must be positive")
+    ids = rows.groupBy(batch).agg(F.expr(f"sum(hash({sequence})) AS checksum"))
+    ids, figures = stage_observed(ids, count="count(*)", checksum=f"coalesce(bit_xor(xxhash64({batch}, checksum)), 0)")
     length, longer = divmod(figures["count"], parts)
     ends = list(accumulate((length + (part < longer) for part in range(parts)), initial=0))
 
-    numbered = Timeline.of(ids, [], ["batch_id"]).numbered("place").rows
+    numbered = Timeline.of(ids, [], [batch]).numbered("place").rows
     at_edges = numbered.where(F.col("place").isin(ends) | (F.col("place") - 1).isin(ends))
-    id_at = dict(at_edges.select("place", "batch_id").collect())
+    id_at = dict(at_edges.select("place", batch).collect())
     runs = [
-        batches.where(F.col("batch_id").between(id_at[before + 1], id_at[end])) if before < end else batches.limit(0)
-        for before, end in zip(ends, ends[1:])
+        rows.where(F.col(batch).between(id_at[before + 1], id_at[end])) if before < end else rows.limit(0)
+        for before, end in pairwise(ends)
     ]
     return f"batches-{parts}-{figures['checksum'] % 2**64:016x}", runs
+
+
+def _load_facts(batches: DataFrame, warehouse: Warehouse, loads: int, kept_states: int) -> States:
+    series, runs = batch_runs(batches, loads)
+    upserts = [partial(load_batches, run, warehouse) for run in runs]
+    return load_in_states("fact table retention", warehouse.facts, series, upserts, kept_states)
+
+
+def _read_states(table: Table, states: States, columns: list[str]) -> DataFrame:
+    numbered = [table.read(state).select(F.lit(number).alias("state_no"), *columns) for number, state in states.items()]
+    return reduce(DataFrame.union, numbered)
