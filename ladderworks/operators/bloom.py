@@ -8,7 +8,7 @@ ordinary aggregation and applied by a broadcast join.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: no filter is larger. Spark's broadcast of it takes about half as much again.
@@ -38,7 +38,7 @@ class BloomFilter:
         million. One that would pass over half of them is not worth its broadcast, and gets no blocks.
         """
         key_count = keys.count() if key_count is None else key_count
-        max_bytes = int(keys.sparkSession.conf.get(MAX_FILTER_BYTES, str(_DEFAULT_MAX_FILTER_BYTES)))
+        max_bytes = max_filter_bytes(keys.sparkSession)
         blocks = min(math.ceil(max(key_count, 1) / _KEYS_PER_BLOCK), max_bytes // _BLOCK_BYTES)
         return cls(keys, blocks if key_count <= blocks * _KEYS_PER_FULL_BLOCK else 0)
 
@@ -65,6 +65,10 @@ class BloomFilter:
         return rows.join(F.broadcast(table), F.expr(f"{block} = _block AND {all_set}"), how)
 
 
+def max_filter_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_FILTER_BYTES, str(_DEFAULT_MAX_FILTER_BYTES)))
+
+
 def likely_among(rows: DataFrame, lookup: DataFrame, key: list[str], key_count: int | None = None) -> DataFrame:
     """All rows whose ``key`` is in ``lookup``, which has about ``key_count`` rows, and few others."""
     return BloomFilter.of(lookup.select(key), key_count).passed(rows)

@@ -37,12 +37,17 @@ class Intake:
     counts: dict[str, int]
     changed_matches: Extent
     rejected_responses: Extent
+    responses: Extent
 
     @classmethod
     def of(cls, records: DataFrame) -> "Intake":
-        changed, rejected = Extent.sql("match_id", "note IS NULL"), Extent.sql("fetch_seq", "note.payload IS NOT NULL")
-        rows, figures = stage_observed(sift(records), **COUNTS, changed=changed, rejected=rejected)
-        return cls(rows, {name: figures[name] for name in COUNTS}, figures["changed"], figures["rejected"])
+        extents = {
+            "changed_matches": Extent.sql("match_id", "note IS NULL"),
+            "rejected_responses": Extent.sql("fetch_seq", "note.payload IS NOT NULL"),
+            "responses": Extent.sql("fetch_seq", "note IS NOT NULL AND note.participant_pos IS NULL"),
+        }
+        rows, figures = stage_observed(sift(records), **COUNTS, **extents)
+        return cls(rows, {name: figures[name] for name in COUNTS}, **{name: figures[name] for name in extents})
 
     @property
     def changes(self) -> DataFrame:
@@ -54,6 +59,16 @@ class Intake:
         """Unsound bodies and rejected participants, each with its reason and, as ``payload``, its text."""
         return self.rows.where("note.payload IS NOT NULL").select("note.*").drop("participant_count")
 
+    @property
+    def receipts(self) -> DataFrame:
+        """One row per response: its ``verdict``, ``sound`` or a fault, and its participants, all and rejected ones."""
+        notes = self.rows.where("note IS NOT NULL").select("note.*")
+        return notes.groupBy("fetch_seq", "match_ref").agg(
+            F.expr("coalesce(max(reject_reason) FILTER (WHERE participant_pos IS NULL), 'sound') AS verdict"),
+            F.expr("coalesce(max(participant_count), 0) AS participant_rows"),
+            F.expr("count(participant_pos) AS rejected_rows"),
+        )
+
 
 def sift(records: DataFrame) -> DataFrame:
     """Parse match responses and fold them into net writes, which have no ``note``, receipts and rejects."""

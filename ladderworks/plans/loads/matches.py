@@ -64,7 +64,7 @@ def participant_table_rebuild(spark: SparkSession, data_dir: str, *, output_dir:
     with scratch_scope():
         intake = Intake.of(spread(read_table(spark, data_dir, "match_fetches")))
         rows = intake.changes.withColumns({name: F.expr("CAST(NULL AS INT)") for name in ("lp", "ladder_rank")})
-        side_by_side(spark, lambda: _quarantine(intake, warehouse), lambda: warehouse.facts.replace(rows))
+        side_by_side(spark, lambda: quarantine_intake(intake, warehouse), lambda: warehouse.facts.replace(rows))
     return warehouse.read_facts()
 
 
@@ -115,13 +115,18 @@ def load_seeded_matches(
 def load_matches(records: DataFrame, warehouse: Warehouse, **earlier_counts: int) -> dict[str, int]:
     """Quarantine what cannot be stored, upsert the rest, and log and return the counts, led by ``earlier_counts``."""
     intake = Intake.of(records)
+    store_intake(intake, warehouse)
+    return log_counts("match load", earlier_counts | intake.counts)
+
+
+def store_intake(intake: Intake, warehouse: Warehouse) -> None:
+    """Quarantine the rejects and upsert the changes, side by side."""
     side_by_side(
         warehouse.spark,
-        lambda: _quarantine(intake, warehouse),
+        lambda: quarantine_intake(intake, warehouse),
         lambda: apply_changes(intake.changes, intake.changed_matches, warehouse),
     )
-    return log_counts("match load", earlier_counts | intake.counts)
 
 
-def _quarantine(intake: Intake, warehouse: Warehouse) -> None:
+def quarantine_intake(intake: Intake, warehouse: Warehouse) -> None:
     warehouse.quarantine("match_fetches", intake.rejects, extent=intake.rejected_responses)
