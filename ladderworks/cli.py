@@ -15,11 +15,13 @@ from ladderworks.sources.landing import Landing
 from ladderworks.sources.ranges import RangedTable
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.fetching import follow_document_waits, follow_fetch_health, follow_new_match_ids
+from ladderworks.streaming.ingest_log import follow_logged_matches
 from ladderworks.streaming.loads import follow_champion_stats, follow_ladders, follow_matches
 from ladderworks.streaming.players import follow_play_sessions, follow_point_changes
 
 STREAMS = {
     "matches": follow_matches,
+    "logged_matches": follow_logged_matches,
     "ladders": follow_ladders,
     "champion_stats": follow_champion_stats,
     "new_match_ids": follow_new_match_ids,
@@ -84,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output_dir", help="warehouse folder, which also keeps the stream's progress")
     command.add_argument("--import-dir", help="data folder from whose stored tables a new warehouse starts")
     command.add_argument("--format", dest="file_format", choices=FORMAT_OPTIONS, default="parquet")
-    command.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+    limit = command.add_mutually_exclusive_group()
+    limit.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+    limit.add_argument("--bytes-per-batch", type=int, help="or in batches of files that have this many bytes in all")
 
     command = add("import_database", "Copy both tables from LADDERWORKS_DB_URL to a folder.", command=_import_database)
     command.add_argument("data_dir")

@@ -16,6 +16,9 @@ from ladderworks.schemas import COUNTERS, FACT_KEY, KEPT_COLUMNS
 RESPONSE_ORDER = ["fetch_seq", "participant_pos"]
 BATCH_ORDER = ["row_seq"]
 
+# What a write can do to the fact table: add a key, change its values, or only move its sequence numbers.
+EFFECTS = ["inserted", "corrected", "confirmed"]
+
 _WRITTEN = f"struct({', '.join(KEPT_COLUMNS + COUNTERS)}, fetch_seq, first_seq)"
 
 
@@ -58,8 +61,11 @@ def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def effective_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Those rows of :func:`merge` that are new or differ from the stored ones. A replay gives none."""
-    return _applied(_both(stored, changes)).where(f"before IS DISTINCT FROM {_WRITTEN}").drop("before")
+    """Those rows of :func:`merge` that have an ``effect``, one of ``EFFECTS``. A replay gives none."""
+    is_same = " AND ".join(f"before.{name} <=> {name}" for name in KEPT_COLUMNS + COUNTERS)
+    effect = F.expr(f"CASE WHEN before IS NULL THEN 'inserted' WHEN {is_same} THEN 'confirmed' ELSE 'corrected' END")
+    writes = _applied(_both(stored, changes)).where(f"before IS DISTINCT FROM {_WRITTEN}")
+    return writes.withColumn("effect", effect).drop("before")
 
 
 def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from ladderworks.operators.bloom import likely_among
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.upsert import effective_writes, merge
 from ladderworks.schemas import FACT_KEY
-from ladderworks.sources.ranges import Extent
+from ladderworks.sources.ranges import Extent, RangedTable
 from ladderworks.sources.tables import BatchId
 from ladderworks.sources.warehouse import Warehouse
 
@@ -18,12 +18,17 @@ def apply_changes(changes: DataFrame, extent: Extent, warehouse: Warehouse, batc
     The first load writes the whole table. A later one reads only the ranges of its matches, shuffles only the stored
     rows that it is likely to meet, and writes only those that it changes. Without any, the table is left untouched.
     """
-    facts, keys = warehouse.facts, changes.select("match_id")
+    facts = warehouse.facts
     if not facts.exists():
-        facts.rewrite(keys, lambda stored: merge(stored, changes), batch, in_order=True)
+        facts.rewrite(changes.select("match_id"), lambda stored: merge(stored, changes), batch, in_order=True)
     elif extent.rows:
-        near = facts.near(keys, extent).where(F.col("match_id").between(extent.low, extent.high))
-        facts.append_staged(effective_writes(likely_among(near, changes, FACT_KEY, extent.rows), changes), batch)
+        facts.append_staged(planned_writes(changes, extent, facts).drop("effect"), batch)
+
+
+def planned_writes(changes: DataFrame, extent: Extent, facts: RangedTable) -> DataFrame:
+    """The rows that staged net writes would add to ``facts``, each with its ``effect``."""
+    near = facts.near(changes.select("match_id"), extent).where(F.col("match_id").between(extent.low, extent.high))
+    return effective_writes(likely_among(near, changes, FACT_KEY, extent.rows), changes)
 
 
 def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

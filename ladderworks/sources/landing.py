@@ -11,15 +11,27 @@ _NO_FILE_IS_TOO_OLD = "1000000d"
 
 
 class Landing:
-    """One subfolder of Parquet or JSON Lines files per feed, named ``<feed>.parquet`` or ``<feed>.json``."""
+    """One subfolder of Parquet or JSON Lines files per feed, named ``<feed>.parquet`` or ``<feed>.json``.
+
+    A stream takes a backlog in batches of at most ``files_per_batch`` files, or of at most ``bytes_per_batch``, which
+    bounds the work of a batch also where files differ in size. A file beyond that is a batch by itself.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_format: str = "parquet", files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        files_per_batch: int | None = None,
+        bytes_per_batch: int | None = None,
     ):
+        if files_per_batch and bytes_per_batch:
+            raise ValueError("A batch can be limited by files or by bytes, but not by both")
         self.spark = spark
         self.root = root
         self.file_format = file_format
         self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
         self._options = files.FORMAT_OPTIONS[file_format]
 
     @classmethod
@@ -44,4 +56,6 @@ class Landing:
         reader = self.spark.readStream.options(mode="FAILFAST", maxFileAge=_NO_FILE_IS_TOO_OLD, **self._options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.load(self.path(feed), self.file_format, SCHEMAS[feed])
