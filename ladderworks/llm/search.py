@@ -3,9 +3,13 @@
 Queries and candidates are cut into blocks, and a task searches one block of candidates for one block of queries.
 The best ``k`` of all blocks are among the best ``k`` of each. The algorithm stops early where a few dimensions decide
 the score. Where weight is spread evenly over many, it ends up scoring nearly every candidate, once.
+
+The candidate blocks are searched in growing waves. Each query starts a wave with its kth score so far as a floor, so it
+leaves a block as soon as the threshold is below that, and hands on only the candidates that reach it.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from ladderworks.sources.scratch import stage
 
 _BLOCK_VALUES = 2**22
 _QUERIES_AT_ONCE = 128
+_WAVE_GROWTH = 8
 _CELL = ["query_block", "candidate_block"]
 _FOUND = ["query_row", "query_id", "vec_id", "score"]
 
@@ -45,19 +50,25 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, *, block_rows: int
     block_rows = min(block_rows, max(1, _BLOCK_VALUES // max(width or 1 for width in widths)))
     query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("row"), F.lit(blocks))
+    queries = queries.withColumn("query_block", F.pmod(F.hash("row"), F.lit(query_blocks)))
+    candidates = candidates.withColumn("candidate_block", F.pmod(F.hash("row"), F.lit(candidate_blocks)))
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def found_in(wave: range, seeded: DataFrame) -> DataFrame:
+        asked = seeded.withColumn("candidate_block", _every(wave))
+        held = candidates.where(F.col("candidate_block").between(wave[0], wave[-1]))
+        held = held.withColumn("query_block", _every(range(query_blocks)))
+        cells = asked.groupBy(*_CELL).cogroup(held.groupBy(*_CELL))
+        schema = ", ".join(f"{name} long" for name in _FOUND)
+        return cells.applyInArrow(lambda left, right: _search_cell(left, right, k), schema)
 
-    asked = queries.select("*", own(query_blocks), every(candidate_blocks)).toDF(*queries.columns, *_CELL)
-    held = candidates.select("*", every(query_blocks), own(candidate_blocks)).toDF(*candidates.columns, *_CELL)
-    cells = asked.groupBy(*_CELL).cogroup(held.groupBy(*_CELL))
-    schema = ", ".join(f"{name} long" for name in _FOUND)
-    found = cells.applyInArrow(lambda left, right: _search_cell(left, right, k), schema)
-    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    first, *later = _waves(candidate_blocks, math.ceil(cores / query_blocks))
+    best = _ranked(found_in(first, queries.withColumn("floor", F.lit(None).cast("long"))), k)
+    for wave in later:
+        best = stage(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_row AS row", "score AS floor")
+        best = _ranked(best.select(_FOUND).union(found_in(wave, queries.join(floors, "row", "left"))), k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 class SortedLists:
@@ -69,22 +80,26 @@ class SortedLists:
         self.values = np.take_along_axis(vectors, self.ascending, axis=0)
         self.scored_pairs = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> dict[str, np.ndarray]:
         """The ``k`` best candidates of each query: the position of the ``query``, their ``vec_id`` and ``score``.
 
         Each query reads only its own lists: a positive weight that of its dimension from the top, a negative one from
         the bottom. Dense queries would all meet the same candidates, so those that each read a third or more of the
-        lists in use go down them together, and are scored by one matrix product.
+        lists in use go down them together, and are scored by one matrix product. Scores below a query's one of the
+        ``floors`` are not looked for.
         """
+        floors = np.full(len(queries), -math.inf, queries.dtype) if floors is None else floors
         reads = np.hstack([queries > 0, queries < 0])
         is_dense = 3 * reads.sum(axis=1) >= reads.any(axis=0).sum()
         results = []
         for group in [np.flatnonzero(is_dense), *np.flatnonzero(~is_dense)[:, None]]:
-            found = self._descend(query_ids[group], queries[group], k)
+            found = self._descend(query_ids[group], queries[group], k, floors[group])
             results.append(found | {"query": group[found["query"]]})
         return {name: np.concatenate([found[name] for found in results]) for name in results[0]}
 
-    def _descend(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict[str, np.ndarray]:
+    def _descend(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray) -> dict[str, np.ndarray]:
         """Go down the lists in doubling strides, and score each candidate met in full.
 
         A query is done when its kth score exceeds the threshold: the score of a vector made of the values last read,
@@ -92,7 +107,8 @@ class SortedLists:
         """
         count = len(self.ids)
         # One number orders by score and then by id: score * count + (count - 1 - position).
-        best = np.full((len(queries), min(k, count)), -math.inf, queries.dtype)
+        too_low = floors[:, None] * count - 1
+        best = np.repeat(too_low, min(k, count), axis=1)
         unseen, active, depth = np.ones(count, bool), np.arange(len(queries)), 0
         while len(active) and unseen.any():
             weights, reach = queries[active], min(count, 2 * depth + 1)
@@ -111,7 +127,7 @@ class SortedLists:
             threshold = np.maximum(weights, 0) @ self.values[-depth] + np.minimum(weights, 0) @ self.values[depth - 1]
             active = active[best[active].min(axis=1) < (threshold + 1) * count]
 
-        query, place = np.nonzero(best > -math.inf)
+        query, place = np.nonzero(best > too_low)
         keys = best[query, place]
         positions = count - 1 - (keys % count).astype(np.int64)
         return {"query": query, "vec_id": self.ids[positions], "score": (keys // count).astype(np.int64)}
@@ -124,19 +140,38 @@ def _usable(rows: DataFrame) -> DataFrame:
     return stage(whole.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _waves(blocks: int, first: int) -> Iterator[range]:
+    """The block numbers in runs: ``first`` of them, which keep all cores busy, and then ever more."""
+    start, end = 0, first
+    while start < blocks:
+        yield range(start, min(end, blocks))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _every(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return pa.table({name: pa.array([], pa.int64()) for name in _FOUND})
     candidates = candidates.sort_by("vec_id")
     matrix = _padded(pa.chunked_array([*queries["vector"].chunks, *candidates["vector"].chunks]))
     # Doubles are exact below 2 ** 53 and multiply fast; beyond that, Python's integers take over.
-    largest = max(int(matrix.max()), -int(matrix.min()))
-    matrix = matrix.astype(float if (largest**2 * matrix.shape[1] + 1) * len(candidates) < 2**53 else object)
+    beyond = max(int(matrix.max()), -int(matrix.min())) ** 2 * matrix.shape[1] + 1
+    matrix = matrix.astype(float if beyond * len(candidates) < 2**53 else object)
+    floors = [-math.inf if kth is None else max(-beyond, min(kth, beyond)) for kth in queries["floor"].to_pylist()]
+    floors = np.array(floors, matrix.dtype)
 
     lists = SortedLists(candidates["vec_id"].to_numpy(), matrix[len(queries) :])
     query_rows, query_ids, results = queries["row"].to_numpy(), queries["vec_id"].to_numpy(), []
     for batch in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _QUERIES_AT_ONCE)):
-        found = lists.search(query_ids[batch], matrix[batch], k)
+        found = lists.search(query_ids[batch], matrix[batch], k, floors[batch])
         asked = batch[found["query"]]
         results.append(pa.table([query_rows[asked], query_ids[asked], found["vec_id"], found["score"]], _FOUND))
     return pa.concat_tables(results)

@@ -35,6 +35,27 @@ def test_stopping_early_never_changes_the_result_even_with_many_ties(rows, k, as
     assert sorted(zip(*found.values())) == sorted((query, n, score) for query, _, n, score in expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.integers(-2, 2)] * 3), min_size=1, max_size=40), st.integers(1, 6), st.integers(-13, 13))
+def test_a_floor_loses_only_the_scores_below_it(rows, k, floor):
+    matrix, ids = np.array(rows, float), np.arange(len(rows))
+    found = SortedLists(ids, matrix).search(ids[:1], matrix[:1], k, np.array([float(floor)]))
+    expected = brute_force([(0, rows[0])], list(enumerate(rows)), k)
+    assert sorted(zip(*found.values())) == sorted((0, n, score) for *_, n, score in expected if score >= floor)
+
+
+def test_a_block_that_cannot_reach_the_floor_is_left_after_one_step():
+    lists = SortedLists(np.arange(5_000), np.random.default_rng(1).integers(-9, 10, (5_000, 16)).astype(float))
+    found = lists.search(np.array([-1]), np.ones((1, 16)), 5, np.array([200.0]))
+    assert len(found["vec_id"]) == 0 and lists.scored_pairs <= 16
+
+
+def test_floors_stay_exact_between_blocks_of_huge_and_of_tiny_vectors(spark):
+    rows = [(n, [sign * (2**30 + n) if n % 4 == 0 else n % 3, 1]) for n, sign in enumerate([1] * 6 + [-1] * 6)]
+    found = top_k(vectors(spark, rows), vectors(spark, rows), 2, block_rows=1)
+    assert tuples(found) == brute_force(rows, rows, 2)
+
+
 def test_the_search_stops_early_when_few_dimensions_decide():
     lists = SortedLists(np.arange(20_000), np.random.default_rng(1).integers(-999, 999, (20_000, 32)).astype(float))
     lists.search(np.array([-1]), np.array([[9.0, -7.0] + [0.0] * 30]), 5)
