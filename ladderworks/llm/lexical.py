@@ -34,6 +34,11 @@ _FOLDED = bytes(code if code in _IN_TERMS else ord(_BOUNDARY) for code in range(
 # A task adds up about this many products of a document's term and an item at a time.
 _PRODUCTS_AT_ONCE = 2**19
 
+# A term is common if it counts in this share of all pairs of a document and an item. The weights of the commonest are
+# held in a matrix of at most so many cells.
+_COMMON_SHARE = 0.005
+_MATRIX_CELLS = 2**22
+
 
 def rank_documents(
     docs: DataFrame, items: DataFrame, *, k: int = 10, k1: float = 0.8, b: float = 0.75, block_bytes: int = 4 * 2**20
@@ -79,6 +84,53 @@ def term_automaton(items: list[Item]) -> tuple[ahocorasick.Automaton, list[list[
     return automaton, list(holders.values())
 
 
+class ItemScorer:
+    """Leads the terms that the automaton has put out to their items.
+
+    Term by term, ``fan_outs`` of the ``positions`` and ``weights`` name its items and what it weighs in each, and it is
+    in a part ``shares`` of the documents. A few common terms make most of the products, and take one matrix product.
+    """
+
+    def __init__(
+        self, items: int, fan_outs: np.ndarray, positions: np.ndarray, weights: np.ndarray, shares: np.ndarray
+    ) -> None:
+        self.items, self.positions, self.weights = items, positions, weights
+        self.first_outputs = np.cumsum(fan_outs) - fan_outs
+
+        # Doubles add whole numbers exactly below 2 ** 53, and a count is worth a million at most.
+        is_exact = np.bincount(positions, weights).max(initial=0) * 10**6 < 2**53
+        common = np.argsort(-shares * fan_outs)[: _MATRIX_CELLS // max(items, 1) if is_exact else 0]
+        common = common[shares[common] * fan_outs[common] >= _COMMON_SHARE * items]
+
+        # All other terms share a last row of zeros.
+        self.matrix_rows = np.full(len(fan_outs), len(common))
+        self.matrix_rows[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common) + 1, items))
+        self.matrix[np.repeat(self.matrix_rows, fan_outs), positions] = weights
+        self.matrix[-1] = 0
+        self.fan_outs = np.where(self.matrix_rows < len(common), 0, fan_outs)
+
+    def portions(self, counts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Whole documents, as many at a time as make about ``_PRODUCTS_AT_ONCE`` products and scores."""
+        products = np.append(0, np.cumsum(self.fan_outs[counts["terms"].flatten().to_numpy()]))
+        so_far = products[np.cumsum(counts["terms"].value_lengths().to_numpy())]
+        return portions(counts, np.diff(so_far, prepend=0) + sum(self.matrix.shape), _PRODUCTS_AT_ONCE)
+
+    def scores(self, counts: pa.RecordBatch, worth: np.ndarray) -> np.ndarray:
+        """The score of each document for each item, given the ``worth`` of each of its ``terms``."""
+        terms = counts["terms"].flatten().to_numpy()
+        rows = np.repeat(np.arange(len(counts)), counts["terms"].value_lengths().to_numpy())
+        common = np.zeros((len(counts), len(self.matrix)))
+        common[rows, self.matrix_rows[terms]] = worth
+        scores = (common @ self.matrix).astype(np.int64)
+
+        spread = self.fan_outs[terms]
+        output = np.repeat(self.first_outputs[terms] - np.cumsum(spread) + spread, spread) + np.arange(spread.sum())
+        products = np.repeat(worth, spread) * self.weights[output]
+        np.add.at(scores.reshape(-1), np.repeat(rows * self.items, spread) + self.positions[output], products)
+        return scores
+
+
 @scratch_scope()
 def _ranked(docs: DataFrame, items: list[Item], k: int, k1_tenths: int, b_percent: int) -> DataFrame:
     spark = docs.sparkSession
@@ -90,16 +142,18 @@ def _ranked(docs: DataFrame, items: list[Item], k: int, k1_tenths: int, b_percen
 
     # There is a row for each term of the block at most.
     frequencies = counts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    weights = np.zeros(len(holders), np.int64)
+    documents, length = itemgetter("documents", "length")(corpus.get)
+    weights, shares = np.zeros(len(holders), np.int64), np.zeros(len(holders))
     for term, frequency in zip(*frequencies.to_pydict().values()):
-        weights[term] = math.floor(1000 * math.log((2 * corpus.get["documents"] + 2) / (2 * frequency + 1)))
+        weights[term] = math.floor(1000 * math.log((2 * documents + 2) / (2 * frequency + 1)))
+        shares[term] = frequency / documents
 
     fan_outs = np.array([len(own) for own in holders], np.int64)
     positions, repeats = np.array(list(chain.from_iterable(holders)), np.int64).reshape(-1, 2).T.copy()
     outputs = spark.sparkContext.broadcast(
-        ([item_id for item_id, _ in items], fan_outs, positions, repeats * np.repeat(weights, fan_outs))
+        ([item_id for item_id, _ in items], fan_outs, positions, repeats * np.repeat(weights, fan_outs), shares)
     )
-    saturation = partial(_saturation, k1_tenths, b_percent, corpus.get["documents"], corpus.get["length"])
+    saturation = partial(_saturation, k1_tenths, b_percent, documents, length)
     best = counts.mapInArrow(partial(_best, outputs, saturation, k), "item long, item_id long, doc_id long, score long")
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     ranked = best.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
@@ -132,34 +186,37 @@ def _saturation(k1_tenths: int, b_percent: int, documents: int, length: int, cou
 
 
 def _best(outputs: Broadcast, saturation: partial, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """The ``k`` best documents of one task for each item. Scores below an item's kth so far are not even sorted."""
-    item_ids, fan_outs, positions, weights = outputs.value
-    first_outputs = np.cumsum(fan_outs) - fan_outs
-    best, to_reach = np.zeros((4, 0), np.int64), np.ones(len(item_ids), np.int64)
-    for counts in chain.from_iterable(_portions(batch, fan_outs, len(item_ids)) for batch in batches):
-        terms = counts["terms"].flatten().to_numpy()
-        spread = fan_outs[terms]
-        output = np.repeat(first_outputs[terms] - np.cumsum(spread) + spread, spread) + np.arange(spread.sum())
-        rows = np.repeat(np.arange(len(counts)) * len(item_ids), counts["terms"].value_lengths().to_numpy())
-        scores = np.zeros((len(counts), len(item_ids)), np.int64)
-        products = np.repeat(saturation(counts), spread) * weights[output]
-        np.add.at(scores.reshape(-1), np.repeat(rows, spread) + positions[output], products)
+    """The ``k`` best documents of one task for each item.
 
+    Scores below an item's kth so far are passed over. The others wait until they are as many as the best can be, so
+    that sorting takes a constant share of the work however many items there are.
+    """
+    item_ids, *terms = outputs.value
+    scorer = ItemScorer(len(item_ids), *terms)
+    entries, waiting, to_reach = [np.zeros((4, 0), np.int64)], 0, np.ones(len(item_ids), np.int64)
+    for counts in chain.from_iterable(map(scorer.portions, batches)):
+        scores = scorer.scores(counts, saturation(counts))
         row, item = np.nonzero(scores >= to_reach)
-        ids = counts["doc_id"].take(row)
-        best = np.hstack([best, [np.asarray(ids.is_null()), ids.fill_null(LARGEST_ID), -scores[row, item], item]])
-        best = best[:, np.lexsort(best)]
-        places = np.arange(best.shape[1]) - np.searchsorted(best[-1], best[-1])
-        _, _, negated, item = best[:, places == k - 1]
-        best, to_reach[item] = best[:, places < k], -negated
-
-    is_null, doc_ids, negated, item = best
+        if len(row):
+            ids = counts["doc_id"].take(row)
+            entries.append(np.array([np.asarray(ids.is_null()), ids.fill_null(LARGEST_ID), -scores[row, item], item]))
+            waiting += len(row)
+        if waiting >= k * len(item_ids):
+            entries, waiting = [_leading(entries, k, to_reach)], 0
+
+    is_null, doc_ids, negated, item = _leading(entries, k, to_reach)
     ids = {"item_id": pa.array(item_ids, pa.int64()).take(item), "doc_id": pa.array(doc_ids, mask=is_null == 1)}
     yield pa.record_batch({"item": item, **ids, "score": -negated})
 
 
-def _portions(counts: pa.RecordBatch, fan_outs: np.ndarray, items: int) -> Iterator[pa.RecordBatch]:
-    """Whole documents, as many at a time as make about ``_PRODUCTS_AT_ONCE`` products and scores."""
-    products = np.append(0, np.cumsum(fan_outs[counts["terms"].flatten().to_numpy()]))
-    so_far = products[np.cumsum(counts["terms"].value_lengths().to_numpy())]
-    return portions(counts, np.diff(so_far, prepend=0) + items, _PRODUCTS_AT_ONCE)
+def _leading(entries: list[np.ndarray], k: int, to_reach: np.ndarray) -> np.ndarray:
+    """The first ``k`` entries of each item. The score of a kth is noted in ``to_reach``.
+
+    An entry is a column: whether the id is null, the id, the negated score and the item.
+    """
+    best = np.hstack(entries)
+    best = best[:, np.lexsort(best)]
+    places = np.arange(best.shape[1]) - np.searchsorted(best[-1], best[-1])
+    _, _, negated, item = best[:, places == k - 1]
+    to_reach[item] = -negated
+    return best[:, places < k]

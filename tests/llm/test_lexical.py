@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ladderworks.llm.lexical import guarded, rank_documents, term_automaton
+from ladderworks.llm.lexical import ItemScorer, guarded, rank_documents, term_automaton
 from ladderworks.llm.queries import benchmark_rankings
 from tests.llm.support import documents, prose, stated_result, table, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -54,6 +56,17 @@ def test_the_ranks_equal_those_of_scoring_every_pair(spark, k, k1, b, block_byte
     assert Counter(tuples(ranked)) == pair_by_pair(docs, items, k, round(10 * k1), round(100 * b))
 
 
+@pytest.mark.parametrize(
+    "shares, weight, in_matrix", [([0, 0, 0], 7, 0), ([1, 0, 1], 7, 2), ([1, 1, 1], 7, 3), ([1, 1, 1], 2**40 + 1, 0)]
+)
+def test_the_scores_are_exact_whichever_terms_are_common(shares, weight, in_matrix):
+    scorer = ItemScorer(2, *map(np.array, ([2, 1, 1], [0, 1, 0, 1], [weight, 3, 5, 2], shares)))
+    counts = pa.record_batch({"terms": [[0, 1, 2], [], [2]]})
+    scores = scorer.scores(counts, np.array([999_999, 10, 100, 1]))
+    assert scores.tolist() == [[999_999 * weight + 50, 999_999 * 3 + 200], [0, 0], [0, 2]]
+    assert len(scorer.matrix) - 1 == in_matrix
+
+
 def test_ties_go_to_the_smallest_ids_even_if_they_are_read_last(spark):
     docs = spark.range(30_000, 0, -1, 1).selectExpr("id AS doc_id", "if(id % 3 = 0, 'red fox', 'blue') AS text")
     ranked = rank_documents(docs, items_of(spark, [(n, "fox") for n in range(100)]), k=2)
