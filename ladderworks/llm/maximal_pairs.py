@@ -7,11 +7,21 @@ Kurtz and Ohlebusch, 2004). The tree is walked bottom-up with a stack, and never
 
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, chain
+from operator import itemgetter
 
 import numpy as np
 
-# The sorted positions of an interval's suffixes, by the word on their left.
-Classes = dict[int, list[int]]
+# Sorted positions, in chunks that are halved at twice the usual size, so that an insertion moves few of them.
+Positions = list[list[int]]
+_CHUNK = 512
+_FIRST = itemgetter(0)
+
+# The positions of an interval's suffixes, by the word on their left.
+Classes = dict[int, Positions]
+
+# An interval with more classes also lists all its positions in order, which shows the classes that are worth a visit.
+_MANY_CLASSES = 4
 
 
 def sorted_suffixes(words: np.ndarray, text_of: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,36 +61,60 @@ def close_maximal_pairs(
     in_tree = np.flatnonzero(shared | np.roll(shared, 1))
     open_intervals = []
     for position, with_next in zip(suffixes[in_tree].tolist(), shared[in_tree].tolist()):
-        size, classes = 1, {left_words[position]: [position]}
+        size, classes, in_order = 1, {left_words[position]: [[position]]}, None
         while open_intervals and open_intervals[-1][0] >= with_next:
-            length, other_size, other = open_intervals.pop()
+            length, other_size, few, other_order = open_intervals.pop()
             # The smaller side is the one that moves, so no position moves more than log n times.
-            few, classes = (classes, other) if size <= other_size else (other, classes)
+            if size <= other_size:
+                few, classes, in_order = classes, few, other_order
             size += other_size
+            if not in_order and len(classes) > _MANY_CLASSES:
+                in_order = list(map(list, batched(sorted(chain(*chain(*classes.values()))), _CHUNK)))
             if len(classes) > 1 or few.keys() != classes.keys():
-                for first, distance in _across_classes(few, classes, left_words, reach(length)):
+                for first, distance in _across_classes(few, classes, in_order, left_words, reach(length)):
                     yield first, distance, length
             for word, positions in few.items():
-                joined = classes.setdefault(word, [])
-                for moved in positions:
-                    insort(joined, moved)
+                if in_order:
+                    _insert(in_order, positions)
+                if word in classes:
+                    _insert(classes[word], positions)
+                else:
+                    classes[word] = positions
         if with_next:
-            open_intervals.append((with_next, size, classes))
+            open_intervals.append((with_next, size, classes, in_order))
 
 
-def _across_classes(few: Classes, many: Classes, left_words: Sequence[int], reach: int) -> Iterator[tuple[int, int]]:
-    """Pair each of the ``few`` with its nearest neighbours in every other class of the ``many``."""
+def _across_classes(
+    few: Classes, many: Classes, in_order: Positions | None, left_words: Sequence[int], reach: int
+) -> Iterator[tuple[int, int]]:
+    """Pair each of the ``few`` with its nearest neighbours in the other classes of the ``many``."""
     for word, positions in few.items():
-        for position in positions:
-            nearby = left_words[max(0, position - reach) : position + reach + 1]
-            for other_word in many if len(many) <= len(nearby) else filter(many.__contains__, set(nearby)):
+        for position in chain(*positions):
+            for other_word in {left_words[near] for near in _around(in_order, position)} if in_order else many:
                 if other_word != word:
-                    place = bisect_left(many[other_word], position)
-                    for neighbour in many[other_word][max(0, place - 1) : place + 1]:
+                    for neighbour in _around(many[other_word], position):
                         if abs(neighbour - position) <= reach:
                             yield min(neighbour, position), abs(neighbour - position)
 
 
+def _around(positions: Positions, position: int) -> list[int]:
+    """The last of the ``positions`` before ``position``, and the first after it."""
+    following = bisect_left(positions, position, 1, key=_FIRST)
+    chunk = positions[following - 1]
+    place = bisect_left(chunk, position)
+    near = chunk[max(0, place - 1) : place + 1]
+    return near + positions[following][:1] if place == len(chunk) and following < len(positions) else near
+
+
+def _insert(positions: Positions, added: Positions) -> None:
+    for position in chain(*added):
+        following = bisect_left(positions, position, 1, key=_FIRST)
+        chunk = positions[following - 1]
+        insort(chunk, position)
+        if len(chunk) >= 2 * _CHUNK:
+            positions[following - 1 : following] = chunk[:_CHUNK], chunk[_CHUNK:]
+
+
 def _common_lengths(words: Sequence[int], positions: list[int], successors: list[int]) -> Iterator[int]:
     """Kasai's method: a step to the right in the text loses at most one word in common with the successor."""
     common_end = 0

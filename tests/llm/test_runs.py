@@ -1,5 +1,7 @@
 """Periodic runs against a trial of every period. All texts are made up."""
 
+from unittest import mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +24,18 @@ def test_the_runs_equal_a_trial_of_every_period(texts, min_words, min_repeats):
     assert found == [period_by_period(words, min_words, min_repeats) for words in texts]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(words=nested_loops, chunk=st.integers(1, 3), many_classes=st.integers(0, 4), min_repeats=st.integers(2, 4))
+def test_chunks_and_the_list_of_all_positions_change_no_run(words, chunk, many_classes, min_repeats):
+    with mock.patch.multiple("ladderworks.llm.maximal_pairs", _CHUNK=chunk, _MANY_CLASSES=many_classes):
+        assert RunFinder(2, min_repeats).runs([b" ".join(words)]) == [period_by_period(words, 2, min_repeats)]
+
+
+def test_a_large_table_of_equal_cells_has_one_run_per_row():
+    table = "".join(f"row{n} " + "0 " * 499 for n in range(500))
+    assert RunFinder(6, 4).runs([table.encode()]) == [[(500 * n + 1, 499, 1) for n in range(500)]]
+
+
 def test_a_fibonacci_word_has_all_its_many_runs():
     shorter, words = [b"a"], [b"a", b"b"]
     while len(words) < 900:
