@@ -7,6 +7,7 @@ file, so nothing that somebody else has put into a table's folder, or named in i
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from time import monotonic
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,15 @@ class OwnWrites:
 
     versions: dict[int, OwnPath] = field(default_factory=dict)
     folders: dict[OwnPath, list[OwnPath]] = field(default_factory=dict)
+    published_at: dict[int, float] = field(default_factory=dict)
+
+    def add_version(self, number: int, file: OwnPath) -> None:
+        self.versions[number], self.published_at[number] = file, monotonic()
+
+    def current_within(self, seconds: float) -> int:
+        """How many versions have been the newest at some time in the last ``seconds``, and so may have a reader."""
+        since = monotonic() - seconds
+        return 1 + sum(moment > since for moment in self.published_at.values())
 
     def remove_except(self, numbers: Collection[int], needed: Collection[str]) -> Size:
         """Remove all but the versions ``numbers`` and the folders ``needed``, and return the storage freed.
@@ -29,7 +39,7 @@ class OwnWrites:
         freed, in_use = Size(), {name.partition("/")[0] for name in needed}
         for number in sorted(self.versions.keys() - numbers):
             freed += self.versions[number].remove()
-            del self.versions[number]
+            del self.versions[number], self.published_at[number]
         for folder, ranges in list(self.folders.items()):
             if folder.name not in in_use:
                 freed += folder.remove()

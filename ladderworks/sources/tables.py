@@ -32,6 +32,9 @@ from ladderworks.sources.scratch import tidying
 KEPT_VERSIONS = "spark.ladderworks.keptVersions"
 _DEFAULT_KEPT_VERSIONS = 5
 
+# Session setting: however many writes follow, a version does not expire by itself this soon after it was the newest.
+READER_GRACE_SECONDS = "spark.ladderworks.readerGraceSeconds"
+
 # A row for which this column is true takes the place of a stored one, and is not read itself.
 REMOVED = "_removed"
 
@@ -106,6 +109,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None, file_format: str = "parquet"):
         self.spark, self.path, self.initial, self.file_format = spark, path, initial, file_format
         self.kept_versions: int | None = int(spark.conf.get(KEPT_VERSIONS, str(_DEFAULT_KEPT_VERSIONS)))
+        self.grace_seconds = float(spark.conf.get(READER_GRACE_SECONDS, "0"))
 
     def version(self) -> Version:
         """The newest published version."""
@@ -222,7 +226,7 @@ class Table:
             own.folders.setdefault(folder, [])
             if self.kept_versions:
                 with tidying(self.path):
-                    self.expire(self.kept_versions)
+                    self.expire(max(self.kept_versions, own.current_within(self.grace_seconds)))
             # The last tasks of a failed job may bring its folder back, so the next expiry looks for it again.
             own.folders.setdefault(folder, [])
 
@@ -234,7 +238,7 @@ class Table:
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
         version = replace(state, number=base.number + 1, last_batches=last_batches)
         path, own = f"{self.path}/_versions/{_version_name(version.number)}", own_writes(self.spark, self.path)
-        own.versions[version.number] = files.create_text(self.spark, path, json.dumps(asdict(version)))
+        own.add_version(version.number, files.create_text(self.spark, path, json.dumps(asdict(version))))
 
 
 def _version_name(number: int) -> str:
