@@ -1,17 +1,22 @@
-"""Selecting wide rows by their sequence numbers: exactly, and without shuffling any of them.
+"""Selecting wide rows exactly by their sequence numbers, in a few stretches.
 
-The wanted numbers become the bits of 64-bit words, which are broadcast. Where they are too many for one broadcast, they
-are cut into bitmaps of disjoint ranges. A feed lands in the order of its numbers, so each of those reads only its own
-stretch of it.
+The wanted numbers become the bits of 64-bit words, which are broadcast, so that no row is shuffled. Where they are too
+many for one broadcast, they are cut into bitmaps of disjoint ranges. A feed lands in the order of its numbers, so each
+of those reads only its own stretch of it.
+
+Numbers with wide gaps take a word each. Rather than into ever more stretches, a very large set is therefore cut into
+larger ones, whose words are joined with the rows that pass a Bloom filter.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.bloom import max_filter_bytes
+from ladderworks.operators.bloom import likely_among, max_filter_bytes
+from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.timeline import Timeline
 from ladderworks.sources.scratch import stage_observed
 
@@ -21,40 +26,51 @@ BYTES_PER_WORD = 64
 
 @dataclass(frozen=True)
 class Bitmap:
-    """Values of ``column`` from ``low`` to ``high``, as the ``_bits`` of each ``_word`` that has any."""
+    """Values of ``column`` from ``low`` to ``high``, as the ``_bits`` of each ``_word``, of which it has ``size``."""
 
     column: str
     words: DataFrame
+    size: int
     low: int
     high: int
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that have one of the values, copies included."""
         within = rows.where(F.col(self.column).between(self.low, self.high))
-        is_set = F.expr(f"{_word(self.column)} = _word AND (_bits & {_bit(self.column)}) <> 0")
-        return within.join(F.broadcast(self.words), is_set, "left_semi")
+        within = within.withColumn("_word", F.expr(_word(self.column)))
+        if self.size <= _words_per_broadcast(rows.sparkSession):
+            joined = within.join(F.broadcast(self.words), "_word")
+        else:
+            joined = join_by_key(likely_among(within, self.words, ["_word"], self.size), self.words, ["_word"])
+        return joined.where(f"(_bits & {_bit(self.column)}) <> 0").select(rows.columns)
 
 
-def bitmaps(numbers: DataFrame) -> list[Bitmap]:
-    """The values of one integer column, as ascending bitmaps of at most ``MAX_FILTER_BYTES`` each.
+def bitmaps(numbers: DataFrame, at_most: int = 16) -> list[Bitmap]:
+    """All values of one integer column, in ``at_most`` so many ascending bitmaps. Their words are staged.
 
-    Repeats count once and nulls not at all. No values give no bitmap. The words are staged.
+    Repeats count once and nulls not at all. No values give no bitmap.
     """
     (column,) = numbers.columns
     grouped = numbers.dropna().groupBy(F.expr(f"{_word(column)} AS _word"))
     words, figures = stage_observed(
         grouped.agg(F.expr(f"bit_or({_bit(column)}) AS _bits")), count="count(*)", first="min(_word)", last="max(_word)"
     )
-    if not figures["count"]:
+    count, starts = figures["count"], [figures["first"]]
+    if not count:
         return []
-    limit, starts = max(1, max_filter_bytes(numbers.sparkSession) // BYTES_PER_WORD), [figures["first"]]
-    if figures["count"] > limit:
+    size = max(_words_per_broadcast(numbers.sparkSession), math.ceil(count / at_most))
+    if count > size:
         numbered = Timeline.of(words, [], ["_word"]).numbered("place").rows
-        starts = sorted(word for (word,) in numbered.where(f"(place - 1) % {limit} = 0").select("_word").collect())
-    return [
-        Bitmap(column, words.where(F.col("_word").between(start, end - 1)), 64 * start, 64 * end - 1)
-        for start, end in pairwise([*starts, figures["last"] + 1])
-    ]
+        starts = sorted(word for (word,) in numbered.where(f"(place - 1) % {size} = 0").select("_word").collect())
+    parts = []
+    for start, end in pairwise([*starts, figures["last"] + 1]):
+        own = words.where(F.col("_word").between(start, end - 1))
+        parts.append(Bitmap(column, own, min(size, count - size * len(parts)), 64 * start, 64 * end - 1))
+    return parts
+
+
+def _words_per_broadcast(spark: SparkSession) -> int:
+    return max_filter_bytes(spark) // BYTES_PER_WORD
 
 
 def _word(column: str) -> str:

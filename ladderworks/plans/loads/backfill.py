@@ -1,7 +1,7 @@
 """Loading each match response once, however often the feed is offered.
 
 The table ``match_receipts`` has a row for every response that has been loaded. What is still due follows from it and
-from the feed's two key columns, so the bodies are never shuffled, and only the due ones are parsed.
+from the feed's two key columns, and only those bodies are parsed.
 """
 
 from collections import Counter

@@ -17,14 +17,15 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def test_bitmaps_keep_their_bound_and_select_each_wanted_row_once(spark):
+@pytest.mark.parametrize(("at_most", "sizes"), [(16, [5, 5, 2]), (2, [6, 6])])
+def test_bitmaps_keep_their_bounds_and_select_each_wanted_row_once(spark, at_most, sizes):
     values = [*range(-300, 300), -(2**63), 2**63 - 1]
     wanted = [*random.Random(1).sample(values[:-2], 40), *values[-2:]]
     rows = spark.createDataFrame([(value,) for value in [*values, wanted[0], None]], "seq long")
-    with settings(spark, {MAX_FILTER_BYTES: str(4 * BYTES_PER_WORD)}):
-        parts = bitmaps(spark.createDataFrame([(value,) for value in [*wanted, *wanted, None]], "seq long"))
-    assert [part.words.count() for part in parts] == [4, 4, 4]
-    assert [seq for part in parts for (seq,) in tuples(part.select(rows))] == sorted([*wanted, wanted[0]])
+    with settings(spark, {MAX_FILTER_BYTES: str(5 * BYTES_PER_WORD)}):
+        parts = bitmaps(spark.createDataFrame([(value,) for value in [*wanted, *wanted, None]], "seq long"), at_most)
+        assert [seq for part in parts for (seq,) in tuples(part.select(rows))] == sorted([*wanted, wanted[0]])
+    assert [part.words.count() for part in parts] == [part.size for part in parts] == sizes
     assert bitmaps(rows.where("seq IS NULL")) == []
 
 
