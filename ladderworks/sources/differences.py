@@ -7,7 +7,6 @@ just one of them has. Only the key ranges of those identities are read, and only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.operators.bloom import BloomFilter
 from ladderworks.sources.ranges import Extent, RangedTable
 from ladderworks.sources.scratch import stage_observed
 from ladderworks.sources.tables import Version
@@ -28,13 +27,9 @@ def differences(table: RangedTable, older: Version, newer: Version, key: list[st
     unshared = Version(newer.number, newer.schema, dict.fromkeys(sorted(older.folders.keys() ^ newer.folders.keys())))
     suspects = table.read(unshared).select(table.identity).distinct()
     suspects, figures = stage_observed(suspects, extent=Extent.sql(table.key))
-    extent = figures["extent"]
-    likely = BloomFilter.of(suspects, extent.rows)
 
     def side(version: Version, name: str) -> DataFrame:
-        near = table.near(suspects.selectExpr(table.key), extent, version)
-        rows = likely.passed(near.where(F.expr(table.key).between(extent.low, extent.high)))
-        return rows.select(*key, F.struct(*values).alias(name))
+        return table.likely_among(suspects, figures["extent"], version).select(*key, F.struct(*values).alias(name))
 
     paired = side(older, "before").join(side(newer, "after"), key, "full").where("before IS DISTINCT FROM after")
     # The versions may be cut differently, so a row that passed the filter by chance may be there on one side only.

@@ -17,9 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderworks.functions.ordering import cuts_up_to
+from ladderworks.operators.bloom import BloomFilter
 from ladderworks.sources.retention import own_writes
 from ladderworks.sources.scratch import scratch_scope, stage_observed
-from ladderworks.sources.tables import REMOVED, BatchId, Key, Table, Version, empty_frame, newest_of, overlaid
+from ladderworks.sources.tables import (
+    REMOVED,
+    BatchId,
+    Key,
+    Table,
+    Version,
+    empty_frame,
+    newest_of,
+    overlaid,
+    without_removed,
+)
 
 # Session setting: a key range is divided into ranges of about this many rows once it holds twice as many.
 ROWS_PER_RANGE = "spark.ladderworks.rowsPerRange"
@@ -73,6 +84,21 @@ class RangedTable(Table):
         ranges = version.ranges
         return self._rows(version, [ranges[start] for start in _touched(version, keys, extent)])
 
+    def likely_among(self, wanted: DataFrame, extent: Extent, version: Version | None = None) -> DataFrame:
+        """All rows that have the identity of one of the rows ``wanted``, whose keys have ``extent``, and few others.
+
+        Every folder is filtered as it is read, so only those rows are shuffled to find the newest of each identity.
+        """
+        version = version or self.version()
+        likely = BloomFilter.of(wanted.select(self.identity), extent.rows)
+        in_extent = F.expr(self.key).between(extent.low, extent.high)
+        ranges = version.ranges
+        touched = [ranges[start] for start in _touched(version, wanted.selectExpr(self.key), extent)]
+        if all(len(folders) < 2 for folders in touched):
+            return likely.passed(self._rows(version, touched).where(in_extent))
+        writes = [likely.passed(rows.where(in_extent)) for rows in self._writes(version, touched)]
+        return without_removed(newest_of(writes, self.identity))
+
     def missing(self, rows: DataFrame, identity: list[str], extent: Extent | None = None) -> DataFrame:
         """Those of ``rows`` that equal no stored row in the columns ``identity``, which must determine the key."""
         return rows.join(self.near(rows.selectExpr(self.key), extent), identity, "left_anti").select(rows.columns)

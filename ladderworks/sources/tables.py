@@ -96,10 +96,15 @@ def newest_of(writes: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame
     return numbered.withColumn("_write", age).where("_write = 1").drop("_write")
 
 
+def without_removed(rows: DataFrame) -> DataFrame:
+    """The rows that are not ``REMOVED``, without that column."""
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+
+
 def overlaid(rows: DataFrame, writes: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame:
     """``rows`` after the later ``writes``. They are not shuffled as long as Spark can broadcast the written keys."""
     written = reduce(DataFrame.union, [later.select(*identity) for later in writes])
-    current = newest_of(writes, identity).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+    current = without_removed(newest_of(writes, identity))
     return rows.join(written, list(identity), "left_anti").select(rows.columns).unionByName(current)
 
 

@@ -7,7 +7,7 @@ import pytest
 from ladderworks.sources.differences import differences
 from ladderworks.sources.ranges import RangedTable
 from ladderworks.sources.tables import REMOVED, Version
-from tests.support import folders_read, tuples
+from tests.support import folders_read, settings, tuples
 
 
 def rows(spark, start: int, end: int, value: str = "id", *more: str):
@@ -51,6 +51,16 @@ def test_every_kind_of_write_against_the_whole_versions(spark, table):
         assert found(table, older, newer) == brute_force(whole[older.number], whole[newer.number])
 
 
+def test_versions_with_more_written_keys_than_spark_broadcasts_are_compared(spark, tmp_path):
+    table = RangedTable(spark, str(tmp_path), "id", identity=["id"])
+    table.replace(rows(spark, 0, 1000))
+    for step in (1, 2, 3):
+        table.append(rows(spark, 10 * step, 10 * step + 20, f"-{step}"))
+    older, newer = table.versions(2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert found(table, older, newer) == [(n, "changed", -2 if n < 40 else n, -3) for n in range(30, 50)]
+
+
 def test_only_the_range_of_a_change_is_read(spark, table):
     older = table.version()
     table.append(rows(spark, 20, 21, "-1"))
