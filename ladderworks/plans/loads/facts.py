@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.operators.bloom import likely_among
 from ladderworks.operators.skew import join_by_key
 from ladderworks.operators.upsert import effective_writes, merge
 from ladderworks.schemas import FACT_KEY
@@ -27,8 +26,7 @@ def apply_changes(changes: DataFrame, extent: Extent, warehouse: Warehouse, batc
 
 def planned_writes(changes: DataFrame, extent: Extent, facts: RangedTable) -> DataFrame:
     """The rows that staged net writes would add to ``facts``, each with its ``effect``."""
-    near = facts.near(changes.select("match_id"), extent).where(F.col("match_id").between(extent.low, extent.high))
-    return effective_writes(likely_among(near, changes, FACT_KEY, extent.rows), changes)
+    return effective_writes(facts.likely_among(changes, extent), changes)
 
 
 def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from ladderworks.operators.bloom import BloomFilter
 from ladderworks.sources.retention import own_writes
 from ladderworks.sources.scratch import scratch_scope, stage_observed
 from ladderworks.sources.tables import (
+    FEW_ROWS,
     REMOVED,
     BatchId,
     Key,
@@ -39,6 +40,12 @@ _SAMPLES_PER_RANGE = 16
 
 MAX_FOLDERS_PER_RANGE = 8
 
+# A task writes one file for each range that it has rows of. Beyond this many, rows are shuffled to their ranges first.
+_MAX_FILES_PER_TASK = 32
+
+# Parquet's own limit of 1 MB holds some 12,000 player ids, and a file with more would spell the id out in every row.
+_DICTIONARY_OPTIONS = {"parquet.dictionary.page.size": str(16 * 2**20)}
+
 
 class Extent(NamedTuple):
     """How many rows a change has, with its least and greatest key. It saves a job if they lie in one range."""
@@ -107,7 +114,8 @@ class RangedTable(Table):
         """Publish ``rows``, in ranges of their own, in place of everything that the table holds."""
         version = self.version()
         if not version.holds(batch):
-            self._write(version, rows, self._new_cuts([], rows.selectExpr(self.key)), list(version.folders), batch)
+            cuts, count = self._new_cuts([], rows.selectExpr(self.key))
+            self._write(version, rows, cuts, list(version.folders), batch, _fills_files(count, len(cuts) + 1))
 
     def rewrite(self, keys: DataFrame, change: Callable, batch: BatchId | None = None, in_order: bool = False) -> None:
         """Replace the rows :meth:`near` ``keys`` by ``change(those)``, which need no shuffle if ``in_order``."""
@@ -116,8 +124,8 @@ class RangedTable(Table):
             ranges = version.ranges
             touched = [ranges[start] for start in _touched(version, keys)]
             stored = self._rows(version, touched)
-            cuts = {*version.cuts, *self._new_cuts(version.cuts, stored.selectExpr(self.key).union(keys))}
-            self._write(version, change(stored), sorted(cuts), list(chain(*touched)), batch, in_order)
+            cuts, _ = self._new_cuts(version.cuts, stored.selectExpr(self.key).union(keys))
+            self._write(version, change(stored), sorted({*version.cuts, *cuts}), list(chain(*touched)), batch, in_order)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None, extent: Extent | None = None) -> None:
         """Add ``rows`` to their ranges. They are read more than once, so they should be staged.
@@ -130,13 +138,14 @@ class RangedTable(Table):
             return
         if self.identity and REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
+        count = extent.rows if extent else None
         if version.number:
             if incoming := _per_range(version, keys, extent):
                 self._add(version, rows, incoming, batch)
         elif self._starts_empty and extent and extent.rows < 2 * self._rows_per_range:
-            self._write(version, self._combined(self.initial, rows), [], [], batch)
+            self._write(version, self._combined(self.initial, rows, count), [], [], batch)
         else:
-            self.rewrite(keys, lambda initial: self._combined(initial, rows), batch)
+            self.rewrite(keys, lambda initial: self._combined(initial, rows, count), batch)
 
     @scratch_scope()
     def append_staged(self, rows: DataFrame, batch: BatchId | None = None) -> None:
@@ -164,8 +173,10 @@ class RangedTable(Table):
     def _rows_per_range(self) -> int:
         return int(self.spark.conf.get(ROWS_PER_RANGE, str(_DEFAULT_ROWS_PER_RANGE)))
 
-    def _combined(self, initial: DataFrame, rows: DataFrame) -> DataFrame:
-        return overlaid(initial, [rows], self.identity) if self.identity else initial.unionByName(rows)
+    def _combined(self, initial: DataFrame, rows: DataFrame, count: int | None) -> DataFrame:
+        if self.identity and not self._starts_empty:
+            return without_removed(overlaid(initial, [rows], self.identity, count))
+        return initial.unionByName(without_removed(rows) if self.identity else rows)
 
     def _add(self, version: Version, rows: DataFrame, incoming: dict[Key, int], batch: BatchId | None) -> None:
         """Write ``rows`` together with the folders that are due to be taken in."""
@@ -196,27 +207,31 @@ class RangedTable(Table):
         elif taken:
             rows = rows.unionByName(self._scan(version, taken))
 
-        cuts = self._new_cuts(starts[1:], rows.selectExpr(self.key)) if overgrown else []
+        cuts = self._new_cuts(starts[1:], rows.selectExpr(self.key))[0] if overgrown else []
         cuts = [cut for cut in cuts if starts[bisect_right(starts, cut, 1) - 1] in overgrown]
         columns = [field["name"] for field in version.schema["fields"]] + [REMOVED] * bool(self.identity)
         self._write(version, rows.select(columns), sorted({*starts[1:], *cuts}), taken, batch)
 
-    def _new_cuts(self, cuts: list, keys: DataFrame) -> list:
-        """Cuts inside each range that a sample of ``keys`` shows to be too large."""
+    def _new_cuts(self, cuts: list, keys: DataFrame) -> tuple[list, int]:
+        """Cuts inside each range that a sample of ``keys`` shows to be too large, and the estimated key count."""
         stride = min(_SAMPLES_PER_RANGE, self._rows_per_range)
         sample = sorted(key for (key,) in keys.dropna().sample(stride / self._rows_per_range, seed=1).collect())
         by_range = [list(own) for _, own in groupby(sample, lambda key: bisect_right(cuts, key))]
-        return sorted({key for own in by_range for key in own[stride : len(own) - stride + 1 : stride]})
+        new_cuts = sorted({key for own in by_range for key in own[stride : len(own) - stride + 1 : stride]})
+        return new_cuts, len(sample) * self._rows_per_range // stride
 
     def _write(
-        self, base: Version, rows: DataFrame, cuts: list, taken: list, batch: BatchId | None, in_order: bool = False
+        self, base: Version, rows: DataFrame, cuts: list, taken: list, batch: BatchId | None, directly: bool = False
     ) -> None:
-        """Publish ``rows``, in the ranges between ``cuts``, in place of the folders ``taken``."""
+        """Publish ``rows``, in the ranges between ``cuts``, in place of the folders ``taken``.
+
+        They are shuffled to their ranges first, unless each task is to write its own rows ``directly``.
+        """
         ranged, total = rows.withColumn("range", _range_of(F.expr(self.key), cuts)), Observation()
-        together = (ranged if in_order else ranged.hint("rebalance", "range")).observe(total, F.count("*").alias("n"))
-        filters = _bloom_filter_options(self.lookup_columns)
+        together = (ranged if directly else ranged.hint("rebalance", "range")).observe(total, F.count("*").alias("n"))
+        options = _DICTIONARY_OPTIONS | _bloom_filter_options(self.lookup_columns)
         with self._new_folder() as folder:
-            self._save(together.sortWithinPartitions("range", F.expr(self.key)), folder, ["range"], **filters)
+            self._save(together.sortWithinPartitions("range", F.expr(self.key)), folder, ["range"], **options)
             parts = own_writes(self.spark, self.path).folders[folder] = folder.children("range=*")
             if len(parts) > 1:
                 sizes = dict(self.spark.read.parquet(folder.path).groupBy("range").count().collect())
@@ -234,6 +249,11 @@ class RangedTable(Table):
             self._publish(base, Version(schema=schema, folders=folders, row_counts=row_counts, layout=layout), batch)
 
 
+def _fills_files(rows: int, ranges: int) -> bool:
+    """Whether so many rows make files of a fair size in so many ranges without being shuffled to them."""
+    return ranges <= _MAX_FILES_PER_TASK and rows > ranges * FEW_ROWS
+
+
 def _folders_left(later: list[int], incoming: int) -> int:
     """How many of a range's ``later`` folders, given by their rows, stay as they are beside a new one.
 

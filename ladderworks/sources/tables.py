@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ladderworks.operators.bloom import BloomFilter
 from ladderworks.sources import files
 from ladderworks.sources.files import OwnPath, Size
 from ladderworks.sources.retention import own_writes
@@ -38,6 +39,9 @@ READER_GRACE_SECONDS = "spark.ladderworks.readerGraceSeconds"
 # A row for which this column is true takes the place of a stored one, and is not read itself.
 REMOVED = "_removed"
 
+# Up to this many rows cost less to broadcast or to shuffle than it takes to avoid that.
+FEW_ROWS = 20_000
+
 _FOLDER_NAME = "[0-9a-f]" * 32
 
 Key = int | str | None
@@ -101,11 +105,21 @@ def without_removed(rows: DataFrame) -> DataFrame:
     return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
 
-def overlaid(rows: DataFrame, writes: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame:
-    """``rows`` after the later ``writes``. They are not shuffled as long as Spark can broadcast the written keys."""
+def overlaid(
+    rows: DataFrame, writes: Sequence[DataFrame], identity: Sequence[str], written_rows: int | None = None
+) -> DataFrame:
+    """``rows`` after the later ``writes``, whose removals stay marked. ``written_rows`` saves counting the writes.
+
+    Of ``rows``, only those that are likely to be replaced are shuffled. The others pass straight through.
+    """
     written = reduce(DataFrame.union, [later.select(*identity) for later in writes])
-    current = without_removed(newest_of(writes, identity))
-    return rows.join(written, list(identity), "left_anti").select(rows.columns).unionByName(current)
+    written_rows = written.count() if written_rows is None else written_rows
+    rows = rows.withColumn(REMOVED, F.lit(False))
+    if written_rows <= FEW_ROWS:
+        unchanged = rows.join(F.broadcast(written), list(identity), "left_anti").select(rows.columns)
+        return unchanged.unionByName(newest_of(writes, identity))
+    likely = BloomFilter.of(written, written_rows)
+    return likely.stopped(rows).unionByName(newest_of([likely.passed(rows), *writes], identity))
 
 
 class Table:
@@ -208,7 +222,10 @@ class Table:
         if not amended:
             return rows
         first = self._scan(version, [folders[0] for folders in amended])
-        return rows.union(overlaid(first, self._writes(version, [folders[1:] for folders in amended]), identity))
+        laters = [folders[1:] for folders in amended]
+        counts = [version.row_counts.get(folder) for folder in chain.from_iterable(laters)]
+        current = overlaid(first, self._writes(version, laters), identity, None if None in counts else sum(counts))
+        return rows.union(without_removed(current))
 
     def _writes(self, version: Version, ranges: Iterable[list[str]]) -> list[DataFrame]:
         """The rows of the first folder of every range, those of the second, and so on, with ``REMOVED``."""

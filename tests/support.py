@@ -123,6 +123,19 @@ def rows_written(table):
     written.append(sum(rows for path, rows in stored_files(table).items() if path not in before))
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession):
+    """A list that holds, after the block, the number of rows that its jobs have written to shuffles."""
+    context, tracker, shuffled = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield shuffled
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    # Spark forgets skipped stages first when its record is full.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    shuffled.append(sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
 def as_another_run():
     """Let a block know nothing of the writes before it, as a new application would."""
     return mock.patch.dict(retention._BY_TABLE, clear=True)
