@@ -46,7 +46,7 @@ class Intake:
             "rejected_responses": Extent.sql("fetch_seq", "note.payload IS NOT NULL"),
             "responses": Extent.sql("fetch_seq", "note IS NOT NULL AND note.participant_pos IS NULL"),
         }
-        rows, figures = stage_observed(sift(records), **COUNTS, **extents)
+        rows, figures = stage_observed(sift(records), dense=True, **COUNTS, **extents)
         return cls(rows, {name: figures[name] for name in COUNTS}, **{name: figures[name] for name in extents})
 
     @property

@@ -68,6 +68,13 @@ def effective_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return writes.withColumn("effect", effect).drop("before")
 
 
+def insertions(changes: DataFrame) -> DataFrame:
+    """:func:`effective_writes` for net writes whose keys are known to be new, which takes no shuffle."""
+    unset = ["CAST(NULL AS INT) AS lp", "CAST(NULL AS INT) AS ladder_rank"]
+    columns = [*FACT_KEY, *KEPT_COLUMNS, *COUNTERS, *unset, "fetch_seq", "first_seq"]
+    return changes.selectExpr(*columns, "'inserted' AS effect")
+
+
 def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
     old, new = stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))
     return old.unionByName(new, allowMissingColumns=True)

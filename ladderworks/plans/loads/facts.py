@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderworks.operators.bloom import BloomFilter
 from ladderworks.operators.skew import join_by_key
-from ladderworks.operators.upsert import effective_writes, merge
+from ladderworks.operators.upsert import effective_writes, insertions, merge
 from ladderworks.schemas import FACT_KEY
 from ladderworks.sources.ranges import Extent, RangedTable
-from ladderworks.sources.tables import BatchId
+from ladderworks.sources.scratch import scratch_scope, stage_observed
+from ladderworks.sources.tables import FEW_ROWS, BatchId
 from ladderworks.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def apply_changes(changes: DataFrame, extent: Extent, warehouse: Warehouse, batch: BatchId | None = None) -> None:
     """Upsert staged net writes, whose match ids have the given ``extent``, all or nothing.
 
@@ -25,8 +28,16 @@ def apply_changes(changes: DataFrame, extent: Extent, warehouse: Warehouse, batc
 
 
 def planned_writes(changes: DataFrame, extent: Extent, facts: RangedTable) -> DataFrame:
-    """The rows that staged net writes would add to ``facts``, each with its ``effect``."""
-    return effective_writes(facts.likely_among(changes, extent), changes)
+    """The rows that staged net writes would add to ``facts``, each with its ``effect``.
+
+    Of many writes, only those that are likely to meet a stored row are shuffled.
+    """
+    stored = facts.likely_among(changes, extent)
+    if extent.rows <= FEW_ROWS:
+        return effective_writes(stored, changes)
+    stored, figures = stage_observed(stored, dense=True, count="count(*)")
+    known = BloomFilter.of(stored.select(FACT_KEY), figures["count"])
+    return effective_writes(stored, known.passed(changes)).unionByName(insertions(known.stopped(changes)))
 
 
 def fill_ladder_placeholders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Player ids are random text, which Zstandard shrinks and Spark's default, Snappy, does not.
 # Written JSON keeps nulls and the full precision of instants, so reading it back gives the same values.
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"},
 }
 

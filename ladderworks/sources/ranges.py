@@ -7,8 +7,7 @@ are replaced rows to drop or the range has to be divided.
 
 import json
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -124,8 +123,9 @@ class RangedTable(Table):
             ranges = version.ranges
             touched = [ranges[start] for start in _touched(version, keys)]
             stored = self._rows(version, touched)
-            cuts, _ = self._new_cuts(version.cuts, stored.selectExpr(self.key).union(keys))
-            self._write(version, change(stored), sorted({*version.cuts, *cuts}), list(chain(*touched)), batch, in_order)
+            cuts, count = self._new_cuts(version.cuts, stored.selectExpr(self.key).union(keys))
+            directly = in_order or _fills_files(count, len(touched) + len(cuts))
+            self._write(version, change(stored), sorted({*version.cuts, *cuts}), list(chain(*touched)), batch, directly)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None, extent: Extent | None = None) -> None:
         """Add ``rows`` to their ranges. They are read more than once, so they should be staged.
@@ -150,7 +150,7 @@ class RangedTable(Table):
     @scratch_scope()
     def append_staged(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """:meth:`append` for rows that are costly to compute."""
-        staged, figures = stage_observed(rows, extent=Extent.sql(self.key))
+        staged, figures = stage_observed(rows, dense=True, extent=Extent.sql(self.key))
         self.append(staged, batch, figures["extent"])
 
     def append_missing(self, rows: DataFrame, extent: Extent | None = None) -> None:
@@ -193,24 +193,31 @@ class RangedTable(Table):
                 left = _folders_left(later, count)
             laters.append(ranges[start][1 + left :])
 
-        taken = list(chain(*firsts.values(), *laters))
+        def size(folders: Iterable[str]) -> int:
+            return sum(version.row_counts.get(folder, usual_size) for folder in folders)
+
+        taken, new_rows, cuts = list(chain(*firsts.values(), *laters)), sum(incoming.values()), []
+        if overgrown:
+            keys = rows.selectExpr(self.key).union(self._scan(version, taken).selectExpr(self.key))
+            cuts, _ = self._new_cuts(starts[1:], keys)
+            cuts = [cut for cut in cuts if starts[bisect_right(starts, cut, 1) - 1] in overgrown]
+
         if self.identity:
             writes = [*self._writes(version, laters), rows]
             # A removal stays on record for as long as an older folder may hold the row.
             numbers = [number for number, start in enumerate(starts) if start in firsts]
             is_spent = F.expr(f"{REMOVED} IS TRUE") & _range_of(F.expr(self.key), starts[1:]).isin(numbers)
-            rows = newest_of(writes, self.identity).where(~is_spent)
             if folders := list(chain(*firsts.values())):
-                written = reduce(DataFrame.union, [later.select(self.identity) for later in writes])
-                unchanged = self._scan(version, folders, REMOVED).join(written, self.identity, "left_anti")
-                rows = rows.unionByName(unchanged)
+                rows = overlaid(self._scan(version, folders), writes, self.identity, new_rows + size(chain(*laters)))
+            else:
+                rows = newest_of(writes, self.identity)
+            rows = rows.where(~is_spent)
         elif taken:
             rows = rows.unionByName(self._scan(version, taken))
 
-        cuts = self._new_cuts(starts[1:], rows.selectExpr(self.key))[0] if overgrown else []
-        cuts = [cut for cut in cuts if starts[bisect_right(starts, cut, 1) - 1] in overgrown]
         columns = [field["name"] for field in version.schema["fields"]] + [REMOVED] * bool(self.identity)
-        self._write(version, rows.select(columns), sorted({*starts[1:], *cuts}), taken, batch)
+        directly = _fills_files(new_rows + size(taken), len(incoming) + len(cuts))
+        self._write(version, rows.select(columns), sorted({*starts[1:], *cuts}), taken, batch, directly)
 
     def _new_cuts(self, cuts: list, keys: DataFrame) -> tuple[list, int]:
         """Cuts inside each range that a sample of ``keys`` shows to be too large, and the estimated key count."""

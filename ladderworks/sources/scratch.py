@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.session import is_single_process
-from ladderworks.sources.files import OwnPath, new_folder
+from ladderworks.sources.files import FORMAT_OPTIONS, OwnPath, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,29 +45,32 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, into: OwnPath | None = None) -> DataFrame:
+def stage(rows: DataFrame, into: OwnPath | None = None, dense: bool = False) -> DataFrame:
     """Like :func:`pin`, but as Parquet, which costs a little more to write and has two advantages.
 
     Readers load only the columns that they need, and Spark learns the true size. If that is under its broadcast
     threshold, a large table that is joined with the result is not shuffled at all.
 
     The files last until the enclosing :func:`scratch_scope` ends, unless they go ``into`` a folder of the caller's.
+    ``dense`` ones are compressed like a published table, which pays for rows that consist mostly of ids.
     """
     if into is None:
         into = scratch_folder(rows.sparkSession, "stage")
         _staged_in_scope.get([]).append(into)
-    rows.write.parquet(into.path)
+    rows.write.options(**(FORMAT_OPTIONS["parquet"] if dense else {})).parquet(into.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(into.path)
 
 
-def stage_observed(rows: DataFrame, into: OwnPath | None = None, **aggregates: str) -> tuple[DataFrame, dict]:
+def stage_observed(
+    rows: DataFrame, into: OwnPath | None = None, dense: bool = False, **aggregates: str
+) -> tuple[DataFrame, dict]:
     """:func:`stage` the rows, and return with them the ``aggregates`` (SQL), which are taken as they are written.
 
     That needs no job of its own. Only tasks whose files are kept report, so a retry counts nothing twice.
     """
     figures = Observation()
     observed = rows.observe(figures, *[F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()])
-    return stage(observed, into), figures.get
+    return stage(observed, into, dense), figures.get
 
 
 @contextmanager

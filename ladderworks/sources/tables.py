@@ -96,8 +96,8 @@ def newest_of(writes: Sequence[DataFrame], identity: Sequence[str]) -> DataFrame
     if len(writes) == 1:
         return writes[0]
     numbered = reduce(DataFrame.unionByName, [rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(writes)])
-    age = F.rank().over(Window.partitionBy(*identity).orderBy(F.desc("_write")))
-    return numbered.withColumn("_write", age).where("_write = 1").drop("_write")
+    last = F.max("_write").over(Window.partitionBy(*identity))
+    return numbered.withColumn("_last", last).where("_write = _last").drop("_write", "_last")
 
 
 def without_removed(rows: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def _load_and_log(warehouse: Warehouse, records: DataFrame, batch: BatchId) -> N
     if not responses.rows:
         return
     writes = planned_writes(intake.changes, intake.changed_matches, warehouse.facts)
-    writes, effects = stage_observed(writes, **_EFFECT_COUNTS, extent=Extent.sql("match_id"))
+    writes, effects = stage_observed(writes, dense=True, **_EFFECT_COUNTS, extent=Extent.sql("match_id"))
     written = effects.pop("extent")
     read = {"batch_no": batch_no, "responses": responses.rows, "first_seq": responses.low, "last_seq": responses.high}
     figures = log_counts("match stream", read | intake.counts | effects)

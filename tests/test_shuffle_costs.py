@@ -4,7 +4,10 @@ import pytest
 
 from ladderworks.plans.loads.retention import fact_table_retention
 from ladderworks.sources.ranges import ROWS_PER_RANGE, RangedTable
-from tests.support import assert_matches_sql, batch_row, fact, rows_shuffled, settings, stored_files
+from ladderworks.sources.tables import REMOVED
+from ladderworks.sources.warehouse import Warehouse
+from ladderworks.streaming.ingest_log import stream_ingest_log
+from tests.support import assert_matches_sql, batch_row, fact, match_fetch, rows_shuffled, settings, stored_files, tuples
 
 STORED = 80_000
 
@@ -18,7 +21,7 @@ def large_table_settings(spark):
 @pytest.fixture
 def hundreds_are_many(monkeypatch):
     """Make the paths for large writes run on some hundred rows."""
-    for module in ("sources.tables", "sources.ranges"):
+    for module in ("sources.tables", "sources.ranges", "plans.loads.facts"):
         monkeypatch.setattr(f"ladderworks.{module}.FEW_ROWS", 100, raising=False)
 
 
@@ -41,3 +44,22 @@ def test_a_file_spells_out_each_of_many_ids_once(spark, tmp_path):
     with settings(spark, {ROWS_PER_RANGE: "8000000"}):
         table.replace(rows)
     assert sum(path.stat().st_size for path in stored_files(table)) < 400_000 * 16
+
+
+def test_the_logged_stream_leaves_the_stored_facts_in_place(spark, data, stored_facts, hundreds_are_many, tmp_path):
+    seats = [[{"puuid": "a", "kills": seq % 3}, {"puuid": "b"}] for seq in range(300)]
+    responses = [match_fetch(seq, seq % 170 * 700, own) for seq, own in enumerate(seats)]
+    folder = data(participant_stats=stored_facts, match_fetches=responses)
+    with rows_shuffled(spark) as shuffled:
+        assert_matches_sql(stream_ingest_log(spark, folder, output_dir=str(tmp_path)), "stream_ingest_log", folder)
+    assert_matches_sql(Warehouse(spark, str(tmp_path)).read_facts(), "incremental_match_ingest", folder)
+    assert shuffled[0] < STORED / 10
+
+
+def test_rewriting_a_range_shuffles_only_the_new_rows_and_those_that_they_replace(spark, tmp_path, hundreds_are_many):
+    table = RangedTable(spark, str(tmp_path), "id", identity=["id"])
+    table.replace(spark.range(10_000))
+    with rows_shuffled(spark) as shuffled:
+        table.append(spark.range(9_900, 15_000).selectExpr("id", f"id < 9950 AS {REMOVED}"))
+    assert len(table.version().folders) == 1 and shuffled[0] < 7_000
+    assert tuples(spark.read.parquet(*table.locations()), "id") == [(n,) for n in [*range(9900), *range(9950, 15_000)]]
