@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.ordering import cuts_up_to
 from ladderworks.operators.skew import SAMPLES_PER_PIECE, HotKeys, find_hot_keys
-from ladderworks.sources.scratch import pin
+from ladderworks.sources.scratch import pin, stage
 
 _MAX_SLICES = 20_000
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -49,6 +49,16 @@ class Timeline:
         """The rows with the columns added so far."""
         return self.frame.drop("_slice")
 
+    def apart(self) -> list["Timeline"]:
+        """One timeline of the ordinary keys and, if there are any, one of the hot keys, whose rows are staged.
+
+        The first stays partitioned by the key alone, so a later grouping that includes the key takes no shuffle.
+        """
+        if not self.hot:
+            return [self]
+        ordinary = replace(self, frame=self.rows.where(~self.hot.contain(self.key)), hot=replace(self.hot, hashes=()))
+        return [ordinary, replace(self, frame=stage(self._hot_rows()))]
+
     def with_columns(self, **values: str) -> "Timeline":
         """Add columns that depend on the row alone."""
         return replace(self, frame=_with(self.frame, values))

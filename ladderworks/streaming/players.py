@@ -4,9 +4,12 @@ Their state lives in tables and is advanced with ordinary DataFrame code. Per-ke
 everything of the busiest id through one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderworks.operators.bloom import likely_among
 from ladderworks.operators.ladders import parse_ladders
 from ladderworks.operators.matches import first_games
 from ladderworks.operators.records import newest, spread
@@ -74,19 +77,20 @@ def follow_play_sessions(landing: Landing, warehouse: Warehouse, gap_minutes: in
     known_games = warehouse.ranged("session_games", "match_id", "match_id BIGINT")
 
     def advance(records: DataFrame, batch: BatchId) -> None:
-        games = stage(first_games(records).select("match_id", "started_at", "duration_seconds", "puuids"))
+        games = stage(first_games(records).select("match_id", "started_at", "duration_seconds", "puuids"), dense=True)
         if known_games.exists():
-            games = stage(known_games.missing(games, ["match_id"]))
+            games = stage(known_games.missing(games, ["match_id"]), dense=True)
         plays = games.where("started_at IS NOT NULL AND duration_seconds > 0").selectExpr(
             "explode(puuids) AS puuid",
             "started_at AS session_start",
             "timestamp_micros(unix_micros(started_at) + duration_seconds * 1000000L) AS session_end",
             "1L AS play_count",
         )
-        stored = sessions.near(_days_in_reach(plays, gap_minutes)).join(plays.select("puuid"), "puuid", "left_semi")
-        merged = merge_sessions(stored.unionByName(plays), gap_minutes)
+        stored = sessions.near(_days_in_reach(plays, gap_minutes))
+        if sessions.exists():
+            stored = stage(likely_among(stored, plays, ["puuid"]), dense=True)
         # The games go last: a batch that is repeated after a stop in between then finds the same new games again.
-        sessions.append_staged(_differences(stored, merged), batch)
+        sessions.append_staged(session_changes(stored, plays, gap_minutes), batch)
         known_games.append(games.select("match_id"), batch)
 
     drain(landing.stream("match_fetches"), warehouse, "play_sessions", advance)
@@ -122,26 +126,37 @@ def point_changes(seen: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Join each player's sessions that overlap or lie at most ``gap_minutes`` apart."""
+def session_changes(stored: DataFrame, plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Join each player's ``stored`` sessions and new ``plays`` that overlap or lie at most ``gap_minutes`` apart.
+
+    Returns the sessions that are new or have gained plays, and as ``REMOVED`` those that have gone into others. Both
+    inputs are read more than once, but only the rows of hot players are shuffled more than once.
+    """
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(plays.withColumn("is_stored", F.lit(False)))
+    timelines = Timeline.of(both, ["puuid"], ["session_start", "session_end"]).apart()
+    starts = reduce(DataFrame.union, [_by_start(timeline, gap_minutes) for timeline in timelines])
+    after_and_before = f"""inline(array(
+        struct(new_end AS session_end, new_count AS play_count, false AS {REMOVED}),
+        struct(nullif(old_end, new_end) AS session_end, CAST(NULL AS BIGINT) AS play_count, true AS {REMOVED})
+    ))"""
+    changed = starts.where("new_count IS DISTINCT FROM old_count")
+    return changed.selectExpr("puuid", "session_start", after_and_before).where("session_end IS NOT NULL")
+
+
+def _by_start(timeline: Timeline, gap_minutes: int) -> DataFrame:
+    """Per player and start, the end and the plays of any merged (``new_``) and any stored (``old_``) session."""
     continues = f"unix_micros(session_start) - unix_micros(busy_until) <= {gap_minutes * 60_000_000}"
     numbered = (
-        Timeline.of(sessions, ["puuid"], ["session_start", "session_end"])
-        .max_before(busy_until="session_end")
+        timeline.max_before(busy_until="session_end")
         .with_columns(opened_at=f"if({continues}, NULL, session_start)")
         .running_max(opened_at="opened_at")
     )
-    return numbered.rows.groupBy("puuid", F.col("opened_at").alias("session_start")).agg(
-        F.expr("max(session_end) AS session_end"), F.expr("sum(play_count) AS play_count")
-    )
-
-
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sessions that are new or have gained plays, and as ``REMOVED`` those that have gone into others."""
-    both = after.unionByName(before.withColumnRenamed("play_count", "old_count"), allowMissingColumns=True)
-    paired = both.groupBy(_SESSION_KEY).agg(*[F.max(name).alias(name) for name in ("play_count", "old_count")])
-    changed = paired.where("play_count IS DISTINCT FROM old_count").drop("old_count")
-    return changed.withColumn(REMOVED, F.isnull("play_count"))
+    starts = "explode(if(is_stored AND session_start <> opened_at, array(opened_at, session_start), array(opened_at)))"
+    members = {"new": "start = opened_at", "old": "is_stored AND start = session_start"}
+    ends = [f"max(if({member}, session_end, NULL)) AS {side}_end" for side, member in members.items()]
+    counts = [f"sum(if({member}, play_count, NULL)) AS {side}_count" for side, member in members.items()]
+    by_start = numbered.rows.withColumn("start", F.expr(starts)).groupBy("puuid", "start")
+    return by_start.agg(*map(F.expr, ends + counts)).withColumnRenamed("start", "session_start")
 
 
 def _days_in_reach(plays: DataFrame, gap_minutes: int) -> DataFrame:

@@ -2,12 +2,24 @@
 
 import pytest
 
+from ladderworks.operators.skew import MIN_HOT_ROWS
 from ladderworks.plans.loads.retention import fact_table_retention
 from ladderworks.sources.ranges import ROWS_PER_RANGE, RangedTable
 from ladderworks.sources.tables import REMOVED
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.ingest_log import stream_ingest_log
-from tests.support import assert_matches_sql, batch_row, fact, match_fetch, rows_shuffled, settings, stored_files, tuples
+from ladderworks.streaming.players import stream_play_sessions
+from tests.support import (
+    assert_matches_sql,
+    batch_row,
+    fact,
+    match_fetch,
+    millis,
+    rows_shuffled,
+    settings,
+    stored_files,
+    tuples,
+)
 
 STORED = 80_000
 
@@ -63,3 +75,14 @@ def test_rewriting_a_range_shuffles_only_the_new_rows_and_those_that_they_replac
         table.append(spark.range(9_900, 15_000).selectExpr("id", f"id < 9950 AS {REMOVED}"))
     assert len(table.version().folders) == 1 and shuffled[0] < 7_000
     assert tuples(spark.read.parquet(*table.locations()), "id") == [(n,) for n in [*range(9900), *range(9950, 15_000)]]
+
+
+def test_a_hot_player_does_not_multiply_the_shuffles_of_other_players_sessions(spark, data):
+    def response(game: int) -> dict:
+        seats = [{"puuid": "BOT"}, *({"puuid": f"p{game % 97}-{seat}"} for seat in range(4))]
+        return match_fetch(game, game, seats, gameCreation=millis(game * 37 % 1000 * 20), gameDuration=600 + game)
+
+    folder = data(match_fetches=[*map(response, range(1200))])
+    with settings(spark, {MIN_HOT_ROWS: "100"}), rows_shuffled(spark) as shuffled:
+        assert_matches_sql(stream_play_sessions(spark, folder), "stream_play_sessions", folder)
+    assert shuffled[0] < 30_000
