@@ -54,10 +54,9 @@ def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply net writes to stored facts. New keys get null ``lp`` and ``ladder_rank``.
 
     Where both sides come from responses, ``first_seq`` and ``fetch_seq`` decide which write is the first and which
-    the last, and not the order of loading. Each side has one row per key, so a single range shuffle both pairs them
-    up evenly and leaves the result sorted by key.
+    the last, and not the order of loading. Each side has one row per key, so a single shuffle pairs them up evenly.
     """
-    return _applied(_both(stored, changes).repartitionByRange(*FACT_KEY)).drop("before")
+    return _applied(_both(stored, changes)).drop("before")
 
 
 def effective_writes(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -17,12 +17,17 @@ from ladderworks.sources.warehouse import Warehouse
 def apply_changes(changes: DataFrame, extent: Extent, warehouse: Warehouse, batch: BatchId | None = None) -> None:
     """Upsert staged net writes, whose match ids have the given ``extent``, all or nothing.
 
-    The first load writes the whole table. A later one reads only the ranges of its matches, shuffles only the stored
-    rows that it is likely to meet, and writes only those that it changes. Without any, the table is left untouched.
+    A load pairs up only the stored rows that it is likely to meet. The first writes the whole table. A later one reads
+    only the ranges of its matches and writes only the rows that it changes. Without any, the table is left untouched.
     """
     facts = warehouse.facts
     if not facts.exists():
-        facts.rewrite(changes.select("match_id"), lambda stored: merge(stored, changes), batch, in_order=True)
+        written = BloomFilter.of(changes.select(FACT_KEY), extent.rows)
+        facts.rewrite(
+            changes.select("match_id"),
+            lambda stored: merge(written.passed(stored), changes).unionByName(written.stopped(stored)),
+            batch,
+        )
     elif extent.rows:
         facts.append_staged(planned_writes(changes, extent, facts).drop("effect"), batch)
 

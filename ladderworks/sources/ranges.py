@@ -116,15 +116,15 @@ class RangedTable(Table):
             cuts, count = self._new_cuts([], rows.selectExpr(self.key))
             self._write(version, rows, cuts, list(version.folders), batch, _fills_files(count, len(cuts) + 1))
 
-    def rewrite(self, keys: DataFrame, change: Callable, batch: BatchId | None = None, in_order: bool = False) -> None:
-        """Replace the rows :meth:`near` ``keys`` by ``change(those)``, which need no shuffle if ``in_order``."""
+    def rewrite(self, keys: DataFrame, change: Callable, batch: BatchId | None = None) -> None:
+        """Replace the rows :meth:`near` ``keys`` by ``change(those)``."""
         version = self.version()
         if not version.holds(batch):
             ranges = version.ranges
             touched = [ranges[start] for start in _touched(version, keys)]
             stored = self._rows(version, touched)
             cuts, count = self._new_cuts(version.cuts, stored.selectExpr(self.key).union(keys))
-            directly = in_order or _fills_files(count, len(touched) + len(cuts))
+            directly = _fills_files(count, len(touched) + len(cuts))
             self._write(version, change(stored), sorted({*version.cuts, *cuts}), list(chain(*touched)), batch, directly)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None, extent: Extent | None = None) -> None:
@@ -143,7 +143,7 @@ class RangedTable(Table):
             if incoming := _per_range(version, keys, extent):
                 self._add(version, rows, incoming, batch)
         elif self._starts_empty and extent and extent.rows < 2 * self._rows_per_range:
-            self._write(version, self._combined(self.initial, rows, count), [], [], batch)
+            self._write(version, self._combined(self.initial, rows, count), [], [], batch, _fills_files(count, 1))
         else:
             self.rewrite(keys, lambda initial: self._combined(initial, rows, count), batch)
 

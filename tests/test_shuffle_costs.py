@@ -8,6 +8,7 @@ from ladderworks.sources.ranges import ROWS_PER_RANGE, RangedTable
 from ladderworks.sources.tables import REMOVED
 from ladderworks.sources.warehouse import Warehouse
 from ladderworks.streaming.ingest_log import stream_ingest_log
+from ladderworks.streaming.loads import incremental_match_ingest
 from ladderworks.streaming.players import stream_play_sessions
 from tests.support import (
     assert_matches_sql,
@@ -86,3 +87,12 @@ def test_a_hot_player_does_not_multiply_the_shuffles_of_other_players_sessions(s
     with settings(spark, {MIN_HOT_ROWS: "100"}), rows_shuffled(spark) as shuffled:
         assert_matches_sql(stream_play_sessions(spark, folder), "stream_play_sessions", folder)
     assert shuffled[0] < 30_000
+
+
+def test_the_first_load_of_the_match_stream_leaves_the_imported_facts_in_place(spark, data, stored_facts):
+    seats = [[{"puuid": "a", "kills": seq}, {"puuid": "b"}] for seq in range(300)]
+    responses = [match_fetch(seq, seq % 170 * 700, own) for seq, own in enumerate(seats)]
+    folder = data(participant_stats=stored_facts, match_fetches=responses)
+    with rows_shuffled(spark) as shuffled:
+        assert_matches_sql(incremental_match_ingest(spark, folder), "incremental_match_ingest", folder)
+    assert shuffled[0] < STORED / 10
